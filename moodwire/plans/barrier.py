@@ -1,0 +1,13 @@
+"""Keeping costly expressions from being evaluated more than once."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like ``withColumn``, but later filters reuse the value.
+
+    Catalyst copies a projected expression into every predicate that mentions it, which would
+    parse one JSON payload several times. It does not do so through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))

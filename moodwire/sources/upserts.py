@@ -1,0 +1,96 @@
+"""Tables that a stream keeps current at a cost that follows the batch, not the table.
+
+An upsert writes only the changed keys. Reading folds the rows of a key together, and a day that
+has gathered many writes is stored again in folded form. Because the totals live in the table
+rather than in Spark's state store, no watermark is needed and a row counts however late it is.
+"""
+
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from moodwire.plans.groups import newest
+from moodwire.sources.batches import Batch, no_rows
+from moodwire.sources.periods import Period
+from moodwire.sources.versioned import VersionedTable
+
+WRITES_BEFORE_FOLDING = 32
+
+
+class SummaryTable:
+    """One row per key, where ``fold`` combines a key's stored row with its new one."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        time_column: str | None = None,
+    ) -> None:
+        """``time_column`` partitions the table and must be part of the key."""
+        self._table = VersionedTable(spark, path, time_column)
+        self._schema = StructType.fromDDL(schema)
+        self._fold = fold
+        self._time_column = time_column
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._table.version
+
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The current row of every key, or of the keys whose time lies in ``period``."""
+        if not self.version:
+            return no_rows(self._table.spark, self._schema)
+        if period is None:
+            return self._folded(self._table.folders_per_day())
+        return self._folded(self._table.days_in(period)).where(period.contains(self._time_column))
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Fold in ``rows``, at most one per key. A replayed batch changes nothing."""
+        self._table.append(rows.select(*self._schema.names), batch)
+        writes = self._table.folders_per_day()
+        if crowded := {day for day in writes if writes[day] >= WRITES_BEFORE_FOLDING}:
+            clustered = self._folded(crowded).orderBy(self._time_column or self._schema.names[0])
+            self._table.replace_days(clustered, crowded)
+
+    def _folded(self, days: Collection[str]) -> DataFrame:
+        rows, writes = self._table.read(days), self._table.folders_per_day()
+        if all(writes[day] == 1 for day in days):
+            return rows
+        return self._fold(rows).select(*rows.columns)
+
+
+class KeyedTable(SummaryTable):
+    """One row per key, where a write replaces or deletes the stored row."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        time_column: str | None = None,
+    ) -> None:
+        def last_write(rows: DataFrame) -> DataFrame:
+            return newest(rows, keys, ["_revision", "_present"]).where("_present")
+
+        stored = f"{schema}, _revision bigint, _present boolean"
+        super().__init__(spark, path, stored, last_write, time_column)
+        self._keys = keys
+
+    def read(self, period: Period | None = None) -> DataFrame:
+        return super().read(period).where("_present").drop("_revision", "_present")
+
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, replacing: DataFrame | None = None
+    ) -> None:
+        """Delete the keys of ``replacing`` and write ``rows``, both in one commit."""
+        changes = rows.withColumn("_present", F.lit(True))
+        if replacing is not None:
+            deletions = replacing.select(*self._keys, F.lit(False).alias("_present"))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        super().upsert(changes.withColumn("_revision", F.lit(self.version).cast("long")), batch)

@@ -1,0 +1,160 @@
+"""Parquet tables whose changes become visible all at once.
+
+Overwriting Parquet in place loses rows if the job stops halfway. Here every write goes to a new
+folder, and a small numbered file lists the folders that make up the table. That file also names
+the last micro-batch of each stream, so a replayed batch is recognised and skipped.
+"""
+
+import json
+import uuid
+from collections import Counter
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from moodwire.functions.clock import utc_day
+from moodwire.sources.batches import Batch, no_rows
+from moodwire.sources.files import SharedPath
+from moodwire.sources.periods import Period
+
+_DAY = "stored_day"
+_VERSION = "version-"
+
+
+class SchemaConflict(ValueError):
+    """A write would change the type of a stored column."""
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    schema: dict = field(default_factory=lambda: StructType().jsonValue())
+    folders: list[str] = field(default_factory=list)
+    last_batches: dict[str, dict] = field(default_factory=dict)
+
+
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+class VersionedTable:
+    """A table as of its newest version when opened, partitioned by the day of ``time_column``.
+
+    Own writes move the handle forward. If another writer got there first, the write raises
+    ``FileExistsError`` and changes nothing. Days are UTC dates as ISO text.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time_column: str | None = None) -> None:
+        self.spark = spark
+        self._root = SharedPath(spark, path)
+        self._log = self._root / "_versions"
+        self._time_column = time_column
+        self._current = _Version()
+        if names := self._log.children(_VERSION):
+            self._current = _Version(**json.loads((self._log / names[-1]).read_text()))
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far; 0 while the table does not exist."""
+        return self._current.number
+
+    @property
+    def schema(self) -> StructType:
+        """The stored columns."""
+        return StructType.fromJson(self._current.schema)
+
+    def folders_per_day(self) -> Counter[str]:
+        """The stored days, each with the number of writes that it is spread over."""
+        return Counter(map(_day_of, self._current.folders))
+
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` fall into."""
+        return {day for (day,) in rows.select(self._day()).distinct().collect()}
+
+    def days_in(self, period: Period) -> set[str]:
+        """The stored partitions that overlap a period."""
+        return set(filter(period.overlaps_day, self.folders_per_day()))
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether a micro-batch has been committed already."""
+        last = batch and self._current.last_batches.get(batch.writer)
+        return bool(last) and batch.number <= last["number"]
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some days without listing or opening any other files."""
+        folders = self._current.folders
+        return self._scan([name for name in folders if days is None or _day_of(name) in days])
+
+    def read_last_batch(self, writer: str) -> DataFrame:
+        """The rows that a stream's most recent batch wrote."""
+        return self._scan(self._current.last_batches[writer]["folders"])
+
+    def ensure(self, schema: StructType) -> None:
+        """Create the table or add its missing columns, which are null in the stored rows."""
+        widened = self._widened(schema)
+        if widened != self._current.schema:
+            self._commit(schema=widened)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows."""
+        self._write(rows, batch, superseded=lambda written: ())
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, batch, superseded=lambda written: self.folders_per_day())
+
+    def replace_days(
+        self, rows: DataFrame, days: Collection[str] | None = None, batch: Batch | None = None
+    ) -> None:
+        """Put ``rows`` in place of the named days; by default, of the days that they cover."""
+        self._write(rows, batch, superseded=lambda written: written if days is None else days)
+
+    def _day(self) -> Column:
+        return utc_day(self._time_column).cast("string") if self._time_column else F.lit("all")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not self.version:
+            raise FileNotFoundError(f"there is no table in {self._root}")
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        paths = [f"{self._root}/{name}" for name in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _widened(self, schema: StructType) -> dict:
+        widened = self.schema
+        for column in schema:
+            if column.name not in widened.names:
+                widened.add(column.name, column.dataType)
+            stored, given = widened[column.name].dataType, column.dataType
+            if stored.simpleString() != given.simpleString():
+                raise SchemaConflict(f"{column.name} is stored as {stored}, not as {given}")
+        return widened.jsonValue()
+
+    def _write(
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        superseded: Callable[[set[str]], Collection[str]],
+    ) -> None:
+        if self.holds(batch):
+            return
+        schema = self._widened(rows.schema)
+        write = f"write-{uuid.uuid4().hex}"
+        target = self._root / write
+        rows.withColumn(_DAY, self._day()).write.partitionBy(_DAY).parquet(str(target))
+        added = [f"{write}/{name}" for name in target.children(_DAY)]
+        gone = superseded(set(map(_day_of, added)))
+        kept = [name for name in self._current.folders if _day_of(name) not in gone]
+        last_batches = dict(self._current.last_batches)
+        if batch:
+            last_batches[batch.writer] = {"number": batch.number, "folders": added}
+        self._commit(schema=schema, folders=kept + added, last_batches=last_batches)
+
+    def _commit(self, **changes: object) -> None:
+        following = replace(self._current, number=self.version + 1, **changes)
+        with self._log.staged(f"{_VERSION}{following.number:010d}.json") as draft:
+            draft.write_text(json.dumps(asdict(following)))
+        self._current = following
