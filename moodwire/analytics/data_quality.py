@@ -1,15 +1,15 @@
 """What the pipeline rejects, loses, delays or stores inconsistently."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.clock import HOUR, bucket_start, millis_between
-from moodwire.functions.payloads import member_types, utf8_text
+from moodwire.functions.payloads import object_shape, shape_members, utf8_text
 from moodwire.operators.ingest import classify_requests
 from moodwire.operators.records import decode_scored_records, distinct_messages
 from moodwire.plans.barrier import with_column_once
 from moodwire.plans.groups import newest
-from moodwire.plans.lineage import materialize
+from moodwire.plans.lineage import materialize_and_measure
 from moodwire.plans.ordered import balanced_blocks, with_preceding
 from moodwire.schemas import WIRE_MESSAGE
 
@@ -31,16 +31,11 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
     Payloads come in few shapes, so messages are counted per shape before shapes are taken apart.
     """
-
-    def is_last_of_its_name(member: Column, index: Column) -> Column:
-        from_end = F.array_position(F.reverse("shape.field"), member["field"])
-        return index == F.size("shape") - from_end
-
-    shapes = materialize(
-        with_column_once(records, "shape", member_types(utf8_text(F.col("value"))))
+    counted = (
+        with_column_once(records, "shape", object_shape(utf8_text(F.col("value"))))
         .dropna(subset=["shape"])
         .select("message_id", "timestamp", "shape")
-        .dropDuplicates(["message_id"])
+        .distinct()
         .groupBy("shape")
         .agg(
             F.count("*").alias("records"),
@@ -48,14 +43,14 @@ def schema_drift(records: DataFrame) -> DataFrame:
             F.max("timestamp").alias("last_seen"),
         )
     )
-    total = shapes.agg(F.sum("records")).first()[0]
+    shapes, total = materialize_and_measure(counted, records=F.sum("records"))
     wire_types = [f"{field.dataType.simpleString()} {field.name}" for field in WIRE_MESSAGE]
     return (
-        shapes.select("*", F.inline(F.filter("shape", is_last_of_its_name)))
+        shapes.select("*", F.inline(shape_members(F.col("shape"))))
         .groupBy("field", "json_type")
         .agg(
             F.sum("records").alias("records"),
-            (F.sum("records") / total).alias("share"),
+            (F.sum("records") / total["records"]).alias("share"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )

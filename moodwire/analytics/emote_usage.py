@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.text import tokens
 from moodwire.operators.emotes import EmoteMatcher
 from moodwire.operators.records import decode_records, distinct_messages
-from moodwire.plans.lineage import materialize
+from moodwire.plans.lineage import materialize_and_measure
 
 
 def rank_emotes(records: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -48,13 +48,13 @@ def frequent_unlisted_tokens(
     The counts are exact. Each task sends one row per distinct token, which for chat is a small
     part of its text, so a sketch would save little and cost a second pass to confirm.
     """
-    unlisted = materialize(
+    counted = (
         distinct_messages(records, "content")
         .select(F.explode(tokens("content")).alias("token"))
         .groupBy("token")
         .agg(F.count("*").alias("uses"))
         .join(dictionary.select(F.col("name").alias("token")), "token", "left_anti")
     )
-    total = unlisted.agg(F.sum("uses")).first()[0] or 0
-    frequent = unlisted.where(F.try_divide("uses", F.lit(total)) >= min_share)
-    return frequent.withColumn("total", F.lit(total).cast("long"))
+    unlisted, measured = materialize_and_measure(counted, total=F.sum("uses"))
+    total = F.lit(measured["total"]).cast("long")
+    return unlisted.where(F.col("uses") / total >= min_share).withColumn("total", total)

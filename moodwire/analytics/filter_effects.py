@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.clock import utc_day
-from moodwire.functions.text import is_blank, loose_form, tokens
-from moodwire.operators.emotes import EmoteMatcher, in_both_scopes, matchable_names, scoped_key
+from moodwire.functions.text import is_blank, loose_form, loose_tokens, tokens
+from moodwire.operators.emotes import EmoteMatcher, matchable_names, scoped_key
 from moodwire.operators.records import decode_records
 from moodwire.operators.replies import newest_usable_replies
-from moodwire.plans.barrier import with_column_once
 from moodwire.plans.lookup import Lookup
 
 _FATES = ("corrupt", "dropped", "blank", "to_score")
@@ -82,22 +81,24 @@ def scope_impact(records: DataFrame, flat_names: DataFrame, dictionary: DataFram
 
 def near_misses(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Tokens that pass the filter but differ from an emote only in case or end punctuation."""
-    spellings = (
-        matchable_names(dictionary)
-        .where(loose_form("name") != "")
-        .groupBy(scoped_key(loose_form("name"), "channel").alias("key"))
-        .agg(F.collect_set("name").alias("value"))
-    )
-    kept = _judged(records, dictionary).where(~F.col("has_emote"))
-    kept = with_column_once(kept, "tokens", F.array_distinct(tokens("content")))
-    keys = in_both_scopes(F.transform("tokens", loose_form), "channel")
-    alike = F.filter("tokens", lambda token: loose_form(token) == loose_form("name"))
+    names = matchable_names(dictionary).select("channel", "name", loose_form("name").alias("loose"))
+    names = names.where(F.col("loose") != "")
+    messages = decode_records(records, ["channel", "content"])
+    suspects = Lookup(names, "loose").attach(messages, loose_tokens("content"), "forms")
+    tagged = EmoteMatcher(dictionary, "channel").flag(suspects)
+    alike = F.filter(tokens("content"), lambda token: loose_form(token) == F.col("loose"))
+    scopes = F.array(F.lit(None), "channel")
     return (
-        Lookup(spellings)
-        .attach(kept, keys, "names")
-        .withColumn("name", F.explode(F.array_distinct(F.flatten("names"))))
-        .select("message_id", "channel", F.explode(alike).alias("token"), "name")
+        tagged.withColumn("loose", F.explode(F.when(~F.col("has_emote"), F.array_distinct("forms"))))
+        .select("message_id", "channel", "loose", F.explode(F.array_distinct(alike)).alias("token"))
+        .distinct()
+        .groupBy("channel", "loose", "token")
+        .agg(F.count("*").alias("messages"))
+        .withColumn("scope", F.explode(scopes))
+        .withColumn("key", scoped_key("loose", "scope"))
+        .join(names.select(scoped_key("loose", "channel").alias("key"), "name"), "key")
+        .select("token", "name", "channel", "messages")
         .distinct()
         .groupBy("token", "name")
-        .agg(F.count("*").alias("messages"), F.count_distinct("channel").alias("channels"))
+        .agg(F.sum("messages").alias("messages"), F.count("channel").alias("channels"))
     )

@@ -64,7 +64,7 @@ def find_spikes(
     before = Window.partitionBy("channel", "stretch").orderBy("slot").rangeBetween(-reach, -1)
     messages, recent = F.col("messages"), F.col("recent")
     return (
-        into_stretches(buckets, stretch, back=reach)
+        into_stretches(buckets, ["channel"], stretch, back=reach)
         .withColumn("recent", F.coalesce(F.sum(messages).over(before), F.lit(0)))
         .where(in_own_stretch(stretch))
         .where((messages >= min_messages) & (messages * reach >= recent * min_ratio))

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions import clock
-from moodwire.functions.scores import mean_sentiment, mood_totals, valid_emotion, valid_sentiment
+from moodwire.functions.scores import (
+    MOOD_TOTALS,
+    mean_sentiment,
+    mood_totals,
+    sums,
+    valid_emotion,
+    valid_sentiment,
+)
 from moodwire.functions.text import words
 from moodwire.operators.emotes import drop_emote_messages
 from moodwire.operators.lexicon import score_with_lexicon
@@ -42,30 +49,44 @@ def daily_offline_sentiment(
 
 
 def rollup(history: DataFrame) -> DataFrame:
-    """Dashboard figures by minute, hour and day, per channel and for ``all_channels``."""
-    buckets = [
-        F.struct(
+    """Dashboard figures by minute, hour and day, per channel and for ``all_channels``.
+
+    A chatter is counted in a bucket at their first minute in it. That makes exact distinct counts
+    additive, so all six groupings are sums over minutes rather than six shuffles of the history.
+    """
+    totals = (*MOOD_TOTALS, "subscriber_messages")
+    own_day = ["chatter_name", "day"]
+    previous_minute = {
+        "seen_anywhere": F.lag("minute").over(Window.partitionBy(*own_day).orderBy("minute")),
+        "seen_here": F.lag("minute").over(Window.partitionBy(*own_day, "channel").orderBy("minute")),
+    }
+
+    def grouping(grain: str, all_channels: bool) -> Column:
+        start = clock.bucket_start("minute", _GRAINS[grain])
+        seen = F.col("seen_anywhere" if all_channels else "seen_here")
+        return F.struct(
             F.lit(grain).alias("grain"),
-            clock.bucket_start("timestamp", width).alias("bucket_start"),
+            F.lit(all_channels).alias("all_channels"),
+            (F.lit(None) if all_channels else F.col("channel")).alias("channel"),
+            start.alias("bucket_start"),
+            F.count(F.when(seen.isNull() | (seen < start), F.col("chatter_name"))).alias("chatters"),
         )
-        for grain, width in _GRAINS.items()
-    ]
-    overall = ["grain", "bucket_start"]
-    per_channel = [*overall, "channel"]
-    figures = {
-        "messages": F.count("*"),
-        "subscriber_messages": F.count_if("is_subscriber"),
-        "chatters": F.count_distinct("chatter_name"),
-        "avg_sentiment": F.avg("sentiment"),
-    }
+
+    groupings = [grouping(grain, overall) for grain in _GRAINS for overall in (False, True)]
+    minute = clock.bucket_start("timestamp", clock.MINUTE).alias("minute")
     return (
-        history.select("*", F.inline(F.array(*buckets)))
-        .groupingSets([per_channel, overall], *per_channel)
+        history.groupBy("channel", "chatter_name", minute)
+        .agg(*mood_totals(), F.count_if("is_subscriber").alias("subscriber_messages"))
+        .withColumn("day", clock.utc_day("minute"))
+        .withColumns(previous_minute)
+        .groupBy("channel", "minute")
+        .agg(*sums(*totals), F.array(*groupings).alias("groupings"))
+        .select(F.inline("groupings"), *totals)
+        .groupBy("grain", "all_channels", "channel", "bucket_start")
         .agg(
-            (F.grouping("channel") == 1).alias("all_channels"),
-            *(figure.alias(name) for name, figure in figures.items()),
+            *sums("messages", "subscriber_messages", "chatters"),
+            F.try_divide(F.sum("sentiment_sum"), F.sum("scored")).alias("avg_sentiment"),
         )
-        .select("grain", "all_channels", "channel", "bucket_start", *figures)
     )
 
 
@@ -84,7 +105,7 @@ def filled_series(
     bridged = F.when(F.col("to_next") <= reach, F.col("to_next") - 1).otherwise(0)
     smoothed = F.try_divide(F.sum("sentiment_sum").over(trailing), F.sum("scored").over(trailing))
     return (
-        into_stretches(buckets, stretch, back=reach, ahead=reach)
+        into_stretches(buckets, ["channel"], stretch, back=reach, ahead=reach)
         .withColumn("to_next", F.lead("slot").over(in_order) - F.col("slot"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), bridged)))
         .withColumn("totals", F.when(F.col("offset") == 0, F.col("totals")))

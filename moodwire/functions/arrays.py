@@ -1,9 +1,17 @@
-"""Summaries of the array in one row."""
+"""Array constants, and summaries of the array in one row."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(items: Sequence, element_type: str) -> Column:
+    """A long array literal. It reaches the JVM as one text, where ``lit`` makes a call per item."""
+    return F.from_json(F.lit(json.dumps(items)), f"array<{element_type}>")
+
+
 def array_sum(numbers: Column) -> Column:
     """The sum of doubles, added in sorted order so that their order cannot change a digit."""
     return F.aggregate(F.sort_array(numbers), F.lit(0.0), lambda so_far, number: so_far + number)

@@ -32,15 +32,24 @@ def json_strings(text: Column) -> Column:
     return F.array_remove(F.array_distinct(strings.cast("array<string>")), "")
 
 
-def member_types(text: Column) -> Column:
-    """``(field, json_type)`` of each top-level member, in order; null unless text is an object.
+def object_shape(text: Column) -> Column:
+    """A value shared by objects with the same member names and types; null for other text.
 
-    Members are read as text, in which ``"1"`` and ``1`` would look alike, so every string literal
-    is first tagged with a leading ``s``. A value's first character then gives its type.
+    It holds each member's name and the first character of its value. Values are read as text, in
+    which ``"1"`` and ``1`` would look alike, so all string literals first get a leading ``s``.
     """
+    members = parse_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
+    return F.map_entries(F.transform_values(members, lambda _, value: F.substring(value, 1, 1)))
+
+
+def shape_members(shape: Column) -> Column:
+    """``(field, json_type)`` for the members of an ``object_shape``; of a repeated name, the last."""
+
+    def is_last_of_its_name(member: Column, index: Column) -> Column:
+        return index == F.size(shape) - F.array_position(F.reverse(shape["key"]), member["key"])
 
     def describe(member: Column) -> Column:
-        initial = F.left(member["value"], F.lit(1))
+        initial = member["value"]
         json_type = (
             F.when(initial.isNull(), "null")
             .when(initial == "s", "string")
@@ -52,5 +61,4 @@ def member_types(text: Column) -> Column:
         name = F.substr(member["key"], F.lit(2))
         return F.struct(name.alias("field"), json_type.alias("json_type"))
 
-    tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    return F.transform(F.map_entries(parse_json(tagged, "map<string,string>")), describe)
+    return F.transform(F.filter(shape, is_last_of_its_name), describe)

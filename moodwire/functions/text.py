@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_PUNCTUATION = ".,!?"
+
 
 def _all_matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
@@ -32,7 +34,15 @@ def addressed_name(content: Column | str) -> Column:
     return F.lower(F.substr(name, F.lit(2)))
 
 
+def _ascii_lower(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def loose_form(token: Column | str) -> Column:
     """A token with A-Z lower-cased and sentence punctuation taken off its end."""
-    lowered = F.translate(token, string.ascii_uppercase, string.ascii_lowercase)
-    return F.rtrim(lowered, F.lit(".,!?"))
+    return F.rtrim(_ascii_lower(token), F.lit(_END_PUNCTUATION))
+
+
+def loose_tokens(content: Column | str) -> Column:
+    """The non-empty loose forms of a text's tokens."""
+    return _all_matches(_ascii_lower(content), rf"(?<!\S)\S*[^\s{_END_PUNCTUATION}]")

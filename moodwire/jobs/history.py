@@ -65,3 +65,14 @@ def republish_missing(history: DataFrame, published: DataFrame, topic: Topic) ->
     """Publish the stored messages whose ``message_id`` is in no ``published`` record."""
     missing = history.join(published.select("message_id").distinct(), "message_id", "left_anti")
     topic.publish(encode_records(missing), Batch.one_off())
+
+
+def compact_history(table: VersionedTable, min_writes: int = 2) -> None:
+    """Store each day that streams left in many small pieces as a few files in id order.
+
+    The newest day is left alone, since a running stream is still adding to it.
+    """
+    writes = table.folders_per_day()
+    for day in sorted(writes)[:-1]:
+        if writes[day] >= min_writes:
+            table.replace_days(table.read({day}).orderBy("message_id"), {day})

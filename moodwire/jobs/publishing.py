@@ -26,9 +26,11 @@ def decode_with_quarantine(records: DataFrame, quarantine: str) -> DataFrame:
 
 
 def refilter_records(records: DataFrame, responses: DataFrame, target: str) -> DataFrame:
-    """Release the records that pass the catalogues of their own time; return all verdicts."""
-    judged = materialize(catalogue_changes.judge_as_of(records, responses))
-    release(judged.where("kept").select(*TOPIC_RECORD.names), target)
+    """Release all records, sorted by the catalogues of their time, and return the verdicts.
+
+    The release's folder ``kept=true`` can be read as an emote-free topic.
+    """
+    judged = release(catalogue_changes.judge_as_of(records, responses), target, partition_by="kept")
     return judged.select("message_id", "catalogues", "emote_tokens", "kept")
 
 

@@ -7,12 +7,12 @@ import json
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.learning import forecast, returns, segments, text_models
 from moodwire.plans.groups import commonest
-from moodwire.plans.lineage import materialize
+from moodwire.plans.lineage import materialize, materialize_and_measure
 from moodwire.sources.files import SharedPath
 from moodwire.sources.releases import latest_release, new_release, release
 
@@ -32,10 +32,8 @@ def read_report(spark: SparkSession, folder: str) -> dict:
 
 def _measured(predictions: DataFrame, folder: str, **measures: Column) -> DataFrame:
     """Store predictions, and report the aggregates that were observed while writing them."""
-    figures = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(predictions.observe(figures, F.count("*").alias("rows"), *named))
-    _report(predictions.sparkSession, folder, figures.get)
+    stored, figures = materialize_and_measure(predictions, rows=F.count("*"), **measures)
+    _report(predictions.sparkSession, folder, figures)
     return stored
 
 

@@ -9,9 +9,13 @@ from moodwire.operators.emotes import EmoteMatcher
 from moodwire.operators.records import decode_records
 from moodwire.plans.barrier import with_column_once
 from moodwire.plans.groups import top_k
-from moodwire.plans.lineage import materialize
+from moodwire.plans.joins import salted_join
+from moodwire.plans.lineage import materialize, materialize_and_measure
 from moodwire.plans.lookup import Lookup
 
+# Added to a token's count, so that one chance meeting with a rare token weighs little.
+_RARE_TOKEN_DAMPING = 50
+
 
 def _emote_messages(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``message_id``, sorted ``emotes`` and distinct ``tokens`` of the records with an emote."""
@@ -32,7 +36,7 @@ def propagate_polarity(
     an emote takes the mean of its messages. Means are linear, so messages with the same emotes
     are summed into one row up front and the steps never touch single messages.
     """
-    scores = Lookup(lexicon.withColumnsRenamed({"word": "key", "score": "value"}))
+    scores = Lookup(lexicon, "word", "score")
     other_words = F.transform(F.array_except("tokens", "emotes"), lambda token: F.lower(token))
     voices = F.size("emotes") + F.size("seeds")
     groups = materialize(
@@ -58,45 +62,50 @@ def propagate_polarity(
             .toDF("name", "messages", "polarity")
         )
         if step < steps:
-            values = Lookup(emotes.withColumnsRenamed({"name": "key", "polarity": "value"}))
-            valued = values.attach(groups, F.col("emotes"), "values")
+            valued = Lookup(emotes, "name", "polarity").attach(groups, F.col("emotes"), "values")
     return emotes
 
 
-def _context_vectors(messages: DataFrame) -> DataFrame:
-    """Each emote as a unit vector over the tokens that it meets more often than chance."""
-    pairs = materialize(
+def _context_weights(messages: DataFrame) -> DataFrame:
+    """For each emote ``name``, a ``weight`` per ``token`` that it meets more often than chance."""
+    counted = (
         messages.withColumn("name", F.explode("emotes"))
         .select("name", F.explode(F.array_remove("tokens", F.col("name"))).alias("token"))
         .groupBy("name", "token")
         .agg(F.count("*").cast("double").alias("together"))
     )
-    total = pairs.agg(F.sum("together")).first()[0]
-    per_name = materialize(pairs.groupBy("name").agg(F.sum("together").alias("of_name")))
-    per_token = materialize(pairs.groupBy("token").agg(F.sum("together").alias("of_token")))
-    expected = F.col("of_name") * F.col("of_token") / total
-    excess = (F.col("together") - expected) / F.sqrt("of_token")
-    weights = materialize(
-        pairs.join(per_name, "name")
+    pairs, overall = materialize_and_measure(counted, total=F.sum("together"))
+    per_name = pairs.groupBy("name").agg(F.sum("together").alias("of_name"))
+    per_token = pairs.groupBy("token").agg(F.sum("together").alias("of_token"))
+    expected = F.col("of_name") * F.col("of_token") / overall["total"]
+    excess = (F.col("together") - expected) / F.sqrt(F.col("of_token") + _RARE_TOKEN_DAMPING)
+    return (
+        salted_join(pairs, per_name, ["name"], spread_by="token")
         .join(per_token, "token")
         .select("name", "token", excess.alias("weight"))
         .where("weight > 0")
     )
-    lengths = weights.groupBy("name").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    return weights.join(materialize(lengths), "name").select(
-        "name", "token", (F.col("weight") / F.col("length")).alias("weight")
-    )
 
 
 def similar_emotes(records: DataFrame, dictionary: DataFrame, top: int = 3) -> DataFrame:
-    """For each emote in use, the ``top`` global emotes that chat uses most alike."""
-    vectors = _context_vectors(_emote_messages(records, dictionary).distinct())
-    known = vectors.join(dictionary.where(F.isnull("channel")), "name", "left_semi")
+    """For each emote in use, the ``top`` global emotes that appear with the most similar tokens.
+
+    ``similarity`` is a cosine. Emotes are compared only with the global catalogue, which everyone
+    knows and which does not grow with the chat, so the work is linear in the emotes' contexts.
+    A chanted line counts once.
+    """
+    lines = _emote_messages(records, dictionary).drop("message_id").distinct()
+    weights = materialize(_context_weights(lines))
+    lengths = weights.groupBy("name").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    known = weights.join(dictionary.where(F.isnull("channel")), "name", "left_semi")
     cosines = (
-        vectors.join(known.toDF("similar_to", "token", "known_weight"), "token")
+        weights.join(known.toDF("similar_to", "token", "known_weight"), "token")
         .where(F.col("name") != F.col("similar_to"))
         .groupBy("name", "similar_to")
-        .agg(F.sum(F.col("weight") * F.col("known_weight")).alias("similarity"))
+        .agg(F.sum(F.col("weight") * F.col("known_weight")).alias("product"))
+        .join(lengths, "name")
+        .join(lengths.toDF("similar_to", "known_length"), "similar_to")
+        .withColumn("similarity", F.col("product") / F.col("length") / F.col("known_length"))
     )
     nearest = top_k(cosines, ["name"], [F.desc("similarity"), "similar_to"], top)
     return nearest.select("name", "place", "similar_to", "similarity")

@@ -97,7 +97,7 @@ def discover_topics(history: DataFrame, topics: int = 12) -> DataFrame:
     )
     ranked = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)["word"]
     names = owned.groupBy("topic").agg(F.slice(ranked, 1, _TOP_WORDS).alias("top_words"))
-    word_topics = Lookup(owned.withColumnsRenamed({"word": "key", "topic": "value"}))
+    word_topics = Lookup(owned, "word", "topic")
     return (
         word_topics.attach(messages, _subject_words(), "topics")
         .groupBy("channel", commonest_element(F.col("topics")).alias("topic"))

@@ -35,15 +35,19 @@ class EmoteMatcher:
         Otherwise ``scope`` is a column of both the dictionary and the messages, usually
         ``channel``. A name then holds where the two are equal, or everywhere if its own is null.
         """
+        names = matchable_names(dictionary)
         self._scope = scope
-        key = scoped_key("name", scope) if scope else F.col("name")
-        entries = matchable_names(dictionary).select(key.alias("key"), F.col("name").alias("value"))
-        self._names = Lookup(entries)
+        self._names = Lookup(names, "name")
+        self._scoped_names = scope and Lookup(names, scoped_key("name", scope))
 
     def tag(self, messages: DataFrame, into: str = "emotes") -> DataFrame:
         """Add an array of the distinct emotes in each message's ``content``."""
-        keys = in_both_scopes(tokens("content"), self._scope) if self._scope else tokens("content")
-        return self._names.attach(messages, keys, into).withColumn(into, F.array_distinct(into))
+        tagged, emotes = self._names.attach(messages, tokens("content"), into), F.col(into)
+        if self._scope:
+            # Few tokens are a name anywhere, so only those have their scope checked.
+            tagged = self._scoped_names.attach(tagged, in_both_scopes(emotes, self._scope), into)
+            emotes = F.transform(emotes, lambda key: F.substring_index(key, " ", 1))
+        return tagged.withColumn(into, F.array_distinct(emotes))
 
     def occurrences(self, messages: DataFrame) -> DataFrame:
         """One row for each distinct emote ``name`` in each message."""

@@ -14,8 +14,7 @@ class LexiconScorer:
 
     def __init__(self, lexicon: DataFrame, sentiment_type: str = "float") -> None:
         self._sentiment_type = sentiment_type
-        value = F.struct("score", "emotion").alias("value")
-        self._words = Lookup(lexicon.select(F.col("word").alias("key"), value))
+        self._words = Lookup(lexicon, "word", F.struct("score", "emotion"))
 
     def __call__(self, messages: DataFrame) -> DataFrame:
         """Add ``matches``, their mean ``sentiment`` and their commonest ``emotion``.

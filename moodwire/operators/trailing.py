@@ -45,8 +45,7 @@ def window_totals(
     panes = messages.groupBy("channel", slot("timestamp", pane).alias("slot")).agg(*_totals())
     last_panes = F.sequence("slot", F.col("slot") + width - 1)
     return (
-        into_stretches(panes, stretch, back=width - 1)
-        .repartition("channel", "stretch")
+        into_stretches(panes, ["channel"], stretch, back=width - 1)
         .withColumn("slot", F.explode(last_panes))
         .where(in_own_stretch(stretch) & ((F.col("slot") + 1 - width) % step == 0))
         .groupBy("channel", "stretch", "slot")

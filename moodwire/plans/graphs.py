@@ -4,11 +4,12 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.scores import sums
 from moodwire.plans.joins import salted_join
-from moodwire.plans.lineage import materialize
+from moodwire.plans.lineage import materialize, materialize_and_measure
 
 _NODES_PER_CONTRACTION = 500_000
 
@@ -94,11 +95,10 @@ def forest_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.zeroifnull("steps")).alias("depth"),
             F.coalesce("done", F.lit(True)).alias("done"),
         )
-        progress = Observation()
-        jumped = materialize(jumped.observe(progress, F.count_if(~F.col("done")).alias("left")))
+        jumped, progress = materialize_and_measure(jumped, left=F.count_if(~F.col("done")))
         finished.append(jumped.where("done"))
         climbing = jumped.where(~F.col("done")).drop("done")
-        if not progress.get["left"]:
+        if not progress["left"]:
             return reduce(DataFrame.unionByName, finished).drop("done")
 
 
@@ -109,26 +109,21 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     are the same for every node and just fill the total up to 1, so each step stores only what
     flows along links and derives the even share from its sum.
     """
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.lit(0).alias("into"), F.col("weight").alias("out")),
-        F.struct(F.col("target").alias("node"), F.col("weight").alias("into"), F.lit(0).alias("out")),
-    )
     links = materialize(links)
-    nodes = materialize(
-        links.select(F.inline(ends))
-        .groupBy("node")
-        .agg(F.sum("into").alias("incoming"), F.sum("out").alias("outgoing"))
+    outgoing = links.select(F.col("source").alias("node"), F.col("weight").alias("outgoing"))
+    incoming = links.select(F.col("target").alias("node"), F.col("weight").alias("incoming"))
+    ends = outgoing.unionByName(incoming, allowMissingColumns=True).fillna(0)
+    nodes, graph = materialize_and_measure(
+        ends.groupBy("node").agg(*sums("incoming", "outgoing")), size=F.count("*")
     )
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     shares = materialize(
-        links.join(nodes, F.col("source") == F.col("node")).select(
-            "node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-        )
+        links.withColumnRenamed("source", "node").join(nodes, "node").select("node", "target", share)
     )
-    count = max(nodes.count(), 1)
-    flows, rank = nodes.select("node", F.lit(0.0).alias("flow")), F.lit(1 / count)
+    size = max(graph["size"], 1)
+    flows, rank = nodes.select("node", F.lit(0.0).alias("flow")), F.lit(1 / size)
     for _ in range(steps):
-        passed = shares.join(flows, "node", "left").groupBy("target")
-        flows = materialize(passed.agg(F.sum(F.col("share") * rank)).toDF("node", "flow"))
-        flowing = flows.agg(F.sum("flow")).first()[0] or 0.0
-        rank = F.zeroifnull("flow") + (1 - flowing) / count
+        passed = shares.join(flows, "node", "left").groupBy("target").agg(F.sum(rank * F.col("share")))
+        flows, total = materialize_and_measure(passed.toDF("node", "flow"), flow=F.sum("flow"))
+        rank = F.zeroifnull("flow") + (1 - (total["flow"] or 0)) / size
     return nodes.join(flows, "node", "left").select("node", "incoming", rank.alias("rank"))

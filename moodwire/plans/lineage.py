@@ -8,10 +8,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from moodwire.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stages: list[str] = []
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the folder that the cluster names in ``spark.checkpoint.dir``.
@@ -41,9 +45,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    _stages.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with named aggregates of the rows taken in the same pass."""
+    measured = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(measured, *named)), measured.get
+
+
+def remove_stages(spark: SparkSession) -> None:
+    """Delete what this process has materialized. Frames that were built on it stop working."""
+    while _stages:
+        SharedPath(spark, _stages.pop()).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost blocks are recomputed from the lineage."""

@@ -5,43 +5,47 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.arrays import constant_array
 from moodwire.plans.joins import fits_broadcast, salted_join
 from moodwire.plans.lineage import materialize
 
 INLINE_ENTRIES = 50_000
 _INLINE_ENTRY_BYTES = 512
-_ENTRIES_PER_MAP = 4
+_ENTRIES_PER_BUCKET = 4
 
 
 class Lookup:
-    """A table of ``key`` and ``value``, prepared once and applied to any number of frames.
+    """A list of keys, with or without values, prepared once for any number of frames.
 
     A list of checked, small size travels in the plan, so that matching needs no shuffle and
     works on streams. A longer one is joined to the exploded keys: broadcast if its measured size
     allows, else salted, because a few tokens make up much of any chat.
     """
 
-    def __init__(self, entries: DataFrame) -> None:
-        entries = entries.select("key", "value").dropna()
+    def __init__(
+        self, table: DataFrame, key: Column | str, value: Column | str | None = None
+    ) -> None:
+        """Without ``value``, each key is its own value."""
+        entries = table.select(key, key if value is None else value).toDF("key", "value").dropna()
         self._value_type = entries.schema["value"].dataType.simpleString()
-        self._maps = _as_small_maps(entries)
-        if self._maps is None:
+        self._keys_only = value is None
+        self._buckets = _hash_buckets(entries)
+        if not self.is_inline:
             self._entries = materialize(entries.dropDuplicates(["key"]))
             self._broadcast = fits_broadcast(self._entries)
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether the list is small enough to travel in the plan."""
+        return self._buckets is not None
+
     def attach(self, rows: DataFrame, keys: Column, into: str) -> DataFrame:
         """Add ``into``: one value for each element of ``keys`` that is listed, in no set order.
 
         Rows with the same ``message_id`` must be copies of each other.
         """
-        if self._maps is None:
-            return self._attach_by_join(rows, keys, into)
-        maps = F.from_json(F.lit(json.dumps(self._maps)), f"array<map<string,{self._value_type}>>")
-        count = F.lit(len(self._maps))
-        values = F.transform(keys, lambda key: F.get(maps, F.pmod(F.hash(key), count))[key])
-        return rows.withColumn(into, F.array_compact(values))
-
-    def _attach_by_join(self, rows: DataFrame, keys: Column, into: str) -> DataFrame:
+        if self.is_inline:
+            return rows.withColumn(into, self._values_from_plan(keys))
         wanted = rows.select("message_id", F.posexplode(keys).alias("position", "key"))
         if self._broadcast:
             hits = wanted.join(F.broadcast(self._entries), "key")
@@ -49,13 +53,24 @@ class Lookup:
             hits = salted_join(wanted, self._entries, ["key"], spread_by="message_id")
         found = hits.distinct().groupBy("message_id").agg(F.collect_list("value").alias(into))
         nothing = F.array().cast(f"array<{self._value_type}>")
-        return rows.join(found, "message_id", "left").withColumn(into, F.coalesce(into, nothing))
+        joined = rows.drop(into).join(found, "message_id", "left")
+        return joined.withColumn(into, F.coalesce(into, nothing))
+
+    def _values_from_plan(self, keys: Column) -> Column:
+        def bucket(buckets: Column, key: Column) -> Column:
+            return F.get(buckets, F.pmod(F.hash(key), F.lit(len(self._buckets))))
+
+        if self._keys_only:
+            arrays = constant_array([list(entries) for entries in self._buckets], "array<string>")
+            return F.filter(keys, lambda key: F.array_contains(bucket(arrays, key), key))
+        maps = constant_array(self._buckets, f"map<string,{self._value_type}>")
+        return F.array_compact(F.transform(keys, lambda key: bucket(maps, key)[key]))
 
 
-def _as_small_maps(entries: DataFrame) -> list[dict] | None:
-    """Deal the entries into maps by key hash, or give None if they are too many or too long.
+def _hash_buckets(entries: DataFrame) -> list[dict] | None:
+    """Deal the entries into buckets by key hash, or give None if they are too many or too long.
 
-    Spark searches a map entry by entry, so one large map would cost a scan per token.
+    Spark searches arrays and maps entry by entry, so a single one would cost a scan per token.
     """
     text = F.to_json(F.create_map("key", "value"))
     short_text = F.when(F.octet_length(text) <= _INLINE_ENTRY_BYTES, text)
@@ -63,7 +78,7 @@ def _as_small_maps(entries: DataFrame) -> list[dict] | None:
     hashes, texts = head.columns
     if head.num_rows > INLINE_ENTRIES or texts.null_count:
         return None
-    maps: list[dict] = [{} for _ in range(head.num_rows // _ENTRIES_PER_MAP + 1)]
+    buckets: list[dict] = [{} for _ in range(len(hashes.unique()) // _ENTRIES_PER_BUCKET + 1)]
     for key_hash, entry in zip(hashes.to_pylist(), texts.to_pylist(), strict=True):
-        maps[key_hash % len(maps)].update(json.loads(entry))
-    return maps
+        buckets[key_hash % len(buckets)].update(json.loads(entry))
+    return buckets

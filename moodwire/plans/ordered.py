@@ -5,23 +5,25 @@ blocks of about equal size. Windows run inside a block, and one summary row per
 what came before it.
 """
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from moodwire.functions.arrays import constant_array
+from moodwire.plans.barrier import with_column_once
 from moodwire.session import parallelism
 
 _SAMPLES_PER_BLOCK = 30
+INLINE_VERSIONS = 10_000
 
 Running = tuple[Callable[[str], Column], Column]
 
 
-def count_at_most(bounds: Sequence[Sequence[int]], place: Column) -> Column:
+def _count_at_most(bounds: Sequence[Sequence[int]], place: Column) -> Column:
     """How many of the sorted ``bounds`` are at most ``place``, an array of whole numbers."""
-    table = F.from_json(F.lit(json.dumps(bounds)), "array<array<bigint>>")
+    table = constant_array(bounds, "array<bigint>")
     strides = [1 << power for power in range(len(bounds).bit_length(), -1, -1)]
 
     def advance(count: Column, stride: Column) -> Column:
@@ -41,7 +43,7 @@ def balanced_blocks(rows: DataFrame, order: Sequence[str]) -> Column:
     wanted = _SAMPLES_PER_BLOCK * parallelism(rows.sparkSession)
     sample = rows.select(place).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
     places = sorted(row[0] for row in sample.collect())
-    return count_at_most(places[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK], place)
+    return _count_at_most(places[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK], place)
 
 
 def with_preceding(
@@ -102,3 +104,14 @@ def with_version_in_force(
         version=(F.max, F.col("version")),
     )
     return matched.dropna(subset=["message_id"]).withColumn("version", F.col("version.version"))
+
+
+def with_global_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """``with_version_in_force`` without keys. A short list of versions needs no shuffle."""
+    starts = versions.select(F.unix_micros("valid_from"), "version")
+    head = sorted(starts.limit(INLINE_VERSIONS + 1).collect())
+    if len(head) > INLINE_VERSIONS:
+        return with_version_in_force(rows, versions, keys=[])
+    begun = _count_at_most([[start] for start, _ in head], F.array(F.unix_micros("timestamp")))
+    numbers = constant_array([version for _, version in head], "bigint")
+    return with_column_once(rows, "version", F.get(numbers, begun - 1))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.clock import floor_div, micros, micros_between, slot
+from moodwire.session import parallelism
 
 
 def slot_spans(
@@ -47,15 +48,19 @@ def in_sessions(
     return slotted.join(sessions.select(*keys, "slot", "session"), [*keys, "slot"]).drop("slot")
 
 
-def into_stretches(slots: DataFrame, length: int, back: int, ahead: int = 0) -> DataFrame:
-    """Add ``stretch``, copying each ``slot`` row to every stretch of ``length`` slots needing it.
+def into_stretches(
+    slots: DataFrame, keys: Sequence[str], length: int, back: int, ahead: int = 0
+) -> DataFrame:
+    """Partition rows by key and by ``stretch``, a run of ``length`` values of their ``slot``.
 
-    A stretch gets the ``back`` slots before it and the ``ahead`` slots after it, so sliding work
-    on one key's series runs in many tasks. ``in_own_stretch`` tells a row from its copies.
+    A stretch also gets copies of the ``back`` slots before and ``ahead`` slots after it, so sliding
+    work on one key's series runs in many tasks. ``in_own_stretch`` tells rows from copies.
     """
     first = floor_div(F.col("slot") - ahead, length)
     last = floor_div(F.col("slot") + back, length)
-    return slots.withColumn("stretch", F.explode(F.sequence(first, last)))
+    copied = slots.withColumn("stretch", F.explode(F.sequence(first, last)))
+    # The count is fixed because these rows look small to Spark but are about to be fanned out.
+    return copied.repartition(parallelism(slots.sparkSession), *keys, "stretch")
 
 
 def in_own_stretch(length: int) -> Column:

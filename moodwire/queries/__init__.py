@@ -8,10 +8,14 @@ Where SQL can state a result, a DuckDB query of the same name lies beside the fu
 independent definition that the tests hold the Spark code to.
 """
 
+import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.plans.lineage import work_folder
 from moodwire.streaming.live_view import LiveView
@@ -31,6 +35,23 @@ def caught_up(view: LiveView, stream: DataFrame) -> DataFrame:
     return view.read()
 
 
+def as_text(records: DataFrame) -> DataFrame:
+    """Topic records with their key and value shown as UTF-8 text."""
+    columns = {name: F.make_valid_utf8(F.col(name).cast("string")) for name in ("key", "value")}
+    return records.withColumns(columns)
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of all subpackages, by name."""
+    areas = (import_module(f"{__name__}.{area.name}") for area in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for area in areas
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }
+
+
 def defining_sql(query: Query) -> str | None:
     """The DuckDB statement for a query's result over views named after the tables, if any."""
     statement = files(query.__module__) / f"{query.__name__}.sql"

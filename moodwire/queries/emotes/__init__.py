@@ -1,7 +1,6 @@
 """Filtering emote messages, and what the filter and the emotes tell."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodwire.analytics import filter_effects
 from moodwire.analytics.emote_usage import frequent_unlisted_tokens, rank_emotes
@@ -9,7 +8,7 @@ from moodwire.jobs.publishing import refilter_records
 from moodwire.operators import emotes
 from moodwire.operators.records import decode_records
 from moodwire.plans.lineage import work_folder
-from moodwire.queries import caught_up, single_run
+from moodwire.queries import as_text, caught_up, single_run
 from moodwire.sources.landed import read_table, stream_table
 from moodwire.sources.topics import FolderTopic, read_topic
 from moodwire.streaming import emote_filter
@@ -50,8 +49,7 @@ def emote_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     records = read_topic(spark, f"{folder}/chat_records.parquet")
     names = _flat_names(spark, folder)
     emote_filter.filter_emotes(records, names, topic, single_run(spark)).awaitTermination()
-    as_text = {name: F.col(name).cast("string") for name in ("key", "value")}
-    return topic.read(spark).withColumns(as_text)
+    return as_text(topic.read(spark))
 
 
 def emote_filter_reload_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,9 +62,8 @@ def emote_filter_reload_job(spark: SparkSession, folder: str) -> DataFrame:
         journal,
         single_run(spark),
     ).awaitTermination()
-    return emote_filter.read_kept_records(spark, journal).select(
-        "message_id", "timestamp", F.col("value").cast("string"), "file_id"
-    )
+    kept = as_text(emote_filter.read_kept_records(spark, journal))
+    return kept.select("message_id", "timestamp", "value", "file_id")
 
 
 def refilter_with_catalogues_as_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from moodwire.analytics.data_quality import reconcile_sinks
 from moodwire.jobs import history
 from moodwire.operators import records
 from moodwire.plans.lineage import work_folder
-from moodwire.queries import single_run
+from moodwire.queries import as_text, single_run
 from moodwire.sources.landed import read_table, stream_table
 from moodwire.sources.messages import load_messages, read_messages
 from moodwire.sources.topics import FolderTopic
@@ -29,15 +29,15 @@ def write_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored message as a record of the scored topic."""
-    as_text = {name: F.col(name).cast("string") for name in ("key", "value")}
-    return records.encode_records(_history(spark, folder)).withColumns(as_text)
+    return as_text(records.encode_records(_history(spark, folder)))
 
 
 def republish_missing_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records published for stored messages that the scored topic lacked."""
     topic = FolderTopic(work_folder(spark, "enriched_chat"))
     published = read_table(spark, folder, "enriched_records")
-    history.republish_missing(_history(spark, folder), published, topic)
+    stored = read_table(spark, folder, "message_history", spread=True)
+    history.republish_missing(stored, published, topic)
     value = F.col("value").cast("string")
     return topic.read(spark).select(
         "message_id",

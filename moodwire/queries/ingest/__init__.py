@@ -7,7 +7,7 @@ from moodwire.analytics import data_quality
 from moodwire.jobs.publishing import decode_with_quarantine
 from moodwire.operators import ingest
 from moodwire.plans.lineage import work_folder
-from moodwire.queries import single_run
+from moodwire.queries import as_text, single_run
 from moodwire.schemas import WIRE_MESSAGE
 from moodwire.sources.landed import read_ingest_log, read_table, stream_table
 from moodwire.sources.topics import FolderTopic, read_topic
@@ -54,8 +54,7 @@ def mirror_raw_topic(spark: SparkSession, folder: str) -> DataFrame:
     mirror, run = FolderTopic(work_folder(spark, "mirror")), single_run(spark)
     records = read_topic(spark, f"{folder}/chat_records.parquet")
     write_topic(drop_redeliveries(records, "message_id", run), mirror, run).awaitTermination()
-    as_text = {name: F.col(name).cast("string") for name in ("key", "value")}
-    return mirror.read(spark).withColumns(as_text)
+    return as_text(mirror.read(spark))
 
 
 def normalize_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +97,7 @@ def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of records that were lost from the raw topic."""
-    return data_quality.offset_gaps(read_table(spark, folder, "chat_records"))
+    return data_quality.offset_gaps(read_table(spark, folder, "chat_records", spread=False))
 
 
 def approx_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,29 +19,33 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "message_history")
 
 
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "message_history", spread=True)
+
+
 def learn_emotion_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """A local classifier's emotion for each held-out message, beside the stored one."""
     target = work_folder(spark, "emotion-model")
-    return training.train_emotion_model(_history(spark, folder), HELD_OUT_FROM, target)
+    return training.train_emotion_model(_texts(spark, folder), HELD_OUT_FROM, target)
 
 
 def learn_sentiment_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """A local model's sentiment for each held-out message, beside the stored one."""
     target = work_folder(spark, "sentiment-model")
-    return training.train_sentiment_model(_history(spark, folder), HELD_OUT_FROM, target)
+    return training.train_sentiment_model(_texts(spark, folder), HELD_OUT_FROM, target)
 
 
 def learn_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     """A chat-specific word list for the offline scorer."""
     known = read_table(spark, folder, "sentiment_lexicon")
-    learned = vocabulary.learn_lexicon(_history(spark, folder), known)
+    learned = vocabulary.learn_lexicon(_texts(spark, folder), known)
     return release(learned, work_folder(spark, "lexicon"))
 
 
 def stream_confidence_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Each live message's local label, and whether it is sure enough to skip the hosted model."""
     models, labels = work_folder(spark, "emotion-model"), work_folder(spark, "labels")
-    text_models.save_model(text_models.train_emotion_classifier(_history(spark, folder)), models)
+    text_models.save_model(text_models.train_emotion_classifier(_texts(spark, folder)), models)
     records, queue = stream_table(spark, folder, "chat_records"), work_folder(spark, "requests")
     routing.route_by_confidence(records, models, labels, queue, single_run(spark)).awaitTermination()
     routed = routing.read_routed(spark, labels)
@@ -69,7 +73,7 @@ def forecast_chat_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_chat_topics(spark: SparkSession, folder: str) -> DataFrame:
     """What each channel's chat talks about, and the sentiment that goes with each topic."""
-    return topics.discover_topics(_history(spark, folder))
+    return topics.discover_topics(_texts(spark, folder))
 
 
 def emote_polarity_propagation(spark: SparkSession, folder: str) -> DataFrame:

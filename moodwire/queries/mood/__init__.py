@@ -39,7 +39,7 @@ def emotion_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def emotion_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty words most typical of each emotion."""
-    return mood.emotion_keywords(_history(spark, folder))
+    return mood.emotion_keywords(read_table(spark, folder, "message_history", spread=True))
 
 
 def broadcast_summaries(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,9 +129,8 @@ def scorer_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How well the word list reproduces the stored labels."""
-    return scorer_quality.lexicon_accuracy(
-        read_table(spark, folder, "message_history"), read_table(spark, folder, "sentiment_lexicon")
-    )
+    history = read_table(spark, folder, "message_history", spread=True)
+    return scorer_quality.lexicon_accuracy(history, read_table(spark, folder, "sentiment_lexicon"))
 
 
 def stream_reply_matching(spark: SparkSession, folder: str) -> DataFrame:

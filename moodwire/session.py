@@ -3,9 +3,13 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column costs each micro-batch many JVM calls.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -20,10 +24,9 @@ SQL_DEFAULTS = {
 
 
 def build_session(name: str = "moodwire", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and ``spark-submit --conf`` win over the defaults."""
-    conf = SparkConf().setAppName(name).setIfMissing("spark.ui.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. ``SQL_DEFAULTS`` fill in what ``settings`` and the cluster leave open."""
+    builder = SparkSession.builder.appName(name).config(map=_START_SETTINGS | dict(settings or {}))
+    spark = builder.getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -19,11 +19,10 @@ def read_emote_dictionary(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
     if not path.endswith(".json"):
         return spark.read.parquet(f"{latest_release(spark, path)}/names")
-    broken = F.raise_error(F.lit(f"{path} is not a complete JSON array"))
-    names = F.coalesce(json_strings(F.col("value")), broken)
-    return spark.read.text(path, wholetext=True).select(
-        F.lit(None).cast("string").alias("channel"), F.explode(names).alias("name")
-    )
+    file = spark.read.text(path, wholetext=True).select(json_strings(F.col("value")).alias("names"))
+    if file.dropna().isEmpty():
+        raise ValueError(f"{path} is not a complete JSON array")
+    return file.select(F.lit(None).cast("string").alias("channel"), F.explode("names").alias("name"))
 
 
 def write_emote_dictionary(emotes: DataFrame, path: str, problems: DataFrame | None = None) -> str:

@@ -5,6 +5,14 @@ from pyspark.sql.types import StructType
 
 from moodwire.schemas import TABLES
 
+# The tables of JSON payloads, each with the id of its rows.
+_PAYLOAD_IDS = {
+    "ingest_requests": "request_id",
+    "chat_records": "message_id",
+    "model_responses": "response_id",
+    "provider_responses": "response_id",
+}
+
 
 def read_files(
     spark: SparkSession,
@@ -23,9 +31,27 @@ def read_files(
     return spark.readStream.load(f"{parent}{slash}{{{name}}}", format, schema, **options)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The landed table ``<folder>/<name>.parquet``."""
-    return read_files(spark, f"{folder}/{name}.parquet", TABLES[name])
+def _spread(rows: DataFrame, id_column: str) -> DataFrame:
+    """Repartition by id if the files have too few splits to keep the cores busy.
+
+    Chat compresses so well that one split can hold minutes of parsing. Large inputs have splits
+    to spare and are left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, id_column)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
+    """The landed table ``<folder>/<name>.parquet``.
+
+    ``spread`` announces costly work on each row, and defaults to true for tables of JSON payloads.
+    """
+    rows = read_files(spark, f"{folder}/{name}.parquet", TABLES[name])
+    if spread or (spread is None and name in _PAYLOAD_IDS):
+        return _spread(rows, _PAYLOAD_IDS.get(name, "message_id"))
+    return rows
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
@@ -38,9 +64,11 @@ def read_ingest_log(
 ) -> DataFrame:
     """Landed requests: ``request_id``, ``received_at`` and the ``payload`` as untouched text.
 
-    In JSON lines the payload may be a nested object or a string, so unknown members survive.
+    In JSON lines the payload may be a nested object or a string, so unknown members survive. A
+    line without an id or a time is no request and is skipped.
     """
     schema = TABLES["ingest_requests"]
-    return read_files(
+    lines = read_files(
         spark, path, schema, streaming=streaming, format=format, timeZone="UTC", **options
     )
+    return lines.dropna(subset=["request_id", "received_at"])

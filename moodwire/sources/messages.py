@@ -11,6 +11,11 @@ from moodwire.sources.periods import Period
 from moodwire.sources.versioned import VersionedTable
 
 
+def open_message_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The message table at ``path``, partitioned by the day of the record time."""
+    return VersionedTable(spark, path, time_column="timestamp")
+
+
 def ensure_message_table(
     spark: SparkSession, path: str, schema: StructType = STORED_MESSAGE
 ) -> VersionedTable:
@@ -18,17 +23,19 @@ def ensure_message_table(
 
     Raises ``SchemaConflict``, and leaves the table alone, if a stored column has another type.
     """
-    table = VersionedTable(spark, path, time_column="timestamp")
+    table = open_message_table(spark, path)
     table.ensure(schema)
     return table
 
 
 def read_messages(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:
-    """The stored messages, or those of a period without touching the files of other days."""
-    table = VersionedTable(spark, path)
-    if period is None:
-        return table.read()
-    return table.read(table.days_in(period)).where(period.contains("timestamp"))
+    """The messages of a message table or of plain Parquet files; all, or those of a period."""
+    table = open_message_table(spark, path)
+    if table.version:
+        messages = table.read(period and table.days_in(period))
+    else:
+        messages = spark.read.schema(STORED_MESSAGE).parquet(path)
+    return messages.where(period.contains("timestamp")) if period else messages
 
 
 def load_messages(messages: DataFrame, path: str) -> VersionedTable:

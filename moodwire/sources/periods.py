@@ -23,6 +23,11 @@ class Period:
         """The period between two zoned instants."""
         return cls(micros(first - _EPOCH), micros(last - _EPOCH))
 
+    @classmethod
+    def from_day_of(cls, instant: datetime) -> "Period":
+        """Everything from the start of an instant's UTC day on."""
+        return cls(micros((instant - _EPOCH) // DAY * DAY))
+
     @classmethod
     def of(cls, rows: DataFrame, time: Column | str, margin: timedelta = timedelta()) -> "Period":
         """The period that covers ``time`` in all rows, with a ``margin`` at both ends."""

@@ -31,11 +31,13 @@ def latest_release(spark: SparkSession, root: str) -> str:
     return f"{root}/{names[-1]}"
 
 
-def release(rows: DataFrame, root: str, format: str = "parquet") -> DataFrame:
+def release(
+    rows: DataFrame, root: str, format: str = "parquet", partition_by: str | None = None
+) -> DataFrame:
     """Publish rows as the newest release, and return them as stored."""
     spark = rows.sparkSession
     with new_release(spark, root) as draft:
-        rows.write.save(draft, format=format)
+        rows.write.save(draft, format=format, partitionBy=partition_by)
     return spark.read.load(latest_release(spark, root), format=format, schema=rows.schema)
 
 

@@ -6,10 +6,12 @@ the last micro-batch of each stream, so a replayed batch is recognised and skipp
 """
 
 import json
+import time
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from moodwire.sources.batches import Batch, no_rows
 from moodwire.sources.files import SharedPath
 from moodwire.sources.periods import Period
 
+# How long readers may go on using files that a newer version has replaced.
+RETENTION = timedelta(hours=6)
+
 _DAY = "stored_day"
 _VERSION = "version-"
 
@@ -28,6 +33,10 @@ class SchemaConflict(ValueError):
     """A write would change the type of a stored column."""
 
 
+class WriteConflict(RuntimeError):
+    """Another writer has changed a day that this write would replace."""
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -35,16 +44,33 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, dict] = field(default_factory=dict)
 
+    def folders_of(self, days: Collection[str]) -> list[str]:
+        return [folder for folder in self.folders if _day_of(folder) in days]
+
 
 def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _file_name(version: int) -> str:
+    return f"{_VERSION}{version:010d}.json"
+
+
+def _widened(stored: dict, given: StructType) -> dict:
+    schema = StructType.fromJson(stored)
+    for column in given:
+        if column.name not in schema.names:
+            schema.add(column.name, column.dataType)
+        old, new = schema[column.name].dataType.simpleString(), column.dataType.simpleString()
+        if old != new:
+            raise SchemaConflict(f"{column.name} is stored as {old}, not as {new}")
+    return schema.jsonValue()
+
+
 class VersionedTable:
-    """A table as of its newest version when opened, partitioned by the day of ``time_column``.
+    """A table as of when it was opened or last written through this object.
 
-    Own writes move the handle forward. If another writer got there first, the write raises
-    ``FileExistsError`` and changes nothing. Days are UTC dates as ISO text.
+    It is partitioned by the UTC day of ``time_column``; days are named by their ISO dates.
     """
 
     def __init__(self, spark: SparkSession, path: str, time_column: str | None = None) -> None:
@@ -52,9 +78,8 @@ class VersionedTable:
         self._root = SharedPath(spark, path)
         self._log = self._root / "_versions"
         self._time_column = time_column
-        self._current = _Version()
-        if names := self._log.children(_VERSION):
-            self._current = _Version(**json.loads((self._log / names[-1]).read_text()))
+        self._current = self._newest()
+        self._own_folders: dict[str, float] = {}
 
     @property
     def version(self) -> int:
@@ -71,11 +96,11 @@ class VersionedTable:
         return Counter(map(_day_of, self._current.folders))
 
     def days_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall into."""
+        """The days that ``rows`` fall into."""
         return {day for (day,) in rows.select(self._day()).distinct().collect()}
 
     def days_in(self, period: Period) -> set[str]:
-        """The stored partitions that overlap a period."""
+        """The stored days that overlap a period."""
         return set(filter(period.overlaps_day, self.folders_per_day()))
 
     def holds(self, batch: Batch | None) -> bool:
@@ -85,8 +110,7 @@ class VersionedTable:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days without listing or opening any other files."""
-        folders = self._current.folders
-        return self._scan([name for name in folders if days is None or _day_of(name) in days])
+        return self._scan(self._current.folders if days is None else self._current.folders_of(days))
 
     def read_last_batch(self, writer: str) -> DataFrame:
         """The rows that a stream's most recent batch wrote."""
@@ -94,67 +118,84 @@ class VersionedTable:
 
     def ensure(self, schema: StructType) -> None:
         """Create the table or add its missing columns, which are null in the stored rows."""
-        widened = self._widened(schema)
-        if widened != self._current.schema:
-            self._commit(schema=widened)
+        if _widened(self._current.schema, schema) != self._current.schema:
+            self._commit(schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
-        self._write(rows, batch, superseded=lambda written: ())
+        self.replace_days(rows, (), batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, batch, superseded=lambda written: self.folders_per_day())
+        self.replace_days(rows, self.folders_per_day(), batch)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[str] | None = None, batch: Batch | None = None
     ) -> None:
         """Put ``rows`` in place of the named days; by default, of the days that they cover."""
-        self._write(rows, batch, superseded=lambda written: written if days is None else days)
+        if self.holds(batch):
+            return
+        write = f"write-{uuid.uuid4().hex}"
+        target = self._root / write
+        rows.withColumn(_DAY, self._day()).write.partitionBy(_DAY).parquet(str(target))
+        added = [f"{write}/{name}" for name in target.children(_DAY)]
+        self._commit(rows.schema, added, set(map(_day_of, added)) if days is None else days, batch)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that are no part of the table, for its owner to delete while no job uses it."""
+        used = self._used_folders()
+        writes = self._root.children("write-")
+        folders = (f"{write}/{day}" for write in writes for day in (self._root / write).children(_DAY))
+        return [f"{self._root}/{folder}" for folder in folders if folder not in used]
 
     def _day(self) -> Column:
         return utc_day(self._time_column).cast("string") if self._time_column else F.lit("all")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _newest(self) -> _Version:
+        names = self._log.children(_VERSION)
+        return _Version(**json.loads((self._log / names[-1]).read_text())) if names else _Version()
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not self.version:
             raise FileNotFoundError(f"there is no table in {self._root}")
         if not folders:
             return no_rows(self.spark, self.schema)
-        paths = [f"{self._root}/{name}" for name in folders]
+        paths = [f"{self._root}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _widened(self, schema: StructType) -> dict:
-        widened = self.schema
-        for column in schema:
-            if column.name not in widened.names:
-                widened.add(column.name, column.dataType)
-            stored, given = widened[column.name].dataType, column.dataType
-            if stored.simpleString() != given.simpleString():
-                raise SchemaConflict(f"{column.name} is stored as {stored}, not as {given}")
-        return widened.jsonValue()
-
-    def _write(
+    def _commit(
         self,
-        rows: DataFrame,
-        batch: Batch | None,
-        superseded: Callable[[set[str]], Collection[str]],
+        schema: StructType,
+        added: Sequence[str] = (),
+        replaced_days: Collection[str] = (),
+        batch: Batch | None = None,
     ) -> None:
-        if self.holds(batch):
-            return
-        schema = self._widened(rows.schema)
-        write = f"write-{uuid.uuid4().hex}"
-        target = self._root / write
-        rows.withColumn(_DAY, self._day()).write.partitionBy(_DAY).parquet(str(target))
-        added = [f"{write}/{name}" for name in target.children(_DAY)]
-        gone = superseded(set(map(_day_of, added)))
-        kept = [name for name in self._current.folders if _day_of(name) not in gone]
-        last_batches = dict(self._current.last_batches)
-        if batch:
-            last_batches[batch.writer] = {"number": batch.number, "folders": added}
-        self._commit(schema=schema, folders=kept + added, last_batches=last_batches)
-
-    def _commit(self, **changes: object) -> None:
-        following = replace(self._current, number=self.version + 1, **changes)
-        with self._log.staged(f"{_VERSION}{following.number:010d}.json") as draft:
+        overtaken = (self._log / _file_name(self.version + 1)).exists()
+        base = self._newest() if overtaken else self._current
+        replaced = set(self._current.folders_of(replaced_days))
+        if set(base.folders_of(replaced_days)) != replaced:
+            raise WriteConflict(f"{self._root} has changed since it was read; run the job again")
+        folders = [folder for folder in base.folders if folder not in replaced] + list(added)
+        this_batch = {batch.writer: {"number": batch.number, "folders": added}} if batch else {}
+        following = _Version(
+            base.number + 1, _widened(base.schema, schema), folders, base.last_batches | this_batch
+        )
+        with self._log.staged(_file_name(following.number)) as draft:
             draft.write_text(json.dumps(asdict(following)))
+        self._expire_own_folders(added)
         self._current = following
+
+    def _used_folders(self) -> set[str]:
+        last_batches = (last["folders"] for last in self._current.last_batches.values())
+        return set(self._current.folders).union(*last_batches)
+
+    def _expire_own_folders(self, added: Sequence[str]) -> None:
+        """Delete what this object wrote, once it has been out of use for ``RETENTION``."""
+        now, used = time.monotonic(), self._used_folders()
+        for folder, last_used in list(self._own_folders.items()):
+            if folder in used:
+                self._own_folders[folder] = now
+            elif now - last_used > RETENTION.total_seconds():
+                (self._root / folder).remove()
+                del self._own_folders[folder]
+        self._own_folders.update(dict.fromkeys(added, now))

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from moodwire.operators.emotes import EmoteMatcher, parse_dictionary_files
 from moodwire.operators.records import decode_records
-from moodwire.plans.groups import newest
-from moodwire.plans.ordered import with_version_in_force
+from moodwire.plans.lineage import cached
+from moodwire.plans.ordered import with_global_version
 from moodwire.schemas import TABLES, TOPIC_RECORD
 from moodwire.sources.batches import Batch, read_batches, write_batch
 from moodwire.sources.periods import Period
@@ -47,8 +47,8 @@ def filter_with_live_dictionary(
         files, period = parse_dictionary_files(load_files()), Period.of(rows, "timestamp")
         broken = files.where(F.isnull("names")).drop("names")
         write_batch(broken, f"{journal}/skipped", batch, format="json")
-        versions = _in_force_during(files.dropna(subset=["names"]), period)
-        kept = write_batch(_judge(rows, versions), f"{journal}/kept", batch)
+        with cached(_in_force_during(files.dropna(subset=["names"]), period)) as versions:
+            kept = write_batch(_judge(rows, versions), f"{journal}/kept", batch)
         topic.publish(kept, batch)
 
     deduplicated = drop_redeliveries(records.select(*TOPIC_RECORD.names), "message_id", run)
@@ -62,12 +62,12 @@ def read_kept_records(spark: SparkSession, journal: str) -> DataFrame:
 
 def _in_force_during(files: DataFrame, period: Period) -> DataFrame:
     earlier = files.where(~period.onwards().contains("written_at"))
-    at_start = newest(earlier, [], ["written_at", "file_id"]).dropna()
+    at_start = earlier.orderBy(F.desc("written_at"), F.desc("file_id")).limit(1)
     return files.where(period.contains("written_at")).unionByName(at_start)
 
 
 def _judge(records: DataFrame, files: DataFrame) -> DataFrame:
     versions = files.withColumnsRenamed({"file_id": "version", "written_at": "valid_from"})
     matcher = EmoteMatcher(versions.withColumn("name", F.explode("names")), scope="version")
-    messages = decode_records(with_version_in_force(records, versions, keys=[]), ["content"])
+    messages = decode_records(with_global_version(records, versions), ["content"])
     return matcher.drop(messages).select(*TOPIC_RECORD.names, F.col("version").alias("file_id"))

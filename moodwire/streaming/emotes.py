@@ -17,7 +17,7 @@ from moodwire.sources.batches import Batch
 from moodwire.sources.periods import Period
 from moodwire.sources.upserts import KeyedTable, SummaryTable
 from moodwire.streaming.live_view import LiveView
-from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch
+from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch, spread
 
 _WINDOW = ["channel", "window_start"]
 _ENTRY = ["channel", "provider", "name"]
@@ -108,8 +108,8 @@ class LiveDictionary(LiveView):
             }
             self._names.upsert(self._deployed.withColumns(unfetched))
         owner = F.when(F.col("provider") != GLOBAL, F.col("channel"))
-        catalogues = _with_catalogue(good_catalogues(stream).withColumn("channel", owner))
-        return for_each_batch(catalogues, self._absorb, run)
+        catalogues = good_catalogues(spread(stream, "response_id")).withColumn("channel", owner)
+        return for_each_batch(_with_catalogue(catalogues), self._absorb, run)
 
     def read(self) -> DataFrame:
         return self._names.read().dropna(subset=["name"]).drop("fetched_at")

@@ -17,7 +17,7 @@ from moodwire.plans.joins import within_id_range
 from moodwire.schemas import STORED_MESSAGE
 from moodwire.sources.messages import ensure_message_table
 from moodwire.sources.topics import Topic
-from moodwire.streaming.runner import Run, drop_redeliveries
+from moodwire.streaming.runner import Run, drop_redeliveries, spread
 from moodwire.streaming.sinks import score_and_deliver
 
 _ENRICHED_MESSAGE = StructType([*STORED_MESSAGE, StructField("unscored", BooleanType())])
@@ -90,6 +90,6 @@ def run_pipeline(
     def score(rows: DataFrame) -> DataFrame:
         return add_scores(matcher.drop(rows)).select(*STORED_MESSAGE.names)
 
-    messages = decode_records(requests_as_records(keep_post_requests(requests)))
-    messages = messages.drop("key", "value", "payload_time", "corrupt")
+    records = requests_as_records(keep_post_requests(spread(requests, "request_id")))
+    messages = decode_records(records).drop("key", "value", "payload_time", "corrupt")
     return score_and_deliver(messages, score, table, topic, run)

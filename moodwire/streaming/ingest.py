@@ -9,7 +9,7 @@ from moodwire.operators import ingest
 from moodwire.operators.records import encode_wire_messages
 from moodwire.sources.batches import Batch, write_batch
 from moodwire.sources.topics import Topic
-from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch
+from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch, spread
 
 
 def relay_events(
@@ -30,5 +30,6 @@ def relay_events(
 
 def admit_requests(requests: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
     """Publish each landed POST request, less its transport fields, to the raw chat topic."""
-    admitted = ingest.strip_transport_fields(ingest.keep_post_requests(requests))
-    return for_each_batch(ingest.requests_as_records(admitted), topic.publish, run, single_pass=True)
+    admitted = ingest.keep_post_requests(spread(requests, "request_id"))
+    records = ingest.requests_as_records(ingest.strip_transport_fields(admitted))
+    return for_each_batch(records, topic.publish, run, single_pass=True)

@@ -13,7 +13,7 @@ from moodwire.operators.replies import REPLY_ORDER
 from moodwire.sources.batches import Batch
 from moodwire.sources.periods import Period
 from moodwire.sources.upserts import KeyedTable, SummaryTable
-from moodwire.streaming.runner import Run, for_each_batch
+from moodwire.streaming.runner import Run, for_each_batch, spread
 
 
 class ReplyMatches:
@@ -43,11 +43,10 @@ class ReplyMatches:
 
     def follow(self, records: DataFrame, responses: DataFrame, run: Run) -> StreamingQuery:
         """Start matching a stream of raw records with a stream of landed replies."""
-        messages = decode_records(records, ["content"]).where(~is_blank("content"))
+        messages = decode_records(spread(records, "message_id"), ["content"])
+        asked = messages.where(~is_blank("content")).select("message_id", "timestamp")
         replies = responses.where(F.col("status") == 200).select("message_id", *REPLY_ORDER)
-        both = messages.select("message_id", "timestamp").unionByName(
-            replies, allowMissingColumns=True
-        )
+        both = asked.unionByName(replies, allowMissingColumns=True)
         return for_each_batch(both, self._absorb, run)
 
     def read(self, as_of: datetime | None = None) -> DataFrame:

@@ -51,6 +51,11 @@ def drop_redeliveries(stream: DataFrame, id_column: str, run: Run) -> DataFrame:
     )
 
 
+def spread(stream: DataFrame, id_column: str) -> DataFrame:
+    """Deal a stream out to all cores before costly parsing; a batch is often a single file."""
+    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism, id_column)
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, Batch], object],

@@ -1,6 +1,7 @@
 """Comparing Spark results with their DuckDB definitions."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +15,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+            path = Path(folder, f"{name}.parquet")
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -40,3 +42,9 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     pairs = zip(_sorted_rows(found.cast(expected.schema)), _sorted_rows(expected), strict=True)
     for found_row, expected_row in pairs:
         assert all(map(_same, found_row, expected_row)), f"{found_row} != {expected_row}"
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """A small result as tuples in a fixed order, nulls first."""
+    found = map(tuple, frame.select(*columns or ["*"]).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
