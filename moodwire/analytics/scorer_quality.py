@@ -31,7 +31,7 @@ def lexicon_accuracy(history: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per stored emotion, the counts behind the lexicon's coverage, recall and precision."""
     labelled = history.where(valid_sentiment() & valid_emotion()).withColumnsRenamed(_AS_STORED)
     confusion = (
-        score_with_lexicon(labelled, lexicon)
+        score_with_lexicon(labelled, lexicon, sentiment_type="double")
         .groupBy("stored_emotion", F.col("emotion").alias("offline_emotion"))
         .agg(
             F.count("*").alias("messages"),

@@ -32,7 +32,7 @@ def read_report(spark: SparkSession, folder: str) -> dict:
 
 def _measured(predictions: DataFrame, folder: str, **measures: Column) -> DataFrame:
     """Store predictions, and report the aggregates that were observed while writing them."""
-    stored, figures = materialize_and_measure(predictions, rows=F.count("*"), **measures)
+    stored, figures = materialize_and_measure(predictions, held_out=F.count("*"), **measures)
     _report(predictions.sparkSession, folder, figures)
     return stored
 

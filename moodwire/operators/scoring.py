@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import moodwire
 from moodwire.schemas import EMOTIONS, NEUTRAL
+from moodwire.scorers import ScorerUnusable
 
 Scorer = Callable[[str], tuple[float, str]]
 
@@ -28,8 +29,8 @@ def _score_text(text: str | None, scorer: Scorer, on_error: str) -> _Result:
         sentiment, emotion = scorer(text)
         if not -1 <= float(sentiment) <= 1 or emotion not in EMOTIONS:
             raise ValueError(f"the scorer gave an unusable answer: {sentiment!r}, {emotion!r}")
-    except Exception:
-        if on_error == "raise":
+    except Exception as error:
+        if on_error == "raise" or isinstance(error, ScorerUnusable):
             raise
         return None, None, "failed"
     return float(sentiment), emotion, "scored"

@@ -1,5 +1,6 @@
 """Scorers for ``score_messages``: a hosted model's client, and stand-ins for free dry runs."""
 
+import itertools
 import json
 import os
 import random
@@ -15,6 +16,12 @@ from moodwire.schemas import EMOTIONS
 API_KEY_VARIABLE = "MOODWIRE_API_KEY"
 
 _CHECKSUM_TEXT_LIMIT = 500
+_MISCONFIGURED = (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN, HTTPStatus.NOT_FOUND)
+_BUSY = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+
+
+class ScorerUnusable(RuntimeError):
+    """A scorer raises this when no message could succeed. It always stops the job."""
 
 
 @dataclass(frozen=True)
@@ -71,20 +78,18 @@ class HostedScorer:
         return float(reply["sentiment"]), reply["emotion"]
 
     def _send(self, request: dict) -> dict:
-        for retry in range(self.retries):
+        for retry in itertools.count():
             try:
                 return self.endpoint(request)
             except OSError as error:
-                if _is_permanent(error):
+                status = error.code if isinstance(error, HTTPError) else None
+                if status in _MISCONFIGURED:
+                    raise ScorerUnusable(f"HTTP {status}: check the address, model and key") from error
+                may_pass = status is None or status in _BUSY or status >= 500
+                if retry == self.retries or not may_pass:
                     raise
             # Random pauses keep thousands of tasks from all coming back at the same moment.
             time.sleep(self.first_pause_seconds * 2**retry * random.uniform(0.5, 1.5))
-        return self.endpoint(request)
-
-
-def _is_permanent(error: OSError) -> bool:
-    passing = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
-    return isinstance(error, HTTPError) and error.code < 500 and error.code not in passing
 
 
 def checksum_scorer(text: str) -> tuple[float, str]:

@@ -118,8 +118,7 @@ class VersionedTable:
 
     def ensure(self, schema: StructType) -> None:
         """Create the table or add its missing columns, which are null in the stored rows."""
-        if _widened(self._current.schema, schema) != self._current.schema:
-            self._commit(schema)
+        self._commit(schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
@@ -175,11 +174,12 @@ class VersionedTable:
         replaced = set(self._current.folders_of(replaced_days))
         if set(base.folders_of(replaced_days)) != replaced:
             raise WriteConflict(f"{self._root} has changed since it was read; run the job again")
+        widened = _widened(base.schema, schema)
+        if widened == self._current.schema and not (added or replaced or batch):
+            return
         folders = [folder for folder in base.folders if folder not in replaced] + list(added)
         this_batch = {batch.writer: {"number": batch.number, "folders": added}} if batch else {}
-        following = _Version(
-            base.number + 1, _widened(base.schema, schema), folders, base.last_batches | this_batch
-        )
+        following = _Version(base.number + 1, widened, folders, base.last_batches | this_batch)
         with self._log.staged(_file_name(following.number)) as draft:
             draft.write_text(json.dumps(asdict(following)))
         self._expire_own_folders(added)

@@ -216,9 +216,10 @@ def write_table(folder: Path, name: str, batches: list[list[dict]]) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     for number, rows in enumerate(batches, start=len(list(table.iterdir()))):
-        path = table / f"part-{number}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), path)
-        os.utime(path, (1_700_000_000 + number,) * 2)
+        draft = folder / "draft"
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), draft)
+        os.utime(draft, (1_700_000_000 + number,) * 2)
+        draft.rename(table / f"part-{number}.parquet")
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> None:
