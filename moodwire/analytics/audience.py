@@ -1,9 +1,11 @@
 """Who chats where, who comes back and who subscribes."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.clock import utc_day
+from moodwire.functions.clock import MINUTE, micros, micros_between, utc_day
 from moodwire.plans.graphs import connected_components
 from moodwire.plans.groups import top_k
 from moodwire.plans.joins import salted_join
@@ -95,6 +97,30 @@ def subscription_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def channel_hops(history: DataFrame, within: timedelta = 30 * MINUTE) -> DataFrame:
+    """Where chatters go next: counts of their moves between channels, and their mood on each side.
+
+    A move is two successive messages of one chatter in different channels. Moderators are left out.
+    """
+    order = ["timestamp", "message_id"]
+    messages = history.dropna(subset=CHATTER).where(~F.col("is_mod"))
+    previous = (F.max, F.struct(*order, "channel", "sentiment"))
+    return (
+        with_preceding(messages, ["chatter_name"], order, previous=previous)
+        .where(F.col("previous.channel") != F.col("channel"))
+        .where(micros_between("previous.timestamp", "timestamp") <= micros(within))
+        .groupBy(
+            F.col("previous.channel").alias("from_channel"), F.col("channel").alias("to_channel")
+        )
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("chatter_name").alias("chatters"),
+            F.avg("previous.sentiment").alias("sentiment_leaving"),
+            F.avg("sentiment").alias("sentiment_arriving"),
+        )
+    )
+
+
 def _audiences(history: DataFrame) -> DataFrame:
     """Distinct chatters per channel. Moderators are left out, since their bots are everywhere."""
     return materialize(history.where(~F.col("is_mod")).select(*CHATTER).dropna().distinct())

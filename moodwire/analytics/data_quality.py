@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.clock import HOUR, bucket_start, millis_between
+from moodwire.functions.clock import HOUR, bucket_start, millis_between, utc_day
 from moodwire.functions.payloads import object_shape, shape_members, utf8_text
+from moodwire.functions.scores import mean_sentiment, mood_totals
 from moodwire.operators.ingest import classify_requests
 from moodwire.operators.records import decode_scored_records, distinct_messages
 from moodwire.plans.barrier import with_column_once
@@ -115,3 +116,23 @@ def reconcile_sinks(history: DataFrame, scored_records: DataFrame) -> DataFrame:
     return pairs.groupBy(channel.alias("channel"), verdict.alias("verdict")).agg(
         F.count("*").alias("messages"), F.min("message_id").alias("first_message_id")
     )
+
+
+def stored_replays(history: DataFrame) -> DataFrame:
+    """Per channel and day, the rows that repeat a stored message, and the mood without them.
+
+    Equal lines are ordinary chat, but one chatter's same line at the same instant is one record
+    that was stored twice.
+    """
+    return (
+        history.groupBy("channel", "chatter_name", "timestamp", "content")
+        .agg(*mood_totals())
+        .groupBy("channel", utc_day("timestamp").alias("day"))
+        .agg(
+            F.sum("messages").alias("stored_rows"),
+            (F.sum("messages") - F.count("*")).alias("replays"),
+            F.try_divide(F.sum("sentiment_sum"), F.sum("scored")).alias("stored_sentiment"),
+            F.avg(mean_sentiment()).alias("corrected_sentiment"),
+        )
+        .where("replays > 0")
+    )

@@ -1,5 +1,8 @@
 """Strict reading of JSON payloads: a payload counts whole or not at all."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +27,23 @@ def parse_json(text: Column, data_type: str) -> Column:
     return F.get(checked, 0)
 
 
+def parse_list(text: Column, path: str, item_type: str) -> Column:
+    """The array of objects at a dotted ``path`` in a JSON object, or null if there is none.
+
+    An item that is no object becomes null. It would void a typed array, so the rare lists that
+    hold one are read a second time, item by item.
+    """
+
+    def items(kind: str) -> Column:
+        members, shape = path.split("."), f"array<{kind}>"
+        for member in reversed(members):
+            shape = f"struct<{member}: {shape}>"
+        return reduce(operator.getitem, members, parse_json(text, shape))
+
+    one_by_one = F.transform(items("variant"), lambda item: item.try_cast(item_type))
+    return F.coalesce(items(item_type), one_by_one)
+
+
 def json_strings(text: Column) -> Column:
     """The distinct non-empty strings of a JSON array; null unless the text is a whole array."""
     strings = F.filter(

@@ -22,7 +22,7 @@ def segment_chatters(history: DataFrame, segments: int = 5, min_messages: int =
     if chatters.isEmpty():
         return chatters.withColumn("segment", F.lit(0))
     points = chatters.withColumn("features", array_to_vector(F.col("shares")))
-    model = KMeans(k=segments, seed=1, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=1, maxIter=100, tol=1e-4, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 

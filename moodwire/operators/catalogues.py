@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.payloads import parse_json
+from moodwire.functions.payloads import parse_list
 from moodwire.plans.barrier import with_column_once
 from moodwire.plans.groups import newest
 
@@ -20,34 +20,31 @@ FETCH_ORDER = ("fetched_at", "response_id")
 _ENTRY = "struct<id: string, name: string>"
 
 
-def _listed_entries(entry_type: str) -> Column:
-    body, entries = F.col("body"), f"array<{entry_type}>"
-    platform = parse_json(body, f"struct<data: {entries}>")["data"]
-    emote_set = parse_json(body, f"struct<emote_set: struct<emotes: {entries}>>")["emote_set"]
-    return F.when(F.col("provider") == THIRD_PARTY, emote_set["emotes"]).otherwise(platform)
+def with_entries(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by its ``entries``, emotes or users; null unless the reply lists them."""
+    entries = F.when(
+        F.col("provider") == THIRD_PARTY, parse_list(F.col("body"), "emote_set.emotes", _ENTRY)
+    ).otherwise(parse_list(F.col("body"), "data", _ENTRY))
+    parsed = with_column_once(responses, "entries", F.when(F.col("status") == 200, entries))
+    return parsed.drop("body")
 
 
-def with_entries(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by its emote ``entries``: null unless the reply is a readable catalogue."""
-    # One entry that is no object voids a typed array, so such lists are read entry by entry.
-    one_by_one = F.transform(_listed_entries("variant"), lambda entry: entry.try_cast(_ENTRY))
-    succeeded = (F.col("status") == 200) & F.col("provider").isin(*CATALOGUE_PROVIDERS)
-    entries = F.when(succeeded, F.coalesce(_listed_entries(_ENTRY), one_by_one))
-    return with_column_once(responses, "entries", entries).drop("body")
+def _readable_catalogues(responses: DataFrame) -> DataFrame:
+    catalogues = responses.where(F.col("provider").isin(*CATALOGUE_PROVIDERS))
+    return with_entries(catalogues).dropna(subset=["entries"])
 
 
 def good_catalogues(responses: DataFrame) -> DataFrame:
     """The readable catalogues, empty ones too, each with its distinct non-empty ``names``."""
     names = F.array_distinct(F.filter("entries.name", lambda name: name != ""))
-    readable = with_entries(responses).dropna(subset=["entries"])
+    readable = _readable_catalogues(responses)
     return readable.select("channel", "provider", *FETCH_ORDER, names.alias("names"))
 
 
 def extract_catalogue_emotes(responses: DataFrame) -> DataFrame:
     """One row per named entry of each readable catalogue, with its ``position`` in the list."""
-    catalogues = responses.where(F.col("provider").isin(*CATALOGUE_PROVIDERS))
     return (
-        with_entries(catalogues)
+        _readable_catalogues(responses)
         .select("*", F.posexplode("entries").alias("position", "entry"))
         .where(F.col("entry.name") != "")
         .select(
@@ -81,12 +78,10 @@ def build_emote_dictionary(*catalogues: DataFrame) -> DataFrame:
 def resolve_channel_ids(channels: DataFrame, responses: DataFrame) -> DataFrame:
     """Each channel's platform id from its newest lookup, or a ``status`` that says why not."""
     lookups = newest(responses.where(F.col("provider") == LOOKUP), ["channel"], FETCH_ORDER)
-    users = parse_json(F.col("body"), "struct<data: array<struct<id: string>>>")["data"]
-    answers = lookups.select("channel", "status", F.when(F.col("status") == 200, users).alias("users"))
-    channel_id = F.get("users", 0)["id"]
+    channel_id = F.get("entries", 0)["id"]
     status = (
         F.when(channel_id.isNotNull(), "ok")
-        .when(F.size("users") == 0, "not_found")
+        .when(F.size("entries") == 0, "not_found")
         .when(F.col("status") == 401, "auth_error")
         .otherwise("api_error")
     )
@@ -94,6 +89,6 @@ def resolve_channel_ids(channels: DataFrame, responses: DataFrame) -> DataFrame:
         channels.select("channel")
         .dropna()
         .distinct()
-        .join(answers, "channel", "left")
+        .join(with_entries(lookups), "channel", "left")
         .select("channel", channel_id.alias("channel_id"), status.alias("status"))
     )

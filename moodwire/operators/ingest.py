@@ -72,7 +72,8 @@ def keep_post_requests(requests: DataFrame) -> DataFrame:
 def strip_transport_fields(requests: DataFrame) -> DataFrame:
     """Take the collector's own top-level members out of each ``payload``.
 
-    Members are carried as variants, so unknown ones keep their JSON type and exact value.
+    Members are carried as variants, so unknown ones keep their JSON type and their value;
+    decimal numbers stay exact up to 38 digits.
     """
     members = parse_json(F.col("payload"), "map<string,variant>")
     message = F.map_filter(members, lambda name, _: ~name.isin(*TRANSPORT_FIELDS))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.payloads import parse_json
+from moodwire.functions.payloads import parse_json, parse_list
 from moodwire.functions.scores import decimal_number, valid_emotion, valid_sentiment
 from moodwire.functions.text import is_blank
 from moodwire.plans.barrier import with_column_once
@@ -31,9 +31,9 @@ def parse_scoring_responses(responses: DataFrame) -> DataFrame:
 
     ``score_error`` names the first thing that makes a reply unusable; both scores are then null.
     """
-    envelope = "struct<choices: array<struct<message: struct<content: string>>>>"
-    choices = parse_json(F.col("body"), envelope)["choices"]
-    parsed = with_column_once(responses, "_text", F.get(choices, 0)["message"]["content"])
+    choices = parse_list(F.col("body"), "choices", "struct<message: struct<content: string>>")
+    text = F.when(F.col("status") == 200, F.get(choices, 0)["message"]["content"])
+    parsed = with_column_once(responses, "_text", text)
     # The score is read as text, because models sometimes quote it.
     reply = parse_json(F.col("_text"), "struct<sentiment: string, emotion: string>")
     parsed = with_column_once(parsed, "_reply", reply).withColumns(

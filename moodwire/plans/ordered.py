@@ -75,6 +75,7 @@ def with_preceding(
     )
     return (
         blocked.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(parallelism(rows.sparkSession), "_block")
         .withColumns(over_earlier(Window.partitionBy(*keys, "_block").orderBy("_is_row", *order)))
         .where("_is_row")
         .drop("_block", "_is_row")

@@ -71,3 +71,8 @@ def stream_chatter_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The activity, mood and current roles of every chatter in every channel."""
     profiles = ChatterProfiles(spark, work_folder(spark, "profiles"))
     return caught_up(profiles, stream_table(spark, folder, "message_history"))
+
+
+def channel_hops(spark: SparkSession, folder: str) -> DataFrame:
+    """How chatters move from one channel to another, and in what mood."""
+    return audience.channel_hops(_history(spark, folder))

@@ -5,6 +5,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.analytics import health
 from moodwire.analytics.mood import filled_series
 from moodwire.functions.clock import HOUR, MINUTE
 from moodwire.jobs.publishing import publish_snapshot, update_rollup
@@ -96,3 +97,8 @@ def metrics_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_series_filled(spark: SparkSession, folder: str) -> DataFrame:
     """An unbroken, smoothed sentiment line through each channel's short silences."""
     return filled_series(_history(spark, folder))
+
+
+def feed_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, how long messages take from arrival to the feed."""
+    return health.feed_delay(read_table(spark, folder, "enriched_records"))

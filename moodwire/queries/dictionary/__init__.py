@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.analytics import health
 from moodwire.analytics.catalogue_changes import alias_families
 from moodwire.jobs.dictionary import refresh_dictionary
 from moodwire.jobs.publishing import publish_catalogue_history
@@ -69,3 +70,8 @@ def emote_catalogue_history(spark: SparkSession, folder: str) -> DataFrame:
 def emote_alias_families(spark: SparkSession, folder: str) -> DataFrame:
     """Third-party names grouped by the images that they stand for."""
     return alias_families(_responses(spark, folder))
+
+
+def catalogue_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """When each catalogue was last downloaded well, and whether its downloads are failing now."""
+    return health.catalogue_freshness(_responses(spark, folder))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.analytics.data_quality import reconcile_sinks
+from moodwire.analytics import data_quality
 from moodwire.jobs import history
 from moodwire.operators import records
 from moodwire.plans.lineage import work_folder
@@ -73,4 +73,10 @@ def purge_leaked_emote_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where the message table and the scored topic disagree or miss each other's messages."""
-    return reconcile_sinks(_history(spark, folder), read_table(spark, folder, "enriched_records"))
+    published = read_table(spark, folder, "enriched_records")
+    return data_quality.reconcile_sinks(_history(spark, folder), published)
+
+
+def stored_replays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored rows are replays under a new id, and how they shift the daily mood."""
+    return data_quality.stored_replays(_history(spark, folder))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.analytics import data_quality
+from moodwire.analytics import data_quality, health
 from moodwire.jobs.publishing import decode_with_quarantine
 from moodwire.operators import ingest
 from moodwire.plans.lineage import work_folder
@@ -103,3 +103,10 @@ def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def approx_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour, how far the record time trails the time when messages were written."""
     return data_quality.ingest_lag(read_table(spark, folder, "chat_records"))
+
+
+def watchlist_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which watched names follow no chat, and which channel each one probably meant."""
+    return health.audit_watchlist(
+        read_table(spark, folder, "watched_channels"), read_table(spark, folder, "chat_events")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.analytics import scorer_quality, scoring_spend
+from moodwire.analytics import health, scorer_quality, scoring_spend
 from moodwire.jobs.publishing import publish_retry_queue, publish_scoring_requests
 from moodwire.operators import lexicon, replies, scoring
 from moodwire.operators.records import decode_records, distinct_messages
@@ -142,3 +142,8 @@ def stream_reply_matching(spark: SparkSession, folder: str) -> DataFrame:
         single_run(spark),
     ).awaitTermination()
     return matches.read()
+
+
+def scoring_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which most calls to the hosted model failed."""
+    return health.scoring_outages(read_table(spark, folder, "model_responses", spread=False))

@@ -39,8 +39,8 @@ landed_requests AS (
     FROM ingest_requests
 ),
 scored_records AS (
-    SELECT record_id, message_id, text::JSON AS payload
-    FROM (SELECT DISTINCT record_id, message_id, try(decode(value)) AS text FROM enriched_records)
+    SELECT record_id, message_id, published_at, text::JSON AS payload
+    FROM (SELECT DISTINCT *, try(decode(value)) AS text FROM enriched_records)
     WHERE CASE WHEN json_valid(text) THEN json_type(text) = 'OBJECT' END
 ),
 provider_replies AS (

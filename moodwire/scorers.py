@@ -92,16 +92,20 @@ class HostedScorer:
             time.sleep(self.first_pause_seconds * 2**retry * random.uniform(0.5, 1.5))
 
 
+def _checksum_scores(text: str) -> tuple[float, str]:
+    checksum = sum(text.encode())
+    return (checksum % 9 - 4) / 4, EMOTIONS[checksum % len(EMOTIONS)]
+
+
 def checksum_scorer(text: str) -> tuple[float, str]:
-    """Meaningless but repeatable scores. Long text fails, so that dry runs meet failures too."""
+    """Meaningless but repeatable scores. Long text fails, to show how failures are handled."""
     if len(text) > _CHECKSUM_TEXT_LIMIT:
         raise ValueError(f"text is longer than {_CHECKSUM_TEXT_LIMIT} characters")
-    checksum = sum(text.encode())
-    return (checksum % 9 - 4) / 4, EMOTIONS[checksum % len(EMOTIONS)]
+    return _checksum_scores(text)
 
 
 def dry_run_endpoint(request: dict) -> dict:
     """Answers in the hosted model's format with checksum scores, without any network call."""
-    sentiment, emotion = checksum_scorer(request["messages"][-1]["content"])
+    sentiment, emotion = _checksum_scores(request["messages"][-1]["content"])
     content = json.dumps({"sentiment": sentiment, "emotion": emotion})
     return {"model": request["model"], "choices": [{"message": {"content": content}}]}

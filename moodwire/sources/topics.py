@@ -68,7 +68,7 @@ class KafkaTopic:
 
     def publish(self, records: DataFrame, batch: Batch) -> None:
         settings = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        to_kafka_rows(records).write.save(format="kafka", **settings)
+        to_kafka_rows(records).write.save(format="kafka", mode="append", **settings)
 
     def _consumer_options(self) -> dict[str, str]:
         return {

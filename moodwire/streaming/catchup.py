@@ -12,7 +12,7 @@ from moodwire.plans.lineage import cached
 from moodwire.schemas import STORED_MESSAGE
 from moodwire.sources.batches import Batch, write_batch
 from moodwire.sources.messages import ensure_message_table, upsert_messages
-from moodwire.streaming.runner import Run, for_each_batch
+from moodwire.streaming.runner import Run, for_each_batch, spread
 
 
 def catch_up_history(records: DataFrame, table_path: str, rejects: str, run: Run) -> StreamingQuery:
@@ -40,7 +40,8 @@ def catch_up_history(records: DataFrame, table_path: str, rejects: str, run: Run
             days = table.days_of(changes.select(times.alias("timestamp")))
             upsert_messages(table, changes.drop("stored"), days, batch)
 
-    return for_each_batch(decode_scored_records(records).withColumn("problem", problem), merge, run)
+    decoded = decode_scored_records(spread(records, "record_id"))
+    return for_each_batch(decoded.withColumn("problem", problem), merge, run)
 
 
 def _winners(records: DataFrame, stored: DataFrame) -> DataFrame:

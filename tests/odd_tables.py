@@ -35,6 +35,7 @@ _MOMENTS = [
     datetime(2024, 3, 31, 1, tzinfo=UTC),
 ]
 _SECONDS = [*range(-180, 181, 30), -900, -600, -300, 300, 900, 2700]
+_FURTHER_CHOICES = [{"message": {"content": "other"}}, {"message": "other"}, 5]
 _LEXICON = [
     ("love", 0.75, "happy"),
     ("hate", -1.0, "angry"),
@@ -127,7 +128,7 @@ class _Maker(random.Random):
 
     def model_response(self, number: int, record: dict) -> dict:
         reply = self.scores() | self.choice([{}] * 5 + [{"sentiment": "0.5"}, {"sentiment": "NaN"}])
-        choices = [{"message": {"content": self.text(reply)}}, {"message": {"content": "other"}}]
+        choices = [{"message": {"content": self.text(reply)}}, self.choice(_FURTHER_CHOICES)]
         usage = self.choice([{"prompt_tokens": 80, "completion_tokens": 9}] * 4 + [{}, None])
         wait = self.choice([-1, 0, 999, 1000, 120_000_000, 120_000_001, 4_000_000_000])
         return {
@@ -196,7 +197,7 @@ class _Maker(random.Random):
             "enriched_records": self.redelivered([self.scored_record(n) for n in range(300)]),
             "packed_scores": [self.packed_score(number) for number in range(400)],
             "provider_responses": [self.provider_response(number) for number in range(250)],
-            "watched_channels": [{"channel": c, "added_at": _MOMENTS[1]} for c in [*_CHANNELS, "x"]],
+            "watched_channels": [{"channel": c, "added_at": _MOMENTS[1]} for c in [*_CHANNELS, "x", " HOT"]],
             "emote_dictionary": [
                 {"channel": channel, "provider": self.choice(["channel", "global"]), "name": name}
                 for channel, name in [*listed, (None, "Wave"), (None, "Wave"), ("hot", "Wave")]

@@ -50,7 +50,9 @@ def test_reports_on_raw_records_shuffle_no_text(table):
 
 
 def test_filters_on_parsed_replies_do_not_parse_again(table):
-    assert plan(replies.newest_usable_replies(table("model_responses"))).count("from_json(") == 2
+    parsed = plan(replies.parse_scoring_responses(table("model_responses")))
+    filtered = plan(replies.newest_usable_replies(table("model_responses")))
+    assert filtered.count("from_json(") == parsed.count("from_json(") > 0
 
 
 def test_a_snapshot_pushes_its_range_to_the_scan_and_reads_no_text(table):
