@@ -74,6 +74,7 @@ def subscription_changes(history: DataFrame) -> DataFrame:
     run = F.struct("message_id", "changed_at", "is_subscriber", "messages", "sentiment")
     edges = F.explode(F.array("start", F.col("start") + F.col("messages")))
     opens = F.col("edge") == F.col("start")
+    direction = F.when(F.col("after.is_subscriber"), "subscribed").otherwise("lapsed")
     return (
         _subscription_runs(history)
         .withColumn("edge", edges)
@@ -88,7 +89,7 @@ def subscription_changes(history: DataFrame) -> DataFrame:
             "after.message_id",
             *CHATTER,
             "after.changed_at",
-            F.when(F.col("after.is_subscriber"), "subscribed").otherwise("lapsed").alias("direction"),
+            direction.alias("direction"),
             F.col("before.messages").alias("messages_before"),
             F.col("after.messages").alias("messages_after"),
             F.col("before.sentiment").alias("sentiment_before"),

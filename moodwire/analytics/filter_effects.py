@@ -80,16 +80,20 @@ def scope_impact(records: DataFrame, flat_names: DataFrame, dictionary: DataFram
 
 
 def near_misses(records: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Tokens that pass the filter but differ from an emote only in case or end punctuation."""
+    """Tokens that pass the filter but differ from an emote only in case or end punctuation.
+
+    The scan keeps only tokens that resemble some name; their counts then meet the scoped names.
+    """
     names = matchable_names(dictionary).select("channel", "name", loose_form("name").alias("loose"))
     names = names.where(F.col("loose") != "")
     messages = decode_records(records, ["channel", "content"])
     suspects = Lookup(names, "loose").attach(messages, loose_tokens("content"), "forms")
     tagged = EmoteMatcher(dictionary, "channel").flag(suspects)
+    passing_forms = F.when(~F.col("has_emote"), F.array_distinct("forms"))
     alike = F.filter(tokens("content"), lambda token: loose_form(token) == F.col("loose"))
     scopes = F.array(F.lit(None), "channel")
     return (
-        tagged.withColumn("loose", F.explode(F.when(~F.col("has_emote"), F.array_distinct("forms"))))
+        tagged.withColumn("loose", F.explode(passing_forms))
         .select("message_id", "channel", "loose", F.explode(F.array_distinct(alike)).alias("token"))
         .distinct()
         .groupBy("channel", "loose", "token")

@@ -104,7 +104,7 @@ def reactions_to_broadcaster(history: DataFrame, reach: timedelta = 5 * MINUTE)
     next. Running totals from both ends of each slot give those at the range's two marks.
     """
     width, written_at = micros(reach), F.unix_micros("timestamp")
-    place = ["channel", "instant"]
+    message, place = ["message_id", "channel", "timestamp"], ["channel", "instant"]
 
     def mark(side: str, part: str, offset: int) -> Column:
         instant = (written_at + offset).alias("instant")
@@ -125,7 +125,7 @@ def reactions_to_broadcaster(history: DataFrame, reach: timedelta = 5 * MINUTE)
         mark("after", "head", width + 1),
     )
     rows = history.dropna(subset=["channel"])
-    marks = rows.where("is_broadcaster").select("message_id", "channel", "timestamp", F.inline(ends))
+    marks = rows.where("is_broadcaster").select(*message, F.inline(ends))
     audience = rows.where(~F.col("is_broadcaster").eqNullSafe(True))
     in_slot = Window.partitionBy("channel", "slot")
     forwards = in_slot.orderBy("instant").rowsBetween(Window.unboundedPreceding, -1)
@@ -146,5 +146,4 @@ def reactions_to_broadcaster(history: DataFrame, reach: timedelta = 5 * MINUTE)
         F.try_divide(total(s, "sentiment_sum"), total(s, "scored")).alias(f"sentiment_{s}")
         for s in sides
     ]
-    joined = marks.join(at_marks, place)
-    return joined.groupBy("message_id", "channel", "timestamp").agg(*counts, *means)
+    return marks.join(at_marks, place).groupBy(*message).agg(*counts, *means)

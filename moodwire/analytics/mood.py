@@ -55,21 +55,22 @@ def rollup(history: DataFrame) -> DataFrame:
     additive, so all six groupings are sums over minutes rather than six shuffles of the history.
     """
     totals = (*MOOD_TOTALS, "subscriber_messages")
-    own_day = ["chatter_name", "day"]
+    scopes = {"seen_anywhere": [], "seen_here": ["channel"]}
     previous_minute = {
-        "seen_anywhere": F.lag("minute").over(Window.partitionBy(*own_day).orderBy("minute")),
-        "seen_here": F.lag("minute").over(Window.partitionBy(*own_day, "channel").orderBy("minute")),
+        name: F.lag("minute").over(Window.partitionBy("chatter_name", "day", *by).orderBy("minute"))
+        for name, by in scopes.items()
     }
 
     def grouping(grain: str, all_channels: bool) -> Column:
         start = clock.bucket_start("minute", _GRAINS[grain])
         seen = F.col("seen_anywhere" if all_channels else "seen_here")
+        newcomer = F.when(seen.isNull() | (seen < start), F.col("chatter_name"))
         return F.struct(
             F.lit(grain).alias("grain"),
             F.lit(all_channels).alias("all_channels"),
             (F.lit(None) if all_channels else F.col("channel")).alias("channel"),
             start.alias("bucket_start"),
-            F.count(F.when(seen.isNull() | (seen < start), F.col("chatter_name"))).alias("chatters"),
+            F.count(newcomer).alias("chatters"),
         )
 
     groupings = [grouping(grain, overall) for grain in _GRAINS for overall in (False, True)]

@@ -3,16 +3,23 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import signal
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from moodwire.cli import batch, streams
 from moodwire.cli.options import add_option, duration
-from moodwire.plans.lineage import remove_stages
+from moodwire.plans.lineage import remove_work_folders
 from moodwire.session import build_session
 from moodwire.streaming.runner import Run
 
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
+
+_log = logging.getLogger(__name__)
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("moodwire", description="Live-stream chat analytics on Spark.")
@@ -46,14 +53,28 @@ def _add_stream_options(options: argparse.ArgumentParser) -> None:
     )
 
 
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    """An event that an interrupt or a termination signal sets, instead of ending the process."""
+    requested = threading.Event()
+    before = {kind: signal.signal(kind, lambda *_: requested.set()) for kind in _STOP_SIGNALS}
+    try:
+        yield requested
+    finally:
+        for kind, handler in before.items():
+            signal.signal(kind, handler)
+
+
 def _run_stream(spark: SparkSession, command: Callable, arguments: dict) -> None:
     run = Run(arguments.pop("checkpoint"), arguments.pop("every"))
     source_options = dict(option.split("=", 1) for option in arguments.pop("source_option"))
     query = command(streams.Job(spark, run, source_options), **arguments)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with _stop_requests() as requested:
+        while not query.awaitTermination(timeout=1):
+            if requested.is_set():
+                _log.info("stopping; start again with the same checkpoint to resume")
+                query.stop()
+                return
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -69,4 +90,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         else:
             command(spark, **arguments)
     finally:
-        remove_stages(spark)
+        remove_work_folders(spark)

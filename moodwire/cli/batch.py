@@ -94,7 +94,8 @@ def rescore(spark: SparkSession, table: str, scores: str, quarantine: str) -> No
 
 def purge(spark: SparkSession, table: str, dictionary: str, report: str) -> None:
     """Delete stored messages that hold an emote, and release the corrected daily figures."""
-    stored, names = messages.open_message_table(spark, table), read_emote_dictionary(spark, dictionary)
+    stored = messages.open_message_table(spark, table)
+    names = read_emote_dictionary(spark, dictionary)
     release(history_jobs.purge_emote_messages(stored, names), report)
 
 

@@ -56,11 +56,12 @@ class Job:
         return topic.stream(self.spark, **self.source_options)
 
     def scored_records(self, topic: Topic | None, landed: str | None) -> DataFrame:
-        """Records of the scored topic, live or from landed files. A live one is named by its key."""
+        """Records of the scored topic, live or landed. A live one is named by its message."""
         _require_one(source=topic, landed=landed)
         if landed:
             return self.landing(landed, "enriched_records")
-        return self.subscribe(topic).select(F.col("message_id").alias("record_id"), "message_id", "value")
+        records = self.subscribe(topic).select("message_id", "value")
+        return records.withColumn("record_id", F.col("message_id"))
 
     def scored_messages(self, topic: Topic | None, landed: str | None) -> DataFrame:
         """Scored messages, decoded from the scored topic or read from landed files."""

@@ -63,7 +63,7 @@ def object_shape(text: Column) -> Column:
 
 
 def shape_members(shape: Column) -> Column:
-    """``(field, json_type)`` for the members of an ``object_shape``; of a repeated name, the last."""
+    """``(field, json_type)`` for each name in an ``object_shape``, at its last use."""
 
     def is_last_of_its_name(member: Column, index: Column) -> Column:
         return index == F.size(shape) - F.array_position(F.reverse(shape["key"]), member["key"])

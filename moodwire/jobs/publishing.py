@@ -20,7 +20,8 @@ def decode_with_quarantine(records: DataFrame, quarantine: str) -> DataFrame:
     """Decode each record once, and release the corrupt ones with their raw bytes."""
     raw = {name: F.when(F.col("corrupt"), F.col(name)) for name in ("key", "value")}
     columns = ["message_id", *MESSAGE.names, "timestamp", "payload_time", "corrupt"]
-    decoded = materialize(decode_records(records).withColumns(raw).select(*columns, *raw).distinct())
+    deliveries = decode_records(records).withColumns(raw).select(*columns, *raw)
+    decoded = materialize(deliveries.distinct())
     release(decoded.where("corrupt").select(*TOPIC_RECORD.names), quarantine)
     return decoded.select(*columns)
 

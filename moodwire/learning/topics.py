@@ -4,21 +4,22 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.arrays import commonest_element
-from moodwire.functions.scores import valid_sentiment
+from moodwire.functions.scores import sums, valid_sentiment
 from moodwire.functions.text import words
 from moodwire.plans.groups import share_within
 from moodwire.plans.joins import salted_join
-from moodwire.plans.lineage import cached, materialize
+from moodwire.plans.lineage import cached, materialize_and_measure
 from moodwire.plans.lookup import Lookup
 from moodwire.sources.batches import no_rows
 
 _VOCABULARY_SIZE = 20_000
 _MIN_LINES_PER_WORD = 5
-_MIN_CONCENTRATION = 2.5
+_MIN_SURPLUS_LINES = 2
+_MIN_SURPLUS_SHARE = 0.2
 _CHANNELS_PER_STEP = 20_000
 _TOP_WORDS = 8
 _TOPIC_WORD = "topic int, word string, weight double"
@@ -31,28 +32,29 @@ def _subject_words() -> Column:
 def _channel_documents(messages: DataFrame) -> DataFrame:
     """One bag of ``words`` per channel, of the words that set channels apart.
 
-    A word's concentration is how much likelier two of its lines are to share a channel than
-    chance would have it. It is about 1 for filler and mood words in any language, so no stop list
-    is needed. Chanted lines count once, and counts are damped so that a bag stays small.
+    Such a word has a good part of its lines in surplus: beyond twice what the size of their
+    channel predicts. Filler and mood words have none, in any language, so no stop list is needed.
+    Chanted lines count once, and counts are damped so that a bag stays small.
     """
     lines = F.col("lines")
-    counts = materialize(
+    counted = (
         messages.select("channel", "content")
         .distinct()
         .select("channel", F.explode(_subject_words()).alias("word"))
         .groupBy("channel", "word")
-        .agg(F.count("*").cast("double").alias("lines"))
-    )
-    total = counts.agg(F.sum(lines)).first()[0]
-    sizes = counts.groupBy("channel").agg((F.sum(lines) / total).alias("size"))
-    concentration = F.try_divide(
-        F.sum(lines * (lines - 1) / F.col("size")), F.sum(lines) * (F.sum(lines) - 1)
+        .agg(F.count("*").alias("lines"))
     )
+    counts, total = materialize_and_measure(counted, lines=F.sum(lines))
+    sizes = counts.groupBy("channel").agg((F.sum(lines) / total["lines"]).alias("size"))
+    everywhere = F.sum(lines).over(Window.partitionBy("word"))
+    surplus = F.greatest(lines - 1 - 2 * everywhere * F.col("size"), F.lit(0))
     vocabulary = (
         salted_join(counts, sizes, ["channel"], spread_by="word")
+        .withColumn("surplus", surplus)
         .groupBy("word")
-        .agg(F.sum(lines).alias("lines"), concentration.alias("concentration"))
-        .where((lines >= _MIN_LINES_PER_WORD) & (F.col("concentration") >= _MIN_CONCENTRATION))
+        .agg(*sums("lines", "surplus"))
+        .where((lines >= _MIN_LINES_PER_WORD) & (F.col("surplus") >= _MIN_SURPLUS_LINES))
+        .where(F.col("surplus") >= _MIN_SURPLUS_SHARE * lines)
         .orderBy(lines.desc(), "word")
         .limit(_VOCABULARY_SIZE)
     )
@@ -67,8 +69,8 @@ def _channel_documents(messages: DataFrame) -> DataFrame:
 def learn_topics(messages: DataFrame, topics: int) -> DataFrame:
     """``topic, word, weight``: each topic's word distribution, by latent Dirichlet allocation."""
     spark = messages.sparkSession
-    documents = materialize(_channel_documents(messages))
-    if not (channels := documents.count()):
+    documents, found = materialize_and_measure(_channel_documents(messages), channels=F.count("*"))
+    if not (channels := found["channels"]):
         return no_rows(spark, _TOPIC_WORD)
     vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(documents)
     learner = LDA(
@@ -92,8 +94,10 @@ def discover_topics(history: DataFrame, topics: int = 12) -> DataFrame:
     words. Messages without any topical word are small talk and belong to none.
     """
     messages = history.dropna(subset=["channel", "content"])
-    owned = learn_topics(messages, topics).groupBy("word").agg(
-        F.max_by("topic", "weight").alias("topic"), F.max("weight").alias("weight")
+    owned = (
+        learn_topics(messages, topics)
+        .groupBy("word")
+        .agg(F.max_by("topic", "weight").alias("topic"), F.max("weight").alias("weight"))
     )
     ranked = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)["word"]
     names = owned.groupBy("topic").agg(F.slice(ranked, 1, _TOP_WORDS).alias("top_words"))

@@ -16,9 +16,8 @@ def scoped_key(name: Column | str, scope: Column | str) -> Column:
     return F.concat_ws(" ", name, scope)
 
 
-def in_both_scopes(names: Column, scope: str) -> Column:
-    """The lookup keys of an array of names: each one global, and in the row's own ``scope``."""
-    return F.flatten(F.transform(names, lambda name: F.array(name, scoped_key(name, scope))))
+def _distinct_names(keys: str) -> Column:
+    return F.array_distinct(F.transform(keys, lambda key: F.substring_index(key, " ", 1)))
 
 
 def matchable_names(dictionary: DataFrame) -> DataFrame:
@@ -38,26 +37,28 @@ class EmoteMatcher:
         names = matchable_names(dictionary)
         self._scope = scope
         self._names = Lookup(names, "name")
-        self._scoped_names = scope and Lookup(names, scoped_key("name", scope))
+        self._scoped_names = Lookup(names, scoped_key("name", scope)) if scope else None
+
+    def _with_listed_keys(self, messages: DataFrame, into: str) -> DataFrame:
+        found = self._names.attach(messages, tokens("content"), into)
+        if not self._scope:
+            return found
+        # Few tokens are a name anywhere, so only those have their scope checked.
+        keys = F.concat(into, F.transform(into, lambda name: scoped_key(name, self._scope)))
+        return self._scoped_names.attach(found, keys, into)
 
     def tag(self, messages: DataFrame, into: str = "emotes") -> DataFrame:
         """Add an array of the distinct emotes in each message's ``content``."""
-        tagged, emotes = self._names.attach(messages, tokens("content"), into), F.col(into)
-        if self._scope:
-            # Few tokens are a name anywhere, so only those have their scope checked.
-            tagged = self._scoped_names.attach(tagged, in_both_scopes(emotes, self._scope), into)
-            emotes = F.transform(emotes, lambda key: F.substring_index(key, " ", 1))
-        return tagged.withColumn(into, F.array_distinct(emotes))
+        return self._with_listed_keys(messages, into).withColumn(into, _distinct_names(into))
 
     def occurrences(self, messages: DataFrame) -> DataFrame:
         """One row for each distinct emote ``name`` in each message."""
-        # Exploding a bare column would make Catalyst match once more to filter out empty arrays.
-        names = F.explode(F.array_compact("_emotes"))
-        return self.tag(messages, "_emotes").withColumn("name", names).drop("_emotes")
+        found = self._with_listed_keys(messages, "name")
+        return found.withColumn("name", F.explode(_distinct_names("name")))
 
     def flag(self, messages: DataFrame, into: str = "has_emote") -> DataFrame:
         """Add whether each message holds any emote."""
-        return self.tag(messages, into).withColumn(into, F.size(into) > 0)
+        return self._with_listed_keys(messages, into).withColumn(into, F.size(into) > 0)
 
     def drop(self, messages: DataFrame) -> DataFrame:
         """Keep the messages without any emote. Null content passes."""

@@ -11,6 +11,8 @@ from moodwire.functions.payloads import parse_json, utf8_text
 from moodwire.plans.barrier import with_column_once
 from moodwire.schemas import MESSAGE, SCORED_MESSAGE, WIRE_MESSAGE
 
+RAW_FIELDS = (*MESSAGE.names, "payload_time")
+
 _JSON_TYPES = {
     **{field.name: field.dataType.simpleString() for field in WIRE_MESSAGE},
     "sentiment": "double",
@@ -31,20 +33,23 @@ def _with_payload(records: DataFrame, members: Sequence[str]) -> DataFrame:
 
 def decode_records(
     records: DataFrame,
-    fields: Sequence[str] = tuple(MESSAGE.names),
+    fields: Sequence[str] = RAW_FIELDS,
     time: Literal["record", "payload"] = "record",
 ) -> DataFrame:
-    """Add the message ``fields`` of each raw record, its chat time and whether it is ``corrupt``.
+    """Add the named ``fields`` of each raw record, and whether it is ``corrupt``.
 
-    A corrupt record stays, with null fields. ``timestamp`` remains the record time, which all
-    metrics use, unless ``time`` asks for the chat time; ``payload_time`` always holds the latter.
+    A corrupt record stays, with null fields. ``payload_time`` is the chat time. ``timestamp``
+    remains the record time, which all metrics use, unless ``time`` asks for the payload's.
     """
-    columns = {name: F.col(f"_payload.{name}") for name in fields}
-    columns["payload_time"] = parse_wire_time(F.col("_payload.timestamp"))
-    columns["corrupt"] = F.isnull("_payload")
+    chat_time = parse_wire_time(F.col("_payload.timestamp"))
+    members = [name for name in fields if name != "payload_time"]
+    columns = {name: F.col(f"_payload.{name}") if name in members else chat_time for name in fields}
     if time == "payload":
-        columns["timestamp"] = columns["payload_time"]
-    return _with_payload(records, [*fields, "timestamp"]).withColumns(columns).drop("_payload")
+        columns["timestamp"] = chat_time
+    if len(columns) > len(members):
+        members.append("timestamp")
+    columns["corrupt"] = F.isnull("_payload")
+    return _with_payload(records, members).withColumns(columns).drop("_payload")
 
 
 def distinct_messages(records: DataFrame, *columns: str) -> DataFrame:
@@ -52,7 +57,7 @@ def distinct_messages(records: DataFrame, *columns: str) -> DataFrame:
 
     Records with one id are copies, so they can be decoded first and only these columns shuffled.
     """
-    fields = [name for name in columns if name in MESSAGE.names]
+    fields = [name for name in columns if name in RAW_FIELDS]
     return decode_records(records, fields).select("message_id", *columns).distinct()
 
 

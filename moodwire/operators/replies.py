@@ -52,7 +52,8 @@ def parse_scoring_responses(responses: DataFrame) -> DataFrame:
         "sentiment": F.when(usable, F.col("sentiment").cast("float")),
         "emotion": F.when(usable, F.col("emotion")),
     }
-    return parsed.withColumn("score_error", error).withColumns(scores).drop("body", "_text", "_reply")
+    checked = parsed.withColumn("score_error", error).withColumns(scores)
+    return checked.drop("body", "_text", "_reply")
 
 
 def newest_usable_replies(responses: DataFrame) -> DataFrame:
@@ -76,7 +77,9 @@ def score_with_replies(messages: DataFrame, responses: DataFrame) -> DataFrame:
     return joined.withColumns(scores)
 
 
-def split_scores(rows: DataFrame, column: str = "packed", sentiment_type: str = "float") -> DataFrame:
+def split_scores(
+    rows: DataFrame, column: str = "packed", sentiment_type: str = "float"
+) -> DataFrame:
     """Replace packed text such as ``0.5, happy`` by ``sentiment`` and ``emotion``, unvalidated."""
     pieces = F.split(column, ", ")
     sentiment = decimal_number(F.get(pieces, 0)).cast(sentiment_type)

@@ -16,7 +16,9 @@ from moodwire.scorers import ScorerUnusable
 Scorer = Callable[[str], tuple[float, str]]
 
 _Result = tuple[float | None, str | None, str]
-_RESULT_TYPE = pa.struct({"sentiment": pa.float32(), "emotion": pa.string(), "outcome": pa.string()})
+_RESULT_TYPE = pa.struct(
+    {"sentiment": pa.float32(), "emotion": pa.string(), "outcome": pa.string()}
+)
 
 # Scorers travel to the executors as code, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(moodwire)

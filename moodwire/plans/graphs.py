@@ -117,13 +117,16 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
         ends.groupBy("node").agg(*sums("incoming", "outgoing")), size=F.count("*")
     )
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = materialize(
-        links.withColumnRenamed("source", "node").join(nodes, "node").select("node", "target", share)
-    )
+    from_nodes = links.withColumnRenamed("source", "node").join(nodes, "node")
+    shares = materialize(from_nodes.select("node", "target", share))
     size = max(graph["size"], 1)
     flows, rank = nodes.select("node", F.lit(0.0).alias("flow")), F.lit(1 / size)
     for _ in range(steps):
-        passed = shares.join(flows, "node", "left").groupBy("target").agg(F.sum(rank * F.col("share")))
-        flows, total = materialize_and_measure(passed.toDF("node", "flow"), flow=F.sum("flow"))
+        passed = (
+            shares.join(flows, "node", "left")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(rank * F.col("share")).alias("flow"))
+        )
+        flows, total = materialize_and_measure(passed, flow=F.sum("flow"))
         rank = F.zeroifnull("flow") + (1 - (total["flow"] or 0)) / size
     return nodes.join(flows, "node", "left").select("node", "incoming", rank.alias("rank"))

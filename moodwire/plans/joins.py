@@ -11,10 +11,11 @@ BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 
-def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Measure whether a table is small enough to send to every executor."""
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table, and mark it for broadcast if it is at most ``BROADCAST_BYTES``."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:

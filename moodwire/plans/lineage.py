@@ -14,7 +14,7 @@ from moodwire.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_stages: list[str] = []
+_own_folders: list[str] = []
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -27,7 +27,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = _local_root()
-    return f"{root.rstrip('/')}/moodwire-{label}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/moodwire-{label}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
 
 
 @cache
@@ -45,7 +47,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    _stages.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -56,10 +57,10 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return materialize(rows.observe(measured, *named)), measured.get
 
 
-def remove_stages(spark: SparkSession) -> None:
-    """Delete what this process has materialized. Frames that were built on it stop working."""
-    while _stages:
-        SharedPath(spark, _stages.pop()).remove()
+def remove_work_folders(spark: SparkSession) -> None:
+    """Delete the work folders that this process has made. Frames built on them stop working."""
+    while _own_folders:
+        SharedPath(spark, _own_folders.pop()).remove()
 
 
 @contextmanager

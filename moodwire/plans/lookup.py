@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.arrays import constant_array
-from moodwire.plans.joins import fits_broadcast, salted_join
+from moodwire.plans.joins import broadcast_if_small
 from moodwire.plans.lineage import materialize
 
 INLINE_ENTRIES = 50_000
@@ -19,7 +19,7 @@ class Lookup:
 
     A list of checked, small size travels in the plan, so that matching needs no shuffle and
     works on streams. A longer one is joined to the exploded keys: broadcast if its measured size
-    allows, else salted, because a few tokens make up much of any chat.
+    allows, else in a plain join of two shuffles, whose hot tokens adaptive execution splits.
     """
 
     def __init__(
@@ -31,8 +31,7 @@ class Lookup:
         self._keys_only = value is None
         self._buckets = _hash_buckets(entries)
         if not self.is_inline:
-            self._entries = materialize(entries.dropDuplicates(["key"]))
-            self._broadcast = fits_broadcast(self._entries)
+            self._entries = broadcast_if_small(materialize(entries.dropDuplicates(["key"])))
 
     @property
     def is_inline(self) -> bool:
@@ -47,11 +46,8 @@ class Lookup:
         if self.is_inline:
             return rows.withColumn(into, self._values_from_plan(keys))
         wanted = rows.select("message_id", F.posexplode(keys).alias("position", "key"))
-        if self._broadcast:
-            hits = wanted.join(F.broadcast(self._entries), "key")
-        else:
-            hits = salted_join(wanted, self._entries, ["key"], spread_by="message_id")
-        found = hits.distinct().groupBy("message_id").agg(F.collect_list("value").alias(into))
+        hits = wanted.join(self._entries, "key").distinct()
+        found = hits.groupBy("message_id").agg(F.collect_list("value").alias(into))
         nothing = F.array().cast(f"array<{self._value_type}>")
         joined = rows.drop(into).join(found, "message_id", "left")
         return joined.withColumn(into, F.coalesce(into, nothing))

@@ -8,4 +8,6 @@ reachable AS (
     UNION
     SELECT channel, audience, target FROM reachable JOIN links ON source = other
 )
-SELECT channel, audience, min(other) AS community, count(*) AS community_size FROM reachable GROUP BY ALL
+SELECT channel, audience, min(other) AS community, count(*) AS community_size
+FROM reachable
+GROUP BY ALL

@@ -14,9 +14,12 @@ ranks AS (
     SELECT 0 AS step, name, dangles, 1 / n AS influence FROM names
     UNION ALL
     SELECT step + 1, t.name, t.dangles,
-        0.15 / n + 0.85 * (sum(portion * influence) + sum(sum(if(r.dangles, influence, 0))) OVER () / n)
+        0.15 / n + 0.85 * (
+            sum(portion * influence) + sum(sum(if(r.dangles, influence, 0))) OVER () / n
+        )
     FROM ranks r
-    JOIN (SELECT source, target, portion FROM links UNION ALL SELECT name, name, 0 FROM names) ON source = r.name
+    JOIN (SELECT source, target, portion FROM links UNION ALL SELECT name, name, 0 FROM names)
+        ON source = r.name
     JOIN names t ON t.name = target
     WHERE step < 20
     GROUP BY step, t.name, t.dangles, n

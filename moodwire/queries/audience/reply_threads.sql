@@ -3,10 +3,13 @@ WITH RECURSIVE links AS (
     FROM stored r
     JOIN stored p ON p.channel = r.channel AND lower(p.chatter_name) = r.addressed
     WHERE (p.micros, p.message_id) < (r.micros, r.message_id) AND r.micros - p.micros <= 600e6
-    QUALIFY row_number() OVER (PARTITION BY r.message_id ORDER BY p.micros DESC, p.message_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY r.message_id ORDER BY p.micros DESC, p.message_id DESC
+    ) = 1
 ),
 threads AS (
-    SELECT message_id, parent_id, parent_id AS root_id, 1 AS depth, sentiment, parent_sentiment AS root_sentiment
+    SELECT message_id, parent_id, parent_id AS root_id, 1 AS depth, sentiment,
+        parent_sentiment AS root_sentiment
     FROM links
     WHERE parent_id NOT IN (SELECT message_id FROM links)
     UNION ALL

@@ -12,5 +12,9 @@ SELECT channel, bucket_start + to_seconds(30 * step) AS window_end, count(*) AS
     count(*) FILTER (emotion = 'disgusted') / count(*) AS disgusted,
     count(*) FILTER (emotion = 'fearful') / count(*) AS fearful,
     count(*) FILTER (is_other) / count(*) AS other_emotion
-FROM (SELECT *, (emotion IN (FROM emotions)) IS NOT TRUE AS is_other, unnest(generate_series(1, 30)) AS step FROM stored)
+FROM (
+    SELECT *, (emotion IN (FROM emotions)) IS NOT TRUE AS is_other,
+        unnest(generate_series(1, 30)) AS step
+    FROM stored
+)
 GROUP BY 1, 2

@@ -1,6 +1,8 @@
 WITH latest AS (
     SELECT * FROM provider_replies SEMI JOIN watched_channels USING (channel)
-    QUALIFY row_number() OVER (PARTITION BY channel, provider ORDER BY fetched_at DESC, response_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY channel, provider ORDER BY fetched_at DESC, response_id DESC
+    ) = 1
 ),
 ids AS (SELECT channel, entries[1] ->> 'id' AS channel_id FROM latest WHERE provider = 'lookup')
 SELECT channel, name, min(provider) AS provider, channel_id

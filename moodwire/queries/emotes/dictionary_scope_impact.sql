@@ -1,6 +1,8 @@
 WITH verdicts AS (
     SELECT channel,
-        message_id IN (SELECT message_id FROM message_tokens JOIN flat_names ON token = name) AS flat,
+        message_id IN (
+            SELECT message_id FROM message_tokens JOIN flat_names ON token = name
+        ) AS flat,
         message_id IN (SELECT message_id FROM scoped_emotes) AS scoped
     FROM raw_messages
 )

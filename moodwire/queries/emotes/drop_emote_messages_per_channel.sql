@@ -1 +1,2 @@
-SELECT message_id, channel, content, timestamp FROM raw_messages ANTI JOIN scoped_emotes USING (message_id)
+SELECT message_id, channel, content, timestamp
+FROM raw_messages ANTI JOIN scoped_emotes USING (message_id)

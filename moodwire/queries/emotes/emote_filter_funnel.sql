@@ -7,7 +7,8 @@ WITH fates AS (
     END AS fate
     FROM raw_messages
 )
-SELECT channel, make_timestamp(epoch_us(timestamp))::DATE AS day, sum(deliveries)::BIGINT AS deliveries, count(*) AS messages,
+SELECT channel, make_timestamp(epoch_us(timestamp))::DATE AS day,
+    sum(deliveries)::BIGINT AS deliveries, count(*) AS messages,
     count(*) FILTER (fate = 'corrupt') AS corrupt,
     count(*) FILTER (fate = 'dropped') AS dropped,
     count(*) FILTER (fate = 'blank') AS blank,

@@ -5,7 +5,10 @@ WITH pairs AS (
         emotion IS NOT DISTINCT FROM (payload ->> 'emotion') AS same_emotion
     FROM message_history h
     FULL JOIN (
-        SELECT message_id, arg_max(payload, record_id) AS payload FROM scored_records WHERE message_id IS NOT NULL GROUP BY ALL
+        SELECT message_id, arg_max(payload, record_id) AS payload
+        FROM scored_records
+        WHERE message_id IS NOT NULL
+        GROUP BY ALL
     ) USING (message_id)
 )
 SELECT channel,

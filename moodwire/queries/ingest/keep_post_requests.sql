@@ -1 +1,3 @@
-SELECT request_id, received_at, payload FROM landed_requests WHERE (request ->> '$.http.method') = 'POST'
+SELECT request_id, received_at, payload
+FROM landed_requests
+WHERE (request ->> '$.http.method') = 'POST'

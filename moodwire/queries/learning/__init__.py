@@ -47,7 +47,8 @@ def stream_confidence_routing(spark: SparkSession, folder: str) -> DataFrame:
     models, labels = work_folder(spark, "emotion-model"), work_folder(spark, "labels")
     text_models.save_model(text_models.train_emotion_classifier(_texts(spark, folder)), models)
     records, queue = stream_table(spark, folder, "chat_records"), work_folder(spark, "requests")
-    routing.route_by_confidence(records, models, labels, queue, single_run(spark)).awaitTermination()
+    run = single_run(spark)
+    routing.route_by_confidence(records, models, labels, queue, run).awaitTermination()
     routed = routing.read_routed(spark, labels)
     audit = routing.audit_routes(routed, read_table(spark, folder, "model_responses"))
     release(audit, work_folder(spark, "routing-audit"), format="json")

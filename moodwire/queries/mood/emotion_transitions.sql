@@ -5,6 +5,7 @@ WITH neighbours AS (
     WINDOW w AS (PARTITION BY channel ORDER BY timestamp, message_id)
     QUALIFY micros - lag(micros) OVER w <= 60e6
 )
-SELECT *, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY channel, from_emotion) AS probability
+SELECT *, count(*) AS transitions,
+    count(*) / sum(count(*)) OVER (PARTITION BY channel, from_emotion) AS probability
 FROM neighbours
 GROUP BY channel, from_emotion, to_emotion

@@ -1,4 +1,5 @@
-SELECT channel, max(timestamp) AS last_seen, count(*) AS messages, sum(weight) AS heat, sum(weight * sentiment) / sum(weight) AS mood
+SELECT channel, max(timestamp) AS last_seen, count(*) AS messages, sum(weight) AS heat,
+    sum(weight * sentiment) / sum(weight) AS mood
 FROM (
     SELECT *, pow(0.5, (max(micros) OVER (PARTITION BY channel) - micros) / 900e6) AS weight
     FROM stored

@@ -40,8 +40,13 @@ def hosted_model_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     The ``enrich-hosted`` command runs the same job against a real endpoint.
     """
     table, topic = _outputs(spark)
-    records, scorer = stream_table(spark, folder, "chat_records"), HostedScorer(dry_run_endpoint)
-    enrichment.enrich_with_scorer(records, scorer, table, topic, single_run(spark)).awaitTermination()
+    enrichment.enrich_with_scorer(
+        stream_table(spark, folder, "chat_records"),
+        HostedScorer(dry_run_endpoint),
+        table,
+        topic,
+        single_run(spark),
+    ).awaitTermination()
     return read_messages(spark, table)
 
 
@@ -76,7 +81,8 @@ def build_scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The bulk scoring requests as written, with the settings and text that each one holds."""
     records = read_table(spark, folder, "chat_records")
     requests = publish_scoring_requests(records, work_folder(spark, "scoring-requests"))
-    shape = "model string, max_tokens int, temperature double, messages array<struct<content string>>"
+    turns = "array<struct<content: string>>"
+    shape = f"model string, max_tokens int, temperature double, messages {turns}"
     held = requests.select("*", F.inline(F.array(F.from_json("request", shape))))
     return held.withColumn("user_text", F.col("messages")[1]["content"]).drop("messages")
 

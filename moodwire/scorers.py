@@ -84,7 +84,7 @@ class HostedScorer:
             except OSError as error:
                 status = error.code if isinstance(error, HTTPError) else None
                 if status in _MISCONFIGURED:
-                    raise ScorerUnusable(f"HTTP {status}: check the address, model and key") from error
+                    raise ScorerUnusable(f"HTTP {status}: check URL, model and key") from error
                 may_pass = status is None or status in _BUSY or status >= 500
                 if retry == self.retries or not may_pass:
                     raise

@@ -23,7 +23,9 @@ SQL_DEFAULTS = {
 }
 
 
-def build_session(name: str = "moodwire", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "moodwire", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session. ``SQL_DEFAULTS`` fill in what ``settings`` and the cluster leave open."""
     builder = SparkSession.builder.appName(name).config(map=_START_SETTINGS | dict(settings or {}))
     spark = builder.getOrCreate()

@@ -22,7 +22,8 @@ def read_emote_dictionary(spark: SparkSession, path: str) -> DataFrame:
     file = spark.read.text(path, wholetext=True).select(json_strings(F.col("value")).alias("names"))
     if file.dropna().isEmpty():
         raise ValueError(f"{path} is not a complete JSON array")
-    return file.select(F.lit(None).cast("string").alias("channel"), F.explode("names").alias("name"))
+    everywhere = F.lit(None).cast("string").alias("channel")
+    return file.select(everywhere, F.explode("names").alias("name"))
 
 
 def write_emote_dictionary(emotes: DataFrame, path: str, problems: DataFrame | None = None) -> str:

@@ -43,7 +43,9 @@ def _spread(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.repartition(cores, id_column)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, spread: bool | None = None
+) -> DataFrame:
     """The landed table ``<folder>/<name>.parquet``.
 
     ``spread`` announces costly work on each row, and defaults to true for tables of JSON payloads.

@@ -142,10 +142,12 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that are no part of the table, for its owner to delete while no job uses it."""
-        used = self._used_folders()
-        writes = self._root.children("write-")
-        folders = (f"{write}/{day}" for write in writes for day in (self._root / write).children(_DAY))
-        return [f"{self._root}/{folder}" for folder in folders if folder not in used]
+        folders = {
+            f"{write}/{day}"
+            for write in self._root.children("write-")
+            for day in (self._root / write).children(_DAY)
+        }
+        return sorted(f"{self._root}/{folder}" for folder in folders - self._used_folders())
 
     def _day(self) -> Column:
         return utc_day(self._time_column).cast("string") if self._time_column else F.lit("all")

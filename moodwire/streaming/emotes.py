@@ -74,7 +74,8 @@ class TrendingEmotes(LiveView):
         self._counts.upsert(counts, batch)
         totals = self._counts.read(Period.of(counts, "window_start"))
         changed = totals.join(counts.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
-        self._leaders.upsert(top_k(changed, _WINDOW, [F.desc("messages"), "name"], self._top), batch)
+        leaders = top_k(changed, _WINDOW, [F.desc("messages"), "name"], self._top)
+        self._leaders.upsert(leaders, batch)
 
 
 def _with_catalogue(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Live mood gauges and alerts."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from moodwire.streaming.runner import Run, for_each_batch
 _MIN_MESSAGES_TO_JUDGE = 3
 _OPENING_PERCENT = 60
 _CLOSING_PERCENT = 30
+# Alerts are stored by their end, so that a batch need not read those that closed before it.
+_STILL_OPEN = datetime.max.replace(tzinfo=UTC)
 
 
 def _scored(stream: DataFrame) -> DataFrame:
@@ -107,8 +109,9 @@ class MoodAlerts(LiveView):
             spark,
             f"{path}/alerts",
             "channel string, opened_at timestamp, closed_at timestamp, minutes bigint, "
-            "negative_messages bigint",
-            keys=["channel", "opened_at"],
+            "negative_messages bigint, until timestamp",
+            keys=["channel", "until"],
+            time_column="until",
         )
 
     def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
@@ -116,7 +119,7 @@ class MoodAlerts(LiveView):
         return for_each_batch(minuted.drop("timestamp"), self._absorb, run)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("until")
 
     def _absorb(self, messages: DataFrame, batch: Batch) -> None:
         counts = messages.groupBy("channel", "minute").agg(
@@ -125,13 +128,15 @@ class MoodAlerts(LiveView):
         self._minutes.upsert(counts, batch)
 
         changed = messages.groupBy("channel").agg(F.min("minute").alias("since"))
-        unsettled = F.isnull("closed_at") | (F.col("closed_at") >= F.col("since"))
-        stale = self._alerts.read().join(changed, "channel").where(unsettled)
+        stale = _since(self._alerts, "until", changed)
         starts = changed.union(stale.select("channel", "opened_at"))
         restart = starts.groupBy("channel").agg(F.min("since").alias("since"))
-        recent = (
-            self._minutes.read(Period.of(restart, "since").onwards())
-            .join(restart, "channel")
-            .where(F.col("minute") >= F.col("since"))
-        )
-        self._alerts.upsert(find_alerts(recent), batch, replacing=stale)
+        alerts = find_alerts(_since(self._minutes, "minute", restart))
+        until = F.coalesce("closed_at", F.lit(_STILL_OPEN))
+        self._alerts.upsert(alerts.withColumn("until", until), batch, replacing=stale)
+
+
+def _since(table: SummaryTable, time: str, starts: DataFrame) -> DataFrame:
+    """Each channel's rows from its own ``since`` on; none for channels that ``starts`` lacks."""
+    rows = table.read(Period.of(starts, "since").onwards())
+    return rows.join(starts, "channel").where(F.col(time) >= F.col("since"))

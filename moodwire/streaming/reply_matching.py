@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.functions.clock import MINUTE, millis_between, shifted
+from moodwire.functions.clock import MINUTE, micros, micros_between, millis_between, shifted
 from moodwire.functions.text import is_blank
 from moodwire.operators.records import decode_records
 from moodwire.operators.replies import REPLY_ORDER
@@ -70,7 +70,7 @@ class ReplyMatches:
             new_replies.select("message_id").distinct(), "message_id", "left_semi"
         )
         due = arrivals.select(*message).dropna().union(reopened.select(*message)).distinct()
-        in_time = F.col("received_at").between(F.col("timestamp"), shifted("timestamp", self._patience))
+        in_time = micros_between("timestamp", "received_at").between(0, micros(self._patience))
         candidates = due.join(self._replies.read(nearby), "message_id").where(in_time)
         matches = (
             candidates.select(*message, F.struct(*REPLY_ORDER).alias("answer"))

@@ -23,7 +23,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     exact = [not pa.types.is_floating(kind) for kind in table.schema.types]
-    return sorted(rows, key=lambda row: [repr(v) for v, keep in zip(row, exact, strict=True) if keep])
+    return sorted(
+        rows, key=lambda row: [repr(v) for v, keep in zip(row, exact, strict=True) if keep]
+    )
 
 
 def _same(found: object, expected: object) -> bool:

@@ -75,7 +75,9 @@ class _Maker(random.Random):
     def wire_message(self) -> dict:
         times = ["29-03-2024 20:54:59", "31-02-2024 10:00:00", "9-3-2024 1:02:03", "today", None]
         oddity = self.choice([{}] * 6 + [{"content": 7}, {"is_mod": "true"}, {"is_vip": 1}])
-        extra = self.choice([{}, {"tip": 2.5}, {"tip": "5"}, {"reply": {"host": []}}, {"a\"b": [1]}])
+        extra = self.choice(
+            [{}, {"tip": 2.5}, {"tip": "5"}, {"reply": {"host": []}}, {"a\"b": [1]}]
+        )
         return {**self.message(), "timestamp": self.choice(times), **oddity, **extra}
 
     def text(self, value: object) -> str | None:
@@ -162,10 +164,14 @@ class _Maker(random.Random):
     def provider_response(self, number: int) -> dict:
         provider = self.choice(["lookup", "channel", "global", "third_party", "third_party"])
         names = self.choices(_NAMES, k=self.randint(0, 4))
-        entries = [{"id": self.choice([str(self.randrange(4000)), "", None]), "name": n} for n in names]
+        entries = [
+            {"id": self.choice([str(self.randrange(4000)), "", None]), "name": n} for n in names
+        ]
         entries.insert(0, self.choice([{"id": "1", "name": "Wave"}] * 6 + [None, 5, {"id": "2"}]))
         listing = self.choice([entries] * 8 + [[], None, "none"])
-        body = {"emote_set": {"emotes": listing}} if provider == "third_party" else {"data": listing}
+        body = {"data": listing}
+        if provider == "third_party":
+            body = {"emote_set": {"emotes": listing}}
         return {
             "response_id": number,
             "fetched_at": self.time(),
@@ -197,7 +203,9 @@ class _Maker(random.Random):
             "enriched_records": self.redelivered([self.scored_record(n) for n in range(300)]),
             "packed_scores": [self.packed_score(number) for number in range(400)],
             "provider_responses": [self.provider_response(number) for number in range(250)],
-            "watched_channels": [{"channel": c, "added_at": _MOMENTS[1]} for c in [*_CHANNELS, "x", " HOT"]],
+            "watched_channels": [
+                {"channel": c, "added_at": _MOMENTS[1]} for c in [*_CHANNELS, "x", " HOT"]
+            ],
             "emote_dictionary": [
                 {"channel": channel, "provider": self.choice(["channel", "global"]), "name": name}
                 for channel, name in [*listed, (None, "Wave"), (None, "Wave"), ("hot", "Wave")]

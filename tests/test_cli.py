@@ -32,8 +32,8 @@ def total(frame):
 
 
 def test_separate_jobs_chain_from_requests_to_the_dashboard(spark, run, odd_tables, tmp_path):
-    run("gate --requests <ingest_requests --format parquet --target >general --checkpoint >1")
-    run("filter-emotes --source >general --dictionary <emote_dictionary --target >free --checkpoint >2")
+    run("gate --requests <ingest_requests --format parquet --target >raw --checkpoint >1")
+    run("filter-emotes --source >raw --dictionary <emote_dictionary --target >free --checkpoint >2")
     run("enrich-hosted --dry --source >free --table >messages --target >scored --checkpoint >3")
     run("feed --source >scored --folder >feed --zone Asia/Tokyo --checkpoint >4")
     run("dashboard --source >scored --table >live --span 10m --refresh 5m --checkpoint >5")
@@ -45,14 +45,16 @@ def test_separate_jobs_chain_from_requests_to_the_dashboard(spark, run, odd_tabl
     assert rows(messages, "message_id") == sorted(zip(expected["request_id"].to_pylist()))
     assert read_feed(spark, str(tmp_path / "feed")).count() == len(expected)
     assert total(LiveDashboard(spark, tmp_path / "live").read()) == 2 * len(expected)
-    assert total(read_release(spark, tmp_path / "panels").where("panel = 'activity'")) == len(expected)
+    panels = read_release(spark, tmp_path / "panels")
+    assert total(panels.where("panel = 'activity'")) == len(expected)
     named = messages.dropna(subset=["channel", "chatter_name"]).count()
     assert total(ChatterProfiles(spark, tmp_path / "profiles").read()) == named
 
 
 def test_maintenance_commands_share_the_message_table(spark, run, tmp_path):
     run("load --history <message_history --table >messages")
-    run("refresh-dictionary --watched <watched_channels --responses <provider_responses --target >names")
+    inputs = "--watched <watched_channels --responses <provider_responses"
+    run(f"refresh-dictionary {inputs} --target >names")
     run("purge --table >messages --dictionary >names --report >purged")
     run("rescore --table >messages --scores <packed_scores --quarantine >refused")
     run("compact --table >messages")
@@ -67,14 +69,16 @@ def test_maintenance_commands_share_the_message_table(spark, run, tmp_path):
     [
         "relay --events <chat_events --watched <watched_channels --target >out --rejects >r",
         "relay --events <chat_events --channels hot Hot --target >out --rejects >r",
-        "filter-live --source <chat_records --dictionary-files <dictionary_files --target >out --journal >j",
+        "filter-live --source <chat_records --dictionary-files <dictionary_files "
+        "--target >out --journal >j",
         "enrich --source <chat_records --responses <model_responses --table >t --target >out",
         "pipeline --requests <ingest_requests --format parquet --dictionary <emote_dictionary "
         "--lexicon <sentiment_lexicon --table >t --target >out",
         "catch-up --landed <enriched_records --table >out --rejects >r",
         "track-audience --events <chat_events --table >out --source-option maxFilesPerTrigger=2",
         "track-emotes --source <chat_records --dictionary <emote_dictionary --table >out",
-        "track-dictionary --responses <provider_responses --deployed <emote_dictionary --table >out",
+        "track-dictionary --responses <provider_responses --deployed <emote_dictionary "
+        "--table >out",
         "match-replies --source <chat_records --responses <model_responses --table >out",
     ],
     ids=lambda line: line.split()[0],

@@ -99,7 +99,8 @@ def test_live_audience(spark, tables):
             time_bucket(INTERVAL 5 MINUTES, timestamp) + to_minutes(ahead) AS window_end,
             max(timestamp) AS last_event_at, count(DISTINCT author.display_name) AS chatters
         FROM (SELECT *, unnest([5, 10, 15]) AS ahead FROM chat_events) e
-        WHERE e.channel.name IS NOT NULL AND author.display_name IS NOT NULL AND timestamp IS NOT NULL
+        WHERE e.channel.name IS NOT NULL AND author.display_name IS NOT NULL
+            AND timestamp IS NOT NULL
         GROUP BY 1, 2"""
     result = audience.stream_approx_live_audience(spark, tables)
     for row, exact in paired(result, tables, sql, "channel", "window_end"):
@@ -109,8 +110,10 @@ def test_live_audience(spark, tables):
 def test_budget_sample_draws_evenly_from_each_day(spark, sample_tables):
     sql = """
         SELECT channel, timestamp::DATE AS day,
-            list(message_id ORDER BY message_id) AS ids, list(sentiment ORDER BY message_id) AS scores
-        FROM message_history WHERE channel IS NOT NULL AND sentiment BETWEEN -1 AND 1 GROUP BY ALL"""
+            list(message_id ORDER BY message_id) AS ids,
+            list(sentiment ORDER BY message_id) AS scores
+        FROM message_history WHERE channel IS NOT NULL AND sentiment BETWEEN -1 AND 1
+        GROUP BY ALL"""
     result, places = scoring.budget_sample_sentiment(spark, sample_tables), []
     for row, exact in paired(result, sample_tables, sql, "channel", "day"):
         scores, drawn = dict(zip(exact["ids"], exact["scores"])), row["sample_ids"]

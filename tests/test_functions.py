@@ -16,8 +16,8 @@ def check(spark, function, cases: dict, kind="string"):
 
 
 def test_only_ascii_white_space_splits_tokens(spark):
-    cases = {" a\tb\x0bc\r\n": ["a", "b", "c"], "a\u00a0b\x1cc": ["a\u00a0b\x1cc"], "": [], None: []}
-    check(spark, text.tokens, cases)
+    cases = {" a\tb\x0bc\r\n": ["a", "b", "c"], "a\u00a0b\x1cc": ["a\u00a0b\x1cc"]}
+    check(spark, text.tokens, cases | {"": [], None: []})
 
 
 def test_words_are_lower_cased_runs_of_letters(spark):
@@ -59,7 +59,9 @@ def test_json_strings_skip_everything_else(spark):
 
 def test_member_types_use_the_last_of_a_repeated_name(spark):
     payload = r'{"a":1,"q\"":"true","a":[{"z":1,"z":2}],"n":null,"s":"","f":false,"x":-2e3}'
-    [members] = evaluate(spark, payloads.shape_members(payloads.object_shape(F.col("x"))), [payload])
+    [members] = evaluate(
+        spark, payloads.shape_members(payloads.object_shape(F.col("x"))), [payload]
+    )
     assert [tuple(member.values()) for member in members] == [
         ('q"', "string"),
         ("a", "array"),
@@ -76,7 +78,8 @@ def test_shape_of_a_very_long_escaped_text(spark):
 
 
 def test_wire_time_is_strict_and_day_first(spark):
-    wrong = ["2-03-2024 18:05:09", "30-02-2024 18:05:09", "02-03-2024 24:00:00", "02-03-24 18:05:09"]
+    wrong = ["2-03-2024 18:05:09", "30-02-2024 18:05:09", "02-03-2024 24:00:00"]
+    wrong += ["02-03-24 18:05:09", "2024-03-02 18:05:09"]
     wrong += ["02-03-2024 18:05:60", "02-03-2024 18:05:09\n", "02-03-0000 18:05:09", None]
     good = {"10-03-2024 02:30:09": datetime(2024, 3, 10, 2, 30, 9, tzinfo=UTC)}
     check(spark, clock.parse_wire_time, dict.fromkeys(wrong) | good)
@@ -90,7 +93,8 @@ def test_iso_time_is_utc_unless_it_names_an_offset(spark):
 
 
 def test_buckets_are_half_open_on_both_sides_of_the_epoch(spark):
-    epoch, tick, width = datetime(1970, 1, 1, tzinfo=UTC), timedelta.resolution, timedelta(seconds=30)
+    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    tick, width = timedelta.resolution, timedelta(seconds=30)
     cases = {epoch - tick: epoch - width, epoch: epoch, epoch + width - tick: epoch}
     check(spark, lambda x: clock.bucket_start(x, width), cases, "timestamp")
 

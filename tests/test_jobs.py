@@ -46,7 +46,9 @@ def test_corrupt_records_are_quarantined_once_with_their_bytes(spark, tmp_path):
     corrupt = {"message_id": 2, "key": b"k", "value": b'{"cut\xff', "timestamp": at(0)}
     records = frame(spark, "chat_records", [record(1, "fine"), corrupt, corrupt])
     assert publishing.decode_with_quarantine(records, tmp_path).count() == 2
-    assert rows(read_release(spark, tmp_path), "message_id", "key", "value") == [(2, b"k", b'{"cut\xff')]
+    assert rows(read_release(spark, tmp_path), "message_id", "key", "value") == [
+        (2, b"k", b'{"cut\xff')
+    ]
 
 
 def test_refiltered_records_read_as_a_topic(spark, tmp_path):

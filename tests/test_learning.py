@@ -65,7 +65,9 @@ def test_sentiment_regressor(spark, history, tmp_path):
 
 def test_held_out_rows_teach_the_text_models_nothing(spark, tmp_path):
     later = labelled(spark, "fearful", seconds=40 * 86_400)
-    emotions = training.train_emotion_model(labelled(spark, "angry").union(later), CUT, tmp_path / "a")
+    emotions = training.train_emotion_model(
+        labelled(spark, "angry").union(later), CUT, tmp_path / "a"
+    )
     assert rows(emotions.select("predicted").distinct()) == [("angry",)]
     sentiments = training.train_sentiment_model(later, CUT, tmp_path / "b")
     assert rows(sentiments.select("predicted").distinct()) == [(0.0,)]
@@ -85,7 +87,9 @@ def test_confident_local_labels_mostly_agree_with_the_hosted_model(spark, sample
 def test_routing_keeps_its_model_across_restarts(spark, tmp_path):
     models, labels, queue = (str(tmp_path / name) for name in ("models", "labels", "queue"))
     first = [record(1, "zap"), record(2, " ")]
-    for emotion, landing in (("sad", first), ("angry", [*first, record(3, "zap"), record(4, "eh")])):
+    for emotion, landing in (
+        ("sad", first), ("angry", [*first, record(3, "zap"), record(4, "eh")])
+    ):
         examples = labelled(spark, emotion).union(labelled(spark, "happy").replace("zap", "yay"))
         text_models.save_model(text_models.train_emotion_classifier(examples), models)
         write_table(tmp_path, "chat_records", [landing])
@@ -93,7 +97,9 @@ def test_routing_keeps_its_model_across_restarts(spark, tmp_path):
         routing.route_by_confidence(records, models, labels, queue, run).awaitTermination()
     routes = rows(routing.read_routed(spark, labels), "message_id", "route", "predicted")
     assert routes[:-1] == [(1, "local", "sad"), (2, "blank", "neutral"), (3, "local", "sad")]
-    [(number, request)] = rows(read_batches(spark, queue, "message_id long, request string", "json"))
+    [(number, request)] = rows(
+        read_batches(spark, queue, "message_id long, request string", "json")
+    )
     assert (number, json.loads(request)["messages"][1]["content"]) == (4, "eh")
 
 
@@ -136,7 +142,9 @@ def test_return_predictions(spark, sample_tables, history, tmp_path):
     back, gone = (chatters["probability"][chatters["returned"] == side] for side in (True, False))
     area = (np.sign(back.to_numpy()[:, None] - gone.to_numpy()).mean() + 1) / 2
     assert area >= 0.62
-    assert training.read_report(spark, tmp_path) == {"area_under_roc": pytest.approx(area, abs=0.01)}
+    assert training.read_report(spark, tmp_path) == {
+        "area_under_roc": pytest.approx(area, abs=0.01)
+    }
 
     blind = predict_returns(history.where(F.col("timestamp") < CUT), CUT).toPandas()
     blind = blind.set_index(["channel", "chatter_name"]).sort_index()
@@ -186,13 +194,17 @@ def test_chat_without_distinctive_words_has_no_topics(spark):
 
 
 def test_a_channel_emote_is_read_through_the_global_one_of_its_mood(spark):
-    moods = {"Joy": ["love", "great", "yes"], "Cry": ["sad", "loss", "pity"], "Eek": ["run", "dark"]}
+    moods = {
+        "Joy": ["love", "great", "yes"], "Cry": ["sad", "loss", "pity"], "Eek": ["run", "dark"]
+    }
     chance, lines = random.Random(0), []
     for number in range(600):
         mood = chance.choice(list(moods))
         emote, filler = chance.choice(["all", "our"]) + mood, f"the word{chance.randrange(30)}"
         lines.append(record(number, f"{filler} {chance.choice(moods[mood])} {emote}"))
-    names = [(owner, "any", p + mood) for owner, p in ((None, "all"), ("c", "our")) for mood in moods]
+    names = [
+        (owner, "any", p + mood) for owner, p in ((None, "all"), ("c", "our")) for mood in moods
+    ]
     records = frame(spark, "chat_records", [*lines, *lines[:9], record(-1, None)])
     nearest = similar_emotes(records, frame(spark, "emote_dictionary", names * 2), top=1)
     pairs = rows(nearest.where("name LIKE 'our%'"), "name", "similar_to", "similarity")

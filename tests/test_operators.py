@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodwire.operators import emotes, metrics, records, replies
 from moodwire.operators.ingest import strip_transport_fields
 from moodwire.operators.trailing import trailing_metrics
-from moodwire.plans import lookup
+from moodwire.plans import joins, lookup
 from moodwire.queries import all_queries, dashboard, defining_sql, history, ingest, scoring
 from moodwire.schemas import EMOTIONS, SCORED_MESSAGE, STORED_MESSAGE, TRANSPORT_FIELDS
 from moodwire.sources.landed import read_table
@@ -37,7 +37,9 @@ def test_gate_publishes_each_post_payload_less_its_transport_fields(spark, reque
     for row in run_sql(folder, "FROM ingest_requests").to_pylist():
         match exact_json(row["payload"]):
             case {"http": {"method": "POST"}} as payload:
-                kept = {name: item for name, item in payload.items() if name not in TRANSPORT_FIELDS}
+                kept = {
+                    name: item for name, item in payload.items() if name not in TRANSPORT_FIELDS
+                }
                 shown = [kept.get("channel"), kept.get("content")]
                 texts = [str(item[1]) if isinstance(item, tuple) else item for item in shown]
                 expected[row["request_id"]] = (row["received_at"], kept, sorted(kept), *texts)
@@ -48,15 +50,19 @@ def test_gate_publishes_each_post_payload_less_its_transport_fields(spark, reque
 
 
 def test_stripping_keeps_nested_names_and_exact_numbers(spark):
-    kept = '"a":{"host":null,"url":[1]},"big":9007199254740993,"fine":0.12345678901234567890123,"n":null'
-    requests = frame(spark, "payload string", [(f'{{"host":{{"ip":1,"ip":2}},{kept},"@version":"1"}}',)])
+    kept = '"a":{"host":null,"url":[1]},"big":9007199254740993,'
+    kept += '"fine":0.12345678901234567890123,"n":null'
+    requests = frame(
+        spark, "payload string", [(f'{{"host":{{"ip":1,"ip":2}},{kept},"@version":"1"}}',)]
+    )
     assert exact_json(strip_transport_fields(requests).first()[0]) == exact_json(f"{{{kept}}}")
 
 
 def test_record_time_is_used_unless_chat_time_is_asked_for(spark):
     raw = frame(spark, "chat_records", [record(1, "hi", 60, timestamp="01-03-2024 00:00:05")])
     for time, seconds in (("record", 60), ("payload", 5)):
-        assert records.decode_records(raw, time=time).toArrow()["timestamp"][0].as_py() == at(seconds)
+        decoded = records.decode_records(raw, time=time).toArrow()
+        assert decoded["timestamp"].to_pylist() == [at(seconds)]
 
 
 def test_invalid_utf8_makes_a_record_corrupt(spark):
@@ -71,7 +77,9 @@ def test_encoding_then_decoding_keeps_all_ten_fields(spark, sample_tables):
 
 
 def test_republished_records_hold_the_missing_rows(spark, odd_tables):
-    missing = run_sql(odd_tables, "FROM message_history ANTI JOIN enriched_records USING (message_id)")
+    missing = run_sql(
+        odd_tables, "FROM message_history ANTI JOIN enriched_records USING (message_id)"
+    )
     expected = {row["message_id"]: row for row in missing.to_pylist()}
     published = history.republish_missing_records(spark, odd_tables).collect()
     assert len(published) == len(expected)
@@ -96,10 +104,12 @@ def test_names_match_whole_tokens_exactly(spark):
     assert emotes.drop_emote_messages(messages, dictionary.limit(0)).count() == len(kept + dropped)
 
 
-@pytest.mark.parametrize("name", ["emote_filter_funnel", "emote_near_misses", "chat_end_to_end_job"])
+@pytest.mark.parametrize(
+    "name", ["emote_filter_funnel", "emote_near_misses", "chat_end_to_end_job"]
+)
 def test_lists_too_large_to_broadcast_give_the_same_results(spark, odd_tables, monkeypatch, name):
     monkeypatch.setattr(lookup, "INLINE_ENTRIES", 0)
-    monkeypatch.setattr(lookup, "fits_broadcast", lambda _: False)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     query = all_queries()[name]
     assert_same_table(query(spark, odd_tables), run_sql(odd_tables, defining_sql(query)))
 
@@ -149,7 +159,9 @@ def test_a_null_flag_is_neither_subscriber_nor_not(spark):
 @pytest.mark.parametrize(("span", "every"), [(100, 40), (60, 60)])
 def test_panes_add_up_to_sliding_windows(spark, odd_tables, span, every):
     messages = read_table(spark, odd_tables, "message_history")
-    windows = messages.groupBy("channel", F.window("timestamp", f"{span} seconds", f"{every} seconds"))
+    windows = messages.groupBy(
+        "channel", F.window("timestamp", f"{span} seconds", f"{every} seconds")
+    )
     result = trailing_metrics(messages, timedelta(seconds=span), timedelta(seconds=every))
     expected = rows(windows.count(), "channel", "window.end", "count")
     assert rows(result, "channel", "window_end", "messages") == expected

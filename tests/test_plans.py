@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.plans import graphs, lookup, ordered, overlap
-from moodwire.plans.joins import fits_broadcast, salted_join, with_salt
+from moodwire.plans import graphs, joins, lookup, ordered, overlap
+from moodwire.plans.joins import salted_join, with_salt
 from moodwire.plans.lineage import work_folder
 from moodwire.session import parallelism, scoped_settings
 from tests.comparison import rows
@@ -58,23 +58,32 @@ def test_salting_spreads_a_hot_key_and_keeps_the_join(spark):
     table = frame(spark, "key long, label string", [(5, "hot"), (1, "cold"), (9, "unused")])
     assert with_salt(many, "id").where("key = 5").select("_salt").distinct().count() > 1
     for how in ("inner", "left"):
-        assert rows(salted_join(many, table, ["key"], "id", how)) == rows(many.join(table, "key", how))
+        assert rows(salted_join(many, table, ["key"], "id", how)) == rows(
+            many.join(table, "key", how)
+        )
 
 
-def test_broadcast_check_measures_bytes(spark):
+@pytest.mark.parametrize(("limit", "broadcast"), [(20_000, True), (5_000, False)])
+def test_broadcast_depends_on_measured_bytes(spark, monkeypatch, capsys, limit, broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     wide = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
-    assert fits_broadcast(wide, limit=20_000) and not fits_broadcast(wide, limit=5_000)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        spark.range(10).join(joins.broadcast_if_small(wide), "id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
 
 
-@pytest.mark.parametrize("strategy", ["inline", "broadcast", "salted"])
+@pytest.mark.parametrize("strategy", ["inline", "broadcast", "shuffle"])
 def test_lookup_strategies_agree(spark, monkeypatch, strategy):
     if strategy != "inline":
         monkeypatch.setattr(lookup, "INLINE_ENTRIES", 1)
-        monkeypatch.setattr(lookup, "fits_broadcast", lambda _: strategy == "broadcast")
+    if strategy == "shuffle":
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     entries = [("a", 1), ("a", 1), ('"\\', 2), ("é", 3), (None, 4), ("void", None)]
     lists = [(1, ["a", "x", "a", '"\\']), (2, ["é"]), (2, ["é"]), (3, []), (4, ["A", "void"])]
     table = lookup.Lookup(frame(spark, "word string, score int", entries), "word", "score")
-    result = table.attach(frame(spark, "message_id long, keys array<string>", lists), F.col("keys"), "v")
+    result = table.attach(
+        frame(spark, "message_id long, keys array<string>", lists), F.col("keys"), "v"
+    )
     assert table.is_inline == (strategy == "inline")
     found = rows(result.select("message_id", F.sort_array("v")))
     assert found == [(1, [1, 1, 2]), (2, [3]), (2, [3]), (3, []), (4, [])]

@@ -46,7 +46,9 @@ def test_reports_on_raw_records_shuffle_no_text(table):
     ):
         shuffles = [step for step in plan(report).split("\n\n")[1:] if ") Exchange\n" in step]
         assert shuffles
-        assert not any(text in step for step in shuffles for text in ("value#", "content#", "body#"))
+        assert not any(
+            text in step for step in shuffles for text in ("value#", "content#", "body#")
+        )
 
 
 def test_filters_on_parsed_replies_do_not_parse_again(table):
@@ -83,4 +85,6 @@ def test_order_and_range_reports_stay_in_the_jvm_and_spread_out(table):
         data_quality.offset_gaps(table("chat_records")),
     ):
         steps = plan(report)
-        assert not any(bad in steps for bad in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+        assert not any(
+            bad in steps for bad in ("Python", "Cartesian", "NestedLoop", "SinglePartition")
+        )

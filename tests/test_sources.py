@@ -135,7 +135,9 @@ def test_topic_locations():
     kafka = topics.open_topic("kafka://a.invalid:9092,b.invalid:9092/general?minPartitions=64")
     servers = "a.invalid:9092,b.invalid:9092"
     assert kafka == topics.KafkaTopic(servers, "general", {"minPartitions": "64"})
-    assert topics.open_topic("hdfs:///topics/general") == topics.FolderTopic("hdfs:///topics/general")
+    assert topics.open_topic("hdfs:///topics/general") == topics.FolderTopic(
+        "hdfs:///topics/general"
+    )
 
 
 def test_id_and_time_survive_kafka_and_foreign_records_get_their_own(spark):
@@ -166,4 +168,6 @@ def test_request_log_keeps_unknown_members_and_survives_broken_lines(spark, tmp_
     ]
     (tmp_path / "log.json").write_text("\n".join([*lines, '{"request_id": 3, "pay']))
     log = read_ingest_log(spark, str(tmp_path)).toArrow().to_pylist()
-    assert [(row["received_at"], json.loads(row["payload"])) for row in log] == [(at(0), payload)] * 2
+    assert [(row["received_at"], json.loads(row["payload"])) for row in log] == [
+        (at(0), payload)
+    ] * 2

@@ -56,11 +56,15 @@ def site(spark, tmp_path):
 def test_relay_publishes_all_eight_fields_and_reports_the_unflattenable(spark, site):
     event = {"channel": {"name": "c"}, "timestamp": at(1.9), "author": {"is_mod": True}}
     changes = [{}, {"author": None}, {"timestamp": None}, {"channel": {"name": "C"}}]
-    events = site.land("chat_events", *({"event_id": n, **event, **c} for n, c in enumerate(changes)))
+    events = site.land(
+        "chat_events", *({"event_id": n, **event, **c} for n, c in enumerate(changes))
+    )
     relay_events(events, ["c"], site.topic, site.path("rejects"), site.run).awaitTermination()
 
     [(value,)] = rows(site.topic.read(spark), "value")
-    unknown = dict.fromkeys(["chatter_name", "is_broadcaster", "is_subscriber", "is_vip", "content"])
+    unknown = dict.fromkeys(
+        ["chatter_name", "is_broadcaster", "is_subscriber", "is_vip", "content"]
+    )
     known = {"channel": "c", "timestamp": "01-03-2024 00:00:01", "is_mod": True}
     assert json.loads(value) == known | unknown
     rejects = read_batches(spark, site.path("rejects"), "event_id long, problem string")
@@ -114,16 +118,17 @@ def test_a_topic_outage_ends_the_job_and_the_restart_pays_for_no_new_calls(spark
 
 def test_catch_up_moves_a_message_between_days_and_sets_bad_records_aside(spark, site):
     def merge(*records):
-        landed = [
-            {"record_id": number, "message_id": key, "value": value} for number, key, value in records
-        ]
+        landed = [dict(zip(("record_id", "message_id", "value"), fields)) for fields in records]
         stream = site.land("enriched_records", *landed)
-        catch_up_history(stream, site.path("table"), site.path("rejects"), site.run).awaitTermination()
+        query = catch_up_history(stream, site.path("table"), site.path("rejects"), site.run)
+        query.awaitTermination()
         return rows(read_messages(spark, site.path("table")), "message_id", "content", "origin")
 
     first = b'{"timestamp": "2024-03-01T10:00:00.000Z", "content": "first"}'
     moved = b'{"timestamp": "2024-03-09T10:00:00.000Z", "content": "moved"}'
-    assert merge((1, 7, first), (2, None, first), (3, 7, b"{"), (4, 7, b"{}")) == [(7, "first", "inserted")]
+    assert merge((1, 7, first), (2, None, first), (3, 7, b"{"), (4, 7, b"{}")) == [
+        (7, "first", "inserted")
+    ]
     assert merge((9, 7, moved)) == merge((8, 7, first)) == [(7, "moved", "inserted")]
     rejects = read_batches(spark, site.path("rejects"), "record_id long, problem string")
     assert rows(rejects) == [(2, "no_key"), (3, "unreadable"), (4, "no_timestamp")]
@@ -141,7 +146,9 @@ def test_late_rows_merge_and_withdraw_alerts(spark, site):
     alerts = MoodAlerts(spark, site.path("alerts"))
 
     def add(*minutes):
-        new = [stored(0, 60 * m, sentiment=score) for m, count, score in minutes for _ in range(count)]
+        new = [
+            stored(0, 60 * m, sentiment=score) for m, count, score in minutes for _ in range(count)
+        ]
         found = site.feed(alerts, "message_history", *new)
         return rows(found.select("minutes", "negative_messages", F.isnull("closed_at")))
 
@@ -184,8 +191,7 @@ def test_trailing_metrics_on_a_stream_follow_the_watermark(spark, site):
     messages = stream_table(spark, site.path(""), "message_history", maxFilesPerTrigger="1")
     minute = timedelta(minutes=1)
     writer = trailing_metrics(messages, minute, minute).writeStream.trigger(availableNow=True)
-    writer.start(
-        format="memory", outputMode="update", queryName="live", checkpointLocation=site.run.checkpoint
-    ).awaitTermination()
+    writer = writer.option("checkpointLocation", site.run.checkpoint)
+    writer.start(format="memory", outputMode="update", queryName="live").awaitTermination()
     final = spark.table("live").groupBy("window_end").max("messages")
     assert [count for _, count in rows(final)] == [1, 3]
