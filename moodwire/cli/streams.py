@@ -17,7 +17,7 @@ from moodwire.scorers import HostedScorer, HttpEndpoint, Prompt, dry_run_endpoin
 from moodwire.sources.dictionary import read_emote_dictionary
 from moodwire.sources.landed import read_files, read_ingest_log
 from moodwire.sources.topics import Topic
-from moodwire.streaming import catchup, emote_filter, enrichment, ingest, routing
+from moodwire.streaming import catchup, emote_filter, enrichment, ingest, routing, sinks
 from moodwire.streaming.chatters import ChatterProfiles, ChatterSessions, LiveAudience
 from moodwire.streaming.dashboard import LiveDashboard, OnTimeMetrics
 from moodwire.streaming.emotes import LiveDictionary, TrendingEmotes
@@ -186,6 +186,14 @@ def feed(
     return publish_feed(job.scored_records(source, landed), folder, ZoneInfo(zone), job.run)
 
 
+def index(
+    job: Job, nodes: str, name: str, source: Topic | None = None, landed: str | None = None
+) -> StreamingQuery:
+    """Copy scored messages to the Elasticsearch index --name on --nodes."""
+    messages = job.scored_messages(source, landed)
+    return sinks.index_messages(messages, name, job.run, {"es.nodes": nodes})
+
+
 def catch_up(
     job: Job, table: str, rejects: str, source: Topic | None = None, landed: str | None = None
 ) -> StreamingQuery:
@@ -258,6 +266,7 @@ COMMANDS = (
     enrich_hosted,
     pipeline,
     feed,
+    index,
     catch_up,
     dashboard,
     track,

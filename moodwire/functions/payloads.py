@@ -6,7 +6,12 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TROUBLE = "trouble"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _TROUBLE,
+}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -22,9 +27,18 @@ def parse_json(text: Column, data_type: str) -> Column:
     after the value and answers a broken object with a struct of nulls. Reading the text as the
     first of two array elements tells both cases from a good value in a single parse.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    checked = F.transform(F.array(pair), lambda items: F.when(F.size(items) == 2, F.get(items, 0)))
-    return F.get(checked, 0)
+
+    def value_if_whole(parsed: Column) -> Column:
+        # Spark recovers from some syntax errors as it does from a mistyped member, so the few
+        # texts that it had trouble with have their syntax checked on its own.
+        trouble = parsed[_TROUBLE]
+        well_formed = trouble.isNull() | F.json_object_keys(trouble).isNotNull()
+        return F.when((F.size(parsed["pair"]) == 2) & well_formed, F.get(parsed["pair"], 0))
+
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"pair array<{data_type}>, {_TROUBLE} string", _STRICT)
+    # Passing the result through a lambda evaluates it once for all its uses.
+    return F.get(F.transform(F.array(parsed), value_if_whole), 0)
 
 
 def parse_list(text: Column, path: str, item_type: str) -> Column:

@@ -44,8 +44,8 @@ class EmoteMatcher:
         if not self._scope:
             return found
         # Few tokens are a name anywhere, so only those have their scope checked.
-        keys = F.concat(into, F.transform(into, lambda name: scoped_key(name, self._scope)))
-        return self._scoped_names.attach(found, keys, into)
+        keys = F.transform(into, lambda name: F.array(name, scoped_key(name, self._scope)))
+        return self._scoped_names.attach(found, F.flatten(keys), into)
 
     def tag(self, messages: DataFrame, into: str = "emotes") -> DataFrame:
         """Add an array of the distinct emotes in each message's ``content``."""

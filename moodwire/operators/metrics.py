@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.clock import bucket_start, format_time
+from moodwire.functions.scores import MOOD_TOTALS, mean_sentiment, mood_totals, sums
 from moodwire.plans.groups import share_within
 
 BUCKET = timedelta(seconds=30)
@@ -62,25 +62,36 @@ def subscriber_share(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def dashboard_panels(
     messages: DataFrame, as_of: datetime, span: timedelta = DASHBOARD_SPAN
 ) -> DataFrame:
-    """All six metrics for the ``span`` before ``as_of``, as ``panel, item, messages, value``."""
+    """All six metrics for the ``span`` before ``as_of``, as ``panel, item, messages, value``.
 
-    def panel(name: str, metric: DataFrame, item: Column, value: str) -> DataFrame:
-        return metric.select(
-            F.lit(name).alias("panel"),
-            item.cast("string").alias("item"),
-            "messages",
-            F.col(value).cast("double").alias("value"),
-        )
-
-    end = as_of.astimezone(UTC)
-    shown = messages.where((F.col("timestamp") >= end - span) & (F.col("timestamp") < end))
+    The range is read once, into cells that each count towards one item of several panels.
+    """
+    subscriber, panel = F.col("is_subscriber"), F.col("panel")
     time = format_time(F.col("bucket_start"), "yyyy-MM-dd HH:mm:ss")
-    panels = [
-        panel("sentiment_all", sentiment_over_time(shown), time, "avg_sentiment"),
-        panel("sentiment_subscribers", subscriber_sentiment(shown), time, "avg_sentiment"),
-        panel("sentiment_non_subscribers", non_subscriber_sentiment(shown), time, "avg_sentiment"),
-        panel("activity", chat_activity(shown), time, "messages"),
-        panel("emotion_share", emotion_share(shown), F.col("emotion"), "share"),
-        panel("subscriber_share", subscriber_share(shown), F.col("is_subscriber"), "share"),
+    items = [
+        _item("sentiment_all", time),
+        F.when(subscriber, _item("sentiment_subscribers", time)),
+        F.when(~subscriber, _item("sentiment_non_subscribers", time)),
+        _item("activity", time),
+        _item("emotion_share", F.col("emotion")),
+        _item("subscriber_share", subscriber.cast("string")),
     ]
-    return reduce(DataFrame.unionByName, panels)
+    value = (
+        F.when(panel == "activity", F.col("messages"))
+        .when(panel.endswith("_share"), share_within("messages", ["panel"]))
+        .otherwise(mean_sentiment())
+    )
+    end = as_of.astimezone(UTC)
+    return (
+        messages.where((F.col("timestamp") >= end - span) & (F.col("timestamp") < end))
+        .groupBy(bucket_start("timestamp", BUCKET).alias("bucket_start"), subscriber, "emotion")
+        .agg(*mood_totals())
+        .select(F.inline(F.array_compact(F.array(*items))), *MOOD_TOTALS)
+        .groupBy("panel", "item")
+        .agg(*sums(*MOOD_TOTALS))
+        .select("panel", "item", "messages", value.alias("value"))
+    )
+
+
+def _item(panel: str, item: Column) -> Column:
+    return F.struct(F.lit(panel).alias("panel"), item.alias("item"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.clock import parse_iso_time, parse_wire_time
 from moodwire.functions.payloads import parse_json, utf8_text
 from moodwire.plans.barrier import with_column_once
-from moodwire.schemas import MESSAGE, SCORED_MESSAGE, WIRE_MESSAGE
+from moodwire.schemas import ISO_TIME_PATTERN, MESSAGE, SCORED_MESSAGE, WIRE_MESSAGE
 
 RAW_FIELDS = (*MESSAGE.names, "payload_time")
 
@@ -18,11 +18,7 @@ _JSON_TYPES = {
     "sentiment": "double",
     "emotion": "string",
 }
-_SCORED_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-    "timeZone": "UTC",
-    "ignoreNullFields": "true",
-}
+_SCORED_JSON = {"timestampFormat": ISO_TIME_PATTERN, "timeZone": "UTC", "ignoreNullFields": "true"}
 
 
 def _with_payload(records: DataFrame, members: Sequence[str]) -> DataFrame:

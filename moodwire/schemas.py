@@ -11,6 +11,8 @@ TRANSPORT_FIELDS = ("user_agent", "event", "url", "http", "@timestamp", "host",
 
 # Day-first chat time without a zone, as wire messages carry it.
 WIRE_TIME_PATTERN = "dd-MM-yyyy HH:mm:ss"
+# Record time to the millisecond, as scored messages carry it.
+ISO_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 # Roles and subscriptions belong to a name within one channel.
 CHATTER = ("channel", "chatter_name")

@@ -1,11 +1,14 @@
-"""Writing a stream to a topic, to the message table, or to both."""
+"""Writing a stream to a topic, to the message table or to a search index."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodwire.functions.clock import format_time
 from moodwire.operators.records import encode_records
+from moodwire.schemas import ISO_TIME_PATTERN
 from moodwire.sources.batches import Batch
 from moodwire.sources.messages import ensure_message_table
 from moodwire.sources.topics import Topic
@@ -24,6 +27,23 @@ def write_messages(scored: DataFrame, table_path: str, run: Run) -> StreamingQue
     return for_each_batch(scored, table.append, run, single_pass=True)
 
 
+def index_messages(
+    scored: DataFrame, index: str, run: Run, options: Mapping[str, str], format: str = "es"
+) -> StreamingQuery:
+    """Send scored messages to an Elasticsearch index; needs its Spark connector.
+
+    Documents are named by message id, so a replayed batch overwrites itself.
+    """
+    settings = {"es.mapping.id": "message_id", **options}
+
+    def send(rows: DataFrame, _: Batch) -> None:
+        # ISO text is what a new index recognises as a date without being given a mapping.
+        documents = rows.withColumn("timestamp", format_time(F.col("timestamp"), ISO_TIME_PATTERN))
+        documents.write.save(index, format=format, mode="append", **settings)
+
+    return for_each_batch(scored, send, run, single_pass=True)
+
+
 def score_and_deliver(
     stream: DataFrame,
     score: Callable[[DataFrame], DataFrame],

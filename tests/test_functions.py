@@ -1,5 +1,6 @@
 """Column expressions on literal edge cases. All texts, broken ones too, are made up."""
 
+import json
 import math
 import sys
 from datetime import UTC, datetime, timedelta
@@ -52,6 +53,26 @@ def test_json_counts_whole_or_not_at_all(spark):
     check(spark, lambda x: payloads.parse_json(x, "struct<a: string, b: boolean>"), cases)
 
 
+def test_damaged_json_is_readable_exactly_when_python_can_read_it(spark):
+    def is_object(payload):
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    whole = '{"a":"x\\n","c":[1,{"d":"e"}],"b":true,"s":{"t":"u"},"z":-1.5}'
+    cuts = [whole[:place] for place in range(len(whole))]
+    edits = [
+        whole[:place] + letter + whole[place + skip :]
+        for place in range(len(whole) + 1)
+        for letter in ["", *'{}[],:"\\ 0x\t']
+        for skip in (0, 1)
+    ]
+    shape = "struct<a: string, b: boolean, s: struct<t: string>>"
+    cases = {payload: is_object(payload) for payload in cuts + edits}
+    check(spark, lambda x: payloads.parse_json(x, shape).isNotNull(), cases)
+
+
 def test_json_strings_skip_everything_else(spark):
     cases = {'["a", 7, null, "", ["b"], "a"]': ["a"], "[]": [], '["a"': None, '{"a": 1}': None}
     check(spark, payloads.json_strings, cases)

@@ -59,7 +59,7 @@ def test_filters_on_parsed_replies_do_not_parse_again(table):
 
 def test_a_snapshot_pushes_its_range_to_the_scan_and_reads_no_text(table):
     text = plan(metrics.dashboard_panels(table("message_history"), SNAPSHOT_AS_OF))
-    assert text.count("GreaterThanOrEqual(timestamp") == text.count("PushedFilters") == 6
+    assert text.count("GreaterThanOrEqual(timestamp") == text.count("PushedFilters") == 1
     assert "content" not in text
 
 

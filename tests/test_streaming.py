@@ -23,6 +23,7 @@ from moodwire.streaming.ingest import relay_events
 from moodwire.streaming.mood import MoodAlerts
 from moodwire.streaming.reply_matching import ReplyMatches
 from moodwire.streaming.runner import Run
+from moodwire.streaming.sinks import index_messages
 from tests.comparison import rows
 from tests.frames import at, frame, record, stored
 from tests.odd_tables import write_table
@@ -195,3 +196,11 @@ def test_trailing_metrics_on_a_stream_follow_the_watermark(spark, site):
     writer.start(format="memory", outputMode="update", queryName="live").awaitTermination()
     final = spark.table("live").groupBy("window_end").max("messages")
     assert [count for _, count in rows(final)] == [1, 3]
+
+
+def test_index_documents_carry_their_id_and_a_utc_time(spark, site):
+    messages = site.land("message_history", stored(7, 1.5, sentiment=0.5))
+    index_messages(messages, site.path("index"), site.run, {}, format="json").awaitTermination()
+    [(document,)] = rows(spark.read.text(site.path("index")))
+    expected = stored(7, sentiment=0.5) | {"timestamp": "2024-03-01T00:00:01.500Z"}
+    assert json.loads(document) == expected
