@@ -13,7 +13,7 @@ from moodwire.operators.catalogues import (
     good_catalogues,
 )
 from moodwire.operators.records import distinct_messages
-from moodwire.plans.barrier import with_column_once
+from moodwire.plans.costly import with_column_once
 from moodwire.plans.graphs import connected_components
 from moodwire.plans.joins import salted_join
 from moodwire.plans.lineage import materialize

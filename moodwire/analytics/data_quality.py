@@ -8,7 +8,7 @@ from moodwire.functions.payloads import object_shape, shape_members, utf8_text
 from moodwire.functions.scores import mean_sentiment, mood_totals
 from moodwire.operators.ingest import classify_requests
 from moodwire.operators.records import decode_scored_records, distinct_messages
-from moodwire.plans.barrier import with_column_once
+from moodwire.plans.costly import with_column_once
 from moodwire.plans.groups import newest
 from moodwire.plans.lineage import materialize_and_measure
 from moodwire.plans.ordered import balanced_blocks, with_preceding

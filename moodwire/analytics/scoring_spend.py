@@ -11,7 +11,7 @@ from moodwire.functions.scores import sums, valid_emotion, valid_sentiment
 from moodwire.functions.text import is_blank
 from moodwire.operators.records import decode_records
 from moodwire.operators.replies import REPLY_ORDER, parse_scoring_responses
-from moodwire.plans.barrier import with_column_once
+from moodwire.plans.costly import with_column_once
 from moodwire.plans.groups import newest, top_k
 from moodwire.plans.joins import with_salt
 from moodwire.schemas import NEUTRAL

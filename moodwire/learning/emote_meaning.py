@@ -7,7 +7,7 @@ from moodwire.functions.arrays import array_sum
 from moodwire.functions.text import tokens
 from moodwire.operators.emotes import EmoteMatcher
 from moodwire.operators.records import decode_records
-from moodwire.plans.barrier import with_column_once
+from moodwire.plans.costly import with_column_once
 from moodwire.plans.groups import top_k
 from moodwire.plans.joins import salted_join
 from moodwire.plans.lineage import materialize, materialize_and_measure

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.scores import valid_emotion, valid_sentiment
 from moodwire.functions.text import is_blank, words
-from moodwire.plans.barrier import with_column_once
+from moodwire.plans.costly import with_column_once
 from moodwire.schemas import EMOTIONS, NEUTRAL
 from moodwire.sources.releases import latest_release, new_release
 

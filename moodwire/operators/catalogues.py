@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.payloads import parse_list
-from moodwire.plans.barrier import with_column_once
+from moodwire.plans.costly import with_column_once
 from moodwire.plans.groups import newest
 
 LOOKUP = "lookup"

@@ -17,6 +17,7 @@ def scoped_key(name: Column | str, scope: Column | str) -> Column:
 
 
 def _distinct_names(keys: str) -> Column:
+    """The names in an array of scoped keys."""
     return F.array_distinct(F.transform(keys, lambda key: F.substring_index(key, " ", 1)))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.clock import format_time
 from moodwire.functions.payloads import parse_json
-from moodwire.plans.barrier import with_column_once
+from moodwire.plans.costly import with_column_once
 from moodwire.schemas import TRANSPORT_FIELDS, WIRE_TIME_PATTERN
 
 ACCEPTED = "accepted"

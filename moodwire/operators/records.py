@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.clock import parse_iso_time, parse_wire_time
 from moodwire.functions.payloads import parse_json, utf8_text
-from moodwire.plans.barrier import with_column_once
+from moodwire.plans.costly import with_column_once
 from moodwire.schemas import ISO_TIME_PATTERN, MESSAGE, SCORED_MESSAGE, WIRE_MESSAGE
 
 RAW_FIELDS = (*MESSAGE.names, "payload_time")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.payloads import parse_json, parse_list
 from moodwire.functions.scores import decimal_number, valid_emotion, valid_sentiment
 from moodwire.functions.text import is_blank
-from moodwire.plans.barrier import with_column_once
+from moodwire.plans.costly import with_column_once
 from moodwire.plans.groups import newest
 from moodwire.schemas import NEUTRAL
 from moodwire.scorers import Prompt

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from moodwire.functions.arrays import constant_array
-from moodwire.plans.barrier import with_column_once
+from moodwire.plans.costly import with_column_once
 from moodwire.session import parallelism
 
 _SAMPLES_PER_BLOCK = 30

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moodwire.plans.costly import on_all_cores
 from moodwire.schemas import TABLES
 
 # The tables of JSON payloads, each with the id of its rows.
@@ -31,18 +32,6 @@ def read_files(
     return spark.readStream.load(f"{parent}{slash}{{{name}}}", format, schema, **options)
 
 
-def _spread(rows: DataFrame, id_column: str) -> DataFrame:
-    """Repartition by id if the files have too few splits to keep the cores busy.
-
-    Chat compresses so well that one split can hold minutes of parsing. Large inputs have splits
-    to spare and are left alone.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, id_column)
-
-
 def read_table(
     spark: SparkSession, folder: str, name: str, spread: bool | None = None
 ) -> DataFrame:
@@ -52,7 +41,7 @@ def read_table(
     """
     rows = read_files(spark, f"{folder}/{name}.parquet", TABLES[name])
     if spread or (spread is None and name in _PAYLOAD_IDS):
-        return _spread(rows, _PAYLOAD_IDS.get(name, "message_id"))
+        return on_all_cores(rows, _PAYLOAD_IDS.get(name, "message_id"))
     return rows
 
 

@@ -12,7 +12,7 @@ from moodwire.plans.lineage import cached
 from moodwire.schemas import STORED_MESSAGE
 from moodwire.sources.batches import Batch, write_batch
 from moodwire.sources.messages import ensure_message_table, upsert_messages
-from moodwire.streaming.runner import Run, for_each_batch, spread
+from moodwire.streaming.runner import Run, for_each_parsed_batch
 
 
 def catch_up_history(records: DataFrame, table_path: str, rejects: str, run: Run) -> StreamingQuery:
@@ -23,11 +23,6 @@ def catch_up_history(records: DataFrame, table_path: str, rejects: str, run: Run
     """
     table = ensure_message_table(records.sparkSession, table_path)
     table.ensure(StructType.fromDDL("record_id bigint, origin string"))
-    problem = (
-        F.when(F.isnull("message_id"), "no_key")
-        .when(F.col("corrupt"), "unreadable")
-        .when(F.isnull("timestamp"), "no_timestamp")
-    )
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         ignored = rows.dropna(subset=["problem"]).select(*records.columns, "problem")
@@ -40,8 +35,16 @@ def catch_up_history(records: DataFrame, table_path: str, rejects: str, run: Run
             days = table.days_of(changes.select(times.alias("timestamp")))
             upsert_messages(table, changes.drop("stored"), days, batch)
 
-    decoded = decode_scored_records(spread(records, "record_id"))
-    return for_each_batch(decoded.withColumn("problem", problem), merge, run)
+    return for_each_parsed_batch(records, _decode, merge, run)
+
+
+def _decode(records: DataFrame) -> DataFrame:
+    problem = (
+        F.when(F.isnull("message_id"), "no_key")
+        .when(F.col("corrupt"), "unreadable")
+        .when(F.isnull("timestamp"), "no_timestamp")
+    )
+    return decode_scored_records(records).withColumn("problem", problem)
 
 
 def _winners(records: DataFrame, stored: DataFrame) -> DataFrame:

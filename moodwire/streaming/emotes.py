@@ -17,7 +17,7 @@ from moodwire.sources.batches import Batch
 from moodwire.sources.periods import Period
 from moodwire.sources.upserts import KeyedTable, SummaryTable
 from moodwire.streaming.live_view import LiveView
-from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch, spread
+from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch, for_each_parsed_batch
 
 _WINDOW = ["channel", "window_start"]
 _ENTRY = ["channel", "provider", "name"]
@@ -83,6 +83,13 @@ def _with_catalogue(rows: DataFrame) -> DataFrame:
     return rows.withColumn("catalogue", F.struct("channel", "provider"))
 
 
+def _newest_catalogues(responses: DataFrame) -> DataFrame:
+    """Each catalogue's newest good reply. All global replies are for one, without a channel."""
+    owner = F.when(F.col("provider") != GLOBAL, F.col("channel"))
+    replies = _with_catalogue(good_catalogues(responses).withColumn("channel", owner))
+    return newest(replies, ["catalogue"], FETCH_ORDER)
+
+
 class LiveDictionary(LiveView):
     """The ``deployed`` dictionary, with each catalogue replaced by its newest good reply.
 
@@ -108,9 +115,7 @@ class LiveDictionary(LiveView):
                 "added": F.lit(False),
             }
             self._names.upsert(self._deployed.withColumns(unfetched))
-        owner = F.when(F.col("provider") != GLOBAL, F.col("channel"))
-        catalogues = good_catalogues(spread(stream, "response_id")).withColumn("channel", owner)
-        return for_each_batch(_with_catalogue(catalogues), self._absorb, run)
+        return for_each_parsed_batch(stream, _newest_catalogues, self._absorb, run)
 
     def read(self) -> DataFrame:
         return self._names.read().dropna(subset=["name"]).drop("fetched_at")
@@ -119,11 +124,8 @@ class LiveDictionary(LiveView):
         stored = _with_catalogue(self._names.read())
         fetch = F.struct(*FETCH_ORDER)
         in_force = stored.where(F.isnull("name")).select("catalogue", fetch.alias("in_force"))
-        fresh = (
-            newest(catalogues, ["catalogue"], FETCH_ORDER)
-            .join(in_force, "catalogue", "left")
-            .where(F.isnull("in_force") | (fetch > F.col("in_force")))
-        )
+        is_newer = F.isnull("in_force") | (fetch > F.col("in_force"))
+        fresh = catalogues.join(in_force, "catalogue", "left").where(is_newer)
         known = _with_catalogue(self._deployed).select("catalogue", "name", F.lit(1).alias("known"))
         names = (
             fresh.withColumn("name", F.explode(F.concat("names", F.array(F.lit(None)))))

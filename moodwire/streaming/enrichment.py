@@ -13,11 +13,12 @@ from moodwire.operators.ingest import keep_post_requests, requests_as_records
 from moodwire.operators.records import decode_records
 from moodwire.operators.replies import score_with_replies
 from moodwire.operators.scoring import Scorer, score_messages
+from moodwire.plans.costly import on_all_cores
 from moodwire.plans.joins import within_id_range
 from moodwire.schemas import STORED_MESSAGE
 from moodwire.sources.messages import ensure_message_table
 from moodwire.sources.topics import Topic
-from moodwire.streaming.runner import Run, drop_redeliveries, spread
+from moodwire.streaming.runner import Run, drop_redeliveries
 from moodwire.streaming.sinks import score_and_deliver
 
 _ENRICHED_MESSAGE = StructType([*STORED_MESSAGE, StructField("unscored", BooleanType())])
@@ -88,8 +89,7 @@ def run_pipeline(
     matcher = EmoteMatcher(dictionary)
 
     def score(rows: DataFrame) -> DataFrame:
-        return add_scores(matcher.drop(rows)).select(*STORED_MESSAGE.names)
+        messages = decode_records(requests_as_records(keep_post_requests(on_all_cores(rows))))
+        return add_scores(matcher.drop(messages)).select(*STORED_MESSAGE.names)
 
-    records = requests_as_records(keep_post_requests(spread(requests, "request_id")))
-    messages = decode_records(records).drop("key", "value", "payload_time", "corrupt")
-    return score_and_deliver(messages, score, table, topic, run)
+    return score_and_deliver(requests, score, table, topic, run, single_pass=True)

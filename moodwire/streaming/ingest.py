@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators import ingest
 from moodwire.operators.records import encode_wire_messages
+from moodwire.plans.costly import on_all_cores
 from moodwire.sources.batches import Batch, write_batch
 from moodwire.sources.topics import Topic
-from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch, spread
+from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch
 
 
 def relay_events(
@@ -30,6 +31,9 @@ def relay_events(
 
 def admit_requests(requests: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
     """Publish each landed POST request, less its transport fields, to the raw chat topic."""
-    admitted = ingest.keep_post_requests(spread(requests, "request_id"))
-    records = ingest.requests_as_records(ingest.strip_transport_fields(admitted))
-    return for_each_batch(records, topic.publish, run, single_pass=True)
+
+    def admit(rows: DataFrame, batch: Batch) -> None:
+        admitted = ingest.keep_post_requests(on_all_cores(rows))
+        topic.publish(ingest.requests_as_records(ingest.strip_transport_fields(admitted)), batch)
+
+    return for_each_batch(requests, admit, run, single_pass=True)

@@ -13,7 +13,13 @@ from moodwire.operators.replies import REPLY_ORDER
 from moodwire.sources.batches import Batch
 from moodwire.sources.periods import Period
 from moodwire.sources.upserts import KeyedTable, SummaryTable
-from moodwire.streaming.runner import Run, for_each_batch, spread
+from moodwire.streaming.runner import Run, for_each_parsed_batch
+
+
+def _without_blank_messages(arrivals: DataFrame) -> DataFrame:
+    decoded = decode_records(arrivals, ["content"])
+    wanted = decoded.where(F.isnotnull("response_id") | ~is_blank("content"))
+    return wanted.select("message_id", "timestamp", *REPLY_ORDER)
 
 
 class ReplyMatches:
@@ -43,11 +49,10 @@ class ReplyMatches:
 
     def follow(self, records: DataFrame, responses: DataFrame, run: Run) -> StreamingQuery:
         """Start matching a stream of raw records with a stream of landed replies."""
-        messages = decode_records(spread(records, "message_id"), ["content"])
-        asked = messages.where(~is_blank("content")).select("message_id", "timestamp")
+        messages = records.select("message_id", "timestamp", "value")
         replies = responses.where(F.col("status") == 200).select("message_id", *REPLY_ORDER)
-        both = asked.unionByName(replies, allowMissingColumns=True)
-        return for_each_batch(both, self._absorb, run)
+        both = messages.unionByName(replies, allowMissingColumns=True)
+        return for_each_parsed_batch(both, _without_blank_messages, self._absorb, run)
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """Matches and timeouts. With ``as_of``, messages that may still be answered are held back.

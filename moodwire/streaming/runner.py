@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.functions.clock import DAY, interval
+from moodwire.plans.costly import on_all_cores
 from moodwire.plans.lineage import cached
 from moodwire.session import scoped_settings
 from moodwire.sources.batches import Batch
 from moodwire.sources.files import SharedPath
 
+Handler = Callable[[DataFrame, Batch], object]
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STREAM_SETTINGS = {
     # No output waits for a watermark, so expired state can go with the next batch of data.
@@ -51,14 +54,9 @@ def drop_redeliveries(stream: DataFrame, id_column: str, run: Run) -> DataFrame:
     )
 
 
-def spread(stream: DataFrame, id_column: str) -> DataFrame:
-    """Deal a stream out to all cores before costly parsing; a batch is often a single file."""
-    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism, id_column)
-
-
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, Batch], object],
+    handle: Handler,
     run: Run,
     output_mode: str = "append",
     single_pass: bool = False,
@@ -83,9 +81,7 @@ def for_each_batch(
                     # A sink skips a batch that it has, but state is only saved by reading it.
                     rows.write.save(format="noop", mode="append")
             else:
-                with cached(rows):
-                    if rows.count():
-                        handle(rows, batch)
+                _handle_cached(rows, handle, batch)
         may_be_replay = False
 
     trigger = {"processingTime": interval(run.every)} if run.every else {"availableNow": True}
@@ -94,3 +90,23 @@ def for_each_batch(
         query = writer.start(outputMode=output_mode, checkpointLocation=run.checkpoint)
     query_id.set_result(query.id)
     return query
+
+
+def for_each_parsed_batch(
+    stream: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    handle: Handler,
+    run: Run,
+) -> StreamingQuery:
+    """``for_each_batch`` on the cached result of ``parse``, which runs on all cores."""
+
+    def parse_and_handle(rows: DataFrame, batch: Batch) -> None:
+        _handle_cached(parse(on_all_cores(rows)), handle, batch)
+
+    return for_each_batch(stream, parse_and_handle, run, single_pass=True)
+
+
+def _handle_cached(rows: DataFrame, handle: Handler, batch: Batch) -> None:
+    with cached(rows):
+        if rows.count():
+            handle(rows, batch)

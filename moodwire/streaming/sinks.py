@@ -50,6 +50,7 @@ def score_and_deliver(
     table: VersionedTable,
     topic: Topic,
     run: Run,
+    single_pass: bool = False,
 ) -> StreamingQuery:
     """Score each batch once, for both the message table and the scored topic.
 
@@ -63,4 +64,4 @@ def score_and_deliver(
             table.append(score(rows), batch)
         topic.publish(encode_records(table.read_last_batch(batch.writer)), batch)
 
-    return for_each_batch(stream, deliver, run)
+    return for_each_batch(stream, deliver, run, single_pass=single_pass)

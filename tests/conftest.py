@@ -9,9 +9,6 @@ from pyspark.sql import SparkSession
 from moodwire.session import build_session
 from tests.odd_tables import write_odd_tables
 
-# Tests run thousands of tiny stages, which the optimizing compiler only slows down.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,7 +16,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "moodwire-tests",
         {
             "spark.master": "local[4]",
-            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",

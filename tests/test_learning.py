@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from moodwire.jobs import training
 from moodwire.learning import text_models
-from moodwire.learning.emote_meaning import similar_emotes
 from moodwire.learning.forecast import forecast_activity
 from moodwire.learning.returns import predict_returns
 from moodwire.learning.topics import discover_topics
@@ -63,6 +63,34 @@ def test_sentiment_regressor(spark, history, tmp_path):
     assert rows(blank, "predicted") == [(0.0,)]
 
 
+@pytest.fixture
+def planted(tmp_path):
+    """A history in which one word gives away each line's scores, with odd rows on both sides."""
+    moods = {"yay": (0.8, "happy"), "grr": (-0.8, "angry"), "meh": (0.0, "neutral")}
+    odd = [(None, 0.0, "sad"), ("\u00a0", 1.0, "sad"), ("!!!", -1.0, "sad"), ("yay", 7.0, "Happy")]
+    lines = [(f"so {word.upper()} w{'x' * n}", *moods[word]) for word in moods for n in range(40)]
+    history = [
+        stored(len(lines + odd) * side + n, content=content, sentiment=sentiment, emotion=emotion)
+        | {"timestamp": time}
+        for side, time in enumerate([CUT - timedelta.resolution, CUT])
+        for n, (content, sentiment, emotion) in enumerate(lines + odd)
+    ]
+    write_table(tmp_path, "message_history", [history])
+    return tmp_path
+
+
+def test_classifier_recovers_planted_labels(spark, planted):
+    *ordinary, blank, wordless = rows(learning.learn_emotion_classifier(spark, planted))
+    assert [label == predicted for _, label, predicted in ordinary] == [True] * 120
+    assert blank[2] == "neutral" and wordless[2] in EMOTIONS
+
+
+def test_regressor_recovers_planted_scores(spark, planted):
+    *ordinary, blank, wordless = rows(learning.learn_sentiment_regressor(spark, planted))
+    assert [abs(score - predicted) < 0.2 for _, score, predicted in ordinary] == [True] * 120
+    assert blank[2] == 0 and -1 <= wordless[2] <= 1
+
+
 def test_held_out_rows_teach_the_text_models_nothing(spark, tmp_path):
     later = labelled(spark, "fearful", seconds=40 * 86_400)
     emotions = training.train_emotion_model(
@@ -170,7 +198,22 @@ def test_activity_forecast(spark, sample_tables, history, tmp_path):
     assert rows(blind.drop("actual")) == rows(result.drop("actual"))
 
 
-def test_planted_topics_are_found_with_their_sentiment(spark):
+def test_regulars_are_expected_back_and_their_hours_forecast(spark, tmp_path):
+    def visit(name, hours, **fields):
+        return stored(0, chatter_name=name, **fields) | {"timestamp": CUT + timedelta(hours=hours)}
+
+    history = [visit(f"regular{n}", 24 * day + 5) for n in range(20) for day in range(-6, 1)]
+    history += [visit(f"guest{n}", 5 - 24 * (3 + n % 3)) for n in range(30)]
+    history += [visit("guest0", 48), visit(None, -500), visit("x", -1, channel=None)]
+    write_table(tmp_path, "message_history", [[*history, visit("new", 0, channel="later")]])
+
+    chatters = rows(learning.predict_chatter_return(spark, tmp_path), "probability", "returned")
+    assert [returned for _, returned in chatters] == [False] * 30 + [True] * 20
+    hours = [row[2:] for row in rows(learning.forecast_chat_activity(spark, tmp_path))]
+    assert hours == [(20, 130 / 120, 26) if hour == 5 else (0, 130 / 120, 0) for hour in range(24)]
+
+
+def test_planted_topics_are_found_with_their_sentiment(spark, tmp_path):
     subjects = {
         0.5: ["oven", "flour", "salt", "pan", "dough"],
         -0.5: ["tyre", "lap", "brake", "pit", "grid"],
@@ -183,7 +226,8 @@ def test_planted_topics_are_found_with_their_sentiment(spark):
         content = " ".join([*chance.sample(subjects[mood], 2), chance.choice(["the", "so", "lol"])])
         lines.append(stored(number, channel=f"c{number % 40}", content=content, sentiment=mood))
     lines += [stored(-1, content=None), stored(-2, channel=None, content="oven")]
-    found = discover_topics(frame(spark, "message_history", lines), topics=8).collect()
+    write_table(tmp_path, "message_history", [lines])
+    found = learning.discover_chat_topics(spark, tmp_path).collect()
     main = [row for row in found if row["share"] > 0.9]
     assert len(main) == 40
     assert all(set(row["top_words"]) <= set(subjects[row["avg_sentiment"]]) for row in main)
@@ -193,7 +237,7 @@ def test_chat_without_distinctive_words_has_no_topics(spark):
     assert discover_topics(labelled(spark, "sad")).isEmpty()
 
 
-def test_a_channel_emote_is_read_through_the_global_one_of_its_mood(spark):
+def test_a_channel_emote_is_read_through_the_global_one_of_its_mood(spark, tmp_path):
     moods = {
         "Joy": ["love", "great", "yes"], "Cry": ["sad", "loss", "pity"], "Eek": ["run", "dark"]
     }
@@ -202,11 +246,11 @@ def test_a_channel_emote_is_read_through_the_global_one_of_its_mood(spark):
         mood = chance.choice(list(moods))
         emote, filler = chance.choice(["all", "our"]) + mood, f"the word{chance.randrange(30)}"
         lines.append(record(number, f"{filler} {chance.choice(moods[mood])} {emote}"))
-    names = [
-        (owner, "any", p + mood) for owner, p in ((None, "all"), ("c", "our")) for mood in moods
-    ]
-    records = frame(spark, "chat_records", [*lines, *lines[:9], record(-1, None)])
-    nearest = similar_emotes(records, frame(spark, "emote_dictionary", names * 2), top=1)
+    names = [{"channel": None, "name": f"all{mood}"} for mood in moods]
+    names += [{"channel": "c", "name": f"our{mood}"} for mood in moods]
+    write_table(tmp_path, "emote_dictionary", [names, names])
+    write_table(tmp_path, "chat_records", [lines, lines[:9], [record(-1, None)]])
+    nearest = learning.learn_similar_emotes(spark, tmp_path).where("place = 1")
     pairs = rows(nearest.where("name LIKE 'our%'"), "name", "similar_to", "similarity")
     assert [pair[:2] for pair in pairs] == [(f"our{mood}", f"all{mood}") for mood in sorted(moods)]
     assert all(0.8 < similarity <= 1 for *_, similarity in pairs)

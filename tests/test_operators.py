@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.operators import emotes, metrics, records, replies
-from moodwire.operators.ingest import strip_transport_fields
 from moodwire.operators.trailing import trailing_metrics
 from moodwire.plans import joins, lookup
 from moodwire.queries import all_queries, dashboard, defining_sql, history, ingest, scoring
@@ -17,6 +16,7 @@ from moodwire.schemas import EMOTIONS, SCORED_MESSAGE, STORED_MESSAGE, TRANSPORT
 from moodwire.sources.landed import read_table
 from tests.comparison import assert_same_table, rows, run_sql
 from tests.frames import at, frame, record, stored
+from tests.odd_tables import write_table
 
 
 def exact_json(text):
@@ -49,13 +49,13 @@ def test_gate_publishes_each_post_payload_less_its_transport_fields(spark, reque
         assert (time, exact_json(value), *shown) == expected[number]
 
 
-def test_stripping_keeps_nested_names_and_exact_numbers(spark):
-    kept = '"a":{"host":null,"url":[1]},"big":9007199254740993,'
-    kept += '"fine":0.12345678901234567890123,"n":null'
-    requests = frame(
-        spark, "payload string", [(f'{{"host":{{"ip":1,"ip":2}},{kept},"@version":"1"}}',)]
-    )
-    assert exact_json(strip_transport_fields(requests).first()[0]) == exact_json(f"{{{kept}}}")
+def test_stripping_keeps_nested_names_and_exact_numbers(spark, tmp_path):
+    kept = '"a":{"host":null,"url":[1]},"big":9007199254740993,"fine":0.12345678901234567890123}'
+    payloads = ['{"host":{"ip":1,"ip":2},"@version":"1",' + kept, '{"cut', "[]", None]
+    requests = [{"request_id": n, "payload": payload} for n, payload in enumerate(payloads)]
+    write_table(tmp_path, "ingest_requests", [requests])
+    stripped = [payload for *_, payload in rows(ingest.strip_transport_fields(spark, tmp_path))]
+    assert [exact_json(stripped[0]), *stripped[1:]] == [exact_json("{" + kept), None, None, None]
 
 
 def test_record_time_is_used_unless_chat_time_is_asked_for(spark):
