@@ -15,7 +15,7 @@ from moodwire.operators.catalogues import (
 from moodwire.operators.records import distinct_messages
 from moodwire.plans.costly import with_column_once
 from moodwire.plans.graphs import connected_components
-from moodwire.plans.joins import salted_join
+from moodwire.plans.joins import broadcast_if_small, salted_join
 from moodwire.plans.lineage import materialize
 from moodwire.plans.ordered import balanced_blocks, with_preceding, with_version_in_force
 
@@ -91,11 +91,12 @@ def judge_as_of(records: DataFrame, responses: DataFrame) -> DataFrame:
     ``kept``.
     """
     timeline = materialize(_dictionary_timeline(responses))
+    contents = broadcast_if_small(timeline.select("version", "catalogues", "names"))
     messages = distinct_messages(records, "key", "value", "timestamp", "channel", "content")
     block = balanced_blocks(records, ["timestamp", "message_id"])
     matched = (
         with_version_in_force(messages, timeline, ["channel"], block)
-        .join(timeline.select("version", "catalogues", "names"), "version", "left")
+        .join(contents, "version", "left")
         .withColumn("tokens", tokens("content"))
     )
     emote_tokens = F.size(F.filter("tokens", lambda token: F.array_contains("emotes", token)))

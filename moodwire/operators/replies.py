@@ -81,9 +81,9 @@ def split_scores(
     rows: DataFrame, column: str = "packed", sentiment_type: str = "float"
 ) -> DataFrame:
     """Replace packed text such as ``0.5, happy`` by ``sentiment`` and ``emotion``, unvalidated."""
-    pieces = F.split(column, ", ")
-    sentiment = decimal_number(F.get(pieces, 0)).cast(sentiment_type)
-    return rows.withColumns({"sentiment": sentiment, "emotion": F.get(pieces, 1)}).drop(column)
+    pieces = with_column_once(rows, column, F.split(column, ", "))
+    sentiment = decimal_number(F.get(column, 0)).cast(sentiment_type)
+    return pieces.withColumns({"sentiment": sentiment, "emotion": F.get(column, 1)}).drop(column)
 
 
 def check_packed_scores(packed_scores: DataFrame) -> DataFrame:

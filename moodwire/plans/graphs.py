@@ -11,7 +11,7 @@ from moodwire.functions.scores import sums
 from moodwire.plans.joins import salted_join
 from moodwire.plans.lineage import materialize, materialize_and_measure
 
-_NODES_PER_CONTRACTION = 500_000
+_NODES_PER_MERGE = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,18 +19,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Least nodes and nodes without edges have no row. Large-star and small-star passes (Kiveris et
     al., "Connected Components in MapReduce and Beyond", 2014) shorten a chain geometrically.
-    Between passes each task contracts the edges that it holds, which saves most of the passes.
+    Between passes each task merges the edges that it holds, which saves most of the passes.
     """
-    links = _contract_within_tasks(edges.select("a", "b"))
+    links = _merge_within_tasks(edges.select("a", "b"))
     while not _is_star_forest(links):
-        links = _contract_within_tasks(_small_star(materialize(_large_star(links))))
+        links = _merge_within_tasks(_small_star(materialize(_large_star(links))))
     return links.distinct().toDF("node", "component")
 
 
-def _contract_within_tasks(edges: DataFrame) -> DataFrame:
+def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace the edges that a task sees together by links from each node to their least."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents: dict = {}
 
         def root(node):
@@ -49,12 +49,12 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
                 lesser, greater = sorted(map(root, ends))
                 if lesser != greater:
                     parents[greater] = lesser
-            if len(parents) >= _NODES_PER_CONTRACTION:
+            if len(parents) >= _NODES_PER_MERGE:
                 yield flush(batch.schema)
         if parents:
             yield flush(batch.schema)
 
-    return materialize(edges.mapInArrow(contract, edges.schema))
+    return materialize(edges.mapInArrow(merge, edges.schema))
 
 
 def _is_star_forest(links: DataFrame) -> bool:

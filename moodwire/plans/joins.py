@@ -12,10 +12,13 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a table, and mark it for broadcast if it is at most ``BROADCAST_BYTES``."""
+    """Mark a table for broadcast if it measures at most ``BROADCAST_BYTES``, else for a shuffle.
+
+    Spark's own check goes by file size, and repeated names shrink to almost nothing in Parquet.
+    """
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("merge")
 
 
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:

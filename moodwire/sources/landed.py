@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 from moodwire.plans.costly import on_all_cores
 from moodwire.schemas import TABLES
 
-# The tables of JSON payloads, each with the id of its rows.
+# The tables whose payloads need parsing, each with the id of its rows.
 _PAYLOAD_IDS = {
     "ingest_requests": "request_id",
     "chat_records": "message_id",
     "model_responses": "response_id",
+    "packed_scores": "score_id",
     "provider_responses": "response_id",
 }
 
@@ -37,7 +38,7 @@ def read_table(
 ) -> DataFrame:
     """The landed table ``<folder>/<name>.parquet``.
 
-    ``spread`` announces costly work on each row, and defaults to true for tables of JSON payloads.
+    ``spread`` announces costly work on each row, and defaults to true for tables of payloads.
     """
     rows = read_files(spark, f"{folder}/{name}.parquet", TABLES[name])
     if spread or (spread is None and name in _PAYLOAD_IDS):

@@ -1,26 +1,33 @@
 """Every query that SQL can state gives exactly the rows of its DuckDB definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from moodwire.queries import all_queries, defining_sql
 from tests.comparison import assert_same_table, run_sql
-from tests.test_restarts import STREAMS
 
 DEFINED = {name: query for name, query in all_queries().items() if defining_sql(query)}
+CASES = [(name, tables) for name in DEFINED for tables in ("realistic", "odd")]
 
 
-def check(spark, name, folder):
-    expected = run_sql(folder, defining_sql(DEFINED[name]))
-    assert expected.num_rows > 0
-    assert_same_table(DEFINED[name](spark, folder), expected)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, odd_tables):
+    """Starts the selected cases four at a time, since tiny queries mostly wait on planning."""
+    folders = {"realistic": sample_tables, "odd": odd_tables}
 
+    def compare(name, tables):
+        expected = run_sql(folders[tables], defining_sql(DEFINED[name]))
+        assert expected.num_rows > 0
+        assert_same_table(DEFINED[name](spark, folders[tables]), expected)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_tables(spark, sample_tables, name):
-    check(spark, name, sample_tables)
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params["case"] for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-# The streams meet the odd tables in the restart tests.
-@pytest.mark.parametrize("name", [name for name in DEFINED if name not in STREAMS])
-def test_on_odd_tables(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_definition(comparisons, case):
+    comparisons[case].result()

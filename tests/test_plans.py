@@ -67,8 +67,7 @@ def test_salting_spreads_a_hot_key_and_keeps_the_join(spark):
 def test_broadcast_depends_on_measured_bytes(spark, monkeypatch, capsys, limit, broadcast):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     wide = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        spark.range(10).join(joins.broadcast_if_small(wide), "id").explain()
+    spark.range(10).join(joins.broadcast_if_small(wide), "id").explain()
     assert ("Broadcast" in capsys.readouterr().out) == broadcast
 
 
@@ -94,7 +93,7 @@ def test_one_long_entry_keeps_a_list_out_of_the_plan(spark):
 
 
 def test_components_of_a_long_chain_that_no_task_sees_whole(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "_NODES_PER_CONTRACTION", 1)
+    monkeypatch.setattr(graphs, "_NODES_PER_MERGE", 1)
     chain = random.Random(2).sample(range(10, 70), 60)
     edges = [*itertools.pairwise(chain), *((200, leaf) for leaf in range(100, 130)), (5, 5), (7, 6)]
     random.Random(3).shuffle(edges)

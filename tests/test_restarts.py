@@ -38,7 +38,6 @@ ONE_OUTPUT = [
     "stream_trending_emotes",
     "stream_approx_live_audience",
 ]
-STREAMS = [*ONE_OUTPUT, *TWO_OUTPUTS, "stream_on_time_metrics"]
 
 CRASH = "killed by the test"
 
