@@ -14,10 +14,10 @@ from moodwire.queries import all_queries
 from moodwire.schemas import TABLES
 from moodwire.scorers import Prompt
 from moodwire.sources import messages
-from moodwire.sources.dictionary import read_emote_dictionary
+from moodwire.sources.dictionary import export_dictionary_file, read_emote_dictionary
 from moodwire.sources.landed import read_files
 from moodwire.sources.periods import Period
-from moodwire.sources.releases import release
+from moodwire.sources.releases import latest_release, release
 from moodwire.sources.topics import Topic
 
 _TRAINERS = {
@@ -39,6 +39,11 @@ def refresh_dictionary(spark: SparkSession, watched: str, responses: str, target
     print(dictionary_jobs.refresh_dictionary(channels, replies, target))
 
 
+def switch_channel(spark: SparkSession, channel: str, dictionary: str, files: str) -> None:
+    """Give a running filter-live a channel's newest released names, through its folder --files."""
+    export_dictionary_file(spark, latest_release(spark, dictionary), channel, files)
+
+
 def snapshot(
     spark: SparkSession,
     history: str,
@@ -86,6 +91,12 @@ def load(spark: SparkSession, history: str, table: str) -> None:
     messages.load_messages(messages.read_messages(spark, history), table)
 
 
+def apply_replies(spark: SparkSession, table: str, responses: str, target: Topic) -> None:
+    """Score the stored messages whose model reply landed late, and publish them again."""
+    replies = _landed(spark, responses, "model_responses")
+    history_jobs.apply_late_replies(messages.open_message_table(spark, table), replies, target)
+
+
 def rescore(spark: SparkSession, table: str, scores: str, quarantine: str) -> None:
     """Merge a newer scorer's packed scores into the message table."""
     packed = _landed(spark, scores, "packed_scores")
@@ -139,12 +150,14 @@ def train(
 
 COMMANDS = (
     refresh_dictionary,
+    switch_channel,
     snapshot,
     summarize,
     request_scores,
     queue_retries,
     refilter,
     load,
+    apply_replies,
     rescore,
     purge,
     republish,

@@ -14,7 +14,7 @@ from moodwire.operators.metrics import BUCKET, DASHBOARD_SPAN
 from moodwire.operators.records import decode_scored_records
 from moodwire.schemas import STORED_MESSAGE, TABLES
 from moodwire.scorers import HostedScorer, HttpEndpoint, Prompt, dry_run_endpoint
-from moodwire.sources.dictionary import read_emote_dictionary
+from moodwire.sources.dictionary import read_dictionary_files, read_emote_dictionary
 from moodwire.sources.landed import read_files, read_ingest_log
 from moodwire.sources.topics import Topic
 from moodwire.streaming import catchup, emote_filter, enrichment, ingest, routing, sinks
@@ -115,10 +115,13 @@ def filter_emotes(
 def filter_live(
     job: Job, source: Topic, dictionary_files: str, target: Topic, journal: str
 ) -> StreamingQuery:
-    """Forward the records without an emote, picking up dictionary files as they land."""
+    """Forward the records without an emote, picking up dictionary files as they land.
+
+    --dictionary-files is a folder of .json arrays of names, or a .parquet table of such files.
+    """
     return emote_filter.filter_with_live_dictionary(
         job.subscribe(source),
-        lambda: job.table(dictionary_files, "dictionary_files"),
+        lambda: read_dictionary_files(job.spark, dictionary_files),
         target,
         journal,
         job.run,

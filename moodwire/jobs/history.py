@@ -7,7 +7,13 @@ from pyspark.sql.types import StructType
 from moodwire.functions.clock import DAY, bucket_start, utc_day
 from moodwire.operators.emotes import EmoteMatcher
 from moodwire.operators.records import encode_records
-from moodwire.operators.replies import SCORE_ORDER, check_packed_scores, newest_valid_scores
+from moodwire.operators.replies import (
+    SCORE_ORDER,
+    check_packed_scores,
+    newest_usable_replies,
+    newest_valid_scores,
+)
+from moodwire.plans.joins import within_id_range
 from moodwire.plans.lineage import cached, materialize
 from moodwire.sources.batches import Batch
 from moodwire.sources.messages import upsert_messages
@@ -43,6 +49,19 @@ def rescore_history(table: VersionedTable, packed_scores: DataFrame, quarantine:
         upsert_messages(table, rescored, table.days_of(rescored))
 
 
+def apply_late_replies(table: VersionedTable, responses: DataFrame, topic: Topic) -> None:
+    """Give ``unscored`` messages the usable replies that have landed since they were stored.
+
+    They are published before they are stored, so a stop in between repeats rather than loses them.
+    """
+    waiting = table.read().where("unscored").drop("sentiment", "emotion")
+    replies = newest_usable_replies(within_id_range(responses, waiting))
+    scored = materialize(waiting.join(replies, "message_id").withColumn("unscored", F.lit(False)))
+    if days := table.days_of(scored):
+        topic.publish(encode_records(scored), Batch.one_off())
+        upsert_messages(table, scored, days)
+
+
 def purge_emote_messages(table: VersionedTable, dictionary: DataFrame) -> DataFrame:
     """Delete the stored messages that hold an emote; return the daily figures after the purge."""
     matcher, doomed = EmoteMatcher(dictionary, "channel"), F.col("has_emote")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.plans.joins import salted_join
 from moodwire.plans.lineage import materialize
+from moodwire.session import parallelism
 
 _SETS_PER_BLOCK = 256
 
@@ -54,6 +55,7 @@ def _count_common(prefixes: DataFrame) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
     return (
         prefixes.select("member", side.alias("a"), own_block.alias("block"))
+        .repartition(parallelism(prefixes.sparkSession), "member", "block")
         .join(
             prefixes.select("member", side.alias("b"), every_block.alias("block")),
             ["member", "block"],

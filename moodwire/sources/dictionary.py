@@ -1,9 +1,14 @@
 """Emote dictionaries on disk: flat JSON files and released per-channel versions."""
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.functions.payloads import json_strings
+from moodwire.functions.payloads import json_strings, utf8_text
+from moodwire.schemas import TABLES
+from moodwire.sources.files import SharedPath
 from moodwire.sources.releases import latest_release, new_release
 
 
@@ -42,3 +47,28 @@ def write_emote_dictionary(emotes: DataFrame, path: str, problems: DataFrame | N
         if problems is not None:
             problems.write.json(f"{draft}/problems")
     return latest_release(spark, path)
+
+
+def export_dictionary_file(spark: SparkSession, release: str, channel: str, folder: str) -> None:
+    """Add one channel's names from a release to ``folder``, as a new flat JSON array file."""
+    arrays = spark.read.json(f"{release}/arrays", "channel string, names array<string>")
+    found = arrays.where(F.col("channel") == channel).first()
+    if found is None:
+        raise LookupError(f"{release} has no names for the channel {channel!r}")
+    with SharedPath(spark, folder).staged(f"emotes-{uuid.uuid4().hex}.json") as draft:
+        draft.write_text(json.dumps(found["names"], indent=2))
+
+
+def read_dictionary_files(spark: SparkSession, path: str) -> DataFrame:
+    """The successive flat dictionaries, as ``file_id``, ``written_at`` and ``body``.
+
+    A ``.parquet`` path is a table of them. Anything else is a folder of ``.json`` files, each of
+    which holds from the time at which it was last modified.
+    """
+    if path.endswith(".parquet"):
+        return spark.read.schema(TABLES["dictionary_files"]).parquet(path)
+    return spark.read.load(path, format="binaryFile", pathGlobFilter="*.json").select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.col("modificationTime").alias("written_at"),
+        utf8_text(F.col("content")).alias("body"),
+    )

@@ -45,7 +45,7 @@ def filter_with_live_dictionary(
 
     def forward(rows: DataFrame, batch: Batch) -> None:
         files, period = parse_dictionary_files(load_files()), Period.of(rows, "timestamp")
-        broken = files.where(F.isnull("names")).drop("names")
+        broken = _in_force_during(files, period).where(F.isnull("names")).drop("names")
         write_batch(broken, f"{journal}/skipped", batch, format="json")
         with cached(_in_force_during(files.dropna(subset=["names"]), period)) as versions:
             kept = write_batch(_judge(rows, versions), f"{journal}/kept", batch)
@@ -61,6 +61,7 @@ def read_kept_records(spark: SparkSession, journal: str) -> DataFrame:
 
 
 def _in_force_during(files: DataFrame, period: Period) -> DataFrame:
+    """The files written during a period, and the last one before it."""
     earlier = files.where(~period.onwards().contains("written_at"))
     at_start = earlier.orderBy(F.desc("written_at"), F.desc("file_id")).limit(1)
     return files.where(period.contains("written_at")).unionByName(at_start)

@@ -48,7 +48,10 @@ def enrich_with_replies(
     topic: Topic,
     run: Run,
 ) -> StreamingQuery:
-    """Attach the model replies that have landed by the time each batch runs."""
+    """Attach the model replies that have landed by the time each batch runs.
+
+    ``jobs.history.apply_late_replies`` later fills in those that had not.
+    """
 
     def add_scores(rows: DataFrame) -> DataFrame:
         return score_with_replies(decode_records(rows), within_id_range(load_responses(), rows))

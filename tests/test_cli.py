@@ -1,5 +1,6 @@
 """The commands, chained as a deployment would chain them."""
 
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,9 @@ from moodwire.sources.topics import FolderTopic
 from moodwire.streaming.chatters import ChatterProfiles
 from moodwire.streaming.dashboard import LiveDashboard
 from moodwire.streaming.feed import read_feed
-from tests.comparison import rows, run_sql
+from tests.comparison import assert_same_table, rows, run_sql
+from tests.frames import at, record
+from tests.odd_tables import write_table
 
 
 @pytest.fixture
@@ -51,6 +54,30 @@ def test_separate_jobs_chain_from_requests_to_the_dashboard(spark, run, odd_tabl
     assert total(ChatterProfiles(spark, tmp_path / "profiles").read()) == named
 
 
+def test_a_channel_switch_affects_only_later_messages(spark, run, tmp_path):
+    catalogue = {"response_id": 1, "fetched_at": at(0), "channel": "hot", "provider": "global"}
+    catalogue |= {"status": 200, "body": '{"data": [{"name": "Wave"}]}'}
+    write_table(tmp_path, "provider_responses", [[catalogue]])
+    inputs = "--watched <watched_channels --responses >provider_responses.parquet"
+    run(f"refresh-dictionary {inputs} --target >names")
+    run("switch-channel --channel hot --dictionary >names --files >files")
+
+    later = record(2, "Wave") | {"timestamp": datetime.now(UTC) + timedelta(hours=1)}
+    write_table(tmp_path, "chat_records", [[record(1, "Wave"), later]])
+    inputs = "--source >chat_records.parquet --dictionary-files >files"
+    run(f"filter-live {inputs} --target >free --journal >j --checkpoint >1")
+    assert rows(FolderTopic(str(tmp_path / "free")).read(spark), "message_id") == [(1,)]
+
+
+def test_late_replies_give_the_same_table_as_timely_ones(spark, run, odd_tables, tmp_path):
+    write_table(tmp_path, "model_responses", [[]])
+    inputs = "--source <chat_records --responses >model_responses.parquet"
+    run(f"enrich {inputs} --table >messages --target >scored --checkpoint >1")
+    run("apply-replies --table >messages --responses <model_responses --target >scored")
+    expected = run_sql(odd_tables, defining_sql(scoring.enrichment_job))
+    assert_same_table(read_messages(spark, tmp_path / "messages"), expected)
+
+
 def test_maintenance_commands_share_the_message_table(spark, run, tmp_path):
     run("load --history <message_history --table >messages")
     inputs = "--watched <watched_channels --responses <provider_responses"
@@ -71,7 +98,6 @@ def test_maintenance_commands_share_the_message_table(spark, run, tmp_path):
         "relay --events <chat_events --channels hot Hot --target >out --rejects >r",
         "filter-live --source <chat_records --dictionary-files <dictionary_files "
         "--target >out --journal >j",
-        "enrich --source <chat_records --responses <model_responses --table >t --target >out",
         "pipeline --requests <ingest_requests --format parquet --dictionary <emote_dictionary "
         "--lexicon <sentiment_lexicon --table >t --target >out",
         "catch-up --landed <enriched_records --table >out --rejects >r",
