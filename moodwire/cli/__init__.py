@@ -7,6 +7,7 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,12 @@ def _add_stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--every", type=duration, help="batch interval, such as 30s; without it, catch up and stop"
     )
+    options.add_argument(
+        "--redelivery-horizon",
+        type=duration,
+        default=Run.redelivery_horizon,
+        help="how long record ids are remembered in order to drop copies; default: %(default)s",
+    )
     options.add_argument(
         "--source-option",
         action="append",
@@ -66,7 +73,7 @@ def _stop_requests() -> Iterator[threading.Event]:
 
 
 def _run_stream(spark: SparkSession, command: Callable, arguments: dict) -> None:
-    run = Run(arguments.pop("checkpoint"), arguments.pop("every"))
+    run = Run(**{field.name: arguments.pop(field.name) for field in fields(Run)})
     source_options = dict(option.split("=", 1) for option in arguments.pop("source_option"))
     query = command(streams.Job(spark, run, source_options), **arguments)
     with _stop_requests() as requested:

@@ -10,6 +10,27 @@ from moodwire.sources.topics import Topic, open_topic
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
+# What an option means wherever it occurs.
+_MEANINGS = {
+    "calls_per_task": "model calls that each task keeps in flight",
+    "data": "folder of landed tables",
+    "dictionary": "emote dictionary",
+    "events": "landed chat events",
+    "history": "message table, or plain Parquet of scored messages",
+    "journal": "folder for each batch's verdicts and skipped files",
+    "landed": "Parquet files to read instead of --source",
+    "lexicon": "Parquet table of word, score and emotion",
+    "quarantine": "folder for refused rows",
+    "rejects": "folder for unusable rows",
+    "requests": "landed HTTP requests",
+    "responses": "landed replies",
+    "source": "topic to read",
+    "table": "folder of the table to keep",
+    "target": "where the output goes",
+    "threshold": "least confidence at which a local label is trusted",
+    "watched": "Parquet table of watched channels",
+}
+
 
 def duration(text: str) -> timedelta:
     """Read a positive length of time such as ``30s``, ``15m``, ``2h`` or ``7d``."""
@@ -48,4 +69,5 @@ def add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) ->
         kind = next(iter(get_args(kind)), kind)
         settings["type"], form = _READERS.get(kind, (kind, None))
         notes.insert(0, form)
+    notes.insert(0, _MEANINGS.get(parameter.name))
     parser.add_argument(flag, help="; ".join(filter(None, notes)), **settings)

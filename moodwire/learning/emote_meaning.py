@@ -90,9 +90,9 @@ def _context_weights(messages: DataFrame) -> DataFrame:
 def similar_emotes(records: DataFrame, dictionary: DataFrame, top: int = 3) -> DataFrame:
     """For each emote in use, the ``top`` global emotes that appear with the most similar tokens.
 
-    ``similarity`` is a cosine. Emotes are compared only with the global catalogue, which everyone
-    knows and which does not grow with the chat, so the work is linear in the emotes' contexts.
-    A chanted line counts once.
+    ``similarity`` is a cosine, and ``shared_tokens`` tells how much evidence it rests on. Emotes
+    are compared only with the global catalogue, which everyone knows and which does not grow with
+    the chat, so the work is linear in the emotes' contexts. A chanted line counts once.
     """
     lines = _emote_messages(records, dictionary).drop("message_id").distinct()
     weights = materialize(_context_weights(lines))
@@ -102,10 +102,13 @@ def similar_emotes(records: DataFrame, dictionary: DataFrame, top: int = 3) -> D
         weights.join(known.toDF("similar_to", "token", "known_weight"), "token")
         .where(F.col("name") != F.col("similar_to"))
         .groupBy("name", "similar_to")
-        .agg(F.sum(F.col("weight") * F.col("known_weight")).alias("product"))
+        .agg(
+            F.sum(F.col("weight") * F.col("known_weight")).alias("product"),
+            F.count("*").alias("shared_tokens"),
+        )
         .join(lengths, "name")
         .join(lengths.toDF("similar_to", "known_length"), "similar_to")
         .withColumn("similarity", F.col("product") / F.col("length") / F.col("known_length"))
     )
     nearest = top_k(cosines, ["name"], [F.desc("similarity"), "similar_to"], top)
-    return nearest.select("name", "place", "similar_to", "similarity")
+    return nearest.select("name", "place", "similar_to", "similarity", "shared_tokens")

@@ -40,6 +40,11 @@ class EmoteMatcher:
         self._names = Lookup(names, "name")
         self._scoped_names = Lookup(names, scoped_key("name", scope)) if scope else None
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether matching is a single pass without a join, as a streaming frame requires."""
+        return all(names.is_inline for names in (self._names, self._scoped_names) if names)
+
     def _with_listed_keys(self, messages: DataFrame, into: str) -> DataFrame:
         found = self._names.attach(messages, tokens("content"), into)
         if not self._scope:

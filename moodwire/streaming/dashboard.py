@@ -91,19 +91,23 @@ class OnTimeMetrics(LiveView):
             return
         time = F.unix_micros("timestamp")
         before_batch = F.lit(self._clock.read().first()["reached"] if self._clock.version else None)
-        late = F.greatest("reached", before_batch, time) > time + micros(self._lateness)
-        judged = with_preceding(messages, [], ["message_id"], reached=(F.max, time))
-        sentiment = F.when(~late, F.col("sentiment"))
-        with cached(judged):
-            buckets = judged.groupBy(
-                "channel", bucket_start("timestamp", BUCKET).alias("bucket_start")
-            ).agg(
-                F.count_if(~late).alias("on_time"),
-                F.count_if(late).alias("late"),
-                F.count(sentiment).alias("scored"),
-                F.sum(sentiment).alias("sentiment_sum"),
-            )
-            write_batch(judged.where(late).drop("reached"), self._late_folder, batch)
-            self._buckets.upsert(buckets, batch)
+        is_late = F.greatest("reached", before_batch, time) > time + micros(self._lateness)
+        narrow = messages.select("message_id", "channel", "timestamp", "sentiment")
+        timed = with_preceding(narrow, [], ["message_id"], reached=(F.max, time))
+        with cached(timed.withColumn("is_late", is_late).drop("reached")) as judged:
+            late = messages.join(judged.where("is_late"), "message_id", "left_semi")
+            write_batch(late, self._late_folder, batch)
+            self._buckets.upsert(_count_by_lateness(judged), batch)
         reached = F.greatest(F.max(time), before_batch).alias("reached")
         self._clock.replace(messages.agg(reached), batch)
+
+
+def _count_by_lateness(judged: DataFrame) -> DataFrame:
+    late = F.col("is_late")
+    sentiment = F.when(~late, F.col("sentiment"))
+    return judged.groupBy("channel", bucket_start("timestamp", BUCKET).alias("bucket_start")).agg(
+        F.count_if(~late).alias("on_time"),
+        F.count_if(late).alias("late"),
+        F.count(sentiment).alias("scored"),
+        F.sum(sentiment).alias("sentiment_sum"),
+    )

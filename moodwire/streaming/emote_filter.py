@@ -29,7 +29,8 @@ def filter_emotes(
     def forward(rows: DataFrame, batch: Batch) -> None:
         topic.publish(matcher.drop(decode_records(rows, ["channel", "content"])), batch)
 
-    return for_each_batch(drop_redeliveries(records, "message_id", run), forward, run)
+    once = drop_redeliveries(records, "message_id", run)
+    return for_each_batch(once, forward, run, single_pass=matcher.is_inline)
 
 
 def filter_with_live_dictionary(
@@ -51,8 +52,8 @@ def filter_with_live_dictionary(
             kept = write_batch(_judge(rows, versions), f"{journal}/kept", batch)
         topic.publish(kept, batch)
 
-    deduplicated = drop_redeliveries(records.select(*TOPIC_RECORD.names), "message_id", run)
-    return for_each_batch(deduplicated, forward, run)
+    once = drop_redeliveries(records.select(*TOPIC_RECORD.names), "message_id", run)
+    return for_each_batch(once, forward, run)
 
 
 def read_kept_records(spark: SparkSession, journal: str) -> DataFrame:

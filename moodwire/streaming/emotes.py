@@ -65,7 +65,8 @@ class TrendingEmotes(LiveView):
                 self._absorb(counts, batch)
 
         records = stream.select("message_id", "value", "timestamp")
-        return for_each_batch(drop_redeliveries(records, "message_id", run), count, run)
+        once = drop_redeliveries(records, "message_id", run)
+        return for_each_batch(once, count, run, single_pass=matcher.is_inline)
 
     def read(self) -> DataFrame:
         return self._leaders.read()

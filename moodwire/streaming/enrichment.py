@@ -30,6 +30,7 @@ def _enrich(
     table_path: str,
     topic: Topic,
     run: Run,
+    single_pass: bool = False,
 ) -> StreamingQuery:
     """Score each record once, marking those that got no score as ``unscored``."""
     table = ensure_message_table(records.sparkSession, table_path, _ENRICHED_MESSAGE)
@@ -38,7 +39,7 @@ def _enrich(
         return add_scores(rows).select(*STORED_MESSAGE.names, F.isnull("emotion").alias("unscored"))
 
     once = drop_redeliveries(records.select("message_id", "value", "timestamp"), "message_id", run)
-    return score_and_deliver(once, score, table, topic, run)
+    return score_and_deliver(once, score, table, topic, run, single_pass)
 
 
 def enrich_with_replies(
@@ -73,7 +74,7 @@ def enrich_with_scorer(
     def add_scores(rows: DataFrame) -> DataFrame:
         return score_messages(decode_records(rows), scorer, on_error, calls_per_task)
 
-    return _enrich(records, add_scores, table_path, topic, run)
+    return _enrich(records, add_scores, table_path, topic, run, single_pass=True)
 
 
 def run_pipeline(

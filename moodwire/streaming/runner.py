@@ -1,5 +1,7 @@
 """Starting micro-batch jobs and dropping redelivered records."""
 
+import logging
+import time
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -25,6 +27,8 @@ _STREAM_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -72,7 +76,7 @@ def for_each_batch(
 
     def run_batch(rows: DataFrame, number: int) -> None:
         nonlocal may_be_replay
-        batch = Batch(query_id.result(), number)
+        batch, started = Batch(query_id.result(), number), time.monotonic()
         # Stateful streams turn adaptive execution off, but the handler's joins rely on it for skew.
         with scoped_settings(rows.sparkSession, adaptive):
             if single_pass:
@@ -83,6 +87,7 @@ def for_each_batch(
             else:
                 _handle_cached(rows, handle, batch)
         may_be_replay = False
+        _log.info("batch %d done in %.1f s", number, time.monotonic() - started)
 
     trigger = {"processingTime": interval(run.every)} if run.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)

@@ -1,12 +1,13 @@
 """The commands, chained as a deployment would chain them."""
 
+import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from moodwire.cli import main
-from moodwire.queries import defining_sql, scoring
+from moodwire.queries import all_queries, defining_sql, scoring
 from moodwire.sources.messages import read_messages
 from moodwire.sources.releases import read_release
 from moodwire.sources.topics import FolderTopic
@@ -147,3 +148,8 @@ def test_a_trained_model_feeds_the_router(run, tmp_path):
 def test_mistakes_are_explained(run, line, complaint):
     with pytest.raises(SystemExit, match=complaint):
         run(line)
+
+
+def test_the_documented_queries_are_the_ones_that_exist():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` ", listing, re.MULTILINE)) == set(all_queries())
