@@ -1,6 +1,5 @@
 """Discovering what channels talk about."""
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
@@ -66,39 +65,39 @@ def _channel_documents(messages: DataFrame) -> DataFrame:
     )
 
 
-def learn_topics(messages: DataFrame, topics: int) -> DataFrame:
-    """``topic, word, weight``: each topic's word distribution, by latent Dirichlet allocation."""
+def learn_topics(messages: DataFrame, max_topics: int) -> DataFrame:
+    """Each ``word``'s main ``topic`` and ``weight``, by latent Dirichlet allocation.
+
+    With too little room it merges subjects, while topics that it does not need end up empty. So
+    ``max_topics`` should be generous.
+    """
     spark = messages.sparkSession
     documents, found = materialize_and_measure(_channel_documents(messages), channels=F.count("*"))
     if not (channels := found["channels"]):
         return no_rows(spark, _TOPIC_WORD)
     vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(documents)
     learner = LDA(
-        k=topics,
+        k=max_topics,
+        topicConcentration=0.5,
         seed=1,
         maxIter=15,
         learningOffset=1.0,
         subsamplingRate=min(1.0, _CHANNELS_PER_STEP / channels),
     )
     with cached(vectorizer.transform(documents).select("features")) as bags:
-        matrix = learner.fit(bags).topicsMatrix().toArray()
-    weights = pd.DataFrame(matrix / matrix.sum(axis=0), index=vectorizer.vocabulary)
-    rows = weights.unstack().rename_axis(["topic", "word"]).reset_index(name="weight")
-    return spark.createDataFrame(pa.table(rows), _TOPIC_WORD)
+        uses = learner.fit(bags).topicsMatrix().toArray()
+    best = {"topic": uses.argmax(axis=1), "word": vectorizer.vocabulary, "weight": uses.max(axis=1)}
+    return spark.createDataFrame(pa.table(best), _TOPIC_WORD)
 
 
-def discover_topics(history: DataFrame, topics: int = 12) -> DataFrame:
+def discover_topics(history: DataFrame, max_topics: int = 50) -> DataFrame:
     """Per channel and topic: its ``top_words``, messages, share of topical chat and sentiment.
 
-    A word belongs to the topic that weighs it most, and a message to the topic of most of its
-    words. Messages without any topical word are small talk and belong to none.
+    A message belongs to the topic of most of its words. One without any topical word is small
+    talk and belongs to none.
     """
     messages = history.dropna(subset=["channel", "content"])
-    owned = (
-        learn_topics(messages, topics)
-        .groupBy("word")
-        .agg(F.max_by("topic", "weight").alias("topic"), F.max("weight").alias("weight"))
-    )
+    owned = learn_topics(messages, max_topics)
     ranked = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)["word"]
     names = owned.groupBy("topic").agg(F.slice(ranked, 1, _TOP_WORDS).alias("top_words"))
     word_topics = Lookup(owned, "word", "topic")
