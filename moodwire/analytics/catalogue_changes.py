@@ -46,12 +46,14 @@ def catalogue_history(responses: DataFrame) -> DataFrame:
         changes(F.array_except("names", before), entered=True),
         changes(F.array_except(before, "names"), entered=False),
     )
+    # Stored first, because adaptive execution cannot split a hot key in a join with an aggregate.
+    lengths = materialize(catalogues.groupBy(*_CATALOGUE).count())
     by_name = Window.partitionBy(*_CATALOGUE, "name").orderBy("position")
     return (
         compared.select(*_CATALOGUE, *FETCH_ORDER, "position", F.inline(changed))
         .withColumn("exit", F.lead(F.struct("fetched_at", "position")).over(by_name))
         .where("entered")
-        .join(materialize(catalogues.groupBy(*_CATALOGUE).count()), _CATALOGUE)
+        .join(lengths, _CATALOGUE)
         .select(
             *_CATALOGUE,
             "name",

@@ -103,47 +103,62 @@ def reactions_to_broadcaster(history: DataFrame, reach: timedelta = 5 * MINUTE)
     into slots as long as ``reach``, so that any range is the tail of one slot and the head of the
     next. Running totals from both ends of each slot give those at the range's two marks.
     """
-    width, written_at = micros(reach), F.unix_micros("timestamp")
-    message, place = ["message_id", "channel", "timestamp"], ["channel", "instant"]
-
-    def mark(side: str, part: str, offset: int) -> Column:
-        instant = (written_at + offset).alias("instant")
-        return F.struct(F.lit(side).alias("side"), F.lit(part).alias("part"), instant)
-
-    def running(window: WindowSpec) -> Column:
-        return F.struct(*(F.sum(name).over(window).alias(name) for name in MOOD_TOTALS))
 
     def total(side: str, name: str) -> Column:
         part = F.when(F.col("part") == "tail", F.col("tail")).otherwise(F.col("head"))
         return F.sum(F.when(F.col("side") == side, part[name]))
 
-    # Ranges are half-open, so the one after a message starts a microsecond past it.
-    ends = F.array(
-        mark("before", "tail", -width),
+    def mean(side: str) -> Column:
+        return F.try_divide(total(side, "sentiment_sum"), total(side, "scored"))
+
+    message = ["message_id", "channel", "timestamp"]
+    rows = history.dropna(subset=["channel"])
+    marks = rows.where("is_broadcaster").select(*message, F.inline(_range_marks(reach)))
+    audience = rows.where(~F.col("is_broadcaster").eqNullSafe(True))
+    return (
+        marks.join(_totals_at_marks(audience, marks, reach), ["channel", "instant"])
+        .groupBy(*message)
+        .agg(
+            F.coalesce(total("before", "messages"), F.lit(0)).alias("messages_before"),
+            F.coalesce(total("after", "messages"), F.lit(0)).alias("messages_after"),
+            mean("before").alias("sentiment_before"),
+            mean("after").alias("sentiment_after"),
+        )
+    )
+
+
+def _range_marks(reach: timedelta) -> Column:
+    """The ends of the half-open ranges before and after a message, as microsecond instants."""
+
+    def mark(side: str, part: str, offset: int) -> Column:
+        instant = (F.unix_micros("timestamp") + offset).alias("instant")
+        return F.struct(F.lit(side).alias("side"), F.lit(part).alias("part"), instant)
+
+    return F.array(
+        mark("before", "tail", -micros(reach)),
         mark("before", "head", 0),
         mark("after", "tail", 1),
-        mark("after", "head", width + 1),
+        mark("after", "head", micros(reach) + 1),
     )
-    rows = history.dropna(subset=["channel"])
-    marks = rows.where("is_broadcaster").select(*message, F.inline(ends))
-    audience = rows.where(~F.col("is_broadcaster").eqNullSafe(True))
+
+
+def _totals_at_marks(audience: DataFrame, marks: DataFrame, width: timedelta) -> DataFrame:
+    """At each mark, the totals of its slot before it (``head``) and from it (``tail``)."""
+
+    def running(window: WindowSpec) -> Column:
+        return F.struct(*(F.sum(name).over(window).alias(name) for name in MOOD_TOTALS))
+
+    place = ["channel", "instant"]
     in_slot = Window.partitionBy("channel", "slot")
     forwards = in_slot.orderBy("instant").rowsBetween(Window.unboundedPreceding, -1)
     backwards = in_slot.orderBy(F.desc("instant")).rowsBetween(Window.unboundedPreceding, 0)
-    at_marks = (
-        audience.select("channel", written_at.alias("instant"), "sentiment")
+    return (
+        audience.select("channel", F.unix_micros("timestamp").alias("instant"), "sentiment")
         .unionByName(marks.select(*place, "side"), allowMissingColumns=True)
         .groupBy(*place)
         .agg(F.count("side").alias("marks"), *mood_totals())
         .withColumn("messages", F.col("messages") - F.col("marks"))
-        .withColumn("slot", floor_div(F.col("instant"), width))
+        .withColumn("slot", floor_div(F.col("instant"), micros(width)))
         .select(*place, "marks", running(forwards).alias("head"), running(backwards).alias("tail"))
         .where("marks > 0")
     )
-    sides = ("before", "after")
-    counts = [F.coalesce(total(s, "messages"), F.lit(0)).alias(f"messages_{s}") for s in sides]
-    means = [
-        F.try_divide(total(s, "sentiment_sum"), total(s, "scored")).alias(f"sentiment_{s}")
-        for s in sides
-    ]
-    return marks.join(at_marks, place).groupBy(*message).agg(*counts, *means)
