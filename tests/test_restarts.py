@@ -99,3 +99,11 @@ def test_late_rows_are_stored_once(spark, run_with_crashes, tmp_path):
     counted = run_with_crashes("stream_on_time_metrics").groupBy().sum("late").first()[0]
     late = OnTimeMetrics(spark, str(tmp_path / "on-time")).late_rows()
     assert late.count() == late.select("message_id").distinct().count() == counted > 0
+
+
+@pytest.mark.parametrize("name", ["listener_relay_job", "history_catchup_upsert"])
+def test_a_batch_whose_cache_is_lost_is_recomputed_alike(
+    spark, run_with_crashes, monkeypatch, name
+):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    run_with_crashes(name)
