@@ -21,7 +21,7 @@ INLINE_VERSIONS = 10_000
 Running = tuple[Callable[[str], Column], Column]
 
 
-def _count_at_most(bounds: Sequence[Sequence[int]], place: Column) -> Column:
+def count_at_most(bounds: Sequence[Sequence[int]], place: Column) -> Column:
     """How many of the sorted ``bounds`` are at most ``place``, an array of whole numbers."""
     table = constant_array(bounds, "array<bigint>")
     strides = [1 << power for power in range(len(bounds).bit_length(), -1, -1)]
@@ -43,7 +43,7 @@ def balanced_blocks(rows: DataFrame, order: Sequence[str]) -> Column:
     wanted = _SAMPLES_PER_BLOCK * parallelism(rows.sparkSession)
     sample = rows.select(place).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
     places = sorted(row[0] for row in sample.collect())
-    return _count_at_most(places[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK], place)
+    return count_at_most(places[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK], place)
 
 
 def with_preceding(
@@ -113,6 +113,6 @@ def with_global_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
     head = sorted(starts.limit(INLINE_VERSIONS + 1).collect())
     if len(head) > INLINE_VERSIONS:
         return with_version_in_force(rows, versions, keys=[])
-    begun = _count_at_most([[start] for start, _ in head], F.array(F.unix_micros("timestamp")))
+    begun = count_at_most([[start] for start, _ in head], F.array(F.unix_micros("timestamp")))
     numbers = constant_array([version for _, version in head], "bigint")
     return with_column_once(rows, "version", F.get(numbers, begun - 1))

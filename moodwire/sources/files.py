@@ -22,6 +22,14 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
