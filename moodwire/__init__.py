@@ -1,3 +1,10 @@
 """Live-stream chat analytics on Spark: ingest, emote filtering, mood scoring and metrics."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels to the executors by value, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,7 +5,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.scores import valid_emotion, valid_sentiment
@@ -14,12 +14,17 @@ from moodwire.plans.costly import with_column_once
 from moodwire.schemas import EMOTIONS, NEUTRAL
 from moodwire.sources.releases import latest_release, new_release
 
-_VOCABULARY_SIZE = 1 << 18
-_MIN_MESSAGES_PER_WORD = 2
+_HASHES = 1 << 18
+_PRIOR_ROWS = 2
 
 
 def _with_words(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("words", F.array_distinct(words("content")))
+    """Add each message's words, hashed into a fixed range so that none has to be dropped."""
+
+    def hashed(word: Column) -> Column:
+        return F.pmod(F.hash(word), F.lit(_HASHES)).cast("string")
+
+    return messages.withColumn("words", F.array_distinct(F.transform(words("content"), hashed)))
 
 
 def _fit(examples: DataFrame, learner: Estimator, prior_labels: int) -> PipelineModel:
@@ -28,14 +33,11 @@ def _fit(examples: DataFrame, learner: Estimator, prior_labels: int) -> Pipeline
     Labels from 0 up to ``prior_labels`` each get two rows of a word that no text can hold. This
     add-one style prior keeps a label that the history lacks, or an empty history, trainable.
     """
-    prior = examples.sparkSession.range(prior_labels * _MIN_MESSAGES_PER_WORD, numPartitions=1)
+    prior = examples.sparkSession.range(prior_labels * _PRIOR_ROWS, numPartitions=1)
     prior = prior.select(F.array(F.lit("")), F.col("id") % prior_labels)
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        minDF=_MIN_MESSAGES_PER_WORD,
-        vocabSize=_VOCABULARY_SIZE,
-    )
+    # There is room for every hash. Only those that never occur get no feature, since smoothing
+    # over them would swamp the rare labels.
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_HASHES + 1)
     rows = _with_words(examples).select("words", F.col("label").cast("double")).union(prior)
     return Pipeline(stages=[vectorizer, learner]).fit(rows)
 
@@ -46,7 +48,7 @@ def emotion_examples(history: DataFrame) -> DataFrame:
 
 
 def train_emotion_classifier(history: DataFrame) -> PipelineModel:
-    """Naive Bayes, which needs one pass for the vocabulary and one for the counts."""
+    """Naive Bayes, which needs a single pass."""
     label = F.array_position(F.lit(list(EMOTIONS)), F.col("emotion")) - 1
     examples = emotion_examples(history).withColumn("label", label)
     return _fit(examples, NaiveBayes(smoothing=0.5), prior_labels=len(EMOTIONS))

@@ -2,24 +2,24 @@
 
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.arrays import commonest_element
 from moodwire.functions.scores import sums, valid_sentiment
 from moodwire.functions.text import words
-from moodwire.plans.groups import share_within
-from moodwire.plans.joins import salted_join
-from moodwire.plans.lineage import cached, materialize_and_measure
-from moodwire.plans.lookup import Lookup
+from moodwire.plans.groups import share_within, top_k
+from moodwire.plans.lineage import cached, materialize, materialize_and_measure
+from moodwire.plans.lookup import attach_by_join
 from moodwire.sources.batches import no_rows
 
-_VOCABULARY_SIZE = 20_000
+_HASHED_FEATURES = 1 << 14
+_WORD_PRIOR = 0.02
 _MIN_LINES_PER_WORD = 5
 _MIN_SURPLUS_LINES = 2
 _MIN_SURPLUS_SHARE = 0.2
-_CHANNELS_PER_STEP = 20_000
 _TOP_WORDS = 8
 _TOPIC_WORD = "topic int, word string, weight double"
 
@@ -28,12 +28,12 @@ def _subject_words() -> Column:
     return F.array_distinct(words(F.regexp_replace("content", r"@\S+", " ")))
 
 
-def _channel_documents(messages: DataFrame) -> DataFrame:
-    """One bag of ``words`` per channel, of the words that set channels apart.
+def _distinctive_words(messages: DataFrame) -> DataFrame:
+    """``channel``, ``word`` and ``uses`` for all words that set channels apart.
 
     Such a word has a good part of its lines in surplus: beyond twice what the size of their
     channel predicts. Filler and mood words have none, in any language, so no stop list is needed.
-    Chanted lines count once, and counts are damped so that a bag stays small.
+    Chanted lines count once, and counts are damped.
     """
     lines = F.col("lines")
     counted = (
@@ -45,70 +45,94 @@ def _channel_documents(messages: DataFrame) -> DataFrame:
     )
     counts, total = materialize_and_measure(counted, lines=F.sum(lines))
     sizes = counts.groupBy("channel").agg((F.sum(lines) / total["lines"]).alias("size"))
-    everywhere = F.sum(lines).over(Window.partitionBy("word"))
-    surplus = F.greatest(lines - 1 - 2 * everywhere * F.col("size"), F.lit(0))
+    frequent = counts.groupBy("word").agg(F.sum(lines).alias("everywhere"))
+    frequent = frequent.where(F.col("everywhere") >= _MIN_LINES_PER_WORD)
+    surplus = F.greatest(lines - 1 - 2 * F.col("everywhere") * F.col("size"), F.lit(0))
+    # All sides are stored, so adaptive execution splits a hot word or channel.
     vocabulary = (
-        salted_join(counts, sizes, ["channel"], spread_by="word")
+        counts.join(materialize(frequent), "word")
+        .join(materialize(sizes), "channel")
         .withColumn("surplus", surplus)
         .groupBy("word")
         .agg(*sums("lines", "surplus"))
-        .where((lines >= _MIN_LINES_PER_WORD) & (F.col("surplus") >= _MIN_SURPLUS_LINES))
-        .where(F.col("surplus") >= _MIN_SURPLUS_SHARE * lines)
-        .orderBy(lines.desc(), "word")
-        .limit(_VOCABULARY_SIZE)
-    )
-    repeats = F.array_repeat("word", F.ceil(F.log2(lines + 1)).cast("int"))
-    return (
-        counts.join(vocabulary, "word", "left_semi")
-        .groupBy("channel")
-        .agg(F.flatten(F.collect_list(repeats)).alias("words"))
+        .where(F.col("surplus") >= F.greatest(F.lit(_MIN_SURPLUS_LINES), _MIN_SURPLUS_SHARE * lines))
     )
+    uses = F.ceil(F.log2(lines + 1)).alias("uses")
+    return counts.join(materialize(vocabulary), "word", "left_semi").select("channel", "word", uses)
 
 
 def learn_topics(messages: DataFrame, max_topics: int) -> DataFrame:
-    """Each ``word``'s main ``topic`` and ``weight``, by latent Dirichlet allocation.
+    """Each distinctive ``word``'s main ``topic`` and ``weight``, by latent Dirichlet allocation.
 
-    With too little room it merges subjects, while topics that it does not need end up empty. So
-    ``max_topics`` should be generous.
+    The model is fitted on all channels, with words hashed so that its size is fixed. Each word then
+    goes to the topic that best explains it in its own channels, which parts words of equal hash.
+    With too little room the model merges subjects, while topics that it does not need end up
+    empty. So ``max_topics`` should be generous.
     """
     spark = messages.sparkSession
-    documents, found = materialize_and_measure(_channel_documents(messages), channels=F.count("*"))
-    if not (channels := found["channels"]):
+    # Words are first folded into a bounded range, so a channel's bag fits a row however rich it is.
+    folded = F.pmod(F.hash("word"), F.lit(8 * _HASHED_FEATURES))
+    uses = materialize(_distinctive_words(messages).withColumn("folded", folded))
+    if uses.isEmpty():
         return no_rows(spark, _TOPIC_WORD)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(documents)
+    bags = (
+        uses.groupBy("channel", "folded")
+        .agg(F.array_repeat("folded", F.max("uses").cast("int")).alias("repeats"))
+        .groupBy("channel")
+        .agg(F.flatten(F.collect_list("repeats")).alias("bag"))
+    )
+    hashing = HashingTF(inputCol="bag", outputCol="features", numFeatures=_HASHED_FEATURES)
     learner = LDA(
         k=max_topics,
-        topicConcentration=0.5,
+        topicConcentration=_WORD_PRIOR,
         seed=1,
         maxIter=15,
         learningOffset=1.0,
-        subsamplingRate=min(1.0, _CHANNELS_PER_STEP / channels),
+        subsamplingRate=1.0,
+    )
+    with cached(hashing.transform(bags).drop("bag")) as features:
+        model = learner.fit(features)
+        mix = vector_to_array(F.col("topicDistribution")).alias("mix")
+        mixes = materialize(model.transform(features).select("channel", mix))
+    counts = model.topicsMatrix().toArray()
+    likelihoods = {"feature": range(_HASHED_FEATURES), "likelihood": list(counts / counts.sum(axis=0))}
+    fits = F.zip_with("mix", "likelihood", lambda share, chance: share * chance)
+    votes = (
+        uses.join(mixes, "channel")
+        .withColumn("feature", F.pmod(F.hash("folded"), F.lit(_HASHED_FEATURES)))
+        .join(F.broadcast(spark.createDataFrame(pa.table(likelihoods))), "feature")
+        .withColumn("fits", fits)
+        .groupBy("word", (F.array_position("fits", F.array_max("fits")) - 1).cast("int").alias("topic"))
+        .agg(F.sum("uses").cast("double").alias("weight"))
     )
-    with cached(vectorizer.transform(documents).select("features")) as bags:
-        uses = learner.fit(bags).topicsMatrix().toArray()
-    best = {"topic": uses.argmax(axis=1), "word": vectorizer.vocabulary, "weight": uses.max(axis=1)}
-    return spark.createDataFrame(pa.table(best), _TOPIC_WORD)
+    best = top_k(votes, ["word"], [F.desc("weight"), "topic"], 1)
+    return materialize(best.select("topic", "word", "weight"))
 
 
 def discover_topics(history: DataFrame, max_topics: int = 50) -> DataFrame:
     """Per channel and topic: its ``top_words``, messages, share of topical chat and sentiment.
 
     A message belongs to the topic of most of its words. One without any topical word is small
-    talk and belongs to none.
+    talk, which is listed, with a null topic, only for channels that have nothing else.
     """
     messages = history.dropna(subset=["channel", "content"])
     owned = learn_topics(messages, max_topics)
-    ranked = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)["word"]
-    names = owned.groupBy("topic").agg(F.slice(ranked, 1, _TOP_WORDS).alias("top_words"))
-    word_topics = Lookup(owned, "word", "topic")
+    names = (
+        top_k(owned, ["topic"], [F.desc("weight"), "word"], _TOP_WORDS)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words"))
+    )
+    word_topics = owned.select("word", "topic").toDF("key", "value")
     return (
-        word_topics.attach(messages, _subject_words(), "topics")
+        attach_by_join(messages, _subject_words(), word_topics, "topics")
         .groupBy("channel", commonest_element(F.col("topics")).alias("topic"))
         .agg(
             F.count("*").alias("messages"),
             F.avg(F.when(valid_sentiment(), F.col("sentiment"))).alias("avg_sentiment"),
         )
-        .join(names, "topic")
         .withColumn("share", share_within("messages", ["channel"]))
+        .where("topic IS NOT NULL OR share = 1")
+        .withColumn("share", share_within("messages", ["channel"]))
+        .join(F.broadcast(names), "topic", "left")
         .select("channel", "topic", "top_words", "messages", "share", "avg_sentiment")
     )

@@ -2,55 +2,50 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.dataset
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from moodwire.functions.arrays import constant_array
 from moodwire.plans.joins import broadcast_if_small
 from moodwire.plans.lineage import materialize
+from moodwire.sources.files import locate
 
-INLINE_ENTRIES = 50_000
-_INLINE_ENTRY_BYTES = 512
+INLINE_BYTES = 8 << 20
 _ENTRIES_PER_BUCKET = 4
 
 
 class Lookup:
     """A list of keys, with or without values, prepared once for any number of frames.
 
-    A list of checked, small size travels in the plan, so that matching needs no shuffle and
-    works on streams. A longer one is joined to the exploded keys: broadcast if its measured size
-    allows, else in a plain join of two shuffles, whose hot tokens adaptive execution splits.
+    A list whose distinct entries measure at most ``INLINE_BYTES`` travels in the plan, so matching
+    needs no shuffle. A larger one is stored in the work folder and joined; a stream, which cannot
+    regroup joined rows, searches the stored list instead. The result is the same in every case.
     """
 
     def __init__(
         self, table: DataFrame, key: Column | str, value: Column | str | None = None
     ) -> None:
-        """Without ``value``, each key is its own value."""
-        entries = table.select(key, key if value is None else value).toDF("key", "value").dropna()
-        self._value_type = entries.schema["value"].dataType.simpleString()
+        """Without ``value``, each key is its own value. Of a key's values the greatest counts."""
+        listed = table.select(key, key if value is None else value).toDF("key", "value").dropna()
+        self._value_type = listed.schema["value"].dataType.simpleString()
         self._keys_only = value is None
+        greatest = listed.groupBy("key").agg(F.max("value").alias("value"))
+        entries = listed.distinct() if self._keys_only else greatest
         self._buckets = _hash_buckets(entries)
-        if not self.is_inline:
-            self._entries = broadcast_if_small(materialize(entries.dropDuplicates(["key"])))
-
-    @property
-    def is_inline(self) -> bool:
-        """Whether the list is small enough to travel in the plan."""
-        return self._buckets is not None
+        if self._buckets is None:
+            self._entries = broadcast_if_small(materialize(entries))
 
     def attach(self, rows: DataFrame, keys: Column, into: str) -> DataFrame:
-        """Add ``into``: one value for each element of ``keys`` that is listed, in no set order.
-
-        Rows with the same ``message_id`` must be copies of each other.
-        """
-        if self.is_inline:
+        """Add ``into``: one value for each element of ``keys`` that is listed, in no set order."""
+        if self._buckets is not None:
             return rows.withColumn(into, self._values_from_plan(keys))
-        wanted = rows.select("message_id", F.posexplode(keys).alias("position", "key"))
-        hits = wanted.join(self._entries, "key").distinct()
-        found = hits.groupBy("message_id").agg(F.collect_list("value").alias(into))
-        nothing = F.array().cast(f"array<{self._value_type}>")
-        joined = rows.drop(into).join(found, "message_id", "left")
-        return joined.withColumn(into, F.coalesce(into, nothing))
+        if rows.isStreaming:
+            return rows.withColumn(into, _values_from_files(self._entries, keys))
+        return attach_by_join(rows, keys, self._entries, into)
 
     def _values_from_plan(self, keys: Column) -> Column:
         def bucket(buckets: Column, key: Column) -> Column:
@@ -63,18 +58,53 @@ class Lookup:
         return F.array_compact(F.transform(keys, lambda key: bucket(maps, key)[key]))
 
 
+def attach_by_join(rows: DataFrame, keys: Column, entries: DataFrame, into: str) -> DataFrame:
+    """``Lookup.attach`` for a table of distinct ``key`` and ``value`` rows of any size.
+
+    Each distinct array of keys is looked up once. The answers are joined back by a digest that is
+    taken after they are grouped, which lets adaptive execution split a line that is chanted.
+    """
+    digest = F.sha2(F.to_json("_keys"), 256)
+    keyed = rows.withColumn("_keys", keys)
+    found = (
+        keyed.select("_keys")
+        .distinct()
+        .select(digest.alias("hex"), F.explode("_keys").alias("key"))
+        .join(entries, "key")
+        .groupBy("hex")
+        .agg(F.collect_list("value").alias("_values"))
+        .select(F.unhex("hex").alias("_digest"), "_values")
+    )
+    nothing = F.array().cast(ArrayType(entries.schema["value"].dataType))
+    joined = keyed.withColumn("_digest", F.unhex(digest)).join(found, "_digest", "left")
+    return joined.withColumn(into, F.coalesce("_values", nothing)).drop("_keys", "_digest", "_values")
+
+
+def _values_from_files(entries: DataFrame, keys: Column) -> Column:
+    """Scan the stored list once per Arrow batch, keeping only the entries that the batch asks for."""
+    files = entries.inputFiles()
+
+    def look_up(lists: pa.Array) -> pa.Array:
+        wanted = lists.flatten()
+        file_systems, paths = zip(*(locate(file, escaped=True) for file in files))
+        stored = pyarrow.dataset.dataset(list(paths), filesystem=file_systems[0])
+        hits = stored.to_table(filter=pc.field("key").isin(wanted.unique()), use_threads=False)
+        values = hits["value"].take(pc.index_in(wanted, hits["key"])).combine_chunks()
+        return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), values)
+
+    return F.array_compact(F.arrow_udf(look_up, ArrayType(entries.schema["value"].dataType))(keys))
+
+
 def _hash_buckets(entries: DataFrame) -> list[dict] | None:
-    """Deal the entries into buckets by key hash, or give None if they are too many or too long.
+    """Deal the entries into buckets by key hash, or give None if together they are too large.
 
     Spark searches arrays and maps entry by entry, so a single one would cost a scan per token.
     """
     text = F.to_json(F.create_map("key", "value"))
-    short_text = F.when(F.octet_length(text) <= _INLINE_ENTRY_BYTES, text)
-    head = entries.select(F.hash("key"), short_text).limit(INLINE_ENTRIES + 1).toArrow()
-    hashes, texts = head.columns
-    if head.num_rows > INLINE_ENTRIES or texts.null_count:
+    if (entries.agg(F.sum(F.octet_length(text))).first()[0] or 0) > INLINE_BYTES:
         return None
-    buckets: list[dict] = [{} for _ in range(len(hashes.unique()) // _ENTRIES_PER_BUCKET + 1)]
+    hashes, texts = entries.select(F.hash("key"), text).toArrow().columns
+    buckets: list[dict] = [{} for _ in range(len(hashes) // _ENTRIES_PER_BUCKET + 1)]
     for key_hash, entry in zip(hashes.to_pylist(), texts.to_pylist(), strict=True):
         buckets[key_hash % len(buckets)].update(json.loads(entry))
     return buckets

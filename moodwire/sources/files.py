@@ -1,26 +1,39 @@
 """Paths on any file system that Spark can reach."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def locate(uri: str, escaped: bool = False) -> tuple[FileSystem, str]:
+    """The Arrow file system and path by which a task reaches a Hadoop URI."""
+    uri = uri.replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(uri if escaped else quote(uri, safe=":/@"))
+
+
 class SharedPath:
     """A file or folder, handled through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(self._location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self._location}/{name}")
+        child = copy.copy(self)
+        child._location = f"{self._location}/{name}".rstrip("/")
+        child._path = self._new_path(child._location)
+        return child
 
     def uri(self) -> str:
         """The path with its file system spelled out, so that it means the same on every machine."""
@@ -41,8 +54,13 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def modified_at(self) -> datetime:
+        """When this path was last written."""
+        millis = self._files.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
     def read_text(self) -> str:
-        """The content of a small metadata file."""
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -61,6 +79,16 @@ class SharedPath:
         """Delete this path. Only for paths that the caller itself has made in this run."""
         self._files.delete(self._path, True)
 
+    def move_to(self, target: "SharedPath") -> bool:
+        """Rename this path, unless ``target`` exists or another writer creates that folder first."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            return False
+        # A rename onto a folder that has appeared meanwhile puts the path inside that folder.
+        if (nested := target / self._path.getName()).exists():
+            self._files.rename(nested._path, self._path)
+            return False
+        return True
+
     @contextmanager
     def staged(self, name: str) -> Iterator["SharedPath"]:
         """Give a hidden path to write to, which becomes the child ``name`` once the block ends.
@@ -71,7 +99,7 @@ class SharedPath:
         draft, final = self / f"_draft-{uuid.uuid4().hex}", self / name
         try:
             yield draft
-            if final.exists() or not self._files.rename(draft._path, final._path):
+            if not draft.move_to(final):
                 raise FileExistsError(f"another writer has already created {final}")
         except Exception:
             draft.remove()

@@ -233,8 +233,17 @@ def test_planted_topics_are_found_with_their_sentiment(spark, tmp_path):
     assert all(set(row["top_words"]) <= set(subjects[row["avg_sentiment"]]) for row in main)
 
 
-def test_chat_without_distinctive_words_has_no_topics(spark):
-    assert discover_topics(labelled(spark, "sad")).isEmpty()
+def test_chat_without_distinctive_words_is_small_talk(spark):
+    assert rows(discover_topics(labelled(spark, "sad"))) == [("c", None, None, 200, 1.0, 1.0)]
+
+
+def test_every_channel_gets_a_topic_however_many_there_are(spark):
+    history = spark.range(25_000 * 5).selectExpr(
+        "translate(string(id div 5), '0123456789', 'abcdefghij') AS channel",
+        "concat(channel, ' ', id % 5) AS content",
+        "0.5 AS sentiment",
+    )
+    assert discover_topics(history, max_topics=5).where("topic IS NOT NULL").count() == 25_000
 
 
 def test_a_channel_emote_is_read_through_the_global_one_of_its_mood(spark, tmp_path):
