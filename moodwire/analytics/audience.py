@@ -101,10 +101,10 @@ def subscription_changes(history: DataFrame) -> DataFrame:
 def channel_hops(history: DataFrame, within: timedelta = 30 * MINUTE) -> DataFrame:
     """Where chatters go next: counts of their moves between channels, and their mood on each side.
 
-    A move is two successive messages of one chatter in different channels. Moderators are left out.
+    A move is two successive messages of one chatter in different channels. Everybody counts.
     """
     order = ["timestamp", "message_id"]
-    messages = history.dropna(subset=CHATTER).where(~F.col("is_mod"))
+    messages = history.dropna(subset=CHATTER)
     previous = (F.max, F.struct(*order, "channel", "sentiment"))
     return (
         with_preceding(messages, ["chatter_name"], order, previous=previous)
@@ -127,11 +127,9 @@ def _audiences(history: DataFrame) -> DataFrame:
     return materialize(history.where(~F.col("is_mod")).select(*CHATTER).dropna().distinct())
 
 
-def _overlaps(audiences: DataFrame) -> DataFrame:
-    pairs = sets_sharing_members(audiences.toDF("set", "member"))
-    pairs = pairs.toDF("channel_a", "channel_b", "shared", "audience_a", "audience_b")
-    union = F.col("audience_a") + F.col("audience_b") - F.col("shared")
-    return pairs.withColumn("jaccard", F.col("shared") / union)
+def _overlaps(audiences: DataFrame, min_jaccard: float = 0) -> DataFrame:
+    pairs = sets_sharing_members(audiences.toDF("set", "member"), min_jaccard)
+    return pairs.toDF("channel_a", "channel_b", "shared", "audience_a", "audience_b", "jaccard")
 
 
 def audience_overlap(history: DataFrame) -> DataFrame:
@@ -142,7 +140,7 @@ def audience_overlap(history: DataFrame) -> DataFrame:
 def communities(history: DataFrame, min_jaccard: float = 0.05) -> DataFrame:
     """Group channels that are connected by overlapping audiences, under the first one's name."""
     audiences = _audiences(history)
-    links = _overlaps(audiences).where(F.col("jaccard") >= min_jaccard)
+    links = _overlaps(audiences, min_jaccard)
     components = connected_components(links.select("channel_a", "channel_b").toDF("a", "b"))
     members = (
         audiences.groupBy("channel")

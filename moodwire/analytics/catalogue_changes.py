@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.text import tokens
 from moodwire.operators.catalogues import (
-    CATALOGUE_PROVIDERS,
     CHANNEL,
     FETCH_ORDER,
     THIRD_PARTY,
@@ -13,17 +12,22 @@ from moodwire.operators.catalogues import (
     good_catalogues,
 )
 from moodwire.operators.records import distinct_messages
-from moodwire.plans.costly import with_column_once
 from moodwire.plans.graphs import connected_components
 from moodwire.plans.joins import broadcast_if_small, salted_join
 from moodwire.plans.lineage import materialize
-from moodwire.plans.ordered import balanced_blocks, with_preceding, with_version_in_force
+from moodwire.plans.ordered import with_preceding
 
 _CATALOGUE = ["channel", "provider"]
 
 
 def catalogue_history(responses: DataFrame) -> DataFrame:
-    """When each name entered and left each channel's own and third-party catalogue.
+    """When each name entered and left each channel's own and third-party catalogue."""
+    own = responses.where(F.col("provider").isin(CHANNEL, THIRD_PARTY))
+    return _listings(materialize(good_catalogues(own)))
+
+
+def _listings(catalogues: DataFrame) -> DataFrame:
+    """The stretches of time during which a catalogue lists a name, from its good replies.
 
     Each reply is compared whole with the one before it, so only the changes are exploded.
     """
@@ -32,8 +36,6 @@ def catalogue_history(responses: DataFrame) -> DataFrame:
         flag = F.lit(entered).alias("entered")
         return F.transform(names, lambda name: F.struct(name.alias("name"), flag))
 
-    own = responses.where(F.col("provider").isin(CHANNEL, THIRD_PARTY))
-    catalogues = materialize(good_catalogues(own))
     compared = with_preceding(
         catalogues,
         _CATALOGUE,
@@ -65,46 +67,30 @@ def catalogue_history(responses: DataFrame) -> DataFrame:
     )
 
 
-def _dictionary_timeline(responses: DataFrame) -> DataFrame:
-    """Each channel's ``names`` and number of ``catalogues`` after each of its good replies."""
-    reply = F.struct(*FETCH_ORDER, "names")
-    own = {f"last_{name}": F.when(F.col("provider") == name, reply) for name in CATALOGUE_PROVIDERS}
-    with_earlier = with_preceding(
-        materialize(good_catalogues(responses)),
-        ["channel"],
-        FETCH_ORDER,
-        **{column: (F.max, value) for column, value in own.items()},
-    )
-    lists = [F.coalesce(value, F.col(column))["names"] for column, value in own.items()]
-    in_force = F.array_compact(F.array(*lists))
-    return with_earlier.select(
-        "channel",
-        F.col("fetched_at").alias("valid_from"),
-        F.col("response_id").alias("version"),
-        F.size(in_force).alias("catalogues"),
-        F.flatten(in_force).alias("names"),
-    )
-
-
 def judge_as_of(records: DataFrame, responses: DataFrame) -> DataFrame:
     """Judge each record by the catalogues that its own channel had when it arrived.
 
     Adds the number of ``catalogues`` in force, the ``emote_tokens`` found and whether it is
-    ``kept``.
+    ``kept``. Tokens are joined to the stretches in which their name was listed, so the work does
+    not depend on the size of a catalogue.
     """
-    timeline = materialize(_dictionary_timeline(responses))
-    contents = broadcast_if_small(timeline.select("version", "catalogues", "names"))
+    catalogues, time = materialize(good_catalogues(responses)), F.col("timestamp")
+    listings = _listings(catalogues).select("channel", "name", "valid_from", "valid_to")
+    firsts = catalogues.groupBy(*_CATALOGUE).agg(F.min("fetched_at").alias("first"))
+    firsts = firsts.groupBy("channel").agg(F.collect_list("first").alias("firsts"))
     messages = distinct_messages(records, "key", "value", "timestamp", "channel", "content")
-    block = balanced_blocks(records, ["timestamp", "message_id"])
-    matched = (
-        with_version_in_force(messages, timeline, ["channel"], block)
-        .join(contents, "version", "left")
-        .withColumn("tokens", tokens("content"))
+    hits = (
+        messages.select("*", F.posexplode(tokens("content")).alias("position", "name"))
+        .join(broadcast_if_small(materialize(listings)), ["channel", "name"])
+        .where((time >= F.col("valid_from")) & ~(time >= F.col("valid_to")).eqNullSafe(True))
+        .groupBy("message_id")
+        .agg(F.size(F.collect_set("position")).alias("emote_tokens"))
     )
-    emote_tokens = F.size(F.filter("tokens", lambda token: F.array_contains("emotes", token)))
+    in_force = F.size(F.filter(F.coalesce("firsts", F.array()), lambda first: first <= time))
     return (
-        with_column_once(matched, "emotes", F.array_intersect("names", "tokens"))
-        .withColumns({"catalogues": F.zeroifnull("catalogues"), "emote_tokens": emote_tokens})
+        messages.join(hits, "message_id", "left")
+        .join(broadcast_if_small(materialize(firsts)), "channel", "left")
+        .withColumns({"catalogues": in_force, "emote_tokens": F.zeroifnull("emote_tokens")})
         .select("message_id", "key", "value", "timestamp", "catalogues", "emote_tokens")
         .withColumn("kept", F.col("emote_tokens") == 0)
     )

@@ -5,52 +5,57 @@ from pyspark.sql import functions as F
 
 from moodwire.plans.joins import salted_join
 from moodwire.plans.lineage import materialize
+from moodwire.plans.ordered import with_preceding
 from moodwire.session import parallelism
 
 _SETS_PER_BLOCK = 256
+_ROUNDING = 1e-6
 
 
-def sets_sharing_members(memberships: DataFrame) -> DataFrame:
-    """``set_a, set_b, shared, size_a, size_b`` for all sets with two or more members in common.
+def sets_sharing_members(memberships: DataFrame, min_jaccard: float = 0) -> DataFrame:
+    """All pairs of sets that have two or more members, and ``min_jaccard`` of their union, in common.
 
-    ``memberships`` holds distinct ``(set, member)`` rows. This is a prefix-filtered join (Bayardo
-    et al., "Scaling Up All Pairs Similarity Search", 2007). Members of a single set are dropped.
-    Each set's most widespread member is held back too, since a qualifying pair also shares
-    another one; so a bot that writes everywhere proposes no pairs. The held-back member is then
-    checked for the proposed pairs alone, which keeps the counts exact.
+    ``memberships`` holds distinct ``(set, member)`` rows, and the result ``set_a, set_b, shared,
+    size_a, size_b, jaccard``. This is a prefix-filtered join (Bayardo et al., "Scaling Up All Pairs
+    Similarity Search", 2007). A set that needs n common members holds back its n - 1 most
+    widespread ones, since a qualifying pair also shares another; so bots that write everywhere
+    propose no pairs. Held-back members are then checked for the proposed pairs alone, which keeps
+    the counts exact.
     """
     reach = memberships.groupBy("member").agg(F.count("*").alias("reach")).where("reach > 1")
-    roaming = materialize(salted_join(memberships, reach, ["member"], spread_by="set"))
-    sets = (
-        roaming.groupBy("set")
-        .agg(F.max(F.struct("reach", "member")).alias("widest"))
-        .join(memberships.groupBy("set").agg(F.count("*").alias("size")), "set")
-    )
-    prefixes = salted_join(roaming, sets, ["set"], spread_by="member").where(
-        F.col("member") != F.col("widest.member")
-    )
-    proposed = _count_common(materialize(prefixes))
+    sizes = materialize(memberships.groupBy("set").agg(F.count("*").alias("size")))
+    roaming = salted_join(memberships, reach, ["member"], spread_by="set").join(sizes, "set")
+    order = {"rarity": -F.col("reach"), "tie": F.xxhash64("member")}
+    roaming = materialize(roaming.withColumns(order))
+    ranked = with_preceding(roaming, ["set"], list(order), wider=(F.sum, F.lit(1)))
+    needed = F.greatest(F.ceil(min_jaccard * F.col("size") - _ROUNDING), F.lit(2))
+    ranked = materialize(ranked.withColumn("held", F.zeroifnull("wider") < needed - 1))
+    held = ranked.where("held")
+    edges = materialize(held.groupBy("set").agg(F.max(F.struct(*order)).alias("edge")))
+    proposed = _count_common(materialize(ranked.where("NOT held").join(edges, "set")), min_jaccard)
 
-    # Only the lesser of the two held-back members can be in both sets.
-    lesser_is_a = F.col("a.widest") < F.col("b.widest")
-    checks = proposed.select(
-        "*",
-        F.least("a.widest", "b.widest")["member"].alias("member"),
-        F.when(lesser_is_a, F.col("b.set")).otherwise(F.col("a.set")).alias("set"),
-    )
-    shared = F.col("common") + F.isnotnull("reach").cast("long")
+    # Every common member that either set holds back is held back by the one whose edge is rarer.
+    a_holds = F.col("a.edge") > F.col("b.edge")
+    holder = F.when(a_holds, F.col("a.set")).otherwise(F.col("b.set"))
+    other = F.when(a_holds, F.col("b.set")).otherwise(F.col("a.set"))
     return (
-        checks.join(roaming, ["set", "member"], "left")
-        .select("a.set", "b.set", shared, "a.size", "b.size")
+        proposed.withColumn("set", holder)
+        .join(held.select("set", "member"), "set")
+        .withColumn("set", other)
+        .join(roaming.select("set", "member", "reach"), ["set", "member"], "left")
+        .groupBy("a", "b", "common")
+        .agg((F.col("common") + F.count("reach")).alias("shared"))
+        .select("a.set", "b.set", "shared", "a.size", "b.size")
         .toDF("set_a", "set_b", "shared", "size_a", "size_b")
-        .where("shared >= 2")
+        .withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))
+        .where((F.col("shared") >= 2) & (F.col("jaccard") >= min_jaccard))
     )
 
 
-def _count_common(prefixes: DataFrame) -> DataFrame:
+def _count_common(prefixes: DataFrame, min_jaccard: float) -> DataFrame:
     """Count common members per pair, cutting a widespread member's sets into separate blocks."""
     blocks = F.ceil(F.col("reach") / _SETS_PER_BLOCK)
-    side = F.struct("set", "size", "widest")
+    side = F.struct("set", "size", "edge")
     own_block = F.pmod(F.xxhash64("set"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
     return (
@@ -61,6 +66,7 @@ def _count_common(prefixes: DataFrame) -> DataFrame:
             ["member", "block"],
         )
         .where(F.col("a.set") < F.col("b.set"))
+        .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_jaccard)
         .groupBy("a", "b")
         .agg(F.count("*").alias("common"))
     )

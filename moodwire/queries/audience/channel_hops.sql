@@ -1,7 +1,6 @@
 WITH moves AS (
     SELECT *, lag(channel) OVER w AS from_channel, lag(sentiment) OVER w AS leaving
     FROM named
-    WHERE NOT is_mod
     WINDOW w AS (PARTITION BY chatter_name ORDER BY micros, message_id)
     QUALIFY from_channel <> channel AND micros - lag(micros) OVER w <= 1800e6
 )

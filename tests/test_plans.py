@@ -74,7 +74,7 @@ def test_broadcast_depends_on_measured_bytes(spark, monkeypatch, capsys, limit,
 @pytest.mark.parametrize("strategy", ["inline", "broadcast", "shuffle"])
 def test_lookup_strategies_agree(spark, monkeypatch, strategy):
     if strategy != "inline":
-        monkeypatch.setattr(lookup, "INLINE_ENTRIES", 1)
+        monkeypatch.setattr(lookup, "INLINE_BYTES", 1)
     if strategy == "shuffle":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     entries = [("a", 1), ("a", 1), ('"\\', 2), ("é", 3), (None, 4), ("void", None)]
@@ -83,13 +83,40 @@ def test_lookup_strategies_agree(spark, monkeypatch, strategy):
     result = table.attach(
         frame(spark, "message_id long, keys array<string>", lists), F.col("keys"), "v"
     )
-    assert table.is_inline == (strategy == "inline")
+    assert bool(result.inputFiles()) == (strategy != "inline")
     found = rows(result.select("message_id", F.sort_array("v")))
     assert found == [(1, [1, 1, 2]), (2, [3]), (2, [3]), (3, []), (4, [])]
 
 
-def test_one_long_entry_keeps_a_list_out_of_the_plan(spark):
-    assert not lookup.Lookup(frame(spark, "name string", [("x" * 10_000,)]), "name").is_inline
+def test_repeats_and_long_entries_leave_a_small_list_in_the_plan(spark):
+    names = spark.range(60_000).select(F.lit("x" * 300).alias("name"))
+    found = lookup.Lookup(names, "name").attach(names.limit(1), F.array("name"), "hits")
+    assert not found.inputFiles() and rows(found, "hits") == [(["x" * 300],)]
+
+
+def test_bots_in_all_channels_propose_no_pairs(spark, monkeypatch):
+    count_common, proposed = overlap._count_common, []
+
+    def spy(*arguments):
+        proposed.append((pairs := count_common(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(overlap, "_count_common", spy)
+    seats = spark.range(4000 * 52).selectExpr("id div 52 AS set", "if(id % 52 < 2, -(id % 52) - 1, id) AS member")
+    assert overlap.sets_sharing_members(seats, min_jaccard=0.05).isEmpty()
+    assert proposed == [0]
+
+
+def test_a_threshold_loses_no_pair(spark):
+    chance = random.Random(4)
+    sets = {n: set(chance.sample(range(90), chance.randint(1, 60))) for n in range(40)}
+    expected = [
+        (a, b, shared)
+        for a, b in itertools.combinations(sets, 2)
+        if (shared := len(sets[a] & sets[b])) >= 2 and shared / len(sets[a] | sets[b]) >= 0.3
+    ]
+    members = frame(spark, "set long, member long", [(n, m) for n in sets for m in sets[n]])
+    assert rows(overlap.sets_sharing_members(members, 0.3), "set_a", "set_b", "shared") == expected
 
 
 def test_components_of_a_long_chain_that_no_task_sees_whole(spark, monkeypatch):
@@ -120,7 +147,7 @@ def test_shared_members_are_exact_with_members_in_many_sets(spark, monkeypatch):
         if len(sets[a] & sets[b]) >= 2
     ]
     members = frame(spark, "set long, member long", [(s, m) for s in sets for m in sets[s]])
-    assert rows(overlap.sets_sharing_members(members)) == expected
+    assert rows(overlap.sets_sharing_members(members).drop("jaccard")) == expected
 
 
 def test_one_member_of_every_set_proposes_no_pairs(spark):
