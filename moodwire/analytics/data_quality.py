@@ -134,5 +134,4 @@ def stored_replays(history: DataFrame) -> DataFrame:
             F.try_divide(F.sum("sentiment_sum"), F.sum("scored")).alias("stored_sentiment"),
             F.avg(mean_sentiment()).alias("corrected_sentiment"),
         )
-        .where("replays > 0")
     )

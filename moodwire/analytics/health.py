@@ -67,7 +67,7 @@ def catalogue_freshness(responses: DataFrame) -> DataFrame:
 def scoring_outages(
     responses: DataFrame, bucket: timedelta = 5 * MINUTE, min_failures: int = 3
 ) -> DataFrame:
-    """Unbroken runs of buckets in which at least half of all hosted-model calls failed."""
+    """Unbroken runs of buckets in which more than half of all hosted-model calls failed."""
     failed = F.col("failed_calls")
     troubled = (
         responses.groupBy(bucket_start("received_at", bucket).alias("started_at"))
@@ -77,7 +77,7 @@ def scoring_outages(
             F.count_if(F.col("status") == 429).alias("rate_limited"),
             F.count_if(F.isnull("status")).alias("timeouts"),
         )
-        .where((failed >= min_failures) & (2 * failed >= F.col("calls")))
+        .where((failed >= min_failures) & (2 * failed > F.col("calls")))
         .withColumn("ended_at", shifted("started_at", bucket))
     )
     return (

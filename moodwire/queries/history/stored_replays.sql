@@ -8,4 +8,3 @@ SELECT channel, day, count(*) AS stored_rows, count(*) FILTER (place > 1) AS rep
     avg(own_sentiment) FILTER (place = 1) AS corrected_sentiment
 FROM copies
 GROUP BY ALL
-HAVING replays > 0

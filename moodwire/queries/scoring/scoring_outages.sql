@@ -5,7 +5,7 @@ WITH troubled AS (
         count(*) - count(status) AS timeouts
     FROM model_responses
     GROUP BY start
-    HAVING failed_calls >= 3 AND 2 * failed_calls >= calls
+    HAVING failed_calls >= 3 AND 2 * failed_calls > calls
 )
 SELECT min(start) AS started_at, max(start) + INTERVAL 5 MINUTES AS ended_at,
     sum(calls)::BIGINT AS calls, sum(failed_calls)::BIGINT AS failed_calls,
