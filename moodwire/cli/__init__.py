@@ -45,12 +45,6 @@ def _add_stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--every", type=duration, help="batch interval, such as 30s; without it, catch up and stop"
     )
-    options.add_argument(
-        "--redelivery-horizon",
-        type=duration,
-        default=Run.redelivery_horizon,
-        help="how long record ids are remembered in order to drop copies; default: %(default)s",
-    )
     options.add_argument(
         "--source-option",
         action="append",

@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.cli.streams import VIEWS
 from moodwire.jobs import dictionary as dictionary_jobs
 from moodwire.jobs import history as history_jobs
 from moodwire.jobs import publishing, training
@@ -86,26 +87,29 @@ def refilter(spark: SparkSession, source: Topic, responses: str, target: str) ->
     publishing.refilter_records(source.read(spark), replies, target)
 
 
-def load(spark: SparkSession, history: str, table: str) -> None:
-    """Create or upgrade the message table, and add the scored messages that it lacks."""
-    messages.load_messages(messages.read_messages(spark, history), table)
+def load(spark: SparkSession, history: str, table: str, name: str | None = None) -> None:
+    """Create or upgrade the message table, and add the scored messages that it lacks.
+
+    --name is what SQL calls the table, in sessions that share this one's catalogue.
+    """
+    messages.load_messages(messages.read_messages(spark, history), table, name)
 
 
 def apply_replies(spark: SparkSession, table: str, responses: str, target: Topic) -> None:
-    """Score the stored messages whose model reply landed late, and publish them again."""
+    """Score the stored messages whose model reply landed late, and publish the corrections."""
     replies = _landed(spark, responses, "model_responses")
-    history_jobs.apply_late_replies(messages.open_message_table(spark, table), replies, target)
+    history_jobs.apply_late_replies(messages.ensure_message_table(spark, table), replies, target)
 
 
 def rescore(spark: SparkSession, table: str, scores: str, quarantine: str) -> None:
     """Merge a newer scorer's packed scores into the message table."""
     packed = _landed(spark, scores, "packed_scores")
-    history_jobs.rescore_history(messages.open_message_table(spark, table), packed, quarantine)
+    history_jobs.rescore_history(messages.ensure_message_table(spark, table), packed, quarantine)
 
 
 def purge(spark: SparkSession, table: str, dictionary: str, report: str) -> None:
     """Delete stored messages that hold an emote, and release the corrected daily figures."""
-    stored = messages.open_message_table(spark, table)
+    stored = messages.ensure_message_table(spark, table)
     names = read_emote_dictionary(spark, dictionary)
     release(history_jobs.purge_emote_messages(stored, names), report)
 
@@ -117,10 +121,15 @@ def republish(spark: SparkSession, history: str, target: Topic) -> None:
 
 
 def compact(spark: SparkSession, table: str) -> None:
-    """Merge the small writes of the message table's past days, and list its unused folders."""
-    stored = messages.open_message_table(spark, table)
-    history_jobs.compact_history(stored)
-    print(*stored.unused_folders(), sep="\n")
+    """Merge the small files of the message table's past days."""
+    history_jobs.compact_history(messages.ensure_message_table(spark, table))
+
+
+def compact_view(
+    spark: SparkSession, view: Literal[*VIEWS], table: str, since: datetime, until: datetime
+) -> None:
+    """Merge the small files of a live view's past hours. --until should lie before any late row."""
+    VIEWS[view](spark, table).compact(Period.between(since, until))
 
 
 def query(spark: SparkSession, name: str, data: str, target: str | None = None) -> None:
@@ -162,6 +171,7 @@ COMMANDS = (
     purge,
     republish,
     compact,
+    compact_view,
     train,
     query,
 )

@@ -12,14 +12,17 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 # What an option means wherever it occurs.
 _MEANINGS = {
+    "calls_per_second": "most model calls that the whole job starts in a second",
     "calls_per_task": "model calls that each task keeps in flight",
     "data": "folder of landed tables",
     "dictionary": "emote dictionary",
+    "endpoint": "chat-completion URL, whose key the executors read from MOODWIRE_API_KEY",
     "events": "landed chat events",
     "history": "message table, or plain Parquet of scored messages",
     "journal": "folder for each batch's verdicts and skipped files",
     "landed": "Parquet files to read instead of --source",
     "lexicon": "Parquet table of word, score and emotion",
+    "patience": "how long a message is held back for its model reply",
     "quarantine": "folder for refused rows",
     "rejects": "folder for unusable rows",
     "requests": "landed HTTP requests",
@@ -33,8 +36,8 @@ _MEANINGS = {
 
 
 def duration(text: str) -> timedelta:
-    """Read a positive length of time such as ``30s``, ``15m``, ``2h`` or ``7d``."""
-    match = re.fullmatch(r"([1-9]\d*)([smhd])", text)
+    """Read a length of time such as ``30s``, ``15m``, ``2h`` or ``7d``."""
+    match = re.fullmatch(r"(\d+)([smhd])", text)
     if not match:
         raise argparse.ArgumentTypeError(f"{text!r} is not a duration such as 30s, 15m, 2h or 7d")
     return timedelta(**{_UNITS[match[2]]: int(match[1])})

@@ -2,18 +2,20 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from typing import Literal
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators.lexicon import LexiconScorer
 from moodwire.operators.metrics import BUCKET, DASHBOARD_SPAN
-from moodwire.operators.records import decode_scored_records
+from moodwire.operators.records import decode_scored_records, name_scored_records
+from moodwire.operators.scoring import TextScorer
 from moodwire.schemas import STORED_MESSAGE, TABLES
-from moodwire.scorers import HostedScorer, HttpEndpoint, Prompt, dry_run_endpoint
+from moodwire.scorers import HostedScorer, HttpEndpoint, Prompt
+from moodwire.sources.batches import no_rows
 from moodwire.sources.dictionary import read_dictionary_files, read_emote_dictionary
 from moodwire.sources.landed import read_files, read_ingest_log
 from moodwire.sources.topics import Topic
@@ -22,9 +24,11 @@ from moodwire.streaming.chatters import ChatterProfiles, ChatterSessions, LiveAu
 from moodwire.streaming.dashboard import LiveDashboard, OnTimeMetrics
 from moodwire.streaming.emotes import LiveDictionary, TrendingEmotes
 from moodwire.streaming.feed import publish_feed
+from moodwire.streaming.live_view import LiveView
 from moodwire.streaming.mood import MoodAlerts, MoodGauges
-from moodwire.streaming.reply_matching import ReplyMatches
-from moodwire.streaming.runner import Run, drop_redeliveries
+from moodwire.streaming.redeliveries import RecordKey
+from moodwire.streaming.reply_matching import ReplyMatches, messages_and_replies
+from moodwire.streaming.runner import Run
 
 _MESSAGE_VIEWS = {
     "on-time": OnTimeMetrics,
@@ -33,6 +37,18 @@ _MESSAGE_VIEWS = {
     "sessions": ChatterSessions,
     "profiles": ChatterProfiles,
 }
+VIEWS = {
+    **_MESSAGE_VIEWS,
+    "dashboard": LiveDashboard,
+    "audience": LiveAudience,
+    "replies": ReplyMatches,
+    "emotes": lambda spark, path: TrendingEmotes(spark, path, _no_names(spark)),
+    "dictionary": lambda spark, path: LiveDictionary(spark, path, _no_names(spark)),
+}
+
+
+def _no_names(spark: SparkSession) -> DataFrame:
+    return no_rows(spark, TABLES["emote_dictionary"])
 
 
 @dataclass(frozen=True)
@@ -56,21 +72,26 @@ class Job:
         return topic.stream(self.spark, **self.source_options)
 
     def scored_records(self, topic: Topic | None, landed: str | None) -> DataFrame:
-        """Records of the scored topic, live or landed. A live one is named by its message."""
+        """Records of the scored topic, live or landed."""
         _require_one(source=topic, landed=landed)
         if landed:
             return self.landing(landed, "enriched_records")
-        records = self.subscribe(topic).select("message_id", "value")
-        return records.withColumn("record_id", F.col("message_id"))
+        return name_scored_records(self.subscribe(topic))
 
     def scored_messages(self, topic: Topic | None, landed: str | None) -> DataFrame:
-        """Scored messages, decoded from the scored topic or read from landed files."""
+        """Scored messages from landed files, or decoded from every record of the scored topic."""
         _require_one(source=topic, landed=landed)
         if landed:
             return self.landing(landed, "message_history")
-        records = drop_redeliveries(self.subscribe(topic), "message_id", self.run)
-        messages = decode_scored_records(records).select(*STORED_MESSAGE.names)
-        return messages.dropna(subset=["timestamp"])
+        messages = decode_scored_records(self.scored_records(topic, None))
+        return messages.select(*STORED_MESSAGE.names, "record_id", "replaces").dropna(
+            subset=["timestamp"]
+        )
+
+    def follow(self, view: LiveView, topic: Topic | None, landed: str | None) -> StreamingQuery:
+        """Keep a view of the scored messages current, with each record of a topic counted once."""
+        once_by = RecordKey("record_id") if topic else None
+        return view.follow(self.scored_messages(topic, landed), self.run, once_by)
 
 
 def _require_one(**options: object) -> None:
@@ -106,9 +127,10 @@ def filter_emotes(
 ) -> StreamingQuery:
     """Forward the records without an emote.
 
-    The dictionary is a .json array of names, a .parquet table or a folder of released versions.
+    The dictionary is a .json array of names, a .parquet table, a folder of released versions or
+    the table of track-dictionary. Each batch uses its newest good state.
     """
-    names = read_emote_dictionary(job.spark, dictionary)
+    names = partial(read_emote_dictionary, job.spark, dictionary)
     return emote_filter.filter_emotes(job.subscribe(source), names, target, job.run, per_channel)
 
 
@@ -117,7 +139,8 @@ def filter_live(
 ) -> StreamingQuery:
     """Forward the records without an emote, picking up dictionary files as they land.
 
-    --dictionary-files is a folder of .json arrays of names, or a .parquet table of such files.
+    --dictionary-files is the folder that refresh-dictionary releases to, a folder of .json arrays
+    of names, or a .parquet table of such files.
     """
     return emote_filter.filter_with_live_dictionary(
         job.subscribe(source),
@@ -128,15 +151,17 @@ def filter_live(
     )
 
 
-def enrich(job: Job, source: Topic, responses: str, table: str, target: Topic) -> StreamingQuery:
-    """Attach landed model replies, and write the message table and the scored topic."""
-    return enrichment.enrich_with_replies(
-        job.subscribe(source),
-        lambda: job.table(responses, "model_responses"),
-        table,
-        target,
-        job.run,
-    )
+def enrich(
+    job: Job,
+    source: Topic,
+    responses: str,
+    table: str,
+    target: Topic,
+    patience: timedelta = enrichment.PATIENCE,
+) -> StreamingQuery:
+    """Attach model replies as they land, and write the message table and the scored topic."""
+    records = job.subscribe(source)
+    return enrichment.enrich_with_replies(records, responses, table, target, job.run, patience)
 
 
 def enrich_hosted(
@@ -144,42 +169,45 @@ def enrich_hosted(
     source: Topic,
     table: str,
     target: Topic,
-    endpoint: str | None = None,
-    dry: bool = False,
+    endpoint: str,
     model: str = Prompt.model,
     calls_per_task: int = 8,
+    calls_per_second: float | None = None,
     on_error: Literal["flag", "raise"] = "flag",
 ) -> StreamingQuery:
-    """Score with a hosted model, and write the message table and the scored topic.
-
-    --endpoint is a chat-completion URL, whose key the executors read from MOODWIRE_API_KEY.
-    --dry makes no calls and stores meaningless scores.
-    """
-    _require_one(endpoint=endpoint, dry=dry)
-    scorer = HostedScorer(dry_run_endpoint if dry else HttpEndpoint(endpoint), Prompt(model))
-    return enrichment.enrich_with_scorer(
-        job.subscribe(source), scorer, table, target, job.run, on_error, calls_per_task
-    )
+    """Score with a hosted model, and write the message table and the scored topic."""
+    hosted = HostedScorer(HttpEndpoint(endpoint), Prompt(model))
+    scorer = TextScorer(hosted, on_error, calls_per_task, calls_per_second)
+    return enrichment.enrich_with_scorer(job.subscribe(source), scorer, table, target, job.run)
 
 
 def pipeline(
     job: Job,
     requests: str,
     dictionary: str,
-    lexicon: str,
     table: str,
     target: Topic,
+    lexicon: str | None = None,
+    endpoint: str | None = None,
+    model: str = Prompt.model,
+    calls_per_task: int = 8,
+    calls_per_second: float | None = None,
     format: Literal["json", "parquet"] = "json",
 ) -> StreamingQuery:
-    """Run gate, emote filter and lexicon scoring into the message table and the scored topic."""
-    return enrichment.run_pipeline(
-        read_ingest_log(job.spark, requests, True, format, **job.source_options),
-        read_emote_dictionary(job.spark, dictionary),
-        LexiconScorer(job.table(lexicon, "sentiment_lexicon")),
-        table,
-        target,
-        job.run,
-    )
+    """Run gate, emote filter and scoring into the message table and the scored topic.
+
+    Messages are scored by the word list --lexicon or by the hosted model at --endpoint. Each batch
+    uses the newest good state of the dictionary.
+    """
+    _require_one(lexicon=lexicon, endpoint=endpoint)
+    if lexicon:
+        scorer = LexiconScorer(job.table(lexicon, "sentiment_lexicon"))
+    else:
+        hosted = HostedScorer(HttpEndpoint(endpoint), Prompt(model))
+        scorer = TextScorer(hosted, "flag", calls_per_task, calls_per_second)
+    log = read_ingest_log(job.spark, requests, True, format, **job.source_options)
+    names = partial(read_emote_dictionary, job.spark, dictionary)
+    return enrichment.run_pipeline(log, names, scorer, table, target, job.run)
 
 
 def feed(
@@ -193,7 +221,7 @@ def index(
     job: Job, nodes: str, name: str, source: Topic | None = None, landed: str | None = None
 ) -> StreamingQuery:
     """Copy scored messages to the Elasticsearch index --name on --nodes."""
-    messages = job.scored_messages(source, landed)
+    messages = job.scored_messages(source, landed).select(*STORED_MESSAGE.names)
     return sinks.index_messages(messages, name, job.run, {"es.nodes": nodes})
 
 
@@ -213,20 +241,18 @@ def dashboard(
     refresh: timedelta = BUCKET,
 ) -> StreamingQuery:
     """Keep each channel's figures for the last --span current, in steps of --refresh."""
-    view = LiveDashboard(job.spark, table, span, refresh)
-    return view.follow(job.scored_messages(source, landed), job.run)
+    return job.follow(LiveDashboard(job.spark, table, span, refresh), source, landed)
 
 
 def track(
     job: Job,
-    view: Literal["on-time", "alerts", "gauges", "sessions", "profiles"],
+    view: Literal[*_MESSAGE_VIEWS],
     table: str,
     source: Topic | None = None,
     landed: str | None = None,
 ) -> StreamingQuery:
     """Keep one live view of the scored messages current."""
-    messages = job.scored_messages(source, landed)
-    return _MESSAGE_VIEWS[view](job.spark, table).follow(messages, job.run)
+    return job.follow(_MESSAGE_VIEWS[view](job.spark, table), source, landed)
 
 
 def track_audience(job: Job, events: str, table: str) -> StreamingQuery:
@@ -248,8 +274,8 @@ def track_dictionary(job: Job, responses: str, deployed: str, table: str) -> Str
 
 def match_replies(job: Job, source: Topic, responses: str, table: str) -> StreamingQuery:
     """Match messages with landing model replies, and flag the timeouts."""
-    replies = job.landing(responses, "model_responses")
-    return ReplyMatches(job.spark, table).follow(job.subscribe(source), replies, job.run)
+    both = messages_and_replies(job.subscribe(source), job.landing(responses, "model_responses"))
+    return ReplyMatches(job.spark, table).follow(both, job.run)
 
 
 def route(

@@ -1,6 +1,8 @@
 """Strict reading of JSON payloads: a payload counts whole or not at all."""
 
 import operator
+import re
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,6 +15,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": _TROUBLE,
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "s"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+# A bracket, a comma, or all that lies between two of those.
+_STRUCTURE = rf'(?:{_STRING_LITERAL}|[^"\[\]{{}},]++)++|[\[\]{{}},]'
 
 
 def utf8_text(value: Column) -> Column:
@@ -41,6 +47,57 @@ def parse_json(text: Column, data_type: str) -> Column:
     return F.get(F.transform(F.array(parsed), value_if_whole), 0)
 
 
+def _marked(text: Column) -> Column:
+    """JSON text whose strings all start with a mark. Read as text, ``"1"`` and ``1`` then differ."""
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_LITERAL.replace('"', f'"{_MARK}', 1), '"$1"')
+
+
+def _any_member(names: Iterable[str]) -> str:
+    """A pattern for one of some member names and its colon, whichever letters are escaped."""
+    spellings = ("".join(rf"(?:{re.escape(c)}|\\u(?i:{ord(c):04x}))" for c in n) for n in names)
+    return rf'"(?:{"|".join(spellings)})"\s*+:'
+
+
+def numbers_as_text(text: Column, names: Iterable[str]) -> Column:
+    """JSON text with the bare numbers of some members quoted, so that they read as written.
+
+    Asked for a string, Spark would pass a decimal number through a double.
+    """
+    return F.regexp_replace(text, rf"({_any_member(names)}\s*+)({_NUMBER})", '$1"$2"')
+
+
+def without_members(text: Column, names: Iterable[str]) -> Column:
+    """A JSON object less some top-level members; null for any other text.
+
+    The object is cut at its own commas, so every other member stays exactly as it was written.
+    """
+    raw, unwanted = text.cast("binary"), rf"\A\s*+{_any_member(names)}"
+
+    def scan(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        depth, end = state["depth"], state["end"] + F.octet_length(token)
+        is_cut = (2 * depth + step == 1) | ((depth == 1) & (token == ","))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], end)).otherwise(state["cuts"])
+        return F.struct((depth + step).alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def members(state: Column) -> Column:
+        def member_after(cut: Column, index: Column) -> Column:
+            return F.substr(raw, cut + 1, F.get(state["cuts"], index + 1) - cut - 1).cast("string")
+
+        return F.transform(state["cuts"], member_after)
+
+    no_cuts = F.array().cast("array<int>").alias("cuts")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("end"), no_cuts)
+    found = F.aggregate(F.regexp_extract_all(text, F.lit(_STRUCTURE), 0), start, scan, members)
+    kept = F.array_join(F.filter(found, lambda member: ~member.rlike(unwanted)), ",")
+    is_object = parse_json(text, "struct<any: string>").isNotNull()
+    return F.when(is_object, F.concat(F.lit("{"), kept, F.lit("}")))
+
+
 def parse_list(text: Column, path: str, item_type: str) -> Column:
     """The array of objects at a dotted ``path`` in a JSON object, or null if there is none.
 
@@ -48,31 +105,30 @@ def parse_list(text: Column, path: str, item_type: str) -> Column:
     hold one are read a second time, item by item.
     """
 
-    def items(kind: str) -> Column:
-        members, shape = path.split("."), f"array<{kind}>"
+    def items(source: Column, kind: str, mark: str = "") -> Column:
+        members, shape = [mark + name for name in path.split(".")], f"array<{kind}>"
         for member in reversed(members):
             shape = f"struct<{member}: {shape}>"
-        return reduce(operator.getitem, members, parse_json(text, shape))
+        return reduce(operator.getitem, members, parse_json(source, shape))
 
-    one_by_one = F.transform(items("variant"), lambda item: item.try_cast(item_type))
-    return F.coalesce(items(item_type), one_by_one)
+    marked = items(_marked(text), "string", _MARK)
+    one_by_one = F.transform(marked, lambda item: parse_json(_unmarked(item), item_type))
+    return F.coalesce(items(text, item_type), one_by_one)
 
 
 def json_strings(text: Column) -> Column:
     """The distinct non-empty strings of a JSON array; null unless the text is a whole array."""
-    strings = F.filter(
-        parse_json(text, "array<variant>"), lambda item: F.schema_of_variant(item) == "STRING"
-    )
-    return F.array_remove(F.array_distinct(strings.cast("array<string>")), "")
+    marked = F.filter(parse_json(_marked(text), "array<string>"), lambda s: s.startswith(_MARK))
+    strings = F.transform(marked, lambda item: F.substr(item, F.lit(2)))
+    return F.array_remove(F.array_distinct(strings), "")
 
 
 def object_shape(text: Column) -> Column:
     """A value shared by objects with the same member names and types; null for other text.
 
-    It holds each member's name and the first character of its value. Values are read as text, in
-    which ``"1"`` and ``1`` would look alike, so all string literals first get a leading ``s``.
+    It holds each member's name and the first character of its value, both marked if strings.
     """
-    members = parse_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
+    members = parse_json(_marked(text), "map<string,string>")
     return F.map_entries(F.transform_values(members, lambda _, value: F.substring(value, 1, 1)))
 
 

@@ -30,7 +30,8 @@ def _newest_catalogues(channels: DataFrame, responses: DataFrame) -> DataFrame:
         .withColumnRenamed("status", "lookup")
         .withColumn("provider", F.explode(F.lit(list(catalogues.CATALOGUE_PROVIDERS))))
     )
-    watched = responses.join(channels, "channel", "left_semi")
+    listings = responses.where(F.col("provider").isin(*catalogues.CATALOGUE_PROVIDERS))
+    watched = listings.join(channels, "channel", "left_semi")
     latest = newest(watched, ["channel", "provider"], catalogues.FETCH_ORDER)
     lacks_id = (F.col("provider") != catalogues.GLOBAL) & F.isnull("channel_id")
     problem = (

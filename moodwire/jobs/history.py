@@ -1,10 +1,11 @@
-"""Corrections to the stored message history. Only the days with a change are rewritten."""
+"""Corrections to the stored message history. Only the files with a change are rewritten."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodwire.functions.clock import DAY, bucket_start, utc_day
+from moodwire.functions.clock import utc_day
+from moodwire.functions.scores import mean_sentiment, sums
 from moodwire.operators.emotes import EmoteMatcher
 from moodwire.operators.records import encode_records
 from moodwire.operators.replies import (
@@ -12,24 +13,24 @@ from moodwire.operators.replies import (
     check_packed_scores,
     newest_usable_replies,
     newest_valid_scores,
+    replies_to,
 )
-from moodwire.plans.joins import within_id_range
 from moodwire.plans.lineage import cached, materialize
 from moodwire.sources.batches import Batch
-from moodwire.sources.messages import upsert_messages
+from moodwire.sources.messages import MessageTable
+from moodwire.sources.partitioned import FILE, is_fragmented
 from moodwire.sources.releases import release
 from moodwire.sources.topics import Topic
-from moodwire.sources.versioned import VersionedTable
 
 
-def rescore_history(table: VersionedTable, packed_scores: DataFrame, quarantine: str) -> None:
+def rescore_history(table: MessageTable, packed_scores: DataFrame, quarantine: str) -> None:
     """Give each stored message its newest valid score from a newer scorer.
 
     Rescored rows remember their ``score_id`` and ``scored_at``, so older scores never replace
     newer ones. Invalid scores and those of unknown messages are released to ``quarantine``.
     """
     table.ensure(StructType.fromDDL("score_id bigint, scored_at timestamp"))
-    stored = table.read()
+    stored = table.read(located=True)
     problem = F.when(~F.col("valid"), "invalid").when(F.isnull("timestamp"), "unknown_message")
     checked = check_packed_scores(packed_scores).join(
         stored.select("message_id", "timestamp"), "message_id", "left"
@@ -46,38 +47,44 @@ def rescore_history(table: VersionedTable, packed_scores: DataFrame, quarantine:
         .drop("applied")
     )
     with cached(rescored):
-        upsert_messages(table, rescored, table.days_of(rescored))
+        table.upsert(rescored)
 
 
-def apply_late_replies(table: VersionedTable, responses: DataFrame, topic: Topic) -> None:
+def apply_late_replies(table: MessageTable, responses: DataFrame, topic: Topic) -> None:
     """Give ``unscored`` messages the usable replies that have landed since they were stored.
 
-    They are published before they are stored, so a stop in between repeats rather than loses them.
+    They are published as corrections, which consumers apply without counting the message again.
+    That comes before they are stored, so a stop in between repeats rather than loses them.
     """
-    waiting = table.read().where("unscored").drop("sentiment", "emotion")
-    replies = newest_usable_replies(within_id_range(responses, waiting))
+    waiting = table.read(located=True).where("unscored").drop("sentiment", "emotion")
+    replies = newest_usable_replies(replies_to(waiting, responses))
     scored = materialize(waiting.join(replies, "message_id").withColumn("unscored", F.lit(False)))
-    if days := table.days_of(scored):
-        topic.publish(encode_records(scored), Batch.one_off())
-        upsert_messages(table, scored, days)
+    if not scored.isEmpty():
+        topic.publish(encode_records(scored, corrections=True), Batch.one_off())
+        table.upsert(scored)
 
 
-def purge_emote_messages(table: VersionedTable, dictionary: DataFrame) -> DataFrame:
+def purge_emote_messages(table: MessageTable, dictionary: DataFrame) -> DataFrame:
     """Delete the stored messages that hold an emote; return the daily figures after the purge."""
     matcher, doomed = EmoteMatcher(dictionary, "channel"), F.col("has_emote")
-    figures = materialize(
-        matcher.flag(table.read())
-        .groupBy("channel", bucket_start("timestamp", DAY).alias("timestamp"))
+    sentiment = F.when(~doomed, F.col("sentiment"))
+    by_file = materialize(
+        matcher.flag(table.read(located=True))
+        .groupBy("channel", utc_day("timestamp").alias("day"), FILE)
         .agg(
             F.count_if(doomed).alias("removed"),
             F.count_if(~doomed).alias("remaining"),
-            F.avg(F.when(~doomed, F.col("sentiment"))).alias("avg_sentiment"),
+            F.count(sentiment).alias("scored"),
+            F.sum(sentiment).alias("sentiment_sum"),
         )
     )
-    if days := table.days_of(figures.where("removed > 0")):
-        table.replace_days(matcher.drop(table.read(days)), days)
-    day = utc_day("timestamp").alias("day")
-    return figures.select("channel", day, "removed", "remaining", "avg_sentiment")
+    if files := [row[FILE] for row in by_file.where("removed > 0").select(FILE).distinct().collect()]:
+        table.write(matcher.drop(table.read(files)), replacing=files)
+    return (
+        by_file.groupBy("channel", "day")
+        .agg(*sums("removed", "remaining", "scored", "sentiment_sum"))
+        .select("channel", "day", "removed", "remaining", mean_sentiment().alias("avg_sentiment"))
+    )
 
 
 def republish_missing(history: DataFrame, published: DataFrame, topic: Topic) -> None:
@@ -86,12 +93,12 @@ def republish_missing(history: DataFrame, published: DataFrame, topic: Topic) ->
     topic.publish(encode_records(missing), Batch.one_off())
 
 
-def compact_history(table: VersionedTable, min_writes: int = 2) -> None:
-    """Store each day that streams left in many small pieces as a few files in id order.
+def compact_history(table: MessageTable) -> None:
+    """Store each day that several batches have written as a few files, each a range of ids.
 
     The newest day is left alone, since a running stream is still adding to it.
     """
-    writes = table.folders_per_day()
-    for day in sorted(writes)[:-1]:
-        if writes[day] >= min_writes:
-            table.replace_days(table.read({day}).orderBy("message_id"), {day})
+    for day in table.partitions()[:-1]:
+        if is_fragmented(files := table.files([day])):
+            ordered = table.read(files).repartitionByRange("message_id")
+            table.write(ordered, replacing=files)

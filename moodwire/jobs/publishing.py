@@ -12,8 +12,8 @@ from moodwire.operators.replies import build_scoring_requests
 from moodwire.plans.lineage import materialize
 from moodwire.schemas import MESSAGE, TOPIC_RECORD
 from moodwire.scorers import Prompt
+from moodwire.sources.partitioned import PartitionedTable
 from moodwire.sources.releases import release
-from moodwire.sources.versioned import VersionedTable
 
 
 def decode_with_quarantine(records: DataFrame, quarantine: str) -> DataFrame:
@@ -62,13 +62,15 @@ def publish_snapshot(
 
 def update_rollup(history: DataFrame, path: str) -> DataFrame:
     """Store the rollup of ``history``, which must hold whole days, in place of those days."""
-    table = VersionedTable(history.sparkSession, path, time_column="bucket_start")
-    table.replace_days(mood.rollup(history))
-    return table.read()
+    return _replace_days(mood.rollup(history), path, "bucket_start")
 
 
 def update_audience_sketches(history: DataFrame, path: str) -> DataFrame:
     """Store the daily sketches of ``history``, which must hold whole days; return all stored."""
-    table = VersionedTable(history.sparkSession, path, time_column="day_start")
-    table.replace_days(reach.daily_sketches(history))
+    return _replace_days(reach.daily_sketches(history), path, "day_start")
+
+
+def _replace_days(rows: DataFrame, path: str, time_column: str) -> DataFrame:
+    table = PartitionedTable(rows.sparkSession, path, rows.schema, time_column)
+    table.overwrite(rows)
     return table.read()

@@ -1,5 +1,8 @@
 """Finding emotes in messages, and dropping the messages that hold one."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,10 @@ from moodwire.functions.payloads import json_strings
 from moodwire.functions.text import tokens
 from moodwire.plans.lookup import Lookup
 
+Dictionary = DataFrame | Callable[[], DataFrame]
+
+_log = logging.getLogger(__name__)
+
 
 def scoped_key(name: Column | str, scope: Column | str) -> Column:
     """One lookup key for a name and its scope. A null scope gives the bare name.
@@ -40,11 +47,6 @@ class EmoteMatcher:
         self._names = Lookup(names, "name")
         self._scoped_names = Lookup(names, scoped_key("name", scope)) if scope else None
 
-    @property
-    def is_inline(self) -> bool:
-        """Whether matching is a single pass without a join, as a streaming frame requires."""
-        return all(names.is_inline for names in (self._names, self._scoped_names) if names)
-
     def _with_listed_keys(self, messages: DataFrame, into: str) -> DataFrame:
         found = self._names.attach(messages, tokens("content"), into)
         if not self._scope:
@@ -71,6 +73,43 @@ class EmoteMatcher:
         return self.flag(messages, "_has_emote").where(~F.col("_has_emote")).drop("_has_emote")
 
 
+class MatcherCache:
+    """Keeps the last matcher for as long as the dictionary's content stays the same."""
+
+    def __init__(self, scope: str | None = None) -> None:
+        self._scope = scope
+        self._checksum = self._matcher = None
+
+    def matcher_for(self, dictionary: DataFrame) -> EmoteMatcher:
+        """The matcher of a dictionary, prepared anew only if that has changed."""
+        entry = F.xxhash64(scoped_key("name", self._scope) if self._scope else "name")
+        checksum = dictionary.agg(F.count("*"), F.sum(entry.cast("decimal(38)"))).first()
+        if checksum != self._checksum:
+            self._checksum, self._matcher = checksum, EmoteMatcher(dictionary, self._scope)
+        return self._matcher
+
+
+class ReloadingMatcher:
+    """The matcher of a fixed dictionary, or of whichever a function loads at the moment."""
+
+    def __init__(self, dictionary: Dictionary, scope: str | None = None) -> None:
+        self._load = None if isinstance(dictionary, DataFrame) else dictionary
+        self._cache = MatcherCache(scope)
+        if self._load:
+            self._matcher = self._cache.matcher_for(self._load())
+        else:
+            self._matcher = EmoteMatcher(dictionary, scope)
+
+    def current(self) -> EmoteMatcher:
+        """The newest matcher. A dictionary that is found half-written leaves the last in force."""
+        try:
+            if self._load:
+                self._matcher = self._cache.matcher_for(self._load())
+        except ValueError as problem:
+            _log.warning("keeping the last good dictionary: %s", problem)
+        return self._matcher
+
+
 def drop_emote_messages(
     messages: DataFrame, dictionary: DataFrame, per_channel: bool = False
 ) -> DataFrame:

@@ -27,4 +27,5 @@ def chat_feed(records: DataFrame, zone: str = "UTC") -> DataFrame:
         emotion_icon(F.col("emotion")).alias("icon"),
         sentiment_color(F.col("sentiment")).alias("color"),
         "content",
+        *{"replaces"}.intersection(records.columns),
     )

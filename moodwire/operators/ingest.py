@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.clock import format_time
-from moodwire.functions.payloads import parse_json
+from moodwire.functions.payloads import parse_json, without_members
 from moodwire.plans.costly import with_column_once
 from moodwire.schemas import TRANSPORT_FIELDS, WIRE_TIME_PATTERN
 
@@ -72,12 +72,9 @@ def keep_post_requests(requests: DataFrame) -> DataFrame:
 def strip_transport_fields(requests: DataFrame) -> DataFrame:
     """Take the collector's own top-level members out of each ``payload``.
 
-    Members are carried as variants, so unknown ones keep their JSON type and their value;
-    decimal numbers stay exact up to 38 digits.
+    All other members stay as they were written. A payload that is no JSON object becomes null.
     """
-    members = parse_json(F.col("payload"), "map<string,variant>")
-    message = F.map_filter(members, lambda name, _: ~name.isin(*TRANSPORT_FIELDS))
-    return requests.withColumn("payload", F.to_json(message))
+    return requests.withColumn("payload", without_members(F.col("payload"), TRANSPORT_FIELDS))
 
 
 def requests_as_records(requests: DataFrame) -> DataFrame:

@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.clock import parse_iso_time, parse_wire_time
-from moodwire.functions.payloads import parse_json, utf8_text
+from moodwire.functions.payloads import numbers_as_text, parse_json, utf8_text
 from moodwire.plans.costly import with_column_once
 from moodwire.schemas import ISO_TIME_PATTERN, MESSAGE, SCORED_MESSAGE, WIRE_MESSAGE
 
 RAW_FIELDS = (*MESSAGE.names, "payload_time")
 
+_CORRECTION = "correction"
 _JSON_TYPES = {
     **{field.name: field.dataType.simpleString() for field in WIRE_MESSAGE},
     "sentiment": "double",
@@ -23,7 +24,8 @@ _SCORED_JSON = {"timestampFormat": ISO_TIME_PATTERN, "timeZone": "UTC", "ignoreN
 
 def _with_payload(records: DataFrame, members: Sequence[str]) -> DataFrame:
     shape = ", ".join(f"{name}: {_JSON_TYPES[name]}" for name in members)
-    payload = parse_json(utf8_text(F.col("value")), f"struct<{shape}>")
+    texts = [name for name in members if _JSON_TYPES[name] == "string"]
+    payload = parse_json(numbers_as_text(utf8_text(F.col("value")), texts), f"struct<{shape}>")
     return with_column_once(records, "_payload", payload)
 
 
@@ -72,16 +74,42 @@ def decode_scored_records(
     return _with_payload(records, fields).withColumns(columns).drop("_payload")
 
 
-def encode_records(scored: DataFrame) -> DataFrame:
-    """Scored messages as topic records keyed by id: ten fields as JSON, nulls left out."""
+def encode_records(scored: DataFrame, corrections: bool = False) -> DataFrame:
+    """Scored messages as topic records keyed by id: ten fields as JSON, nulls left out.
+
+    ``corrections`` bring the scores of messages that were published without any, and say so in an
+    eleventh member.
+    """
+    members = [*SCORED_MESSAGE.names, *[F.lit(True).alias(_CORRECTION)] * corrections]
     return scored.select(
         "message_id",
         F.col("message_id").cast("string").cast("binary").alias("key"),
-        F.to_json(F.struct(*SCORED_MESSAGE.names), _SCORED_JSON).cast("binary").alias("value"),
+        F.to_json(F.struct(*members), _SCORED_JSON).cast("binary").alias("value"),
         "timestamp",
     )
 
 
+def name_scored_records(records: DataFrame) -> DataFrame:
+    """Records of a live scored topic in the shape of landed ones, with what each ``replaces``.
+
+    A message's first record gets an even ``record_id``, and its correction the next one.
+    """
+    first = 2 * F.col("message_id")
+    corrects = F.get_json_object(F.col("value").cast("string"), f"$.{_CORRECTION}") == "true"
+    return records.select(
+        F.when(corrects, first + 1).otherwise(first).alias("record_id"),
+        "message_id",
+        F.col("timestamp").alias("published_at"),
+        "value",
+        F.when(corrects, first).alias("replaces"),
+    )
+
+
+def is_new_message(messages: DataFrame) -> Column:
+    """False for a correction, whose score counts but whose message has been counted already."""
+    return F.isnull("replaces") if "replaces" in messages.columns else F.lit(True)
+
+
 def encode_wire_messages(messages: DataFrame, id_column: str = "message_id") -> DataFrame:
     """Wire messages as topic records: all eight fields as JSON, nulls included."""
     value = F.to_json(F.struct(*WIRE_MESSAGE.names), {"ignoreNullFields": "false"})

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from moodwire.functions.payloads import parse_json, parse_list
 from moodwire.functions.scores import decimal_number, valid_emotion, valid_sentiment
 from moodwire.functions.text import is_blank
-from moodwire.plans.costly import with_column_once
+from moodwire.plans.costly import on_all_cores, with_column_once
 from moodwire.plans.groups import newest
+from moodwire.plans.joins import within_id_range
 from moodwire.schemas import NEUTRAL
 from moodwire.scorers import Prompt
 
@@ -56,6 +57,12 @@ def parse_scoring_responses(responses: DataFrame) -> DataFrame:
     return checked.drop("body", "_text", "_reply")
 
 
+def replies_to(messages: DataFrame, responses: DataFrame) -> DataFrame:
+    """The landed replies to some messages, picked before any body is parsed."""
+    nearby = on_all_cores(within_id_range(responses, messages), "message_id")
+    return nearby.join(messages.select("message_id"), "message_id", "left_semi")
+
+
 def newest_usable_replies(responses: DataFrame) -> DataFrame:
     """``sentiment`` and ``emotion`` per ``message_id``, from its newest usable reply."""
     parsed = parse_scoring_responses(responses.where(F.col("status") == 200))

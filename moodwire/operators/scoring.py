@@ -1,15 +1,17 @@
 """Scoring messages with a Python function of the caller's, such as a hosted model's client."""
 
+import threading
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import Literal
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import moodwire
+from moodwire.plans.joins import salted_join
 from moodwire.schemas import EMOTIONS, NEUTRAL
 from moodwire.scorers import ScorerUnusable
 
@@ -20,9 +22,6 @@ _RESULT_TYPE = pa.struct(
     {"sentiment": pa.float32(), "emotion": pa.string(), "outcome": pa.string()}
 )
 
-# Scorers travel to the executors as code, so the package need not be installed there.
-cloudpickle.register_pickle_by_value(moodwire)
-
 
 def _score_text(text: str | None, scorer: Scorer, on_error: str) -> _Result:
     if not (text and text.strip()):
@@ -68,3 +67,47 @@ def score_messages(
     scored = messages.withColumn("_score", score.asNondeterministic()("content"))
     fields = {name: F.col(f"_score.{name}") for name in _RESULT_TYPE.names}
     return scored.withColumns(fields).drop("_score")
+
+
+@dataclass(frozen=True)
+class TextScorer:
+    """``score_messages`` for paid scorers: one call for each distinct text of a batch.
+
+    The calls are dealt out evenly to the cluster's cores, and together make at most
+    ``calls_per_second``. The messages are read more than once, so they should be cached.
+    """
+
+    scorer: Scorer
+    on_error: Literal["flag", "raise"] = "flag"
+    calls_per_task: int = 1
+    calls_per_second: float | None = None
+
+    def __call__(self, messages: DataFrame) -> DataFrame:
+        tasks = messages.sparkSession.sparkContext.defaultParallelism
+        scorer = self.scorer
+        if self.calls_per_second:
+            scorer = _Paced(scorer, tasks / self.calls_per_second)
+        text = F.coalesce("content", F.lit(""))
+        texts = messages.select(text.alias("content")).distinct().repartition(tasks, "content")
+        scores = score_messages(texts, scorer, self.on_error, self.calls_per_task)
+        digest = F.sha2(text, 256)
+        by_digest = scores.withColumn("_digest", digest).drop("content")
+        keyed = messages.withColumn("_digest", digest)
+        return salted_join(keyed, by_digest, ["_digest"], spread_by="message_id").drop("_digest")
+
+
+class _Paced:
+    """Starts a scorer's calls at least some seconds apart, across the threads of one task."""
+
+    def __init__(self, scorer: Scorer, seconds: float) -> None:
+        self._scorer, self._seconds = scorer, seconds
+        self._turn, self._next_start = threading.Lock(), 0.0
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._scorer, self._seconds)
+
+    def __call__(self, text: str) -> tuple[float, str]:
+        with self._turn:
+            time.sleep(max(self._next_start - time.monotonic(), 0))
+            self._next_start = time.monotonic() + self._seconds
+        return self._scorer(text)

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.clock import common_step, interval, slot, slot_start
+from moodwire.functions.clock import bucket_start, common_step, interval, slot, slot_start
 from moodwire.functions.scores import MOOD_TOTALS, mean_sentiment, sums
 from moodwire.operators.metrics import BUCKET, DASHBOARD_SPAN
+from moodwire.operators.records import is_new_message
 from moodwire.plans.spans import in_own_stretch, into_stretches
 from moodwire.schemas import EMOTIONS
 
@@ -19,18 +20,24 @@ _SPANS_PER_STRETCH = 16
 TOTALS = (*(prefix + total for prefix in _AUDIENCES for total in MOOD_TOTALS), *EMOTIONS)
 
 
-def _totals() -> list[Column]:
+def _totals(messages: DataFrame) -> list[Column]:
     totals = []
     for prefix, condition in _AUDIENCES.items():
         sentiment = F.when(F.expr(condition), F.col("sentiment"))
         totals += [
-            F.count_if(F.expr(condition)).alias(f"{prefix}messages"),
+            F.count_if(F.expr(condition) & is_new_message(messages)).alias(f"{prefix}messages"),
             F.count(sentiment).alias(f"{prefix}scored"),
             F.sum(sentiment).alias(f"{prefix}sentiment_sum"),
         ]
     return totals + [F.count_if(F.col("emotion") == label).alias(label) for label in EMOTIONS]
 
 
+def pane_totals(messages: DataFrame, pane: timedelta) -> DataFrame:
+    """The additive ``TOTALS`` per channel and ``pane_start``."""
+    start = bucket_start("timestamp", pane).alias("pane_start")
+    return messages.groupBy("channel", start).agg(*_totals(messages))
+
+
 def window_totals(
     messages: DataFrame, span: timedelta = DASHBOARD_SPAN, every: timedelta = BUCKET
 ) -> DataFrame:
@@ -39,10 +46,15 @@ def window_totals(
     A message lies in ``span / every`` windows. Messages are therefore summed into panes first,
     and the panes are fanned out to their windows only after the last shuffle.
     """
+    return windows_from_panes(pane_totals(messages, common_step(span, every)), span, every)
+
+
+def windows_from_panes(panes: DataFrame, span: timedelta, every: timedelta) -> DataFrame:
+    """``window_totals`` from the ``pane_totals`` of the longest pane that divides both durations."""
     pane = common_step(span, every)
     width, step = span // pane, every // pane
     stretch = _SPANS_PER_STRETCH * width
-    panes = messages.groupBy("channel", slot("timestamp", pane).alias("slot")).agg(*_totals())
+    panes = panes.withColumn("slot", slot("pane_start", pane))
     last_panes = F.sequence("slot", F.col("slot") + width - 1)
     return (
         into_stretches(panes, ["channel"], stretch, back=width - 1)
@@ -87,6 +99,6 @@ def trailing_metrics(
     windows = (
         messages.withWatermark("timestamp", interval(lateness))
         .groupBy("channel", F.window("timestamp", interval(span), interval(every)))
-        .agg(*_totals())
+        .agg(*_totals(messages))
     )
     return window_figures(windows.withColumn("window_end", F.col("window.end")))

@@ -41,10 +41,10 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def within_id_range(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Narrow a stored table to the range of message ids that ``rows`` have.
+def within_id_range(table: DataFrame, rows: DataFrame, column: str = "message_id") -> DataFrame:
+    """Narrow a stored table to the range of ids that ``rows`` have.
 
     Ids rise as messages arrive, so file statistics let the scan skip most of the table.
     """
-    least, greatest = rows.agg(F.min("message_id"), F.max("message_id")).first()
-    return table.where(F.col("message_id").between(least, greatest))
+    least, greatest = rows.agg(F.min(column), F.max(column)).first()
+    return table.where(F.col(column).between(least, greatest))

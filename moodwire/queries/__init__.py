@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from moodwire.plans.lineage import work_folder
 from moodwire.streaming.live_view import LiveView
+from moodwire.streaming.redeliveries import RecordKey
 from moodwire.streaming.runner import Run
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -29,9 +30,9 @@ def single_run(spark: SparkSession) -> Run:
     return Run(work_folder(spark, "checkpoint"))
 
 
-def caught_up(view: LiveView, stream: DataFrame) -> DataFrame:
+def caught_up(view: LiveView, stream: DataFrame, once_by: RecordKey | None = None) -> DataFrame:
     """The content of a live view once it has taken in all of a stream."""
-    view.follow(stream, single_run(stream.sparkSession)).awaitTermination()
+    view.follow(stream, single_run(stream.sparkSession), once_by).awaitTermination()
     return view.read()
 
 

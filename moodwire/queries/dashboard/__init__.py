@@ -86,7 +86,9 @@ def dashboard_live_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_on_time_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """30-second metrics under a two-minute lateness rule, with the late rows counted."""
     on_time = OnTimeMetrics(spark, work_folder(spark, "on-time"))
-    return caught_up(on_time, stream_table(spark, folder, "message_history"))
+    # The rule follows the ids, and nothing says that the files of a table were written in that order.
+    one_batch = {"maxFilesPerTrigger": str(2**31 - 1)}
+    return caught_up(on_time, stream_table(spark, folder, "message_history", **one_batch))
 
 
 def metrics_rollup(spark: SparkSession, folder: str) -> DataFrame:

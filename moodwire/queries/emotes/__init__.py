@@ -13,6 +13,7 @@ from moodwire.sources.landed import read_table, stream_table
 from moodwire.sources.topics import FolderTopic, read_topic
 from moodwire.streaming import emote_filter
 from moodwire.streaming.emotes import TrendingEmotes
+from moodwire.streaming.redeliveries import RecordKey
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,14 +56,15 @@ def emote_filter_job(spark: SparkSession, folder: str) -> DataFrame:
 def emote_filter_reload_job(spark: SparkSession, folder: str) -> DataFrame:
     """The records that pass the dictionary file of their own time, with that file's id."""
     journal = work_folder(spark, "filter-journal")
+    topic = FolderTopic(work_folder(spark, "no_emotes_general"))
     emote_filter.filter_with_live_dictionary(
         read_topic(spark, f"{folder}/chat_records.parquet"),
         lambda: read_table(spark, folder, "dictionary_files"),
-        FolderTopic(work_folder(spark, "no_emotes_general")),
+        topic,
         journal,
         single_run(spark),
     ).awaitTermination()
-    kept = as_text(emote_filter.read_kept_records(spark, journal))
+    kept = as_text(topic.read(spark)).join(emote_filter.read_verdicts(spark, journal), "message_id")
     return kept.select("message_id", "timestamp", "value", "file_id")
 
 
@@ -110,4 +112,4 @@ def approx_frequent_unlisted_tokens(spark: SparkSession, folder: str) -> DataFra
 def stream_trending_emotes(spark: SparkSession, folder: str) -> DataFrame:
     """The three leading emotes of each channel and quarter of an hour."""
     trending = TrendingEmotes(spark, work_folder(spark, "trending"), _dictionary(spark, folder))
-    return caught_up(trending, stream_table(spark, folder, "chat_records"))
+    return caught_up(trending, stream_table(spark, folder, "chat_records"), RecordKey())

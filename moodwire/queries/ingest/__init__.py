@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.analytics import data_quality, health
+from moodwire.functions.payloads import numbers_as_text
 from moodwire.jobs.publishing import decode_with_quarantine
 from moodwire.operators import ingest
 from moodwire.plans.lineage import work_folder
@@ -12,7 +13,7 @@ from moodwire.schemas import WIRE_MESSAGE
 from moodwire.sources.landed import read_ingest_log, read_table, stream_table
 from moodwire.sources.topics import FolderTopic, read_topic
 from moodwire.streaming.ingest import admit_requests, relay_events
-from moodwire.streaming.runner import drop_redeliveries
+from moodwire.streaming.redeliveries import RecordKey
 from moodwire.streaming.sinks import write_topic
 
 
@@ -40,12 +41,13 @@ def ingest_gate_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     admit_requests(requests, topic, single_run(spark)).awaitTermination()
     value = F.col("value").cast("string")
+    texts = numbers_as_text(value, ["channel", "content"])
     return topic.read(spark).select(
         F.col("message_id").alias("request_id"),
         "timestamp",
         value.alias("value"),
         F.sort_array(F.array_distinct(F.json_object_keys(value))).alias("field_names"),
-        F.inline(F.array(F.from_json(value, "channel string, content string"))),
+        F.inline(F.array(F.from_json(texts, "channel string, content string"))),
     )
 
 
@@ -53,7 +55,7 @@ def mirror_raw_topic(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the raw topic without its redeliveries."""
     mirror, run = FolderTopic(work_folder(spark, "mirror")), single_run(spark)
     records = read_topic(spark, f"{folder}/chat_records.parquet")
-    write_topic(drop_redeliveries(records, "message_id", run), mirror, run).awaitTermination()
+    write_topic(records, mirror, run, RecordKey()).awaitTermination()
     return as_text(mirror.read(spark))
 
 

@@ -1,5 +1,7 @@
 """Giving messages a sentiment and an emotion, and what that costs."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,15 @@ from moodwire.jobs.publishing import publish_retry_queue, publish_scoring_reques
 from moodwire.operators import lexicon, replies, scoring
 from moodwire.operators.records import decode_records, distinct_messages
 from moodwire.plans.lineage import work_folder
-from moodwire.queries import single_run
-from moodwire.scorers import HostedScorer, checksum_scorer, dry_run_endpoint
+from moodwire.queries import caught_up, single_run
+from moodwire.scorers import HostedScorer, HttpEndpoint, checksum_scorer, no_model
 from moodwire.sources.landed import read_table, stream_table
 from moodwire.sources.messages import read_messages
 from moodwire.sources.topics import FolderTopic
 from moodwire.streaming import enrichment
-from moodwire.streaming.reply_matching import ReplyMatches
+from moodwire.streaming.reply_matching import ReplyMatches, messages_and_replies
+
+ENDPOINT_SETTING = "spark.moodwire.model.endpoint"
 
 
 def _outputs(spark: SparkSession) -> tuple[str, FolderTopic]:
@@ -22,27 +26,34 @@ def _outputs(spark: SparkSession) -> tuple[str, FolderTopic]:
 
 
 def enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The message table after every raw record has been given its landed model reply."""
+    """The message table after every raw record has been given its landed model reply.
+
+    All replies are in, so no message is held back for one.
+    """
     table, topic = _outputs(spark)
     enrichment.enrich_with_replies(
         stream_table(spark, folder, "chat_records"),
-        lambda: read_table(spark, folder, "model_responses"),
+        f"{folder}/model_responses.parquet",
         table,
         topic,
         single_run(spark),
+        patience=timedelta(),
     ).awaitTermination()
     return read_messages(spark, table)
 
 
 def hosted_model_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The message table after a dry run of hosted scoring: real requests, checksum answers.
+    """The message table after the hosted model has been asked about every distinct text.
 
-    The ``enrich-hosted`` command runs the same job against a real endpoint.
+    The model's URL is the setting ``spark.moodwire.model.endpoint``. Without it no call is made,
+    and all messages but the blank ones are stored as unscored.
     """
+    url = spark.conf.get(ENDPOINT_SETTING, None)
+    scorer = scoring.TextScorer(HostedScorer(HttpEndpoint(url)) if url else no_model)
     table, topic = _outputs(spark)
     enrichment.enrich_with_scorer(
         stream_table(spark, folder, "chat_records"),
-        HostedScorer(dry_run_endpoint),
+        scorer,
         table,
         topic,
         single_run(spark),
@@ -61,7 +72,7 @@ def chat_end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
         topic,
         single_run(spark),
     ).awaitTermination()
-    return read_messages(spark, table).withColumnRenamed("message_id", "request_id")
+    return read_messages(spark, table).drop("unscored").withColumnRenamed("message_id", "request_id")
 
 
 def score_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,13 +152,10 @@ def lexicon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reply_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's first model reply within two minutes, or its timeout."""
-    matches = ReplyMatches(spark, work_folder(spark, "reply-matches"))
-    matches.follow(
-        stream_table(spark, folder, "chat_records"),
-        stream_table(spark, folder, "model_responses"),
-        single_run(spark),
-    ).awaitTermination()
-    return matches.read()
+    both = messages_and_replies(
+        stream_table(spark, folder, "chat_records"), stream_table(spark, folder, "model_responses")
+    )
+    return caught_up(ReplyMatches(spark, work_folder(spark, "reply-matches")), both)
 
 
 def scoring_outages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,17 @@
-"""Scorers for ``score_messages``: a hosted model's client, and stand-ins for free dry runs."""
+"""Scorers for ``score_messages``: a hosted model's client, and a checksum for trying a job out."""
 
-import itertools
+import http.client
 import json
 import os
 import random
+import threading
 import time
-import urllib.request
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
 from http import HTTPStatus
-from urllib.error import HTTPError
+from urllib.parse import urlsplit, urlunsplit
 
 from moodwire.schemas import EMOTIONS
 
@@ -24,6 +26,14 @@ class ScorerUnusable(RuntimeError):
     """A scorer raises this when no message could succeed. It always stops the job."""
 
 
+class CallRefused(OSError):
+    """An answer other than 200, with the seconds for which the service asks to be left alone."""
+
+    def __init__(self, status: int, retry_after: float = 0) -> None:
+        super().__init__(f"HTTP {status}")
+        self.status, self.retry_after = status, retry_after
+
+
 @dataclass(frozen=True)
 class Prompt:
     """What a chat-completion model is asked about each message."""
@@ -42,32 +52,66 @@ class Prompt:
         return {"model": self.model, "max_tokens": self.max_tokens, "temperature": self.temperature}
 
 
-@dataclass(frozen=True)
 class HttpEndpoint:
-    """Posts requests to a chat-completion URL.
+    """Posts requests to a chat-completion URL, over one lasting connection per thread.
 
     The key is read from the executor's environment, so it never enters a plan or a checkpoint.
     """
 
-    url: str
-    timeout_seconds: float = 30
+    def __init__(self, url: str, timeout_seconds: float = 30) -> None:
+        self._address, self._timeout_seconds = urlsplit(url), timeout_seconds
+        if self._address.scheme not in ("http", "https"):
+            raise ValueError(f"{url} is not an HTTP address")
+        self._per_thread = threading.local()
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._address.geturl(), self._timeout_seconds)
 
     def __call__(self, request: dict) -> dict:
-        call = urllib.request.Request(self.url, json.dumps(request).encode())
-        call.add_header("Content-Type", "application/json")
+        headers = {"Content-Type": "application/json"}
         if key := os.environ.get(API_KEY_VARIABLE):
-            call.add_unredirected_header("Authorization", f"Bearer {key}")
-        with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
-            return json.load(response)
+            headers["Authorization"] = f"Bearer {key}"
+        connection, target = self._connection(), urlunsplit(("", "", *self._address[2:4], ""))
+        try:
+            connection.request("POST", target, json.dumps(request).encode(), headers)
+            response = connection.getresponse()
+            body = response.read()
+        except (OSError, http.client.HTTPException) as error:
+            # A closed connection opens itself again with the next request.
+            connection.close()
+            raise ConnectionError(f"no answer from {self._address.hostname}") from error
+        if response.status != HTTPStatus.OK:
+            raise CallRefused(response.status, _seconds_until(response.getheader("Retry-After", "")))
+        return json.loads(body)
+
+    def _connection(self) -> http.client.HTTPConnection:
+        if not hasattr(self._per_thread, "connection"):
+            secure = self._address.scheme == "https"
+            kind = http.client.HTTPSConnection if secure else http.client.HTTPConnection
+            self._per_thread.connection = kind(self._address.netloc, timeout=self._timeout_seconds)
+        return self._per_thread.connection
+
+
+def _seconds_until(retry_after: str) -> float:
+    """Read a ``Retry-After`` header, which holds a number of seconds or a date."""
+    if retry_after.isdecimal():
+        return int(retry_after)
+    with suppress(ValueError):
+        return max(parsedate_to_datetime(retry_after).timestamp() - time.time(), 0)
+    return 0
 
 
 @dataclass(frozen=True)
 class HostedScorer:
-    """Scores text with a hosted language model, retrying rate limits, outages and timeouts."""
+    """Scores text with a hosted language model, retrying rate limits, outages and timeouts.
+
+    An outage that outlasts the retries stops the job. Its batch is then scored after a restart,
+    and not stored without scores.
+    """
 
     endpoint: Callable[[dict], dict]
     prompt: Prompt = Prompt()
-    retries: int = 4
+    retries: int = 6
     first_pause_seconds: float = 0.5
 
     def __call__(self, text: str) -> tuple[float, str]:
@@ -77,35 +121,31 @@ class HostedScorer:
         reply = json.loads(response["choices"][0]["message"]["content"])
         return float(reply["sentiment"]), reply["emotion"]
 
-    def _send(self, request: dict) -> dict:
-        for retry in itertools.count():
-            try:
-                return self.endpoint(request)
-            except OSError as error:
-                status = error.code if isinstance(error, HTTPError) else None
-                if status in _MISCONFIGURED:
-                    raise ScorerUnusable(f"HTTP {status}: check URL, model and key") from error
-                may_pass = status is None or status in _BUSY or status >= 500
-                if retry == self.retries or not may_pass:
-                    raise
-            # Random pauses keep thousands of tasks from all coming back at the same moment.
-            time.sleep(self.first_pause_seconds * 2**retry * random.uniform(0.5, 1.5))
-
-
-def _checksum_scores(text: str) -> tuple[float, str]:
-    checksum = sum(text.encode())
-    return (checksum % 9 - 4) / 4, EMOTIONS[checksum % len(EMOTIONS)]
+    def _send(self, request: dict, retry: int = 0) -> dict:
+        try:
+            return self.endpoint(request)
+        except OSError as error:
+            refusal = error if isinstance(error, CallRefused) else None
+            if refusal and refusal.status in _MISCONFIGURED:
+                raise ScorerUnusable(f"{error}: check URL, model and key") from error
+            if refusal and refusal.status not in _BUSY and refusal.status < 500:
+                raise
+            if retry == self.retries:
+                raise ScorerUnusable(f"the model is still unavailable: {error}") from error
+        # Random pauses keep thousands of tasks from all coming back at the same moment.
+        backoff = self.first_pause_seconds * 2**retry * random.uniform(0.5, 1.5)
+        time.sleep(backoff + (refusal.retry_after if refusal else 0))
+        return self._send(request, retry + 1)
+
+
+def no_model(text: str) -> tuple[float, str]:
+    """The scorer of a job that has no endpoint. Every text that needs a call stays unscored."""
+    raise LookupError("no model endpoint is configured")
 
 
 def checksum_scorer(text: str) -> tuple[float, str]:
     """Meaningless but repeatable scores. Long text fails, to show how failures are handled."""
     if len(text) > _CHECKSUM_TEXT_LIMIT:
         raise ValueError(f"text is longer than {_CHECKSUM_TEXT_LIMIT} characters")
-    return _checksum_scores(text)
-
-
-def dry_run_endpoint(request: dict) -> dict:
-    """Answers in the hosted model's format with checksum scores, without any network call."""
-    sentiment, emotion = _checksum_scores(request["messages"][-1]["content"])
-    content = json.dumps({"sentiment": sentiment, "emotion": emotion})
-    return {"model": request["model"], "choices": [{"message": {"content": content}}]}
+    checksum = sum(text.encode())
+    return (checksum % 9 - 4) / 4, EMOTIONS[checksum % len(EMOTIONS)]

@@ -12,7 +12,6 @@ _START_SETTINGS = {
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The older INT96 encoding has no min/max statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keeps streaming state off the heap and uploads only what a batch changed.

@@ -47,3 +47,10 @@ def read_batches(
     if not SharedPath(spark, folder).exists():
         return no_rows(spark, schema)
     return spark.read.load(folder, format=format, schema=schema, recursiveFileLookup=True)
+
+
+def read_previous_batch(
+    spark: SparkSession, folder: str, batch: Batch, schema: StructType | str
+) -> DataFrame:
+    """What the batch before this one left in a folder; no rows if it left nothing."""
+    return read_batches(spark, f"{folder}/{Batch(batch.writer, batch.number - 1)}", schema)

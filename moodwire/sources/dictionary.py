@@ -1,36 +1,55 @@
-"""Emote dictionaries on disk: flat JSON files and released per-channel versions."""
+"""Emote dictionaries on disk: flat JSON files, released versions and a tracked table."""
 
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.payloads import json_strings, utf8_text
 from moodwire.schemas import TABLES
 from moodwire.sources.files import SharedPath
-from moodwire.sources.releases import latest_release, new_release
+from moodwire.sources.releases import has_releases, latest_release, new_release
+from moodwire.sources.summaries import SummaryTable
 
 
 def read_emote_dictionary(spark: SparkSession, path: str) -> DataFrame:
-    """Load ``(channel, name)`` rows from any of the three forms that a dictionary takes.
+    """Load ``(channel, name)`` rows from any of the forms that a dictionary takes.
 
-    A ``.json`` file is an array of names that hold in every channel; one that is cut off fails
-    the job, because filtering with no names would let every emote through to the paid scorer.
-    A ``.parquet`` path is a plain table. Anything else is a folder of released versions, of which
-    the newest is read.
+    A ``.json`` file is an array of names that hold in every channel; one that is cut off raises
+    ``ValueError``, because filtering with no names would let every emote through to the paid
+    scorer. A ``.parquet`` path is a plain table. Any other folder is a tracked dictionary, or holds
+    released versions, of which the newest is read.
     """
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     if not path.endswith(".json"):
+        if SharedPath(spark, path).children("hour="):
+            return tracked_dictionary(spark, path).read().dropna(subset=["name"])
         return spark.read.parquet(f"{latest_release(spark, path)}/names")
-    file = spark.read.text(path, wholetext=True).select(json_strings(F.col("value")).alias("names"))
+    # The text is read once, since the file may be rewritten in place at any moment.
+    text = F.lit(SharedPath(spark, path).read_text())
+    file = spark.range(1, numPartitions=1).select(json_strings(text).alias("names"))
     if file.dropna().isEmpty():
         raise ValueError(f"{path} is not a complete JSON array")
     everywhere = F.lit(None).cast("string").alias("channel")
     return file.select(everywhere, F.explode("names").alias("name"))
 
 
+def tracked_dictionary(spark: SparkSession, path: str) -> SummaryTable:
+    """A table of catalogue entries in which only each catalogue's newest reply counts."""
+    newest_first = Window.partitionBy("channel", "provider").orderBy(
+        F.desc("fetched_at"), F.desc("response_id")
+    )
+    return SummaryTable(
+        spark,
+        path,
+        "channel string, provider string, name string, response_id bigint, added boolean, "
+        "fetched_at timestamp",
+        lambda rows: rows.withColumn("age", F.rank().over(newest_first)).where("age = 1").distinct(),
+    )
+
+
 def write_emote_dictionary(emotes: DataFrame, path: str, problems: DataFrame | None = None) -> str:
     """Release a new version of the whole dictionary and return its folder.
 
@@ -62,11 +81,21 @@ def export_dictionary_file(spark: SparkSession, release: str, channel: str, fold
 def read_dictionary_files(spark: SparkSession, path: str) -> DataFrame:
     """The successive flat dictionaries, as ``file_id``, ``written_at`` and ``body``.
 
-    A ``.parquet`` path is a table of them. Anything else is a folder of ``.json`` files, each of
-    which holds from the time at which it was last modified.
+    A ``.parquet`` path is a table of them. A folder of releases gives its newest, with a row for
+    each channel's names. Any other folder holds ``.json`` files. A release or a file is in force
+    from the time at which it was written.
     """
     if path.endswith(".parquet"):
         return spark.read.schema(TABLES["dictionary_files"]).parquet(path)
+    if has_releases(spark, path):
+        release = SharedPath(spark, latest_release(spark, path))
+        bodies = spark.read.json(f"{release}/arrays", "names string")
+        # The empty array makes a release count even if it has no names.
+        return bodies.union(spark.range(1, numPartitions=1).select(F.lit("[]"))).select(
+            F.xxhash64(F.lit(str(release))).alias("file_id"),
+            F.lit(release.modified_at()).alias("written_at"),
+            F.col("names").alias("body"),
+        )
     return spark.read.load(path, format="binaryFile", pathGlobFilter="*.json").select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("modificationTime").alias("written_at"),

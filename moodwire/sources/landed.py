@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from moodwire.plans.costly import on_all_cores
 from moodwire.schemas import TABLES
+from moodwire.session import parallelism
+
+BATCH_BYTES_PER_TASK = 32 << 20
 
 # The tables whose payloads need parsing, each with the id of its rows.
 _PAYLOAD_IDS = {
@@ -25,9 +28,15 @@ def read_files(
     format: str = "parquet",
     **options: str,
 ) -> DataFrame:
-    """Read a file or folder whole, or as a stream of the files that land there."""
+    """Read a file or folder whole, or as a stream of the files that land there.
+
+    Unless ``options`` size them, batches hold ``BATCH_BYTES_PER_TASK`` for each shuffle partition,
+    so a backlog is worked through in steps.
+    """
     if not streaming:
         return spark.read.load(path, format=format, schema=schema, **options)
+    if not {"maxbytespertrigger", "maxfilespertrigger"} & set(map(str.lower, options)):
+        options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_TASK * parallelism(spark))
     # The file source refuses the path of a single file, but takes a pattern that matches only it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return spark.readStream.load(f"{parent}{slash}{{{name}}}", format, schema, **options)

@@ -1,57 +1,126 @@
-"""The message table: the scored history that dashboards and reports read."""
+"""The message table: the scored history that dashboards and reports read.
 
+It is an external Parquet table in Spark's catalogue, partitioned by the UTC ``day`` of the record
+time, so SQL and any other Parquet reader can use it.
+"""
+
+import hashlib
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from moodwire.schemas import STORED_MESSAGE
-from moodwire.sources.batches import Batch
+from moodwire.sources.batches import Batch, no_rows
+from moodwire.sources.partitioned import FILE, PartitionedTable, partitions_holding
 from moodwire.sources.periods import Period
-from moodwire.sources.versioned import VersionedTable
 
 
-def open_message_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The message table at ``path``, partitioned by the day of the record time."""
-    return VersionedTable(spark, path, time_column="timestamp")
+class SchemaConflict(ValueError):
+    """A write would change the type of a stored column."""
 
 
-def ensure_message_table(
-    spark: SparkSession, path: str, schema: StructType = STORED_MESSAGE
-) -> VersionedTable:
-    """Open the message table, creating it or adding columns as needed. No rows are rewritten.
+class MessageTable(PartitionedTable):
+    """The messages at ``path``. Unless one is given, the table's ``name`` follows from the path."""
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
+        super().__init__(spark, path, STORED_MESSAGE, time_column="timestamp")
+        self.name = name or f"messages_{hashlib.sha256(self._root.uri().encode()).hexdigest()[:16]}"
+        self.is_registered = spark.catalog.tableExists(self.name)
+        if self.is_registered:
+            self.schema = spark.table(self.name).drop("day").schema
+
+    def ensure(self, schema: StructType) -> None:
+        """Create the table or add its missing columns, which are null in the stored rows.
+
+        Raises ``SchemaConflict``, and leaves the table alone, if a stored column has another type.
+        """
+        if not self.is_registered:
+            self._register(schema)
+        stored = {column.name: column.dataType.simpleString() for column in self.schema}
+        for column in schema:
+            if stored.get(column.name, kind := column.dataType.simpleString()) != kind:
+                raise SchemaConflict(f"{column.name} is stored as {stored[column.name]}, not {kind}")
+        if missing := [column for column in schema if column.name not in stored]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_nullable_ddl(missing)})")
+            self.schema = self.spark.table(self.name).drop("day").schema
+
+    def write(
+        self, rows: DataFrame, batch: Batch | None = None, replacing: Collection[str] = ()
+    ) -> list[str]:
+        self.ensure(rows.schema)
+        if added := super().write(rows, batch, replacing):
+            days = (name.partition("=")[2] for name in partitions_holding(added))
+            listed = " ".join(f"PARTITION (day = '{day}')" for day in days)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
+        self.spark.catalog.refreshTable(self.name)
+        return added
+
+    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Store ``changes`` in place of the rows with their ids.
+
+        Their column ``FILE`` says where the old row lies, and is null for a new message. Only
+        those files are rewritten, so an insert writes nothing but itself.
+        """
+        if places := changes.select(FILE).distinct().collect():
+            files = [file for (file,) in places if file]
+            untouched = self.read(files).join(changes, "message_id", "left_anti")
+            merged = untouched.unionByName(changes.drop(FILE), allowMissingColumns=True)
+            self.write(merged, batch, replacing=files)
 
-    Raises ``SchemaConflict``, and leaves the table alone, if a stored column has another type.
-    """
-    table = open_message_table(spark, path)
+    def read_as_stored(self, period: Period | None = None) -> DataFrame:
+        """The rows of a period's days, with whatever columns their files have."""
+        if paths := [f"{self._root}/{day}" for day in self.partitions(period)]:
+            return self.spark.read.parquet(*paths, mergeSchema=True)
+        return no_rows(self.spark, self.schema)
+
+    def _register(self, schema: StructType) -> None:
+        """Enter the table in the catalogue; with the columns of its files, if it has any yet."""
+        self._root.make_folder()
+        self.finish_pending()
+        columns = _nullable_ddl(self.read_as_stored().schema if self.partitions() else schema)
+        location = self._root.uri().replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, day DATE) "
+            f"USING parquet PARTITIONED BY (day) LOCATION '{location}'"
+        )
+        if self.partitions():
+            self.spark.catalog.recoverPartitions(self.name)
+        self.is_registered, self.schema = True, self.spark.table(self.name).drop("day").schema
+
+
+def _nullable_ddl(columns: Collection[StructField]) -> str:
+    return StructType([StructField(column.name, column.dataType) for column in columns]).toDDL()
+
+
+def ensure_message_table(
+    spark: SparkSession, path: str, schema: StructType = STORED_MESSAGE, name: str | None = None
+) -> MessageTable:
+    """Open the message table for writing, creating it or adding columns as needed."""
+    table = MessageTable(spark, path, name)
+    table.finish_pending()
     table.ensure(schema)
     return table
 
 
 def read_messages(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:
     """The messages of a message table or of plain Parquet files; all, or those of a period."""
-    table = open_message_table(spark, path)
-    if table.version:
-        messages = table.read(period and table.days_in(period))
+    table = MessageTable(spark, path)
+    if table.is_registered:
+        messages = table.read(table.partitions(period))
+    elif table.partitions():
+        stored = table.read_as_stored(period)
+        messages = no_rows(spark, STORED_MESSAGE).unionByName(stored, allowMissingColumns=True)
     else:
         messages = spark.read.schema(STORED_MESSAGE).parquet(path)
     return messages.where(period.contains("timestamp")) if period else messages
 
 
-def load_messages(messages: DataFrame, path: str) -> VersionedTable:
+def load_messages(messages: DataFrame, path: str, name: str | None = None) -> MessageTable:
     """Append the messages that the table at ``path`` lacks, so that loading twice is harmless."""
-    table = ensure_message_table(messages.sparkSession, path, messages.schema)
-    if table.folders_per_day():
-        stored = table.read(table.days_of(messages))
+    table = ensure_message_table(messages.sparkSession, path, messages.schema, name)
+    if table.partitions():
+        stored = table.read(table.partitions_of(messages))
         messages = messages.join(stored, "message_id", "left_anti")
-    table.append(messages)
+    table.write(messages)
     return table
-
-
-def upsert_messages(
-    table: VersionedTable, changes: DataFrame, days: Collection[str], batch: Batch | None = None
-) -> None:
-    """Store ``changes`` in place of the rows with their ids, all of which lie in ``days``."""
-    if days:
-        untouched = table.read(days).join(changes, "message_id", "left_anti")
-        table.replace_days(untouched.unionByName(changes, allowMissingColumns=True), days, batch)

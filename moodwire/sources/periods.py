@@ -1,12 +1,12 @@
-"""Stretches of time by which reads of day-partitioned tables are narrowed."""
+"""Stretches of time by which reads of partitioned tables are narrowed."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.clock import DAY, micros
+from moodwire.functions.clock import DAY, HOUR, micros
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -38,10 +38,15 @@ class Period:
         """This period and everything after it."""
         return Period(self.first)
 
-    def overlaps_day(self, day: str) -> bool:
-        """Whether any instant of a UTC date, given as ISO text, lies in the period."""
-        start = micros(date.fromisoformat(day) - _EPOCH.date())
-        return self.first < start + micros(DAY) and (self.last is None or start <= self.last)
+    def reaching_back(self, by: timedelta) -> "Period":
+        """This period and a stretch before it."""
+        return Period(self.first - micros(by), self.last)
+
+    def overlaps(self, label: str) -> bool:
+        """Whether the period meets a UTC day or hour, written ``2024-03-01`` or ``2024-03-01T05``."""
+        start = micros(datetime.fromisoformat(label).replace(tzinfo=UTC) - _EPOCH)
+        end = start + micros(HOUR if "T" in label else DAY)
+        return self.first < end and (self.last is None or start <= self.last)
 
     def contains(self, column: str) -> Column:
         """A predicate that Parquet scans can check against their statistics."""

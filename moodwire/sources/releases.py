@@ -23,6 +23,11 @@ def new_release(spark: SparkSession, root: str) -> Iterator[str]:
         yield str(draft)
 
 
+def has_releases(spark: SparkSession, root: str) -> bool:
+    """Whether anything has been released in a folder."""
+    return bool(SharedPath(spark, root).children(_PREFIX))
+
+
 def latest_release(spark: SparkSession, root: str) -> str:
     """The path of the newest complete release."""
     names = SharedPath(spark, root).children(_PREFIX)

@@ -6,36 +6,37 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from moodwire.operators.records import decode_scored_records
+from moodwire.plans.costly import on_all_cores
 from moodwire.plans.groups import newest
 from moodwire.plans.joins import within_id_range
 from moodwire.plans.lineage import cached
 from moodwire.schemas import STORED_MESSAGE
 from moodwire.sources.batches import Batch, write_batch
-from moodwire.sources.messages import ensure_message_table, upsert_messages
-from moodwire.streaming.runner import Run, for_each_parsed_batch
+from moodwire.sources.messages import ensure_message_table
+from moodwire.sources.partitioned import FILE
+from moodwire.streaming.runner import Run, for_each_batch
 
 
 def catch_up_history(records: DataFrame, table_path: str, rejects: str, run: Run) -> StreamingQuery:
     """Upsert scored records into the message table; a message's greatest ``record_id`` wins.
 
     Rows written here remember their ``record_id`` and have the ``origin`` inserted or updated.
-    Records without a key, a readable value or a time go to the folder ``rejects``.
+    Records without a key, a readable value or a time go to the folder ``rejects``. New messages
+    are appended, and an update rewrites only the file that holds its message.
     """
     table = ensure_message_table(records.sparkSession, table_path)
     table.ensure(StructType.fromDDL("record_id bigint, origin string"))
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        ignored = rows.dropna(subset=["problem"]).select(*records.columns, "problem")
-        write_batch(ignored, rejects, batch)
-        usable = rows.where(F.isnull("problem")).select(*STORED_MESSAGE.names, "record_id")
-        stored = within_id_range(table.read(), usable)
-        with cached(_winners(usable, stored)) as changes:
-            # A record may move its message to another day, so the old day is rewritten too.
-            times = F.explode(F.array_compact(F.array("timestamp", "stored.timestamp")))
-            days = table.days_of(changes.select(times.alias("timestamp")))
-            upsert_messages(table, changes.drop("stored"), days, batch)
+        with cached(_decode(on_all_cores(rows))) as decoded:
+            ignored = decoded.dropna(subset=["problem"]).select(*records.columns, "problem")
+            write_batch(ignored, rejects, batch)
+            usable = decoded.where(F.isnull("problem")).select(*STORED_MESSAGE.names, "record_id")
+            stored = within_id_range(table.read(located=True), usable)
+            with cached(_winners(usable, stored)) as changes:
+                table.upsert(changes, batch)
 
-    return for_each_parsed_batch(records, _decode, merge, run)
+    return for_each_batch(records, merge, run)
 
 
 def _decode(records: DataFrame) -> DataFrame:
@@ -49,13 +50,14 @@ def _decode(records: DataFrame) -> DataFrame:
 
 def _winners(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Each message's newest record, if it is newer than the one behind the ``stored`` row."""
-    before = F.struct("timestamp", "record_id", "origin").alias("stored")
+    before = F.struct("record_id", "origin").alias("stored")
     origin = F.when(F.isnull("stored"), "inserted").otherwise(
         F.coalesce("stored.origin", F.lit("updated"))
     )
     return (
         newest(records, ["message_id"], ["record_id"])
-        .join(stored.select("message_id", before), "message_id", "left")
+        .join(stored.select("message_id", FILE, before), "message_id", "left")
         .where(F.isnull("stored.record_id") | (F.col("record_id") > F.col("stored.record_id")))
         .withColumn("origin", origin)
+        .drop("stored")
     )

@@ -4,19 +4,26 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.analytics.reach import chatter_sketch
-from moodwire.functions.clock import MINUTE, bucket_start, common_step, interval
+from moodwire.functions.clock import MINUTE, bucket_start, common_step, interval, shifted
 from moodwire.functions.scores import MOOD_TOTALS, mean_sentiment, mood_totals, sums
 from moodwire.operators.metrics import DASHBOARD_SPAN
+from moodwire.operators.records import is_new_message
+from moodwire.plans.lineage import cached
 from moodwire.plans.spans import slot_spans, with_session
 from moodwire.schemas import CHATTER
 from moodwire.sources.batches import Batch
 from moodwire.sources.periods import Period
-from moodwire.sources.upserts import KeyedTable, SummaryTable
+from moodwire.sources.summaries import KeyedTable, SummaryTable
 from moodwire.streaming.live_view import LiveView
-from moodwire.streaming.runner import Run, for_each_batch
+
+_ROLES = ("is_subscriber", "is_mod", "is_vip")
+
+
+def _mood_totals(messages: DataFrame) -> list[Column]:
+    """``mood_totals`` in which a correction adds its score but no message."""
+    return [F.count_if(is_new_message(messages)).alias("messages"), *mood_totals()[1:]]
 
 
 class ChatterSessions(LiveView):
@@ -37,63 +44,68 @@ class ChatterSessions(LiveView):
             time_column="ended_at",
         )
 
-    def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
-        named = stream.dropna(subset=CHATTER).select(*CHATTER, "timestamp", "sentiment")
-        return for_each_batch(named, self._absorb, run)
-
     def read(self) -> DataFrame:
         sessions = self._sessions.read().withColumn("avg_sentiment", mean_sentiment())
         return sessions.drop("scored", "sentiment_sum")
 
-    def _absorb(self, messages: DataFrame, batch: Batch) -> None:
-        reachable = Period.of(messages, "timestamp", margin=self._gap).onwards()
-        chatters = messages.select(*CHATTER).distinct()
-        stored = self._sessions.read(reachable).join(chatters, list(CHATTER), "left_semi")
-        arrived = slot_spans(messages, CHATTER, self._gap, *mood_totals()).drop("slot")
-        merged = (
-            with_session(arrived.unionByName(stored), CHATTER, self._gap)
-            .groupBy(*CHATTER, F.col("session").alias("started_at"))
-            .agg(F.max("ended_at").alias("ended_at"), *sums(*MOOD_TOTALS))
-        )
-        self._sessions.upsert(merged, batch, replacing=stored)
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        spans = slot_spans(rows.dropna(subset=CHATTER), CHATTER, self._gap, *_mood_totals(rows))
+        with cached(spans.drop("slot")) as arrived:
+            reachable = Period.of(arrived, "started_at", margin=self._gap).onwards()
+            earliest = arrived.groupBy(*CHATTER).agg(F.min("started_at").alias("earliest"))
+            stored = (
+                self._sessions.read(reachable, among=arrived.select(*CHATTER))
+                .join(earliest, list(CHATTER))
+                .where(shifted("ended_at", self._gap) >= F.col("earliest"))
+                .drop("earliest")
+            )
+            merged = (
+                with_session(arrived.unionByName(stored), CHATTER, self._gap)
+                .groupBy(*CHATTER, F.col("session").alias("started_at"))
+                .agg(F.max("ended_at").alias("ended_at"), *sums(*MOOD_TOTALS))
+            )
+            self._sessions.upsert(merged, batch, replacing=stored)
+
+
+def _merge_profiles(parts: DataFrame) -> DataFrame:
+    latest = (F.max(column).alias(column) for column in ("last_seen", *_ROLES))
+    first_seen = F.min("first_seen").alias("first_seen")
+    return parts.groupBy(*CHATTER).agg(first_seen, *latest, *sums(*MOOD_TOTALS))
 
 
 class ChatterProfiles(LiveView):
     """Activity, mood and current roles of every chatter in every channel.
 
-    The running figures are a streaming aggregate, with one small state row per profile.
+    A batch appends its own part of each profile that it touches, and reads nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._profiles = KeyedTable(
-            spark,
-            path,
+        dated = "struct<timestamp: timestamp, message_id: bigint, flag: boolean>"
+        schema = (
             "channel string, chatter_name string, first_seen timestamp, last_seen timestamp, "
-            "messages bigint, avg_sentiment double, is_subscriber boolean, is_mod boolean, "
-            "is_vip boolean",
-            keys=CHATTER,
-        )
+            "messages bigint, scored bigint, sentiment_sum double, "
+        ) + ", ".join(f"{role} {dated}" for role in _ROLES)
+        self._profiles = SummaryTable(spark, path, schema, _merge_profiles)
 
-    def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
-        def newest_known(flag: str) -> Column:
-            written = F.when(F.isnotnull(flag), F.struct("timestamp", "message_id"))
-            return F.max_by(flag, written).alias(flag)
-
-        profiles = (
-            stream.dropna(subset=CHATTER)
-            .groupBy(*CHATTER)
-            .agg(
-                F.min("timestamp").alias("first_seen"),
-                F.max("timestamp").alias("last_seen"),
-                F.count("*").alias("messages"),
-                F.avg("sentiment").alias("avg_sentiment"),
-                *map(newest_known, ["is_subscriber", "is_mod", "is_vip"]),
-            )
-        )
-        return for_each_batch(profiles, self._profiles.upsert, run, "update", single_pass=True)
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        def newest_known(role: str) -> Column:
+            dated = F.struct("timestamp", "message_id", F.col(role).alias("flag"))
+            return F.max(F.when(F.isnotnull(role), dated)).alias(role)
+
+        seen = F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+        chatters = rows.dropna(subset=CHATTER).groupBy(*CHATTER)
+        parts = chatters.agg(*seen, *_mood_totals(rows), *map(newest_known, _ROLES))
+        self._profiles.upsert(parts, batch)
 
     def read(self) -> DataFrame:
-        return self._profiles.read()
+        return self._profiles.read().select(
+            *CHATTER,
+            "first_seen",
+            "last_seen",
+            "messages",
+            mean_sentiment().alias("avg_sentiment"),
+            *(F.col(role)["flag"].alias(role) for role in _ROLES),
+        )
 
 
 def _unite_sketches(windows: DataFrame) -> DataFrame:
@@ -119,16 +131,13 @@ class LiveAudience(LiveView):
         self._span, self._every = span, every
         self._windows = SummaryTable(spark, path, schema, _unite_sketches, "window_end")
 
-    def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
-        channel = F.col("channel.name").alias("channel")
-        events = stream.select(channel, "author.display_name", "timestamp").dropna()
-        return for_each_batch(events, self._absorb, run, single_pass=True)
-
     def read(self) -> DataFrame:
         windows = self._windows.read().withColumn("chatters", F.hll_sketch_estimate("sketch"))
         return windows.drop("sketch")
 
-    def _absorb(self, events: DataFrame, batch: Batch) -> None:
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        channel = F.col("channel.name").alias("channel")
+        events = rows.select(channel, "author.display_name", "timestamp").dropna()
         pane = bucket_start("timestamp", common_step(self._span, self._every)).alias("pane")
         windows = (
             events.groupBy("channel", pane)

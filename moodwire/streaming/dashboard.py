@@ -4,26 +4,32 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.functions.clock import bucket_start, micros
+from moodwire.functions.clock import bucket_start, common_step, micros
 from moodwire.functions.scores import mean_sentiment, sums
 from moodwire.operators.metrics import BUCKET, DASHBOARD_SPAN
-from moodwire.operators.trailing import LATENESS, TOTALS, window_figures, window_totals
+from moodwire.operators.records import is_new_message
+from moodwire.operators.trailing import (
+    LATENESS,
+    TOTALS,
+    pane_totals,
+    window_figures,
+    windows_from_panes,
+)
 from moodwire.plans.lineage import cached
 from moodwire.plans.ordered import with_preceding
 from moodwire.schemas import STORED_MESSAGE
-from moodwire.sources.batches import Batch, read_batches, write_batch
-from moodwire.sources.upserts import SummaryTable
-from moodwire.sources.versioned import VersionedTable
+from moodwire.sources.batches import Batch, read_batches, read_previous_batch, write_batch
+from moodwire.sources.periods import Period
+from moodwire.sources.summaries import SummaryTable
 from moodwire.streaming.live_view import LiveView
-from moodwire.streaming.runner import Run, for_each_batch
 
 
 class LiveDashboard(LiveView):
     """Each channel's figures for windows of ``span`` that start ``every`` so often.
 
-    Open windows are visible at once, and a late row corrects all windows that it lies in.
+    Open windows are visible at once, and a late row corrects all windows that it lies in. The table
+    holds panes, the stretches that windows have in common, so a message changes one stored row.
     """
 
     def __init__(
@@ -35,22 +41,22 @@ class LiveDashboard(LiveView):
     ) -> None:
         totals = (f"{name} {'double' if name.endswith('_sum') else 'bigint'}" for name in TOTALS)
         self._span, self._every = span, every
-        self._windows = SummaryTable(
+        self._panes = SummaryTable(
             spark,
             path,
-            f"channel string, window_end timestamp, {', '.join(totals)}",
-            fold=lambda rows: rows.groupBy("channel", "window_end").agg(*sums(*TOTALS)),
-            time_column="window_end",
+            f"channel string, pane_start timestamp, {', '.join(totals)}",
+            fold=lambda rows: rows.groupBy("channel", "pane_start").agg(*sums(*TOTALS)),
+            time_column="pane_start",
         )
 
-    def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
-        return for_each_batch(stream, self._absorb, run, single_pass=True)
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        self._panes.upsert(pane_totals(rows, common_step(self._span, self._every)), batch)
 
-    def read(self) -> DataFrame:
-        return window_figures(self._windows.read())
-
-    def _absorb(self, messages: DataFrame, batch: Batch) -> None:
-        self._windows.upsert(window_totals(messages, self._span, self._every), batch)
+    def read(self, period: Period | None = None) -> DataFrame:
+        """All windows, or those that end in a period, for which only its own hours are opened."""
+        panes = self._panes.read(period and period.reaching_back(self._span))
+        figures = window_figures(windows_from_panes(panes, self._span, self._every))
+        return figures.where(period.contains("window_end")) if period else figures
 
 
 class OnTimeMetrics(LiveView):
@@ -58,13 +64,14 @@ class OnTimeMetrics(LiveView):
 
     A row is late if one with a smaller ``message_id`` is more than ``lateness`` ahead of it. A
     Spark watermark moves only between batches and discards what it rejects; this rule gives the
-    same answer wherever batches are cut, provided that they arrive in id order.
+    same answer wherever batches are cut, provided that they arrive in id order. Corrections come
+    too late by nature and are passed over.
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness: timedelta = LATENESS) -> None:
         totals = sums("on_time", "late", "scored", "sentiment_sum")
-        self._spark, self._lateness, self._late_folder = spark, lateness, f"{path}/late"
-        self._clock = VersionedTable(spark, f"{path}/clock")
+        self._spark, self._lateness = spark, lateness
+        self._late_folder, self._clock_folder = f"{path}/late", f"{path}/clock"
         self._buckets = SummaryTable(
             spark,
             f"{path}/buckets",
@@ -74,9 +81,6 @@ class OnTimeMetrics(LiveView):
             time_column="bucket_start",
         )
 
-    def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
-        return for_each_batch(stream, self._absorb, run)
-
     def read(self) -> DataFrame:
         buckets = self._buckets.read().withColumn("avg_sentiment", mean_sentiment())
         return buckets.drop("scored", "sentiment_sum")
@@ -85,12 +89,14 @@ class OnTimeMetrics(LiveView):
         """The messages that came too late, whole."""
         return read_batches(self._spark, self._late_folder, STORED_MESSAGE)
 
-    def _absorb(self, messages: DataFrame, batch: Batch) -> None:
-        # The clock is committed last, so a replayed batch is judged by the same earlier time.
-        if self._clock.holds(batch):
-            return
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(rows.where(is_new_message(rows)).select(*STORED_MESSAGE.names)) as messages:
+            self._judge(messages, batch)
+
+    def _judge(self, messages: DataFrame, batch: Batch) -> None:
         time = F.unix_micros("timestamp")
-        before_batch = F.lit(self._clock.read().first()["reached"] if self._clock.version else None)
+        clock = read_previous_batch(self._spark, self._clock_folder, batch, "reached bigint").first()
+        before_batch = F.lit(clock and clock["reached"])
         is_late = F.greatest("reached", before_batch, time) > time + micros(self._lateness)
         narrow = messages.select("message_id", "channel", "timestamp", "sentiment")
         timed = with_preceding(narrow, [], ["message_id"], reached=(F.max, time))
@@ -99,7 +105,7 @@ class OnTimeMetrics(LiveView):
             write_batch(late, self._late_folder, batch)
             self._buckets.upsert(_count_by_lateness(judged), batch)
         reached = F.greatest(F.max(time), before_batch).alias("reached")
-        self._clock.replace(messages.agg(reached), batch)
+        write_batch(messages.agg(reached), self._clock_folder, batch)
 
 
 def _count_by_lateness(judged: DataFrame) -> DataFrame:

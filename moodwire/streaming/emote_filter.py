@@ -5,32 +5,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from moodwire.operators.emotes import EmoteMatcher, parse_dictionary_files
+from moodwire.operators.emotes import (
+    Dictionary,
+    MatcherCache,
+    ReloadingMatcher,
+    parse_dictionary_files,
+)
 from moodwire.operators.records import decode_records
 from moodwire.plans.lineage import cached
 from moodwire.plans.ordered import with_global_version
-from moodwire.schemas import TABLES, TOPIC_RECORD
+from moodwire.schemas import TOPIC_RECORD
 from moodwire.sources.batches import Batch, read_batches, write_batch
 from moodwire.sources.periods import Period
 from moodwire.sources.topics import Topic
-from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch
+from moodwire.streaming.redeliveries import RecordKey
+from moodwire.streaming.runner import Run, for_each_batch
 
-_KEPT_RECORD = StructType([*TOPIC_RECORD, TABLES["dictionary_files"]["file_id"]])
+_FILE = "file_id bigint, written_at timestamp, names array<string>"
 
 
 def filter_emotes(
-    records: DataFrame, dictionary: DataFrame, topic: Topic, run: Run, per_channel: bool = False
+    records: DataFrame, dictionary: Dictionary, topic: Topic, run: Run, per_channel: bool = False
 ) -> StreamingQuery:
-    """Filter by a dictionary that is loaded once. Unreadable records pass."""
-    matcher = EmoteMatcher(dictionary, "channel" if per_channel else None)
+    """Filter by a dictionary, or by the newest that a function loads. Unreadable records pass."""
+    matchers = ReloadingMatcher(dictionary, "channel" if per_channel else None)
 
     def forward(rows: DataFrame, batch: Batch) -> None:
-        topic.publish(matcher.drop(decode_records(rows, ["channel", "content"])), batch)
+        topic.publish(matchers.current().drop(decode_records(rows, ["channel", "content"])), batch)
 
-    once = drop_redeliveries(records, "message_id", run)
-    return for_each_batch(once, forward, run, single_pass=matcher.is_inline)
+    return for_each_batch(records, forward, run, RecordKey())
 
 
 def filter_with_live_dictionary(
@@ -38,38 +42,49 @@ def filter_with_live_dictionary(
 ) -> StreamingQuery:
     """Filter each record by the dictionary file that was in force at its own timestamp.
 
-    ``load_files`` is called for every batch, so new files take effect without a restart. The
-    folder ``journal`` gets each batch's ``kept`` records with the file that judged them, and the
-    half-written files that it ``skipped``. The topic is fed from the journal, so a replay repeats
-    the first verdicts even if more files have landed since.
+    ``load_files`` is called for every batch, so new files take effect without a restart. Each is
+    copied to the folder ``journal`` when it is first seen, and so outlives being overwritten.
+    Half-written ones are reported there as ``skipped``. The topic is fed by the journal's verdicts,
+    so a replay repeats the first ones even if more files have landed since.
     """
+    matchers = MatcherCache(scope="version")
 
     def forward(rows: DataFrame, batch: Batch) -> None:
-        files, period = parse_dictionary_files(load_files()), Period.of(rows, "timestamp")
-        broken = _in_force_during(files, period).where(F.isnull("names")).drop("names")
-        write_batch(broken, f"{journal}/skipped", batch, format="json")
-        with cached(_in_force_during(files.dropna(subset=["names"]), period)) as versions:
-            kept = write_batch(_judge(rows, versions), f"{journal}/kept", batch)
-        topic.publish(kept, batch)
+        files = _remember(load_files(), journal, batch)
+        with cached(rows), cached(_in_force(files, Period.of(rows, "timestamp"))) as versions:
+            matcher = matchers.matcher_for(versions.withColumn("name", F.explode("names")))
+            messages = decode_records(with_global_version(rows, _starts(versions)), ["content"])
+            verdicts = matcher.drop(messages).select("message_id", F.col("version").alias("file_id"))
+            kept = write_batch(verdicts, f"{journal}/kept", batch)
+            topic.publish(rows.join(kept, "message_id", "left_semi"), batch)
 
-    once = drop_redeliveries(records.select(*TOPIC_RECORD.names), "message_id", run)
-    return for_each_batch(once, forward, run)
+    return for_each_batch(records.select(*TOPIC_RECORD.names), forward, run, RecordKey())
 
 
-def read_kept_records(spark: SparkSession, journal: str) -> DataFrame:
-    """Every record that the live filter has forwarded, with the ``file_id`` that judged it."""
-    return read_batches(spark, f"{journal}/kept", _KEPT_RECORD)
+def read_verdicts(spark: SparkSession, journal: str) -> DataFrame:
+    """The ``message_id`` of each record that the live filter kept, and the ``file_id`` it used."""
+    return read_batches(spark, f"{journal}/kept", "message_id bigint, file_id bigint")
 
 
-def _in_force_during(files: DataFrame, period: Period) -> DataFrame:
-    """The files written during a period, and the last one before it."""
-    earlier = files.where(~period.onwards().contains("written_at"))
-    at_start = earlier.orderBy(F.desc("written_at"), F.desc("file_id")).limit(1)
-    return files.where(period.contains("written_at")).unionByName(at_start)
+def _remember(files: DataFrame, journal: str, batch: Batch) -> DataFrame:
+    """Journal the files that are new, and return all complete ones that were ever seen."""
+    spark, folder = files.sparkSession, f"{journal}/files"
+    unseen = files.join(read_batches(spark, folder, _FILE), "file_id", "left_anti")
+    if not unseen.isEmpty():
+        new = parse_dictionary_files(unseen)
+        write_batch(new.where(F.isnull("names")), f"{journal}/skipped", batch, format="json")
+        write_batch(new, folder, batch)
+    complete = read_batches(spark, folder, _FILE).dropna(subset=["names"])
+    return complete.toDF("version", "valid_from", "names")
 
 
-def _judge(records: DataFrame, files: DataFrame) -> DataFrame:
-    versions = files.withColumnsRenamed({"file_id": "version", "written_at": "valid_from"})
-    matcher = EmoteMatcher(versions.withColumn("name", F.explode("names")), scope="version")
-    messages = decode_records(with_global_version(records, versions), ["content"])
-    return matcher.drop(messages).select(*TOPIC_RECORD.names, F.col("version").alias("file_id"))
+def _starts(versions: DataFrame) -> DataFrame:
+    return versions.select("version", "valid_from").distinct()
+
+
+def _in_force(versions: DataFrame, period: Period) -> DataFrame:
+    """The versions written during a period, and the last one before it."""
+    earlier = versions.where(~period.onwards().contains("valid_from"))
+    at_start = earlier.agg(F.max(F.struct("valid_from", "version"))["version"].alias("version"))
+    during = versions.where(period.contains("valid_from"))
+    return during.unionByName(earlier.join(at_start, "version"))

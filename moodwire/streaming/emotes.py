@@ -1,6 +1,7 @@
 """Live views of emotes: which ones lead, and which ones the catalogues list."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from moodwire.functions.scores import sums
 from moodwire.operators.catalogues import FETCH_ORDER, GLOBAL, good_catalogues
 from moodwire.operators.emotes import EmoteMatcher
 from moodwire.operators.records import decode_records
+from moodwire.plans.costly import on_all_cores
 from moodwire.plans.groups import newest, top_k
 from moodwire.plans.lineage import cached
 from moodwire.sources.batches import Batch
-from moodwire.sources.periods import Period
-from moodwire.sources.upserts import KeyedTable, SummaryTable
+from moodwire.sources.dictionary import tracked_dictionary
+from moodwire.sources.summaries import KeyedTable, SummaryTable
 from moodwire.streaming.live_view import LiveView
-from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch, for_each_parsed_batch
+from moodwire.streaming.redeliveries import RecordKey
+from moodwire.streaming.runner import Run
 
 _WINDOW = ["channel", "window_start"]
 _ENTRY = ["channel", "provider", "name"]
@@ -50,34 +53,27 @@ class TrendingEmotes(LiveView):
             time_column="window_start",
         )
 
-    def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
-        matcher = EmoteMatcher(self._dictionary, "channel")
-
-        def count(records: DataFrame, batch: Batch) -> None:
-            messages = decode_records(records, ["channel", "content"]).dropna(subset=["channel"])
-            counts = (
-                matcher.occurrences(messages)
-                .withColumn("window_start", bucket_start("timestamp", self._width))
-                .groupBy(*_WINDOW, "name")
-                .agg(F.count("*").alias("messages"))
-            )
-            with cached(counts):
-                self._absorb(counts, batch)
-
-        records = stream.select("message_id", "value", "timestamp")
-        once = drop_redeliveries(records, "message_id", run)
-        return for_each_batch(once, count, run, single_pass=matcher.is_inline)
+    @cached_property
+    def _matcher(self) -> EmoteMatcher:
+        return EmoteMatcher(self._dictionary, "channel")
+
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        messages = decode_records(rows, ["channel", "content"]).dropna(subset=["channel"])
+        counts = (
+            self._matcher.occurrences(messages)
+            .withColumn("window_start", bucket_start("timestamp", self._width))
+            .groupBy(*_WINDOW, "name")
+            .agg(F.count("*").alias("messages"))
+        )
+        with cached(counts):
+            self._counts.upsert(counts, batch)
+            changed = self._counts.read_at(counts.select("window_start"), counts.select(*_WINDOW))
+            leaders = top_k(changed, _WINDOW, [F.desc("messages"), "name"], self._top)
+            self._leaders.upsert(leaders, batch)
 
     def read(self) -> DataFrame:
         return self._leaders.read()
 
-    def _absorb(self, counts: DataFrame, batch: Batch) -> None:
-        self._counts.upsert(counts, batch)
-        totals = self._counts.read(Period.of(counts, "window_start"))
-        changed = totals.join(counts.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
-        leaders = top_k(changed, _WINDOW, [F.desc("messages"), "name"], self._top)
-        self._leaders.upsert(leaders, batch)
-
 
 def _with_catalogue(rows: DataFrame) -> DataFrame:
     """Add a join key under which the null channel of the global catalogue equals itself."""
@@ -100,37 +96,29 @@ class LiveDictionary(LiveView):
 
     def __init__(self, spark: SparkSession, path: str, deployed: DataFrame) -> None:
         self._deployed = deployed.where(F.col("name") != "").select(*_ENTRY).distinct()
-        self._names = KeyedTable(
-            spark,
-            path,
-            "channel string, provider string, name string, response_id bigint, added boolean, "
-            "fetched_at timestamp",
-            keys=_ENTRY,
-        )
-
-    def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
-        if not self._names.version:
-            unfetched = {
-                "response_id": F.lit(None).cast("long"),
-                "fetched_at": F.lit(None).cast("timestamp"),
-                "added": F.lit(False),
-            }
-            self._names.upsert(self._deployed.withColumns(unfetched))
-        return for_each_parsed_batch(stream, _newest_catalogues, self._absorb, run)
+        self._names = tracked_dictionary(spark, path)
 
-    def read(self) -> DataFrame:
-        return self._names.read().dropna(subset=["name"]).drop("fetched_at")
-
-    def _absorb(self, catalogues: DataFrame, batch: Batch) -> None:
-        stored = _with_catalogue(self._names.read())
-        fetch = F.struct(*FETCH_ORDER)
-        in_force = stored.where(F.isnull("name")).select("catalogue", fetch.alias("in_force"))
-        is_newer = F.isnull("in_force") | (fetch > F.col("in_force"))
-        fresh = catalogues.join(in_force, "catalogue", "left").where(is_newer)
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
         known = _with_catalogue(self._deployed).select("catalogue", "name", F.lit(1).alias("known"))
         names = (
-            fresh.withColumn("name", F.explode(F.concat("names", F.array(F.lit(None)))))
+            _newest_catalogues(on_all_cores(rows))
+            .withColumn("name", F.explode(F.concat("names", F.array(F.lit(None)))))
             .join(known, ["catalogue", "name"], "left")
             .withColumn("added", F.isnull("known"))
         )
-        self._names.upsert(names, batch, replacing=stored.join(fresh, "catalogue", "left_semi"))
+        # A catalogue lies in one file, so no reader can see half of it.
+        self._names.upsert(names.repartition("catalogue"), batch)
+
+    def follow(
+        self, stream: DataFrame, run: Run, once_by: RecordKey | None = None
+    ) -> StreamingQuery:
+        unfetched = {
+            "response_id": F.lit(None).cast("long"),
+            "fetched_at": F.lit(None).cast("timestamp"),
+            "added": F.lit(False),
+        }
+        self._names.upsert(self._deployed.withColumns(unfetched), Batch("deployed", 0))
+        return super().follow(stream, run, once_by)
+
+    def read(self) -> DataFrame:
+        return self._names.read().dropna(subset=["name"]).drop("fetched_at")

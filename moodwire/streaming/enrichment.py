@@ -1,99 +1,108 @@
 """Scoring live chat, with landed replies, with a caller's scorer or with the lexicon."""
 
 from collections.abc import Callable
-from typing import Literal
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from moodwire.operators.emotes import EmoteMatcher
+from moodwire.functions.clock import MINUTE
+from moodwire.operators.emotes import Dictionary, ReloadingMatcher
 from moodwire.operators.ingest import keep_post_requests, requests_as_records
 from moodwire.operators.records import decode_records
-from moodwire.operators.replies import score_with_replies
-from moodwire.operators.scoring import Scorer, score_messages
+from moodwire.operators.replies import replies_to, score_with_replies
 from moodwire.plans.costly import on_all_cores
-from moodwire.plans.joins import within_id_range
-from moodwire.schemas import STORED_MESSAGE
+from moodwire.plans.lineage import cached
+from moodwire.schemas import STORED_MESSAGE, TABLES
+from moodwire.sources.batches import Batch, read_previous_batch, write_batch
+from moodwire.sources.landed import read_files
 from moodwire.sources.messages import ensure_message_table
 from moodwire.sources.topics import Topic
-from moodwire.streaming.runner import Run, drop_redeliveries
-from moodwire.streaming.sinks import score_and_deliver
+from moodwire.streaming.redeliveries import RecordKey
+from moodwire.streaming.runner import Run, for_each_batch
+from moodwire.streaming.sinks import deliver
 
-_ENRICHED_MESSAGE = StructType([*STORED_MESSAGE, StructField("unscored", BooleanType())])
+AddScores = Callable[[DataFrame], DataFrame]
 
+PATIENCE = 2 * MINUTE
 
-def _enrich(
-    records: DataFrame,
-    add_scores: Callable[[DataFrame], DataFrame],
-    table_path: str,
-    topic: Topic,
-    run: Run,
-    single_pass: bool = False,
-) -> StreamingQuery:
-    """Score each record once, marking those that got no score as ``unscored``."""
-    table = ensure_message_table(records.sparkSession, table_path, _ENRICHED_MESSAGE)
+_ENRICHED_MESSAGE = StructType([*STORED_MESSAGE, StructField("unscored", BooleanType())])
+_RECORD = ("message_id", "value", "timestamp")
 
-    def score(rows: DataFrame) -> DataFrame:
-        return add_scores(rows).select(*STORED_MESSAGE.names, F.isnull("emotion").alias("unscored"))
 
-    once = drop_redeliveries(records.select("message_id", "value", "timestamp"), "message_id", run)
-    return score_and_deliver(once, score, table, topic, run, single_pass)
+def _as_stored(scored: DataFrame) -> DataFrame:
+    return scored.select(*STORED_MESSAGE.names, F.isnull("emotion").alias("unscored"))
 
 
 def enrich_with_replies(
     records: DataFrame,
-    load_responses: Callable[[], DataFrame],
+    responses_path: str,
     table_path: str,
     topic: Topic,
     run: Run,
+    patience: timedelta = PATIENCE,
 ) -> StreamingQuery:
-    """Attach the model replies that have landed by the time each batch runs.
+    """Attach the model replies that land at ``responses_path``.
 
-    ``jobs.history.apply_late_replies`` later fills in those that had not.
+    A message without a usable reply is held back until one lands. If ``patience`` runs out first,
+    the next batch stores it as ``unscored``, for ``jobs.history.apply_late_replies`` to correct.
     """
+    spark, waiting = records.sparkSession, f"{run.checkpoint}/waiting"
+    table = ensure_message_table(spark, table_path, _ENRICHED_MESSAGE)
+
+    def responses(streaming: bool = False) -> DataFrame:
+        return read_files(spark, responses_path, TABLES["model_responses"], streaming=streaming)
 
-    def add_scores(rows: DataFrame) -> DataFrame:
-        return score_with_replies(decode_records(rows), within_id_range(load_responses(), rows))
+    def enrich(rows: DataFrame, batch: Batch) -> None:
+        now = datetime.now(UTC)
+        arrived = rows.withColumn("deadline", F.lit(now + patience))
+        held = read_previous_batch(spark, waiting, batch, arrived.schema)
+        with cached(arrived.union(held)) as due:
+            scored = score_with_replies(decode_records(due), replies_to(due, responses()))
+            ready = scored.where(F.isnotnull("emotion") | (F.col("deadline") <= now))
+            stored = deliver(_as_stored(ready), table, topic, batch)
+            write_batch(due.join(stored, "message_id", "left_anti"), waiting, batch)
 
-    return _enrich(records, add_scores, table_path, topic, run)
+    # The replies add no rows to the stream. They are in it so that their landing starts a batch.
+    landings = responses(streaming=True).select("message_id").where(F.lit(False))
+    stream = records.select(*_RECORD).unionByName(landings, allowMissingColumns=True)
+    return for_each_batch(stream, enrich, run, RecordKey())
 
 
 def enrich_with_scorer(
-    records: DataFrame,
-    scorer: Scorer,
-    table_path: str,
-    topic: Topic,
-    run: Run,
-    on_error: Literal["flag", "raise"] = "flag",
-    calls_per_task: int = 1,
+    records: DataFrame, add_scores: AddScores, table_path: str, topic: Topic, run: Run
 ) -> StreamingQuery:
-    """Call ``scorer`` for each non-blank message. One that it fails on is stored as unscored."""
+    """Score each record once, as a ``TextScorer`` does. One that gets no score is ``unscored``."""
+    table = ensure_message_table(records.sparkSession, table_path, _ENRICHED_MESSAGE)
 
-    def add_scores(rows: DataFrame) -> DataFrame:
-        return score_messages(decode_records(rows), scorer, on_error, calls_per_task)
+    def enrich(rows: DataFrame, batch: Batch) -> None:
+        with cached(decode_records(rows).drop("value")) as messages:
+            deliver(_as_stored(add_scores(messages)), table, topic, batch)
 
-    return _enrich(records, add_scores, table_path, topic, run, single_pass=True)
+    return for_each_batch(records.select(*_RECORD), enrich, run, RecordKey())
 
 
 def run_pipeline(
     requests: DataFrame,
-    dictionary: DataFrame,
-    add_scores: Callable[[DataFrame], DataFrame],
+    dictionary: Dictionary,
+    add_scores: AddScores,
     table_path: str,
     topic: Topic,
     run: Run,
 ) -> StreamingQuery:
     """The whole message path as one job: POST gate, emote filter, scoring and both outputs.
 
-    ``add_scores`` adds ``sentiment`` and ``emotion`` to messages, as a ``LexiconScorer`` does.
+    ``dictionary`` may be a function that loads the newest one, which each batch then uses.
+    ``add_scores`` adds ``sentiment`` and ``emotion``: a ``LexiconScorer`` or a ``TextScorer``.
     """
-    table = ensure_message_table(requests.sparkSession, table_path)
-    matcher = EmoteMatcher(dictionary)
+    table = ensure_message_table(requests.sparkSession, table_path, _ENRICHED_MESSAGE)
+    matchers = ReloadingMatcher(dictionary)
 
-    def score(rows: DataFrame) -> DataFrame:
+    def process(rows: DataFrame, batch: Batch) -> None:
         messages = decode_records(requests_as_records(keep_post_requests(on_all_cores(rows))))
-        return add_scores(matcher.drop(messages)).select(*STORED_MESSAGE.names)
+        with cached(matchers.current().drop(messages).drop("value", "payload_time")) as kept:
+            deliver(_as_stored(add_scores(kept)), table, topic, batch)
 
-    return score_and_deliver(requests, score, table, topic, run, single_pass=True)
+    return for_each_batch(requests, process, run)

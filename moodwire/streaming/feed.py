@@ -3,23 +3,29 @@
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.operators.feed import FEED_LINE, chat_feed
 from moodwire.sources.batches import Batch, read_batches, write_batch
-from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch
+from moodwire.streaming.redeliveries import RecordKey
+from moodwire.streaming.runner import Run, for_each_batch
 
 
 def publish_feed(records: DataFrame, folder: str, zone: ZoneInfo, run: Run) -> StreamingQuery:
-    """Append a display-ready line to ``folder`` for each record of the scored topic."""
+    """Append a display-ready line to ``folder`` for each record of the scored topic.
+
+    The line of a correction names the record that it ``replaces``.
+    """
 
     def append(rows: DataFrame, batch: Batch) -> None:
         write_batch(chat_feed(rows, zone.key), folder, batch)
 
-    once = drop_redeliveries(records.select("record_id", "value"), "record_id", run)
-    return for_each_batch(once, append, run, single_pass=True)
+    return for_each_batch(records, append, run, RecordKey("record_id", "published_at"))
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """All feed lines so far."""
-    return read_batches(spark, folder, FEED_LINE)
+    """All feed lines so far, but for those that a correction has replaced."""
+    lines = read_batches(spark, folder, f"{FEED_LINE}, replaces bigint")
+    replaced = lines.select(F.col("replaces").alias("record_id")).dropna()
+    return lines.join(replaced, "record_id", "left_anti").drop("replaces")

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from moodwire.operators import ingest
 from moodwire.operators.records import encode_wire_messages
 from moodwire.plans.costly import on_all_cores
+from moodwire.plans.lineage import cached
 from moodwire.sources.batches import Batch, write_batch
 from moodwire.sources.topics import Topic
-from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch
+from moodwire.streaming.redeliveries import RecordKey
+from moodwire.streaming.runner import Run, for_each_batch
 
 
 def relay_events(
@@ -22,11 +24,12 @@ def relay_events(
     """
 
     def relay(rows: DataFrame, batch: Batch) -> None:
-        watched = ingest.select_channels(rows, channels, "channel.name")
-        write_batch(ingest.unflattenable_events(watched), rejects, batch)
-        topic.publish(encode_wire_messages(ingest.normalize_messages(watched), "event_id"), batch)
+        with cached(ingest.select_channels(rows, channels, "channel.name")) as watched:
+            write_batch(ingest.unflattenable_events(watched), rejects, batch)
+            messages = ingest.normalize_messages(watched)
+            topic.publish(encode_wire_messages(messages, "event_id"), batch)
 
-    return for_each_batch(drop_redeliveries(events, "event_id", run), relay, run)
+    return for_each_batch(events, relay, run, RecordKey("event_id"))
 
 
 def admit_requests(requests: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
@@ -36,4 +39,4 @@ def admit_requests(requests: DataFrame, topic: Topic, run: Run) -> StreamingQuer
         admitted = ingest.keep_post_requests(on_all_cores(rows))
         topic.publish(ingest.requests_as_records(ingest.strip_transport_fields(admitted)), batch)
 
-    return for_each_batch(requests, admit, run, single_pass=True)
+    return for_each_batch(requests, admit, run)

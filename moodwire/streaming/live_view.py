@@ -5,16 +5,32 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.streaming.runner import Run
+from moodwire.sources.batches import Batch
+from moodwire.sources.periods import Period
+from moodwire.sources.summaries import SummaryTable
+from moodwire.streaming.redeliveries import RecordKey
+from moodwire.streaming.runner import Run, for_each_batch
 
 
 class LiveView(ABC):
     """A stored result, opened with ``(spark, path)``. One job follows a stream; any job reads."""
 
+    def follow(
+        self, stream: DataFrame, run: Run, once_by: RecordKey | None = None
+    ) -> StreamingQuery:
+        """Start folding a stream into the stored result; with ``once_by``, less its redeliveries."""
+        return for_each_batch(stream, self.absorb, run, once_by)
+
+    def compact(self, period: Period) -> None:
+        """Merge the small files of a period that the stream has left behind."""
+        for table in vars(self).values():
+            if isinstance(table, SummaryTable):
+                table.compact(period)
+
     @abstractmethod
-    def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
-        """Start folding a stream into the stored result."""
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        """Fold in one batch. A replay changes nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The result as of opening it, or of this object's last batch."""
+        """The result as it is stored now."""

@@ -4,15 +4,14 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.functions.clock import MINUTE, bucket_start, micros, micros_between
 from moodwire.functions.scores import sums, valid_sentiment
+from moodwire.plans.lineage import cached
 from moodwire.sources.batches import Batch
 from moodwire.sources.periods import Period
-from moodwire.sources.upserts import KeyedTable, SummaryTable
+from moodwire.sources.summaries import KeyedTable, SummaryTable
 from moodwire.streaming.live_view import LiveView
-from moodwire.streaming.runner import Run, for_each_batch
 
 _MIN_MESSAGES_TO_JUDGE = 3
 _OPENING_PERCENT = 60
@@ -34,20 +33,18 @@ class MoodGauges(LiveView):
         self._half_life = half_life
         self._gauges = SummaryTable(spark, path, schema, self._fold)
 
-    def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
-        return for_each_batch(_scored(stream), self._absorb, run, single_pass=True)
-
     def read(self) -> DataFrame:
         return self._gauges.read()
 
     def _fade(self, start: str, end: Column | str) -> Column:
         return F.pow(0.5, micros_between(start, end) / micros(self._half_life))
 
-    def _absorb(self, messages: DataFrame, batch: Batch) -> None:
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
         # Weights are taken relative to a nearby anchor, which keeps them between 1 and 2.
         weight = self._fade("timestamp", "anchor")
         partial = (
-            messages.withColumn("anchor", bucket_start("timestamp", self._half_life))
+            _scored(rows)
+            .withColumn("anchor", bucket_start("timestamp", self._half_life))
             .groupBy("channel", "anchor")
             .agg(
                 F.max("timestamp").alias("last_seen"),
@@ -114,20 +111,17 @@ class MoodAlerts(LiveView):
             time_column="until",
         )
 
-    def follow(self, stream: DataFrame, run: Run) -> StreamingQuery:
-        minuted = _scored(stream).withColumn("minute", bucket_start("timestamp", MINUTE))
-        return for_each_batch(minuted.drop("timestamp"), self._absorb, run)
-
     def read(self) -> DataFrame:
         return self._alerts.read().drop("until")
 
-    def _absorb(self, messages: DataFrame, batch: Batch) -> None:
-        counts = messages.groupBy("channel", "minute").agg(
-            F.count("*").alias("messages"), F.count_if(F.col("sentiment") < 0).alias("negative")
-        )
-        self._minutes.upsert(counts, batch)
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        minutes = _scored(rows).groupBy("channel", bucket_start("timestamp", MINUTE).alias("minute"))
+        negative = F.count_if(F.col("sentiment") < 0).alias("negative")
+        with cached(minutes.agg(F.count("*").alias("messages"), negative)) as counts:
+            self._minutes.upsert(counts, batch)
+            self._rejudge(counts.groupBy("channel").agg(F.min("minute").alias("since")), batch)
 
-        changed = messages.groupBy("channel").agg(F.min("minute").alias("since"))
+    def _rejudge(self, changed: DataFrame, batch: Batch) -> None:
         stale = _since(self._alerts, "until", changed)
         starts = changed.union(stale.select("channel", "opened_at"))
         restart = starts.groupBy("channel").agg(F.min("since").alias("since"))
@@ -138,5 +132,5 @@ class MoodAlerts(LiveView):
 
 def _since(table: SummaryTable, time: str, starts: DataFrame) -> DataFrame:
     """Each channel's rows from its own ``since`` on; none for channels that ``starts`` lacks."""
-    rows = table.read(Period.of(starts, "since").onwards())
+    rows = table.read(Period.of(starts, "since").onwards(), among=starts.select("channel"))
     return rows.join(starts, "channel").where(F.col(time) >= F.col("since"))

@@ -4,16 +4,32 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.functions.clock import MINUTE, micros, micros_between, millis_between, shifted
+from moodwire.functions.clock import (
+    HOUR,
+    MINUTE,
+    micros,
+    micros_between,
+    millis_between,
+    shifted,
+    slot,
+    slot_start,
+)
 from moodwire.functions.text import is_blank
 from moodwire.operators.records import decode_records
 from moodwire.operators.replies import REPLY_ORDER
+from moodwire.plans.costly import on_all_cores
+from moodwire.plans.lineage import cached
 from moodwire.sources.batches import Batch
-from moodwire.sources.periods import Period
-from moodwire.sources.upserts import KeyedTable, SummaryTable
-from moodwire.streaming.runner import Run, for_each_parsed_batch
+from moodwire.sources.summaries import KeyedTable, SummaryTable
+from moodwire.streaming.live_view import LiveView
+
+
+def messages_and_replies(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """The stream that ``ReplyMatches`` follows: raw records and successful replies together."""
+    messages = records.select("message_id", "timestamp", "value")
+    replies = responses.where(F.col("status") == 200).select("message_id", *REPLY_ORDER)
+    return messages.unionByName(replies, allowMissingColumns=True)
 
 
 def _without_blank_messages(arrivals: DataFrame) -> DataFrame:
@@ -22,11 +38,11 @@ def _without_blank_messages(arrivals: DataFrame) -> DataFrame:
     return wanted.select("message_id", "timestamp", *REPLY_ORDER)
 
 
-class ReplyMatches:
+class ReplyMatches(LiveView):
     """Each non-blank message with its first successful reply within ``patience``, or a timeout.
 
     A watermarked stream-stream join would lose whatever one stream delivers far behind the other.
-    Here both sides are stored, and a batch meets only the stored rows within ``patience`` of it.
+    Here both sides are stored, and a batch reads only its own ids in the hours near its rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = 2 * MINUTE) -> None:
@@ -47,12 +63,9 @@ class ReplyMatches:
             time_column="timestamp",
         )
 
-    def follow(self, records: DataFrame, responses: DataFrame, run: Run) -> StreamingQuery:
-        """Start matching a stream of raw records with a stream of landed replies."""
-        messages = records.select("message_id", "timestamp", "value")
-        replies = responses.where(F.col("status") == 200).select("message_id", *REPLY_ORDER)
-        both = messages.unionByName(replies, allowMissingColumns=True)
-        return for_each_parsed_batch(both, _without_blank_messages, self._absorb, run)
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(_without_blank_messages(on_all_cores(rows))) as arrivals:
+            self._match(arrivals, batch)
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """Matches and timeouts. With ``as_of``, messages that may still be answered are held back.
@@ -65,18 +78,19 @@ class ReplyMatches:
             matches = matches.where(~F.col("timed_out") | overdue)
         return matches.drop("timestamp")
 
-    def _absorb(self, arrivals: DataFrame, batch: Batch) -> None:
-        message = ["message_id", "timestamp"]
-        nearby = Period.of(arrivals, F.coalesce("timestamp", "received_at"), self._patience)
+    def _match(self, arrivals: DataFrame, batch: Batch) -> None:
+        message, time = ["message_id", "timestamp"], F.coalesce("timestamp", "received_at")
+        first, last = (slot(shifted(time, by), HOUR) for by in (-self._patience, self._patience))
+        hours = arrivals.select(F.explode(F.sequence(first, last)).alias("hour"))
+        nearby = hours.select(slot_start(F.col("hour"), HOUR))
         new_replies = arrivals.dropna(subset=["response_id"])
         self._replies.upsert(new_replies, batch)
 
-        reopened = self._matches.read(nearby).join(
-            new_replies.select("message_id").distinct(), "message_id", "left_semi"
-        )
+        reopened = self._matches.read_at(nearby, among=new_replies.select("message_id"))
+        replies = self._replies.read_at(nearby, among=arrivals.select("message_id"))
         due = arrivals.select(*message).dropna().union(reopened.select(*message)).distinct()
         in_time = micros_between("timestamp", "received_at").between(0, micros(self._patience))
-        candidates = due.join(self._replies.read(nearby), "message_id").where(in_time)
+        candidates = due.join(replies, "message_id").where(in_time)
         matches = (
             candidates.select(*message, F.struct(*REPLY_ORDER).alias("answer"))
             .unionByName(due, allowMissingColumns=True)

@@ -11,7 +11,8 @@ from moodwire.operators.replies import build_scoring_requests, newest_usable_rep
 from moodwire.sources.batches import Batch, read_batches, write_batch
 from moodwire.sources.files import SharedPath
 from moodwire.sources.releases import latest_release
-from moodwire.streaming.runner import Run, drop_redeliveries, for_each_batch
+from moodwire.streaming.redeliveries import RecordKey
+from moodwire.streaming.runner import Run, for_each_batch
 
 _ROUTED = "message_id bigint, content string, route string, predicted string, confidence double"
 _PIN = "model-release"
@@ -38,8 +39,7 @@ def route_by_confidence(
         unsure = write_batch(predictions.select(*columns), labels, batch).where("route = 'hosted'")
         write_batch(build_scoring_requests(unsure), queue, batch, format="json")
 
-    once = drop_redeliveries(records.select("message_id", "value"), "message_id", run)
-    return for_each_batch(once, label, run, single_pass=True)
+    return for_each_batch(records.select("message_id", "value", "timestamp"), label, run, RecordKey())
 
 
 def _pinned_release(spark: SparkSession, models: str, run: Run) -> str:

@@ -1,4 +1,4 @@
-"""Starting micro-batch jobs and dropping redelivered records."""
+"""Starting micro-batch jobs."""
 
 import logging
 import time
@@ -8,24 +8,17 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.functions.clock import DAY, interval
-from moodwire.plans.costly import on_all_cores
-from moodwire.plans.lineage import cached
+from moodwire.functions.clock import interval
 from moodwire.session import scoped_settings
 from moodwire.sources.batches import Batch
 from moodwire.sources.files import SharedPath
+from moodwire.streaming.redeliveries import RecordKey, first_deliveries
 
 Handler = Callable[[DataFrame, Batch], object]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-_STREAM_SETTINGS = {
-    # No output waits for a watermark, so expired state can go with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
 
 _log = logging.getLogger(__name__)
 
@@ -35,83 +28,41 @@ class Run:
     """How a job runs.
 
     With ``every``, it starts a batch that often until it is stopped; without, it works through
-    what has landed and ends. ``redelivery_horizon`` is how long ids are remembered, and should
-    cover the retention of the source topic.
+    what has landed and ends.
     """
 
     checkpoint: str
     every: timedelta | None = None
-    redelivery_horizon: timedelta = 7 * DAY
-
-
-def drop_redeliveries(stream: DataFrame, id_column: str, run: Run) -> DataFrame:
-    """Keep the first delivery of each id.
-
-    The watermark is on the time at which a record is read, not on its own time. State is thus
-    bounded, and yet no record is ever discarded for being late.
-    """
-    return (
-        stream.withColumn("_read_at", F.current_timestamp())
-        .withWatermark("_read_at", interval(run.redelivery_horizon))
-        .dropDuplicatesWithinWatermark([id_column])
-        .drop("_read_at")
-    )
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Handler,
-    run: Run,
-    output_mode: str = "append",
-    single_pass: bool = False,
+    stream: DataFrame, handle: Handler, run: Run, once_by: RecordKey | None = None
 ) -> StreamingQuery:
     """Start calling ``handle`` per micro-batch. After a failure, the last batch comes again.
 
-    Batches are cached and empty ones skipped, unless ``handle`` reads them in a ``single_pass``.
+    With ``once_by``, it sees only the first delivery of each record.
     """
     spark = stream.sparkSession
     query_id: Future[str] = Future()
     adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
-    may_be_replay = SharedPath(spark, f"{run.checkpoint}/offsets").exists()
+    may_be_replay = SharedPath(spark, f"{run.checkpoint}/state").exists()
 
     def run_batch(rows: DataFrame, number: int) -> None:
         nonlocal may_be_replay
         batch, started = Batch(query_id.result(), number), time.monotonic()
+        if may_be_replay:
+            # A sink skips a batch that it has, but a stateful stream saves its state only if read.
+            rows.write.save(format="noop", mode="append")
+            may_be_replay = False
         # Stateful streams turn adaptive execution off, but the handler's joins rely on it for skew.
         with scoped_settings(rows.sparkSession, adaptive):
-            if single_pass:
-                handle(rows, batch)
-                if may_be_replay:
-                    # A sink skips a batch that it has, but state is only saved by reading it.
-                    rows.write.save(format="noop", mode="append")
-            else:
-                _handle_cached(rows, handle, batch)
-        may_be_replay = False
+            if once_by:
+                rows = first_deliveries(rows, once_by, f"{run.checkpoint}/delivered", batch)
+            handle(rows, batch)
         _log.info("batch %d done in %.1f s", number, time.monotonic() - started)
 
     trigger = {"processingTime": interval(run.every)} if run.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
-    with scoped_settings(spark, _STREAM_SETTINGS):
-        query = writer.start(outputMode=output_mode, checkpointLocation=run.checkpoint)
+    query = writer.start(checkpointLocation=run.checkpoint)
     query_id.set_result(query.id)
     return query
-
-
-def for_each_parsed_batch(
-    stream: DataFrame,
-    parse: Callable[[DataFrame], DataFrame],
-    handle: Handler,
-    run: Run,
-) -> StreamingQuery:
-    """``for_each_batch`` on the cached result of ``parse``, which runs on all cores."""
-
-    def parse_and_handle(rows: DataFrame, batch: Batch) -> None:
-        _handle_cached(parse(on_all_cores(rows)), handle, batch)
-
-    return for_each_batch(stream, parse_and_handle, run, single_pass=True)
-
-
-def _handle_cached(rows: DataFrame, handle: Handler, batch: Batch) -> None:
-    with cached(rows):
-        if rows.count():
-            handle(rows, batch)

@@ -1,6 +1,6 @@
 """Writing a stream to a topic, to the message table or to a search index."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +10,23 @@ from moodwire.functions.clock import format_time
 from moodwire.operators.records import encode_records
 from moodwire.schemas import ISO_TIME_PATTERN
 from moodwire.sources.batches import Batch
-from moodwire.sources.messages import ensure_message_table
+from moodwire.sources.messages import MessageTable, ensure_message_table
 from moodwire.sources.topics import Topic
-from moodwire.sources.versioned import VersionedTable
+from moodwire.streaming.redeliveries import RecordKey
 from moodwire.streaming.runner import Run, for_each_batch
 
 
-def write_topic(records: DataFrame, topic: Topic, run: Run) -> StreamingQuery:
-    """Publish a stream of records."""
-    return for_each_batch(records, topic.publish, run, single_pass=True)
+def write_topic(
+    records: DataFrame, topic: Topic, run: Run, once_by: RecordKey | None = None
+) -> StreamingQuery:
+    """Publish a stream of records; with ``once_by``, less its redeliveries."""
+    return for_each_batch(records, topic.publish, run, once_by)
 
 
 def write_messages(scored: DataFrame, table_path: str, run: Run) -> StreamingQuery:
     """Append a stream of scored messages, late ones too, to the message table."""
     table = ensure_message_table(scored.sparkSession, table_path)
-    return for_each_batch(scored, table.append, run, single_pass=True)
+    return for_each_batch(scored, table.write, run)
 
 
 def index_messages(
@@ -32,36 +34,27 @@ def index_messages(
 ) -> StreamingQuery:
     """Send scored messages to an Elasticsearch index; needs its Spark connector.
 
-    Documents are named by message id, so a replayed batch overwrites itself.
+    Documents are named by message id and upserted without their null fields, so a replay changes
+    nothing, and a correction's score stays whichever record is sent last.
     """
-    settings = {"es.mapping.id": "message_id", **options}
+    settings = {"es.mapping.id": "message_id", "es.write.operation": "upsert", **options}
 
     def send(rows: DataFrame, _: Batch) -> None:
         # ISO text is what a new index recognises as a date without being given a mapping.
         documents = rows.withColumn("timestamp", format_time(F.col("timestamp"), ISO_TIME_PATTERN))
         documents.write.save(index, format=format, mode="append", **settings)
 
-    return for_each_batch(scored, send, run, single_pass=True)
+    return for_each_batch(scored, send, run)
 
 
-def score_and_deliver(
-    stream: DataFrame,
-    score: Callable[[DataFrame], DataFrame],
-    table: VersionedTable,
-    topic: Topic,
-    run: Run,
-    single_pass: bool = False,
-) -> StreamingQuery:
-    """Score each batch once, for both the message table and the scored topic.
+def deliver(scored: DataFrame, table: MessageTable, topic: Topic, batch: Batch) -> DataFrame:
+    """Write one batch to the message table and the scored topic, and return it as stored.
 
     The topic is fed from the rows that the table has stored. The two therefore agree even if the
     scorer never answers the same twice, and a restart between the writes pays for no new calls.
     A failure of either write ends the job.
     """
-
-    def deliver(rows: DataFrame, batch: Batch) -> None:
-        if not table.holds(batch):
-            table.append(score(rows), batch)
-        topic.publish(encode_records(table.read_last_batch(batch.writer)), batch)
-
-    return for_each_batch(stream, deliver, run, single_pass=single_pass)
+    table.write(scored, batch)
+    stored = table.read_batch(batch)
+    topic.publish(encode_records(stored), batch)
+    return stored

@@ -1,12 +1,13 @@
 """The commands, chained as a deployment would chain them."""
 
+import json
 import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from moodwire.cli import main
+from moodwire.cli import main, streams
 from moodwire.queries import all_queries, defining_sql, scoring
 from moodwire.sources.messages import read_messages
 from moodwire.sources.releases import read_release
@@ -14,14 +15,17 @@ from moodwire.sources.topics import FolderTopic
 from moodwire.streaming.chatters import ChatterProfiles
 from moodwire.streaming.dashboard import LiveDashboard
 from moodwire.streaming.feed import read_feed
+from moodwire.streaming.runner import Run
 from tests.comparison import assert_same_table, rows, run_sql
+from tests.fake_model import fake_endpoint, landed_reply
 from tests.frames import at, record
 from tests.odd_tables import write_table
 
 
 @pytest.fixture
-def run(spark, odd_tables, tmp_path):
+def run(spark, odd_tables, tmp_path, monkeypatch):
     """Runs a command line in which ``<name`` is a landed table and ``>name`` a scratch path."""
+    monkeypatch.setattr(streams, "HttpEndpoint", fake_endpoint)
 
     def expand(word):
         if word.startswith("<"):
@@ -38,17 +42,19 @@ def total(frame):
 def test_separate_jobs_chain_from_requests_to_the_dashboard(spark, run, odd_tables, tmp_path):
     run("gate --requests <ingest_requests --format parquet --target >raw --checkpoint >1")
     run("filter-emotes --source >raw --dictionary <emote_dictionary --target >free --checkpoint >2")
-    run("enrich-hosted --dry --source >free --table >messages --target >scored --checkpoint >3")
+    run("enrich-hosted --endpoint x --source >free --table >messages --target >scored --checkpoint >3")
     run("feed --source >scored --folder >feed --zone Asia/Tokyo --checkpoint >4")
     run("dashboard --source >scored --table >live --span 10m --refresh 5m --checkpoint >5")
     run("track --view profiles --source >scored --table >profiles --checkpoint >6")
+    run("compact-view --view profiles --table >profiles --since 2024-01-01 --until 2025-01-01")
     run("snapshot --history >messages --target >panels --as-of 2025-01-01T00:00 --span 30000d")
 
     expected = run_sql(odd_tables, defining_sql(scoring.chat_end_to_end_job))
     messages = read_messages(spark, tmp_path / "messages")
     assert rows(messages, "message_id") == sorted(zip(expected["request_id"].to_pylist()))
     assert read_feed(spark, str(tmp_path / "feed")).count() == len(expected)
-    assert total(LiveDashboard(spark, tmp_path / "live").read()) == 2 * len(expected)
+    dashboard = LiveDashboard(spark, tmp_path / "live", timedelta(minutes=10), timedelta(minutes=5))
+    assert total(dashboard.read()) == 2 * len(expected)
     panels = read_release(spark, tmp_path / "panels")
     assert total(panels.where("panel = 'activity'")) == len(expected)
     named = messages.dropna(subset=["channel", "chatter_name"]).count()
@@ -70,9 +76,79 @@ def test_a_channel_switch_affects_only_later_messages(spark, run, tmp_path):
     assert rows(FolderTopic(str(tmp_path / "free")).read(spark), "message_id") == [(1,)]
 
 
+@pytest.mark.parametrize("command", ["filter_live", "pipeline"])
+def test_a_running_job_picks_up_a_new_release(spark, run, tmp_path, command):
+    def release(number, name):
+        reply = {"response_id": number, "fetched_at": at(number), "channel": "hot", "status": 200}
+        reply |= {"provider": "global", "body": json.dumps({"data": [{"name": name}]})}
+        write_table(tmp_path, "provider_responses", [[reply]])
+        inputs = "--watched <watched_channels --responses >provider_responses.parquet"
+        run(f"refresh-dictionary {inputs} --target >names")
+
+    def land(first):
+        now, texts = datetime.now(UTC), list(enumerate(["Old", "New"], first))
+        write_table(tmp_path, "chat_records", [[record(*text) | {"timestamp": now} for text in texts]])
+        payloads = [(n, json.dumps({"http": {"method": "POST"}, "content": t})) for n, t in texts]
+        requests = [{"request_id": n, "received_at": now, "payload": text} for n, text in payloads]
+        write_table(tmp_path, "ingest_requests", [requests])
+
+    release(1, "Old")
+    land(10)
+    job = streams.Job(spark, Run(str(tmp_path / "progress"), timedelta(milliseconds=100)), {})
+    names, kept, other = str(tmp_path / "names"), FolderTopic(f"{tmp_path}/kept"), f"{tmp_path}/other"
+    if command == "pipeline":
+        requests = f"{tmp_path}/ingest_requests.parquet"
+        query = streams.pipeline(job, requests, names, other, kept, endpoint="x", format="parquet")
+    else:
+        raw = FolderTopic(f"{tmp_path}/chat_records.parquet")
+        query = streams.filter_live(job, raw, names, kept, other)
+    try:
+        query.processAllAvailable()
+        release(2, "New")
+        land(20)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(kept.read(spark), "message_id") == [(11,), (20,)]
+
+
+def test_a_filter_reads_the_tracked_dictionary(spark, run, tmp_path):
+    write_table(tmp_path, "provider_responses", [[]])
+    write_table(tmp_path, "chat_records", [[record(1, "Wave"), record(2, "unlisted")]])
+    inputs = "--responses >provider_responses.parquet --deployed <emote_dictionary"
+    run(f"track-dictionary {inputs} --table >names --checkpoint >1")
+    run("filter-emotes --source >chat_records.parquet --dictionary >names --target >t --checkpoint >2")
+    assert rows(FolderTopic(str(tmp_path / "t")).read(spark), "message_id") == [(2,)]
+
+
+@pytest.mark.parametrize("patience, published", [("1h", 1), ("0s", 2)])
+def test_a_late_score_reaches_every_consumer_once(spark, run, tmp_path, patience, published):
+    def run_all():
+        inputs = "--source >chat_records.parquet --responses >model_responses.parquet"
+        run(f"enrich {inputs} --table >table --target >scored --patience {patience} --checkpoint >1")
+        run("apply-replies --table >table --responses >model_responses.parquet --target >scored")
+        run("feed --source >scored --folder >feed --checkpoint >2")
+        run("dashboard --source >scored --table >live --span 30s --checkpoint >3")
+        run("catch-up --source >scored --table >copy --rejects >rejects --checkpoint >4")
+        run("track --view profiles --source >scored --table >profiles --checkpoint >5")
+
+    write_table(tmp_path, "chat_records", [[record(7, "nice", channel="c", chatter_name="ann")]])
+    for replies in ([], [landed_reply(1, 7, at(5), 0.5, "happy")]):
+        write_table(tmp_path, "model_responses", [replies])
+        run_all()
+    assert FolderTopic(str(tmp_path / "scored")).read(spark).count() == published
+    for table in ("table", "copy"):
+        assert rows(read_messages(spark, tmp_path / table), "message_id", "sentiment") == [(7, 0.5)]
+    assert rows(read_feed(spark, str(tmp_path / "feed")), "color") == [("rgb(128,255,0)",)]
+    dashboard = LiveDashboard(spark, tmp_path / "live", timedelta(seconds=30)).read()
+    assert rows(dashboard, "messages", "avg_sentiment", "happy", "other_emotion") == [(1, 0.5, 1, 0)]
+    profiles = ChatterProfiles(spark, tmp_path / "profiles").read()
+    assert rows(profiles, "messages", "avg_sentiment") == [(1, 0.5)]
+
+
 def test_late_replies_give_the_same_table_as_timely_ones(spark, run, odd_tables, tmp_path):
     write_table(tmp_path, "model_responses", [[]])
-    inputs = "--source <chat_records --responses >model_responses.parquet"
+    inputs = "--source <chat_records --responses >model_responses.parquet --patience 0s"
     run(f"enrich {inputs} --table >messages --target >scored --checkpoint >1")
     run("apply-replies --table >messages --responses <model_responses --target >scored")
     expected = run_sql(odd_tables, defining_sql(scoring.enrichment_job))
@@ -142,7 +218,10 @@ def test_a_trained_model_feeds_the_router(run, tmp_path):
     [
         ("query --name nothing --data <", "top_chatters: Each channel's ten"),
         ("feed --folder >f --checkpoint >1", "exactly one of --source, --landed"),
-        ("enrich-hosted --source >a --table >b --target >c --checkpoint >1", "--endpoint, --dry"),
+        (
+            "pipeline --requests >a --dictionary >d --table >b --target >c --checkpoint >1",
+            "--lexicon, --endpoint",
+        ),
     ],
 )
 def test_mistakes_are_explained(run, line, complaint):

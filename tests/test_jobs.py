@@ -59,19 +59,19 @@ def test_refiltered_records_read_as_a_topic(spark, tmp_path):
     assert rows(kept, "message_id", "value") == [(1, records[0]["value"])]
 
 
-def test_a_purge_rewrites_only_the_days_with_a_leak(spark, tmp_path):
+def test_a_purge_rewrites_only_the_files_with_a_leak(spark, tmp_path):
     survivors = [stored(1, 0, content="fine"), stored(2, DAY, content=None, is_vip=True)]
     leaks = [stored(3, DAY, content="a Wave"), stored(4, 2 * DAY, content="Wave")]
     table = load_messages(frame(spark, "message_history", survivors + leaks), tmp_path)
     dictionary = frame(spark, "emote_dictionary", [("c", "channel", "Wave")])
-    clean_files = table.read({"2024-03-01"}).inputFiles()
+    clean_files = table.files(["day=2024-03-01"])
 
     history.purge_emote_messages(table, dictionary)
     assert rows(table.read()) == rows(frame(spark, "message_history", survivors))
-    assert table.read({"2024-03-01"}).inputFiles() == clean_files
-    version = table.version
+    assert table.files(["day=2024-03-01"]) == clean_files
+    files = table.files(table.partitions())
     assert rows(history.purge_emote_messages(table, dictionary), "removed") == [(0,), (0,)]
-    assert table.version == version
+    assert table.files(table.partitions()) == files
 
 
 def test_rescoring_sets_bad_scores_aside_and_never_goes_back(spark, tmp_path):
@@ -83,9 +83,9 @@ def test_rescoring_sets_bad_scores_aside_and_never_goes_back(spark, tmp_path):
     history.rescore_history(table, frame(spark, "packed_scores", scores), tmp_path / "refused")
     refused = rows(read_release(spark, tmp_path / "refused"), "score_id", "packed", "problem")
     assert refused == [(12, "2, happy", "invalid"), (13, "0, sad", "unknown_message")]
-    version = table.version
+    files = table.files(table.partitions())
     history.rescore_history(table, frame(spark, "packed_scores", [older]), tmp_path / "refused")
-    assert table.version == version
+    assert table.files(table.partitions()) == files
     assert rows(table.read(), "message_id", "content", "emotion", "score_id") == [
         (1, "kept", "happy", 10),
         (2, "kept", "neutral", None),
@@ -106,4 +106,4 @@ def test_compaction_keeps_all_rows_and_spares_the_newest_day(spark, tmp_path):
     before = rows(table.read())
     history.compact_history(table)
     assert rows(table.read()) == before
-    assert table.folders_per_day() == {"2024-03-01": 1, "2024-03-02": 2}
+    assert [len(table.files([day])) for day in table.partitions()] == [1, 2]

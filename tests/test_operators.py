@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.operators import emotes, metrics, records, replies
+from moodwire.operators.ingest import strip_transport_fields
+from moodwire.operators.lexicon import score_with_lexicon
 from moodwire.operators.trailing import trailing_metrics
 from moodwire.plans import joins, lookup
 from moodwire.queries import all_queries, dashboard, defining_sql, history, ingest, scoring
 from moodwire.schemas import EMOTIONS, SCORED_MESSAGE, STORED_MESSAGE, TRANSPORT_FIELDS
-from moodwire.sources.landed import read_table
+from moodwire.sources.landed import read_table, stream_table
 from tests.comparison import assert_same_table, rows, run_sql
 from tests.frames import at, frame, record, stored
 from tests.odd_tables import write_table
@@ -108,12 +110,55 @@ def test_names_match_whole_tokens_exactly(spark):
     "name", ["emote_filter_funnel", "emote_near_misses", "chat_end_to_end_job"]
 )
 def test_lists_too_large_to_broadcast_give_the_same_results(spark, odd_tables, monkeypatch, name):
-    monkeypatch.setattr(lookup, "INLINE_ENTRIES", 0)
+    monkeypatch.setattr(lookup, "INLINE_BYTES", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     query = all_queries()[name]
     assert_same_table(query(spark, odd_tables), run_sql(odd_tables, defining_sql(query)))
 
 
+@pytest.mark.parametrize("inline_bytes", [lookup.INLINE_BYTES, 0])
+def test_lists_of_any_size_work_on_streams_and_without_ids(spark, tmp_path, monkeypatch, inline_bytes):
+    monkeypatch.setattr(lookup, "INLINE_BYTES", inline_bytes)
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    word = F.when(F.col("id") == 0, "z" * 300).otherwise(letters)
+    lexicon = spark.range(60_000).select(word, F.lit(0.5), F.lit("happy")).toDF("word", "score", "emotion")
+    dictionary = lexicon.select(F.upper("word").alias("name"))
+    texts = ["z" * 300, "Z" * 300, "fjjjj fjjjj ok", "so FJJJJ", "ok", "ok", None]
+    write_table(tmp_path, "message_history", [[stored(0, content=text) for text in texts]])
+
+    def process(messages):
+        kept = emotes.drop_emote_messages(messages.select("content"), dictionary)
+        return score_with_lexicon(kept, lexicon).select("content", "matches")
+
+    writer = process(stream_table(spark, tmp_path, "message_history")).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/out").awaitTermination()
+    expected = [(None, 0), ("fjjjj fjjjj ok", 2), ("ok", 0), ("ok", 0), ("z" * 300, 1)]
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == expected
+    assert rows(process(read_table(spark, tmp_path, "message_history"))) == expected
+
+
+def test_stripping_leaves_every_other_member_as_written(spark):
+    kept = [
+        '"huge":1e400, "tiny" : 1e-400,"long":' + "1234567" * 7 + ',"zero":-0.00',
+        '"n":{"k":1,"k":2,"http":[",",{"url":"}"}]}',
+        r'"a":"\\",  "é":"\ud800\",\"url\":1", "Http":null',
+        "",
+    ]
+    payloads = [f' {{"http":{{"a":[1,2]}},{members}{"," * bool(members)}"\\u0075r\\u006C" :1}}\n' for members in kept]
+    payloads += ["{ }", "[1]", '{"a":1}x', '{"a":', None]
+    stripped = strip_transport_fields(frame(spark, "n int, payload string", list(enumerate(payloads))))
+    expected = [*(f"{{{members}}}" for members in kept), "{ }", None, None, None, None]
+    assert [payload for _, payload in rows(stripped)] == expected
+
+
+def test_a_number_in_a_text_field_reads_as_written(spark):
+    numbers = ["10000000.5", "0.0001", "1.50", "-0", "1e400", "9" * 43]
+    values = [f'{{"is_mod": 1, "c\\u006Fntent" : {number}}}'.encode() for number in [*numbers, "01", "1."]]
+    decoded = records.decode_records(frame(spark, "n int, value binary", list(enumerate(values))))
+    assert [row[1] for row in rows(decoded, "n", "content")] == [*numbers, None, None]
+
+
 def test_requests_hold_one_instruction_and_each_text_unchanged(spark, odd_tables):
     messages = records.distinct_messages(read_table(spark, odd_tables, "chat_records"), "content")
     texts = {number: text for number, text in messages.collect() if text and text.strip()}

@@ -6,11 +6,10 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamReader
 
 from moodwire import queries
 from moodwire.operators.records import encode_records
-from moodwire.sources import upserts
+from moodwire.sources import landed
 from moodwire.sources.files import SharedPath
 from moodwire.sources.messages import read_messages
 from moodwire.sources.topics import FolderTopic
@@ -45,12 +44,9 @@ CRASH = "killed by the test"
 @pytest.fixture
 def run_with_crashes(spark, odd_tables, tmp_path, monkeypatch):
     """Runs a query one file at a time, and kills it after each commit of its second batch."""
-    load, staged = DataStreamReader.load, SharedPath.staged
+    staged = SharedPath.staged
     progress = tmp_path / "checkpoint"
 
-    def one_file_per_batch(reader, *arguments, **options):
-        return load(reader, *arguments, **options, maxFilesPerTrigger=1)
-
     @contextmanager
     def crash_after_commit(folder: SharedPath, name: str) -> Iterator[SharedPath]:
         with staged(folder, name) as draft:
@@ -62,9 +58,8 @@ def run_with_crashes(spark, odd_tables, tmp_path, monkeypatch):
         query = queries.all_queries()[name]
         sql = queries.defining_sql(query)
         expected = run_sql(odd_tables, sql) if sql else query(spark, odd_tables).toArrow()
-        monkeypatch.setattr(DataStreamReader, "load", one_file_per_batch)
+        monkeypatch.setattr(landed, "BATCH_BYTES_PER_TASK", 1)
         monkeypatch.setattr(SharedPath, "staged", crash_after_commit)
-        monkeypatch.setattr(upserts, "WRITES_BEFORE_FOLDING", FILES_PER_TABLE)
         for module in (queries, sys.modules[query.__module__]):
             monkeypatch.setattr(module, "work_folder", lambda _, label: str(tmp_path / label))
         for crashes in range(6):

@@ -1,18 +1,27 @@
 """Caller-supplied and hosted scorers. The texts, the address and the key are made up."""
 
-import io
+import http.client
 import json
-import urllib.request
-from urllib.error import HTTPError
+import time
+from email.utils import formatdate
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
 
 from moodwire.operators.replies import build_scoring_requests
-from moodwire.operators.scoring import score_messages
-from moodwire.scorers import API_KEY_VARIABLE, HostedScorer, HttpEndpoint, ScorerUnusable
+from moodwire.operators.scoring import TextScorer, score_messages
+from moodwire.queries.scoring import hosted_model_enrichment_job
+from moodwire.scorers import (
+    API_KEY_VARIABLE,
+    CallRefused,
+    HostedScorer,
+    HttpEndpoint,
+    ScorerUnusable,
+)
 from tests.comparison import rows
-from tests.frames import frame
+from tests.frames import frame, record
+from tests.odd_tables import write_table
 
 URL = "https://model.invalid/v1/chat/completions"
 ANSWER = {"choices": [{"message": {"content": '{"sentiment": "0.5", "emotion": "happy"}'}}]}
@@ -44,7 +53,7 @@ def test_a_failure_can_stop_the_job(spark):
 
 def test_a_refused_key_stops_the_job_instead_of_failing_every_message(spark):
     def refuse(request):
-        raise HTTPError(URL, 401, "no", {}, None)
+        raise CallRefused(401)
 
     with pytest.raises(PythonException, match="ScorerUnusable"):
         score_messages(messages(spark, "hi"), HostedScorer(refuse)).collect()
@@ -61,49 +70,95 @@ def test_filtering_on_the_result_does_not_call_again(spark):
     assert len(scored.where("sentiment > 0 AND emotion = 'happy'").collect()) == calls.value == 3
 
 
+def test_a_batch_pays_one_call_for_each_distinct_text(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(text):
+        calls.add(1)
+        return len(text) / 4, "happy"
+
+    chat = messages(spark, *["gg"] * 300, "a", "a", None, " ").repartition(6)
+    scored = TextScorer(counting)(chat).groupBy("content", "sentiment").count()
+    assert rows(scored) == [(None, 0, 1), (" ", 0, 1), ("a", 0.25, 2), ("gg", 0.5, 300)]
+    assert calls.value == 2
+
+
+def test_all_tasks_together_keep_to_the_rate(spark):
+    begun = time.time()
+    scorer = TextScorer(lambda _: ((time.time() - begun) / 1000, "sad"), "raise", 8, 20)
+    times = rows(scorer(messages(spark, *map(str, range(44)))), "sentiment")
+    assert 1000 * (times[-1][0] - times[0][0]) >= 1.99
+
+
+def test_without_an_endpoint_no_score_is_invented(spark, tmp_path):
+    write_table(tmp_path, "chat_records", [[record(1, "hi"), record(2, " ")]])
+    table = hosted_model_enrichment_job(spark, tmp_path)
+    assert rows(table, "message_id", "emotion", "unscored") == [(1, None, True), (2, "neutral", False)]
+
+
 @pytest.fixture
 def network(monkeypatch):
-    """Stands in for HTTP: raises the queued ``errors`` one by one, then answers."""
+    """Stands in for HTTP: gives the queued ``troubles`` one by one, then answers."""
+    seen = SimpleNamespace(troubles=[], hosts=[], calls=[], pauses=[])
+
+    class Connection:
+        def __init__(self, host, timeout):
+            seen.hosts.append(host)
 
-    class Network:
-        errors: list[Exception] = []
-        calls: list[urllib.request.Request] = []
+        def request(self, method, target, body, headers):
+            seen.calls.append((method, target, json.loads(body), headers.get("Authorization")))
 
-    def urlopen(call, timeout):
-        Network.calls.append(call)
-        if Network.errors:
-            raise Network.errors.pop(0)
-        return io.BytesIO(json.dumps(ANSWER).encode())
+        def getresponse(self):
+            outcome = seen.troubles.pop(0) if seen.troubles else (200, {})
+            if isinstance(outcome, Exception):
+                raise outcome
+            status, headers = outcome
+            return SimpleNamespace(status=status, getheader=headers.get, read=json.dumps(ANSWER).encode)
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    return Network
+        def close(self):
+            pass
 
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    monkeypatch.setattr("moodwire.scorers.time", SimpleNamespace(sleep=seen.pauses.append, time=time.time))
+    return seen
 
-def hosted(text):
-    return HostedScorer(HttpEndpoint(URL), retries=3, first_pause_seconds=0)(text)
 
+@pytest.fixture
+def hosted():
+    return HostedScorer(HttpEndpoint(URL), retries=3, first_pause_seconds=0)
 
-def test_a_live_call_sends_the_same_request_as_bulk_scoring(spark, network, monkeypatch):
+
+def test_a_live_call_sends_the_same_request_as_bulk_scoring(spark, network, hosted, monkeypatch):
     monkeypatch.setenv(API_KEY_VARIABLE, "made-up-key")
     assert hosted('so "gööd"') == (0.5, "happy")
-    [call] = network.calls
-    assert (call.full_url, call.get_header("Authorization")) == (URL, "Bearer made-up-key")
-    bulk = build_scoring_requests(messages(spark, 'so "gööd"')).first()["request"]
-    assert json.loads(call.data) == json.loads(bulk)
+    bulk = json.loads(build_scoring_requests(messages(spark, 'so "gööd"')).first()["request"])
+    assert network.calls == [("POST", "/v1/chat/completions", bulk, "Bearer made-up-key")]
+
+
+def test_calls_share_a_connection(network, hosted):
+    assert len(list(map(hosted, "abc"))) == len(network.calls) == 3
+    assert network.hosts == ["model.invalid"]
+
+
+def test_the_service_says_how_long_to_wait(network, hosted):
+    waits = ["7", formatdate(time.time() + 60, usegmt=True), "soon"]
+    network.troubles += [(429, {"Retry-After": wait}) for wait in waits]
+    assert hosted("hi") == (0.5, "happy")
+    assert network.pauses == pytest.approx([7, 60, 0], abs=2)
 
 
-def test_passing_errors_are_retried_a_limited_number_of_times(network):
-    passing = [HTTPError(URL, 429, "", {}, None), HTTPError(URL, 503, "", {}, None), TimeoutError()]
-    network.errors += passing
+def test_passing_errors_are_retried_and_a_lasting_outage_stops_the_job(network, hosted):
+    passing = [(429, {}), (503, {}), TimeoutError()]
+    network.troubles += passing
     assert hosted("hi") == (0.5, "happy")
-    network.errors += [*passing, ConnectionResetError()]
-    with pytest.raises(ConnectionResetError):
+    network.troubles += [*passing, http.client.BadStatusLine("")]
+    with pytest.raises(ScorerUnusable, match="still unavailable"):
         hosted("hi")
 
 
-@pytest.mark.parametrize(("status", "error"), [(400, HTTPError), (403, ScorerUnusable)])
-def test_lasting_errors_are_not_retried(network, status, error):
-    network.errors.append(HTTPError(URL, status, "", {}, None))
+@pytest.mark.parametrize(("status", "error"), [(400, CallRefused), (403, ScorerUnusable)])
+def test_lasting_errors_are_not_retried(network, hosted, status, error):
+    network.troubles.append((status, {}))
     with pytest.raises(error):
         hosted("hi")
     assert len(network.calls) == 1

@@ -1,28 +1,30 @@
 """Tables, releases, topics and dictionary files. All rows and broken files are made up."""
 
 import json
-from datetime import timedelta
-from pathlib import Path
+from datetime import date
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire.schemas import STORED_MESSAGE
-from moodwire.sources import topics, versioned
+from moodwire.sources import topics
 from moodwire.sources.batches import Batch
 from moodwire.sources.dictionary import read_emote_dictionary
+from moodwire.sources.files import SharedPath
 from moodwire.sources.landed import read_ingest_log
 from moodwire.sources.messages import (
+    SchemaConflict,
     ensure_message_table,
     load_messages,
-    open_message_table,
     read_messages,
 )
+from moodwire.sources.partitioned import WriteConflict
 from moodwire.sources.periods import Period
 from moodwire.sources.releases import new_release, read_release, release
-from moodwire.sources.upserts import KeyedTable
+from moodwire.sources.summaries import KeyedTable
 from tests.comparison import rows
 from tests.frames import at, frame, record, stored
 
@@ -37,22 +39,40 @@ def stored_ids(spark, path, period=None):
     return [number for (number,) in rows(read_messages(spark, str(path), period), "message_id")]
 
 
-def test_an_older_table_gains_columns_and_keeps_its_rows(spark, tmp_path):
-    open_message_table(spark, tmp_path).append(history(spark, (1, 0)).drop("emotion"))
+@pytest.mark.parametrize("in_catalogue", [True, False])
+def test_an_older_table_gains_columns_and_keeps_its_rows(spark, tmp_path, in_catalogue):
+    older = history(spark, (1, 0)).drop("emotion")
+    if in_catalogue:
+        load_messages(older, tmp_path)
+    else:
+        older.write.parquet(str(tmp_path / "day=2024-03-01"))
+        assert rows(read_messages(spark, tmp_path), "message_id", "emotion") == [(1, None)]
     newer = frame(spark, "message_history", [stored(1, emotion="x"), stored(2, emotion="sad")])
     for _ in range(2):
         table = load_messages(newer, tmp_path)
         assert table.schema == STORED_MESSAGE
         assert rows(table.read(), "message_id", "emotion") == [(1, None), (2, "sad")]
+        assert rows(spark.table(table.name).drop("day")) == rows(table.read())
+
+
+def test_the_message_table_can_be_read_without_this_library(spark, tmp_path):
+    table = load_messages(history(spark, (1, 0), (2, DAY)), tmp_path, name="chat_history")
+    table.write(history(spark, (3, DAY)), replacing=table.files(["day=2024-03-02"]))
+    expected = [(1, date(2024, 3, 1)), (3, date(2024, 3, 2))]
+    assert rows(spark.sql("SELECT message_id, day FROM chat_history")) == expected
+    assert rows(spark.read.parquet(str(tmp_path)), "message_id", "day") == expected
+    files = f"read_parquet('{tmp_path}/day=*/*.parquet', hive_partitioning = true)"
+    with duckdb.connect() as connection:
+        assert sorted(connection.sql(f"SELECT message_id, day FROM {files}").fetchall()) == expected
 
 
 def test_a_changed_type_is_refused_and_changes_nothing(spark, tmp_path):
     table = load_messages(history(spark, (1, 0)), tmp_path)
-    with pytest.raises(versioned.SchemaConflict, match="timestamp"):
+    with pytest.raises(SchemaConflict, match="timestamp"):
         ensure_message_table(spark, tmp_path, StructType.fromDDL("extra int, timestamp string"))
-    with pytest.raises(versioned.SchemaConflict, match="sentiment"):
-        table.append(history(spark, (2, 0)).withColumn("sentiment", F.lit("high")))
-    assert open_message_table(spark, tmp_path).schema == STORED_MESSAGE
+    with pytest.raises(SchemaConflict, match="sentiment"):
+        table.write(history(spark, (2, 0)).withColumn("sentiment", F.lit("high")))
+    assert ensure_message_table(spark, tmp_path).schema == STORED_MESSAGE
     assert stored_ids(spark, tmp_path) == [1]
 
 
@@ -60,7 +80,7 @@ def test_a_write_that_fails_halfway_loses_nothing(spark, tmp_path):
     table = load_messages(history(spark, (1, 0), (2, DAY)), tmp_path)
     failing = table.read().where(F.assert_true(F.col("message_id") < 2).isNull())
     with pytest.raises(PySparkException):
-        table.replace(failing)
+        table.overwrite(failing)
     assert stored_ids(spark, tmp_path) == [1, 2]
 
 
@@ -72,45 +92,65 @@ def test_a_period_opens_only_the_files_of_its_days(spark, tmp_path):
     assert stored_ids(spark, tmp_path, Period.from_day_of(at(DAY + 5))) == [2, 3, 4]
 
 
-def test_writers_conflict_only_over_the_days_that_they_replace(spark, tmp_path):
+def test_a_correction_runs_beside_appends_but_not_over_another_correction(spark, tmp_path):
     stream = load_messages(history(spark, (1, 0), (2, DAY)), tmp_path)
-    careful, careless = open_message_table(spark, tmp_path), open_message_table(spark, tmp_path)
-    stream.append(history(spark, (3, DAY)))
-    careful.replace_days(history(spark, (4, 0)))
-    with pytest.raises(versioned.WriteConflict):
-        careless.replace_days(history(spark, (5, DAY)))
-    stream.append(history(spark, (6, DAY)))
-    assert stored_ids(spark, tmp_path) == [2, 3, 4, 6]
-
-
-def test_only_own_replaced_folders_expire(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "RETENTION", timedelta())
-    [foreign] = load_messages(history(spark, (1, 0)), tmp_path).read().inputFiles()
-    table, own = open_message_table(spark, tmp_path), []
-    for number in (2, 3, 4):
-        table.replace(history(spark, (number, 0)))
-        own += table.read().inputFiles()
-    present = [Path(name.removeprefix("file:")).exists() for name in [foreign, *own]]
-    assert present == [True, False, True, True]
-    assert len(table.unused_folders()) == 2
-    assert stored_ids(spark, tmp_path) == [4]
+    first, second = (ensure_message_table(spark, tmp_path) for _ in range(2))
+    files = first.files(["day=2024-03-02"])
+    stream.write(history(spark, (3, DAY)))
+    first.write(history(spark, (4, DAY)), replacing=files)
+    with pytest.raises(WriteConflict):
+        second.write(history(spark, (5, DAY)), replacing=files)
+    stream.write(history(spark, (6, DAY)))
+    assert stored_ids(spark, tmp_path) == [1, 3, 4, 6]
+    assert all((tmp_path / "_replaced" / file).exists() for file in files)
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3, 4, 5])
+def test_a_switch_that_stops_between_moves_is_finished_by_the_next_writer(
+    spark, tmp_path, monkeypatch, moves
+):
+    table = load_messages(history(spark, (1, 0), (2, DAY)), tmp_path)
+    move, allowed = SharedPath.move_to, list(range(moves))
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(SharedPath, "move_to", lambda *paths: (allowed.pop(), move(*paths))[1])
+        table.overwrite(history(spark, (3, 0), (4, DAY)))
+    ensure_message_table(spark, tmp_path)
+    assert stored_ids(spark, tmp_path) == [3, 4]
+
+
+def test_of_two_racing_writers_only_one_creates_a_folder(spark, tmp_path, monkeypatch):
+    exists = SharedPath.exists
+    (tmp_path / "final").mkdir()
+    (tmp_path / "final" / "winner").touch()
+    # The loser looks just before the winner's rename, and so finds the name free.
+    monkeypatch.setattr(SharedPath, "exists", lambda p: exists(p) and not str(p).endswith("/final"))
+    with pytest.raises(FileExistsError), SharedPath(spark, tmp_path).staged("final") as draft:
+        (draft / "loser").write_text("")
+    assert [path.name for path in tmp_path.rglob("*")] == ["final", "winner"]
 
 
 def test_batches_are_told_apart_by_their_stream(spark, tmp_path):
     for number, writer in enumerate(["a", "a", "b"]):
-        ensure_message_table(spark, tmp_path).append(history(spark, (number, 0)), Batch(writer, 0))
+        ensure_message_table(spark, tmp_path).write(history(spark, (number, 0)), Batch(writer, 0))
     assert stored_ids(spark, tmp_path) == [0, 2]
 
 
-def test_keyed_table_replaces_deletes_and_revives(spark, tmp_path):
-    schema = "key string, value int"
-    table = KeyedTable(spark, tmp_path, schema, ["key"])
+def test_keyed_table_replaces_deletes_revives_and_compacts(spark, tmp_path):
+    schema = "key string, value int, time timestamp"
+    table = KeyedTable(spark, tmp_path, schema, ["key", "time"], "time")
+
+    def upsert(number, entries, replacing=None):
+        given = frame(spark, schema, [(*entry, at(0)) for entry in entries])
+        table.upsert(given, Batch("a", number), replacing)
+        return rows(table.read(), "key", "value")
+
     assert rows(table.read()) == []
-    table.upsert(frame(spark, schema, [("a", 1), ("b", 1), (None, 1)]))
-    table.upsert(frame(spark, schema, [("a", 2)]), replacing=table.read().dropna())
-    assert rows(table.read()) == [(None, 1), ("a", 2)]
-    table.upsert(frame(spark, schema, [("b", 3), (None, 3)]))
-    assert rows(table.read()) == [(None, 3), ("a", 2), ("b", 3)]
+    upsert(0, [("a", 1), ("b", 1), ("c", 1), (None, 1)])
+    assert upsert(1, [("a", 2)], replacing=table.read().dropna()) == [(None, 1), ("a", 2)]
+    assert upsert(2, [("b", 3), (None, 3)]) == [(None, 3), ("a", 2), ("b", 3)]
+    table.compact(Period.between(at(0), at(0)))
+    assert len(table.read().inputFiles()) == 1
+    assert upsert(2, [("a", 9)]) == [(None, 3), ("a", 2), ("b", 3)]
 
 
 def test_readers_see_the_last_release_until_the_next_is_whole(spark, tmp_path):

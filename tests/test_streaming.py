@@ -1,29 +1,36 @@
 """Behaviour of running streams. All chat lines and broken payloads are made up for the tests."""
 
 import json
+import os
 import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from moodwire.operators.records import decode_scored_records
+from moodwire.operators.scoring import TextScorer
 from moodwire.operators.trailing import trailing_metrics
-from moodwire.sources.batches import read_batches
+from moodwire.sources.batches import Batch, read_batches
+from moodwire.sources.dictionary import read_dictionary_files
 from moodwire.sources.landed import read_table, stream_table
-from moodwire.sources.messages import read_messages
+from moodwire.sources.messages import load_messages, read_messages
+from moodwire.sources.periods import Period
 from moodwire.sources.topics import FolderTopic
 from moodwire.streaming import emote_filter
 from moodwire.streaming.catchup import catch_up_history
 from moodwire.streaming.chatters import ChatterSessions
+from moodwire.streaming.dashboard import LiveDashboard
 from moodwire.streaming.emotes import LiveDictionary
 from moodwire.streaming.enrichment import enrich_with_scorer
 from moodwire.streaming.ingest import relay_events
 from moodwire.streaming.mood import MoodAlerts
-from moodwire.streaming.reply_matching import ReplyMatches
+from moodwire.streaming.redeliveries import RecordKey, first_deliveries
+from moodwire.streaming.reply_matching import ReplyMatches, messages_and_replies
 from moodwire.streaming.runner import Run
-from moodwire.streaming.sinks import index_messages
+from moodwire.streaming.sinks import index_messages, write_messages, write_topic
 from tests.comparison import rows
 from tests.frames import at, frame, record, stored
 from tests.odd_tables import write_table
@@ -92,20 +99,102 @@ def test_a_running_filter_picks_up_new_files_and_skips_half_written_ones(spark,
         query.processAllAvailable()
     finally:
         query.stop()
-    kept = emote_filter.read_kept_records(spark, site.path("journal"))
+    kept = emote_filter.read_verdicts(spark, site.path("journal"))
     assert rows(kept, "message_id", "file_id") == [(1, None), (3, 1), (4, None)]
-    assert rows(site.topic.read(spark)) == rows(kept.drop("file_id"))
+    assert rows(site.topic.read(spark), "message_id", "value") == [
+        (number, record(number, text)["value"]) for number, text in [(1, "Wave"), (3, "hi"), (4, "Wave")]
+    ]
     assert rows(read_batches(spark, site.path("journal/skipped"), "file_id long", "json")) == [(2,)]
 
 
+def test_a_file_cut_off_in_place_leaves_the_last_good_version_in_force(spark, site, tmp_path):
+    (file := tmp_path / "files" / "emotes.json").parent.mkdir()
+
+    def kept_after(body, seconds, *texts):
+        file.write_text(body)
+        os.utime(file, (at(seconds).timestamp(),) * 2)
+        landed = [record(seconds + n, text, seconds + 1) for n, text in enumerate(texts)]
+        emote_filter.filter_with_live_dictionary(
+            site.land("chat_records", *landed),
+            lambda: read_dictionary_files(spark, str(file.parent)),
+            site.topic,
+            site.path("journal"),
+            site.run,
+        ).awaitTermination()
+        return rows(site.topic.read(spark), "message_id")
+
+    assert kept_after('["Wave"]', 0, "Wave", "Other") == [(1,)]
+    assert kept_after('["Oth', 10, "Wave", "Other") == [(1,), (11,)]
+    assert kept_after('["Other"]', 20, "Wave", "Other") == [(1,), (11,), (20,)]
+
+
+def test_a_copy_is_dropped_however_late_it_comes(spark, site):
+    first, timeless = record(1, "hi"), record(2, "hi") | {"timestamp": None}
+    for landed in ([first] * 50 + [timeless], [record(3, "hi", 9e7)], [first, timeless, record(4, "hi")]):
+        records = site.land("chat_records", *landed)
+        write_topic(records, site.topic, site.run, RecordKey()).awaitTermination()
+    assert rows(site.topic.read(spark), "message_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_copies_shrink_before_they_are_shuffled(spark, site, capsys):
+    copies = frame(spark, "chat_records", [record(1, "hot")] * 100)
+    first_deliveries(copies, RecordKey(), site.path("ledger"), Batch("a", 0)).explain()
+    assert "partial_first" in capsys.readouterr().out.partition("Exchange")[2]
+
+
+def stored_files(folder):
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
+@pytest.mark.parametrize("job", ["messages", "dashboard"])
+def test_a_batch_writes_no_more_as_the_table_grows(spark, site, tmp_path, job):
+    sizes, before = [], set()
+    for number in range(12):
+        messages = site.land("message_history", stored(number, 30 * number))
+        if job == "messages":
+            write_messages(messages, site.path(job), site.run).awaitTermination()
+        else:
+            LiveDashboard(spark, site.path(job)).follow(messages, site.run).awaitTermination()
+        assert (after := stored_files(tmp_path / job)) > before
+        sizes.append(sum(path.stat().st_size for path in after - before))
+        before = after
+    assert max(sizes) < 1.02 * min(sizes)
+
+
+def test_catch_up_appends_inserts_and_rewrites_only_the_file_of_an_update(spark, site, tmp_path):
+    for first in (0, 1000):
+        loaded = frame(spark, "message_history", [stored(first + n) for n in range(500)])
+        load_messages(loaded.coalesce(1), site.path("table"))
+
+    def rows_written(record_id, message_id):
+        before, value = stored_files(tmp_path / "table"), b'{"timestamp": "2024-03-01T10:00:00Z"}'
+        landed = {"record_id": record_id, "message_id": message_id, "value": value}
+        stream = site.land("enriched_records", landed)
+        catch_up_history(stream, site.path("table"), site.path("r"), site.run).awaitTermination()
+        new = stored_files(tmp_path / "table" / "day=2024-03-01") - before
+        return sum(pq.read_metadata(path).num_rows for path in new if path.suffix == ".parquet")
+
+    assert [rows_written(1, 5000), rows_written(2, 5000), rows_written(3, 7)] == [1, 1, 500]
+    assert read_messages(spark, site.path("table")).count() == 1001
+
+
+def test_a_dashboard_period_opens_only_its_own_hours(spark, site):
+    dashboard = LiveDashboard(spark, site.path("dashboard"))
+    everything = site.feed(dashboard, "message_history", *(stored(n, 400 * n) for n in range(50)))
+    last = dashboard.read(Period.between(at(7500), at(7500)))
+    assert rows(last) == rows(everything.where(F.col("window_end") == at(7500)))
+    assert rows(last, "messages") == [(2,)]
+    assert sorted(name.split("/")[-2][-3:] for name in last.inputFiles()) == ["T01", "T02"]
+
+
 def test_a_topic_outage_ends_the_job_and_the_restart_pays_for_no_new_calls(spark, site):
     class BrokenTopic:
         def publish(self, records, batch):
             raise ConnectionError("the topic is down")
 
     def enrich(scorer, topic):
-        table = site.path("messages")
-        enrich_with_scorer(records, scorer, table, topic, site.run, "raise").awaitTermination()
+        table, strict = site.path("messages"), TextScorer(scorer, "raise")
+        enrich_with_scorer(records, strict, table, topic, site.run).awaitTermination()
 
     records = site.land("chat_records", *(record(n, f"line {n}") for n in range(20)))
     with pytest.raises(StreamingQueryException, match="the topic is down"):
@@ -176,7 +265,7 @@ def test_a_waiting_message_outlasts_a_restart(spark, site):
     def match(records, replies):
         matches = ReplyMatches(spark, site.path("matches"))
         streams = site.land("chat_records", *records), site.land("model_responses", *replies)
-        matches.follow(*streams, site.run).awaitTermination()
+        matches.follow(messages_and_replies(*streams), site.run).awaitTermination()
         return matches
 
     waiting = match([record(1, "hi")], [])
