@@ -3,13 +3,11 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-from moodwire.sources.files import SharedPath
+from moodwire.sources.files import SharedPath, locate
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -21,11 +19,6 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return folder.uri()
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path of a URI as Hadoop spells it, which is without escapes."""
-    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 @contextmanager
 def created_whole(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is complete.

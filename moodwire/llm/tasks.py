@@ -9,16 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-import moodwire
-
 Batches = Iterable[pa.RecordBatch]
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = "4m"
 
-# Task code travels to the executors by value, so the package need not be installed there.
-cloudpickle.register_pickle_by_value(moodwire)
-
 
 class _WithCode:
     """Unpickles as the wrapped object. Broadcasts use plain pickle, which only names a class."""
