@@ -19,6 +19,9 @@ from moodwire.streaming.feed import publish_feed, read_feed
 FEED_ZONE = "Europe/Paris"
 SNAPSHOT_AS_OF = datetime(2024, 3, 29, 20, 55, tzinfo=UTC)
 
+# For rules that follow the ids, since the files of a table need not have been written in that order.
+_ALL_FILES_AT_ONCE = {"maxFilesPerTrigger": str(2**31 - 1)}
+
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "message_history")
@@ -86,9 +89,7 @@ def dashboard_live_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_on_time_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """30-second metrics under a two-minute lateness rule, with the late rows counted."""
     on_time = OnTimeMetrics(spark, work_folder(spark, "on-time"))
-    # The rule follows the ids, and nothing says that the files of a table were written in that order.
-    one_batch = {"maxFilesPerTrigger": str(2**31 - 1)}
-    return caught_up(on_time, stream_table(spark, folder, "message_history", **one_batch))
+    return caught_up(on_time, stream_table(spark, folder, "message_history", **_ALL_FILES_AT_ONCE))
 
 
 def metrics_rollup(spark: SparkSession, folder: str) -> DataFrame:

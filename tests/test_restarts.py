@@ -51,7 +51,8 @@ def run_with_crashes(spark, odd_tables, tmp_path, monkeypatch):
     def crash_after_commit(folder: SharedPath, name: str) -> Iterator[SharedPath]:
         with staged(folder, name) as draft:
             yield draft
-        if (progress / "offsets/1").exists() and not (progress / "commits/1").exists():
+        in_second_batch = (progress / "offsets/1").exists() and not (progress / "commits/1").exists()
+        if in_second_batch and spark.streams.active:
             raise RuntimeError(CRASH)
 
     def run(name):
@@ -90,7 +91,8 @@ def test_table_and_topic_hold_the_same_messages_once(spark, run_with_crashes, tm
     assert_same_table(published, encode_records(stored).toArrow())
 
 
-def test_late_rows_are_stored_once(spark, run_with_crashes, tmp_path):
+def test_late_rows_are_stored_once(spark, run_with_crashes, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodwire.queries.dashboard._ALL_FILES_AT_ONCE", {})
     counted = run_with_crashes("stream_on_time_metrics").groupBy().sum("late").first()[0]
     late = OnTimeMetrics(spark, str(tmp_path / "on-time")).late_rows()
     assert late.count() == late.select("message_id").distinct().count() == counted > 0
