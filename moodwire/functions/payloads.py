@@ -48,7 +48,7 @@ def parse_json(text: Column, data_type: str) -> Column:
 
 
 def _marked(text: Column) -> Column:
-    """JSON text whose strings all start with a mark. Read as text, ``"1"`` and ``1`` then differ."""
+    """JSON text with a mark before each string, so that ``"1"`` and ``1`` differ read as text."""
     return F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1"')
 
 

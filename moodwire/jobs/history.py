@@ -78,7 +78,8 @@ def purge_emote_messages(table: MessageTable, dictionary: DataFrame) -> DataFram
             F.sum(sentiment).alias("sentiment_sum"),
         )
     )
-    if files := [row[FILE] for row in by_file.where("removed > 0").select(FILE).distinct().collect()]:
+    leaky = by_file.where("removed > 0").select(FILE).distinct()
+    if files := [file for (file,) in leaky.collect()]:
         table.write(matcher.drop(table.read(files)), replacing=files)
     return (
         by_file.groupBy("channel", "day")

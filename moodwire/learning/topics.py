@@ -55,7 +55,8 @@ def _distinctive_words(messages: DataFrame) -> DataFrame:
         .withColumn("surplus", surplus)
         .groupBy("word")
         .agg(*sums("lines", "surplus"))
-        .where(F.col("surplus") >= F.greatest(F.lit(_MIN_SURPLUS_LINES), _MIN_SURPLUS_SHARE * lines))
+        .where(F.col("surplus") >= _MIN_SURPLUS_LINES)
+        .where(F.col("surplus") >= _MIN_SURPLUS_SHARE * lines)
     )
     uses = F.ceil(F.log2(lines + 1)).alias("uses")
     return counts.join(materialize(vocabulary), "word", "left_semi").select("channel", "word", uses)
@@ -95,14 +96,16 @@ def learn_topics(messages: DataFrame, max_topics: int) -> DataFrame:
         mix = vector_to_array(F.col("topicDistribution")).alias("mix")
         mixes = materialize(model.transform(features).select("channel", mix))
     counts = model.topicsMatrix().toArray()
-    likelihoods = {"feature": range(_HASHED_FEATURES), "likelihood": list(counts / counts.sum(axis=0))}
+    by_feature = list(counts / counts.sum(axis=0))
+    likelihoods = {"feature": range(_HASHED_FEATURES), "likelihood": by_feature}
+    best_fit = (F.array_position("fits", F.array_max("fits")) - 1).cast("int")
     fits = F.zip_with("mix", "likelihood", lambda share, chance: share * chance)
     votes = (
         uses.join(mixes, "channel")
         .withColumn("feature", F.pmod(F.hash("folded"), F.lit(_HASHED_FEATURES)))
         .join(F.broadcast(spark.createDataFrame(pa.table(likelihoods))), "feature")
         .withColumn("fits", fits)
-        .groupBy("word", (F.array_position("fits", F.array_max("fits")) - 1).cast("int").alias("topic"))
+        .groupBy("word", best_fit.alias("topic"))
         .agg(F.sum("uses").cast("double").alias("weight"))
     )
     best = top_k(votes, ["word"], [F.desc("weight"), "topic"], 1)

@@ -50,7 +50,7 @@ def window_totals(
 
 
 def windows_from_panes(panes: DataFrame, span: timedelta, every: timedelta) -> DataFrame:
-    """``window_totals`` from the ``pane_totals`` of the longest pane that divides both durations."""
+    """``window_totals`` from ``pane_totals`` of the longest pane that divides both durations."""
     pane = common_step(span, every)
     width, step = span // pane, every // pane
     stretch = _SPANS_PER_STRETCH * width

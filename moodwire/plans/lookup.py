@@ -77,11 +77,12 @@ def attach_by_join(rows: DataFrame, keys: Column, entries: DataFrame, into: str)
     )
     nothing = F.array().cast(ArrayType(entries.schema["value"].dataType))
     joined = keyed.withColumn("_digest", F.unhex(digest)).join(found, "_digest", "left")
-    return joined.withColumn(into, F.coalesce("_values", nothing)).drop("_keys", "_digest", "_values")
+    joined = joined.withColumn(into, F.coalesce("_values", nothing))
+    return joined.drop("_keys", "_digest", "_values")
 
 
 def _values_from_files(entries: DataFrame, keys: Column) -> Column:
-    """Scan the stored list once per Arrow batch, keeping only the entries that the batch asks for."""
+    """Scan the stored list once per Arrow batch, keeping only the entries that it asks for."""
     files = entries.inputFiles()
 
     def look_up(lists: pa.Array) -> pa.Array:

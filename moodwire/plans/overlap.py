@@ -13,7 +13,7 @@ _ROUNDING = 1e-6
 
 
 def sets_sharing_members(memberships: DataFrame, min_jaccard: float = 0) -> DataFrame:
-    """All pairs of sets that have two or more members, and ``min_jaccard`` of their union, in common.
+    """All pairs of sets that share at least two members and ``min_jaccard`` of their union.
 
     ``memberships`` holds distinct ``(set, member)`` rows, and the result ``set_a, set_b, shared,
     size_a, size_b, jaccard``. This is a prefix-filtered join (Bayardo et al., "Scaling Up All Pairs

@@ -19,7 +19,7 @@ from moodwire.streaming.feed import publish_feed, read_feed
 FEED_ZONE = "Europe/Paris"
 SNAPSHOT_AS_OF = datetime(2024, 3, 29, 20, 55, tzinfo=UTC)
 
-# For rules that follow the ids, since the files of a table need not have been written in that order.
+# For rules that follow the ids, since a table's files need not have been written in that order.
 _ALL_FILES_AT_ONCE = {"maxFilesPerTrigger": str(2**31 - 1)}
 
 

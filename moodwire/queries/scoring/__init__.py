@@ -72,7 +72,8 @@ def chat_end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
         topic,
         single_run(spark),
     ).awaitTermination()
-    return read_messages(spark, table).drop("unscored").withColumnRenamed("message_id", "request_id")
+    stored = read_messages(spark, table).drop("unscored")
+    return stored.withColumnRenamed("message_id", "request_id")
 
 
 def score_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,7 +81,8 @@ class HttpEndpoint:
             connection.close()
             raise ConnectionError(f"no answer from {self._address.hostname}") from error
         if response.status != HTTPStatus.OK:
-            raise CallRefused(response.status, _seconds_until(response.getheader("Retry-After", "")))
+            wait = _seconds_until(response.getheader("Retry-After", ""))
+            raise CallRefused(response.status, wait)
         return json.loads(body)
 
     def _connection(self) -> http.client.HTTPConnection:

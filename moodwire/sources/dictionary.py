@@ -38,15 +38,14 @@ def read_emote_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 def tracked_dictionary(spark: SparkSession, path: str) -> SummaryTable:
     """A table of catalogue entries in which only each catalogue's newest reply counts."""
-    newest_first = Window.partitionBy("channel", "provider").orderBy(
-        F.desc("fetched_at"), F.desc("response_id")
-    )
+    newest_first = F.desc("fetched_at"), F.desc("response_id")
+    age = F.rank().over(Window.partitionBy("channel", "provider").orderBy(*newest_first))
     return SummaryTable(
         spark,
         path,
         "channel string, provider string, name string, response_id bigint, added boolean, "
         "fetched_at timestamp",
-        lambda rows: rows.withColumn("age", F.rank().over(newest_first)).where("age = 1").distinct(),
+        lambda rows: rows.withColumn("age", age).where("age = 1").distinct(),
     )
 
 

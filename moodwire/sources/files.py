@@ -80,7 +80,7 @@ class SharedPath:
         self._files.delete(self._path, True)
 
     def move_to(self, target: "SharedPath") -> bool:
-        """Rename this path, unless ``target`` exists or another writer creates that folder first."""
+        """Rename this path, unless ``target`` exists or another writer creates it first."""
         if target.exists() or not self._files.rename(self._path, target._path):
             return False
         # A rename onto a folder that has appeared meanwhile puts the path inside that folder.

@@ -39,8 +39,9 @@ class MessageTable(PartitionedTable):
             self._register(schema)
         stored = {column.name: column.dataType.simpleString() for column in self.schema}
         for column in schema:
-            if stored.get(column.name, kind := column.dataType.simpleString()) != kind:
-                raise SchemaConflict(f"{column.name} is stored as {stored[column.name]}, not {kind}")
+            name, kind = column.name, column.dataType.simpleString()
+            if stored.get(name, kind) != kind:
+                raise SchemaConflict(f"{name} is stored as {stored[name]}, not as {kind}")
         if missing := [column for column in schema if column.name not in stored]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_nullable_ddl(missing)})")
             self.schema = self.spark.table(self.name).drop("day").schema

@@ -94,7 +94,7 @@ class PartitionedTable:
         return rows.withColumn("_label", self._label()).hint("rebalance", "_label").drop("_label")
 
     def finish_pending(self) -> None:
-        """Move the files of decided batches into place. Replaced files are kept in ``_replaced``."""
+        """Move the files of decided batches into place, and those they replace to ``_replaced``."""
         for name in (self._root / "_pending").children("batch-"):
             pending = self._root / f"_pending/{name}"
             receipt = json.loads((pending / _RECEIPT).read_text())
@@ -121,7 +121,7 @@ class PartitionedTable:
             partitions = draft.children(f"{self._grain}=")
             added, replaced = _files_under(draft, partitions), list(replaced_in(partitions))
             if not all((self._root / file).exists() for file in replaced):
-                raise WriteConflict(f"{self._root} has changed since it was read; run the job again")
+                raise WriteConflict(f"{self._root} has changed since it was read; run again")
             (draft / _RECEIPT).write_text(json.dumps({"added": added, "replaced": replaced}))
         self.finish_pending()
         return added

@@ -43,7 +43,7 @@ class Period:
         return Period(self.first - micros(by), self.last)
 
     def overlaps(self, label: str) -> bool:
-        """Whether the period meets a UTC day or hour, written ``2024-03-01`` or ``2024-03-01T05``."""
+        """Whether the period meets a UTC day or hour such as 2024-03-01 or 2024-03-01T05."""
         start = micros(datetime.fromisoformat(label).replace(tzinfo=UTC) - _EPOCH)
         end = start + micros(HOUR if "T" in label else DAY)
         return self.first < end and (self.last is None or start <= self.last)

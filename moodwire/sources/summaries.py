@@ -4,7 +4,7 @@ A batch writes only the keys that it changed, into hourly partitions, and readin
 a key together. No watermark is needed, so a row counts however late it is.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,9 @@ class SummaryTable:
         ``among`` has some of the key columns, and is applied before the rows are folded.
         """
         rows = self._table.read(self._table.partitions(period))
-        return self._current(rows.where(period.contains(self._time_column)) if period else rows, among)
+        if period:
+            rows = rows.where(period.contains(self._time_column))
+        return self._current(rows, among)
 
     def read_at(self, times: DataFrame, among: DataFrame) -> DataFrame:
         """Like ``read``, but of only the hours that the one column of ``times`` falls into."""

@@ -95,8 +95,8 @@ class OnTimeMetrics(LiveView):
 
     def _judge(self, messages: DataFrame, batch: Batch) -> None:
         time = F.unix_micros("timestamp")
-        clock = read_previous_batch(self._spark, self._clock_folder, batch, "reached bigint").first()
-        before_batch = F.lit(clock and clock["reached"])
+        clock = read_previous_batch(self._spark, self._clock_folder, batch, "reached bigint")
+        before_batch = F.lit(clock.agg(F.max("reached")).first()[0])
         is_late = F.greatest("reached", before_batch, time) > time + micros(self._lateness)
         narrow = messages.select("message_id", "channel", "timestamp", "sentiment")
         timed = with_preceding(narrow, [], ["message_id"], reached=(F.max, time))

@@ -54,7 +54,7 @@ def filter_with_live_dictionary(
         with cached(rows), cached(_in_force(files, Period.of(rows, "timestamp"))) as versions:
             matcher = matchers.matcher_for(versions.withColumn("name", F.explode("names")))
             messages = decode_records(with_global_version(rows, _starts(versions)), ["content"])
-            verdicts = matcher.drop(messages).select("message_id", F.col("version").alias("file_id"))
+            verdicts = matcher.drop(messages).selectExpr("message_id", "version AS file_id")
             kept = write_batch(verdicts, f"{journal}/kept", batch)
             topic.publish(rows.join(kept, "message_id", "left_semi"), batch)
 

@@ -57,13 +57,14 @@ def enrich_with_replies(
 
     def enrich(rows: DataFrame, batch: Batch) -> None:
         now = datetime.now(UTC)
-        arrived = rows.withColumn("deadline", F.lit(now + patience))
+        arrived = rows.withColumn("held_since", F.lit(now))
         held = read_previous_batch(spark, waiting, batch, arrived.schema)
         with cached(arrived.union(held)) as due:
             scored = score_with_replies(decode_records(due), replies_to(due, responses()))
-            ready = scored.where(F.isnotnull("emotion") | (F.col("deadline") <= now))
+            ready = scored.where(F.isnotnull("emotion") | (F.col("held_since") <= now - patience))
             stored = deliver(_as_stored(ready), table, topic, batch)
-            write_batch(due.join(stored, "message_id", "left_anti"), waiting, batch)
+            if patience:
+                write_batch(due.join(stored, "message_id", "left_anti"), waiting, batch)
 
     # The replies add no rows to the stream. They are in it so that their landing starts a batch.
     landings = responses(streaming=True).select("message_id").where(F.lit(False))

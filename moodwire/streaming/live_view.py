@@ -18,7 +18,7 @@ class LiveView(ABC):
     def follow(
         self, stream: DataFrame, run: Run, once_by: RecordKey | None = None
     ) -> StreamingQuery:
-        """Start folding a stream into the stored result; with ``once_by``, less its redeliveries."""
+        """Start folding a stream into the stored result; with ``once_by``, less redeliveries."""
         return for_each_batch(stream, self.absorb, run, once_by)
 
     def compact(self, period: Period) -> None:

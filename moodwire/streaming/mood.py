@@ -115,7 +115,8 @@ class MoodAlerts(LiveView):
         return self._alerts.read().drop("until")
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        minutes = _scored(rows).groupBy("channel", bucket_start("timestamp", MINUTE).alias("minute"))
+        minute = bucket_start("timestamp", MINUTE).alias("minute")
+        minutes = _scored(rows).groupBy("channel", minute)
         negative = F.count_if(F.col("sentiment") < 0).alias("negative")
         with cached(minutes.agg(F.count("*").alias("messages"), negative)) as counts:
             self._minutes.upsert(counts, batch)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.plans.joins import within_id_range
 from moodwire.sources.batches import Batch
-from moodwire.sources.partitioned import PartitionedTable, partitions_holding
+from moodwire.sources.partitioned import FILE, PartitionedTable, partitions_holding
 
 
 class RecordKey(NamedTuple):
@@ -28,7 +28,8 @@ def first_deliveries(rows: DataFrame, key: RecordKey, ledger_path: str, batch: B
     ledger = PartitionedTable(rows.sparkSession, ledger_path, keys.schema, key.time, "hour")
     own = ledger.write(ledger.gathered(keys), batch)
     once = rows.dropDuplicates([key.id])
-    if earlier := set(ledger.files(partitions_holding(own))) - set(own):
-        seen = within_id_range(ledger.read(earlier), ledger.read(own), key.id)
-        return once.join(seen, key.id, "left_anti").select(*rows.columns)
-    return once
+    if batch.number == 0:
+        return once
+    earlier = ledger.read(partitions_holding(own), located=True).where(~F.col(FILE).isin(own))
+    seen = within_id_range(earlier, ledger.read(own), key.id)
+    return once.join(seen, key.id, "left_anti").select(*rows.columns)

@@ -39,7 +39,8 @@ def route_by_confidence(
         unsure = write_batch(predictions.select(*columns), labels, batch).where("route = 'hosted'")
         write_batch(build_scoring_requests(unsure), queue, batch, format="json")
 
-    return for_each_batch(records.select("message_id", "value", "timestamp"), label, run, RecordKey())
+    narrow = records.select("message_id", "value", "timestamp")
+    return for_each_batch(narrow, label, run, RecordKey())
 
 
 def _pinned_release(spark: SparkSession, models: str, run: Run) -> str:

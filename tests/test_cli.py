@@ -42,7 +42,8 @@ def total(frame):
 def test_separate_jobs_chain_from_requests_to_the_dashboard(spark, run, odd_tables, tmp_path):
     run("gate --requests <ingest_requests --format parquet --target >raw --checkpoint >1")
     run("filter-emotes --source >raw --dictionary <emote_dictionary --target >free --checkpoint >2")
-    run("enrich-hosted --endpoint x --source >free --table >messages --target >scored --checkpoint >3")
+    outputs = "--table >messages --target >scored"
+    run(f"enrich-hosted --endpoint x --source >free {outputs} --checkpoint >3")
     run("feed --source >scored --folder >feed --zone Asia/Tokyo --checkpoint >4")
     run("dashboard --source >scored --table >live --span 10m --refresh 5m --checkpoint >5")
     run("track --view profiles --source >scored --table >profiles --checkpoint >6")
@@ -87,7 +88,8 @@ def test_a_running_job_picks_up_a_new_release(spark, run, tmp_path, command):
 
     def land(first):
         now, texts = datetime.now(UTC), list(enumerate(["Old", "New"], first))
-        write_table(tmp_path, "chat_records", [[record(*text) | {"timestamp": now} for text in texts]])
+        records = [record(*text) | {"timestamp": now} for text in texts]
+        write_table(tmp_path, "chat_records", [records])
         payloads = [(n, json.dumps({"http": {"method": "POST"}, "content": t})) for n, t in texts]
         requests = [{"request_id": n, "received_at": now, "payload": text} for n, text in payloads]
         write_table(tmp_path, "ingest_requests", [requests])
@@ -95,7 +97,8 @@ def test_a_running_job_picks_up_a_new_release(spark, run, tmp_path, command):
     release(1, "Old")
     land(10)
     job = streams.Job(spark, Run(str(tmp_path / "progress"), timedelta(milliseconds=100)), {})
-    names, kept, other = str(tmp_path / "names"), FolderTopic(f"{tmp_path}/kept"), f"{tmp_path}/other"
+    names, other = f"{tmp_path}/names", f"{tmp_path}/other"
+    kept = FolderTopic(f"{tmp_path}/kept")
     if command == "pipeline":
         requests = f"{tmp_path}/ingest_requests.parquet"
         query = streams.pipeline(job, requests, names, other, kept, endpoint="x", format="parquet")
@@ -117,7 +120,8 @@ def test_a_filter_reads_the_tracked_dictionary(spark, run, tmp_path):
     write_table(tmp_path, "chat_records", [[record(1, "Wave"), record(2, "unlisted")]])
     inputs = "--responses >provider_responses.parquet --deployed <emote_dictionary"
     run(f"track-dictionary {inputs} --table >names --checkpoint >1")
-    run("filter-emotes --source >chat_records.parquet --dictionary >names --target >t --checkpoint >2")
+    inputs = "--source >chat_records.parquet --dictionary >names"
+    run(f"filter-emotes {inputs} --target >t --checkpoint >2")
     assert rows(FolderTopic(str(tmp_path / "t")).read(spark), "message_id") == [(2,)]
 
 
@@ -125,7 +129,8 @@ def test_a_filter_reads_the_tracked_dictionary(spark, run, tmp_path):
 def test_a_late_score_reaches_every_consumer_once(spark, run, tmp_path, patience, published):
     def run_all():
         inputs = "--source >chat_records.parquet --responses >model_responses.parquet"
-        run(f"enrich {inputs} --table >table --target >scored --patience {patience} --checkpoint >1")
+        outputs = "--table >table --target >scored"
+        run(f"enrich {inputs} {outputs} --patience {patience} --checkpoint >1")
         run("apply-replies --table >table --responses >model_responses.parquet --target >scored")
         run("feed --source >scored --folder >feed --checkpoint >2")
         run("dashboard --source >scored --table >live --span 30s --checkpoint >3")
@@ -141,7 +146,8 @@ def test_a_late_score_reaches_every_consumer_once(spark, run, tmp_path, patience
         assert rows(read_messages(spark, tmp_path / table), "message_id", "sentiment") == [(7, 0.5)]
     assert rows(read_feed(spark, str(tmp_path / "feed")), "color") == [("rgb(128,255,0)",)]
     dashboard = LiveDashboard(spark, tmp_path / "live", timedelta(seconds=30)).read()
-    assert rows(dashboard, "messages", "avg_sentiment", "happy", "other_emotion") == [(1, 0.5, 1, 0)]
+    figures = rows(dashboard, "messages", "avg_sentiment", "happy", "other_emotion")
+    assert figures == [(1, 0.5, 1, 0)]
     profiles = ChatterProfiles(spark, tmp_path / "profiles").read()
     assert rows(profiles, "messages", "avg_sentiment") == [(1, 0.5)]
 

@@ -117,11 +117,14 @@ def test_lists_too_large_to_broadcast_give_the_same_results(spark, odd_tables, m
 
 
 @pytest.mark.parametrize("inline_bytes", [lookup.INLINE_BYTES, 0])
-def test_lists_of_any_size_work_on_streams_and_without_ids(spark, tmp_path, monkeypatch, inline_bytes):
+def test_lists_of_any_size_work_on_streams_and_without_ids(
+    spark, tmp_path, monkeypatch, inline_bytes
+):
     monkeypatch.setattr(lookup, "INLINE_BYTES", inline_bytes)
     letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
     word = F.when(F.col("id") == 0, "z" * 300).otherwise(letters)
-    lexicon = spark.range(60_000).select(word, F.lit(0.5), F.lit("happy")).toDF("word", "score", "emotion")
+    entry = {"word": word, "score": F.lit(0.5), "emotion": F.lit("happy")}
+    lexicon = spark.range(60_000).withColumns(entry)
     dictionary = lexicon.select(F.upper("word").alias("name"))
     texts = ["z" * 300, "Z" * 300, "fjjjj fjjjj ok", "so FJJJJ", "ok", "ok", None]
     write_table(tmp_path, "message_history", [[stored(0, content=text) for text in texts]])
@@ -145,16 +148,19 @@ def test_stripping_leaves_every_other_member_as_written(spark):
         r'"a":"\\",  "é":"\ud800\",\"url\":1", "Http":null',
         "",
     ]
-    payloads = [f' {{"http":{{"a":[1,2]}},{members}{"," * bool(members)}"\\u0075r\\u006C" :1}}\n' for members in kept]
+    first, last = '"http":{"a":[1,2]}', r'"\u0075r\u006C" :1'
+    payloads = [f" {{{','.join(filter(None, [first, members, last]))}}}\n" for members in kept]
     payloads += ["{ }", "[1]", '{"a":1}x', '{"a":', None]
-    stripped = strip_transport_fields(frame(spark, "n int, payload string", list(enumerate(payloads))))
+    requests = frame(spark, "n int, payload string", list(enumerate(payloads)))
+    stripped = strip_transport_fields(requests)
     expected = [*(f"{{{members}}}" for members in kept), "{ }", None, None, None, None]
     assert [payload for _, payload in rows(stripped)] == expected
 
 
 def test_a_number_in_a_text_field_reads_as_written(spark):
     numbers = ["10000000.5", "0.0001", "1.50", "-0", "1e400", "9" * 43]
-    values = [f'{{"is_mod": 1, "c\\u006Fntent" : {number}}}'.encode() for number in [*numbers, "01", "1."]]
+    written = [*numbers, "01", "1."]
+    values = [rf'{{"is_mod": 1, "c\u006Fntent" : {number}}}'.encode() for number in written]
     decoded = records.decode_records(frame(spark, "n int, value binary", list(enumerate(values))))
     assert [row[1] for row in rows(decoded, "n", "content")] == [*numbers, None, None]
 

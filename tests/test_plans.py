@@ -102,7 +102,8 @@ def test_bots_in_all_channels_propose_no_pairs(spark, monkeypatch):
         return pairs
 
     monkeypatch.setattr(overlap, "_count_common", spy)
-    seats = spark.range(4000 * 52).selectExpr("id div 52 AS set", "if(id % 52 < 2, -(id % 52) - 1, id) AS member")
+    member = "if(id % 52 < 2, -(id % 52) - 1, id) AS member"
+    seats = spark.range(4000 * 52).selectExpr("id div 52 AS set", member)
     assert overlap.sets_sharing_members(seats, min_jaccard=0.05).isEmpty()
     assert proposed == [0]
 

@@ -16,7 +16,8 @@ def test_watchlist_audit(spark):
     watched = frame(spark, "channel string", [("ann",), ("ann",), (" BOB",), ("cy",), (None,)])
     seen = [("ann", 1), ("ann", 5), ("Bob", 2), ("bob", 3)]
     events = [{"channel": {"name": name}, "timestamp": at(second)} for name, second in seen]
-    assert as_rows(health.audit_watchlist(watched, frame(spark, "chat_events", events)), "channel") == [
+    report = health.audit_watchlist(watched, frame(spark, "chat_events", events))
+    assert as_rows(report, "channel") == [
         (" BOB", "misspelt", None, "bob"),
         ("ann", "active", at(5), None),
         ("cy", "silent", None, None),
@@ -48,7 +49,8 @@ def test_scoring_outages(spark):
         1500: [500, 500],
     }
     calls = [{"received_at": at(t), "status": status} for t in statuses for status in statuses[t]]
-    assert as_rows(health.scoring_outages(frame(spark, "model_responses", calls)), "started_at") == [
+    report = health.scoring_outages(frame(spark, "model_responses", calls))
+    assert as_rows(report, "started_at") == [
         (at(0), at(600), 7, 6, 2, 1),
         (at(900), at(1200), 3, 3, 0, 3),
     ]
@@ -59,7 +61,8 @@ def test_feed_delay(spark):
         value = json.dumps({"timestamp": at(arrived).isoformat()}).encode()
         return record_id, message_id, at(seconds), value
 
-    deliveries = [(1, 1, 0, 30), (2, 1, 0, 500), (3, 2, 10, 60), (4, None, 0, 9), (5, 3, 3600, 3601)]
+    deliveries = [(1, 1, 0, 30), (2, 1, 0, 500), (3, 2, 10, 60), (4, None, 0, 9)]
+    deliveries.append((5, 3, 3600, 3601))
     records = frame(spark, "enriched_records", [published(*delivery) for delivery in deliveries])
     assert as_rows(health.feed_delay(records), "hour_start") == [
         (at(0), 2, 40_000, 50_000, 1),
@@ -71,19 +74,22 @@ def test_stored_replays_show_every_day(spark):
     line = {"chatter_name": "ann", "content": "gg"}
     history = [stored(n, 0, sentiment=1.0, **line) for n in (1, 2, 3)]
     history += [stored(4, 1, sentiment=-1.0, **line), stored(5, 86_400, sentiment=0.25, **line)]
-    assert as_rows(data_quality.stored_replays(frame(spark, "message_history", history)), "day") == [
+    report = data_quality.stored_replays(frame(spark, "message_history", history))
+    assert as_rows(report, "day") == [
         ("c", date(2024, 3, 1), 4, 2, 0.5, 0.0),
         ("c", date(2024, 3, 2), 1, 0, 0.25, 0.25),
     ]
 
 
 def test_channel_hops_skip_no_stop_on_the_way(spark):
-    visits = [(0, "a", False), (10, "b", True), (20, "c", None), (30, "c", False), (1831, "a", False)]
+    visits = [(0, "a", False), (10, "b", True), (20, "c", None), (30, "c", False)]
+    visits.append((1831, "a", False))
     history = [
         stored(n, seconds, channel=channel, is_mod=is_mod, chatter_name="ann", sentiment=n / 4)
         for n, (seconds, channel, is_mod) in enumerate(visits)
     ]
-    assert as_rows(audience.channel_hops(frame(spark, "message_history", history)), "from_channel") == [
+    report = audience.channel_hops(frame(spark, "message_history", history))
+    assert as_rows(report, "from_channel") == [
         ("a", "b", 1, 1, 0.0, 0.25),
         ("b", "c", 1, 1, 0.25, 0.5),
     ]

@@ -51,8 +51,8 @@ def run_with_crashes(spark, odd_tables, tmp_path, monkeypatch):
     def crash_after_commit(folder: SharedPath, name: str) -> Iterator[SharedPath]:
         with staged(folder, name) as draft:
             yield draft
-        in_second_batch = (progress / "offsets/1").exists() and not (progress / "commits/1").exists()
-        if in_second_batch and spark.streams.active:
+        begun, done = ((progress / log / "1").exists() for log in ("offsets", "commits"))
+        if begun and not done and spark.streams.active:
             raise RuntimeError(CRASH)
 
     def run(name):

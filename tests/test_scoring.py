@@ -93,7 +93,7 @@ def test_all_tasks_together_keep_to_the_rate(spark):
 def test_without_an_endpoint_no_score_is_invented(spark, tmp_path):
     write_table(tmp_path, "chat_records", [[record(1, "hi"), record(2, " ")]])
     table = hosted_model_enrichment_job(spark, tmp_path)
-    assert rows(table, "message_id", "emotion", "unscored") == [(1, None, True), (2, "neutral", False)]
+    assert rows(table, "emotion", "unscored") == [(None, True), ("neutral", False)]
 
 
 @pytest.fixture
@@ -113,13 +113,15 @@ def network(monkeypatch):
             if isinstance(outcome, Exception):
                 raise outcome
             status, headers = outcome
-            return SimpleNamespace(status=status, getheader=headers.get, read=json.dumps(ANSWER).encode)
+            body = json.dumps(ANSWER)
+            return SimpleNamespace(status=status, getheader=headers.get, read=body.encode)
 
         def close(self):
             pass
 
     monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
-    monkeypatch.setattr("moodwire.scorers.time", SimpleNamespace(sleep=seen.pauses.append, time=time.time))
+    clock = SimpleNamespace(sleep=seen.pauses.append, time=time.time)
+    monkeypatch.setattr("moodwire.scorers.time", clock)
     return seen
 
 

@@ -101,9 +101,8 @@ def test_a_running_filter_picks_up_new_files_and_skips_half_written_ones(spark,
         query.stop()
     kept = emote_filter.read_verdicts(spark, site.path("journal"))
     assert rows(kept, "message_id", "file_id") == [(1, None), (3, 1), (4, None)]
-    assert rows(site.topic.read(spark), "message_id", "value") == [
-        (number, record(number, text)["value"]) for number, text in [(1, "Wave"), (3, "hi"), (4, "Wave")]
-    ]
+    forwarded = [(n, record(n, text)["value"]) for n, text in [(1, "Wave"), (3, "hi"), (4, "Wave")]]
+    assert rows(site.topic.read(spark), "message_id", "value") == forwarded
     assert rows(read_batches(spark, site.path("journal/skipped"), "file_id long", "json")) == [(2,)]
 
 
@@ -130,7 +129,8 @@ def test_a_file_cut_off_in_place_leaves_the_last_good_version_in_force(spark, si
 
 def test_a_copy_is_dropped_however_late_it_comes(spark, site):
     first, timeless = record(1, "hi"), record(2, "hi") | {"timestamp": None}
-    for landed in ([first] * 50 + [timeless], [record(3, "hi", 9e7)], [first, timeless, record(4, "hi")]):
+    years_later, copies = [record(3, "hi", 9e7)], [first, timeless, record(4, "hi")]
+    for landed in ([first] * 50 + [timeless], years_later, copies):
         records = site.land("chat_records", *landed)
         write_topic(records, site.topic, site.run, RecordKey()).awaitTermination()
     assert rows(site.topic.read(spark), "message_id") == [(1,), (2,), (3,), (4,)]
