@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from moodwire.llm.byte_pairs import PACKED_ID
+from moodwire.llm.word_cache import PACKED_ID
 
 _MAGIC = b"MWPLANE1"
 _TRAILER = "<QQQ8s"

@@ -15,11 +15,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm.byte_pairs import PACKED_ID
 from moodwire.llm.columns import whole_text
 from moodwire.llm.plane_format import PlaneReader, PlaneWriter
 from moodwire.llm.task_files import created_whole, locate, new_folder
 from moodwire.llm.tasks import Batches, each_row, map_batches, share
+from moodwire.llm.word_cache import PACKED_ID
 from moodwire.llm.word_tokenizer import WordTokenizer
 from moodwire.session import parallelism
 from moodwire.sources.files import SharedPath

@@ -1,57 +1,54 @@
-"""A ``tokenizers`` file applied to whole batches of text, with each distinct word encoded once."""
+"""A ``tokenizers`` file applied to whole batches of text."""
 
 import json
 import os
 import string
 from functools import cached_property
-from itertools import islice
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from moodwire.llm.byte_pairs import PACKED_ID
+from moodwire.llm.word_cache import BREAKS, PACKED_ID, WordCache
 
-_CACHED_WORDS = 800_000
-_CACHED_WORD_CHARS = 32
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 100
 
 
 def _splits_after_letters(settings: dict) -> bool:
     """Whether a tokenizer ends a pre-token after each run of letters, and alters no text."""
-    splitter = settings.get("pre_tokenizer") or {}
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not settings.get("normalizer")
-        and not any(t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
+        and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
     )
 
 
-def _byte_table(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))
-
-
 class WordTokenizer:
     """Gives the ids that the library gives for whole texts, without added special tokens.
 
-    A byte-level tokenizer never merges across the end of a run of letters. Texts are cut there,
-    and the library sees only the words that a worker has not met yet. Tokenizers of other kinds
-    get the texts uncut. With ``special_as_text``, the string of a special token is ordinary text.
+    A byte-level tokenizer sees only the words that a worker has not met yet. Other kinds get the
+    texts uncut. With ``special_as_text``, the string of a special token is ordinary text.
     """
 
     def __init__(self, tokenizer_path: str, special_as_text: bool = False) -> None:
         self._definition = Path(tokenizer_path).read_text("utf-8")
         self._special_as_text = special_as_text
-        self._known: dict[str, bytes] = {}
         settings = json.loads(self._definition)
         reserved = "".join(token["content"] for token in settings["added_tokens"])
-        breaks = set(string.whitespace + string.punctuation + string.digits) - set(reserved)
-        self._is_letter = _byte_table(string.ascii_letters)
-        self._is_break = _byte_table("".join(breaks) if _splits_after_letters(settings) else "")
+        self._breaks = BREAKS - set(reserved) if _splits_after_letters(settings) else frozenset()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. No text may be null."""
+        return self._cache.encode(texts)
+
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self._encode_words, self._breaks)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -63,34 +60,32 @@ class WordTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text. No text may be null."""
-        words, firsts = self._cut(texts.cast(pa.large_string()))
-        coded = words.dictionary_encode()
-        packed = pa.array(self._look_up(coded.dictionary.to_pylist()), pa.large_binary())
-        by_text = pa.LargeListArray.from_arrays(firsts, packed.take(coded.indices))
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
-
-    def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-        """All words, as a view of the same bytes, and the place of each text's first word."""
-        _, offsets, content = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(content, np.uint8)[: offsets[-1]]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._is_letter[data[:-1]] & self._is_break[data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-        return words, np.searchsorted(cuts, offsets)
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = iter([place for place, ids in enumerate(packed) if ids is None])
-        while places := list(islice(missing, _WORDS_PER_CALL)):
-            new = [words[place] for place in places]
-            encodings = self._library.encode_batch_fast(new, add_special_tokens=False)
-            for place, word, encoding in zip(places, new, encodings, strict=True):
-                packed[place] = np.array(encoding.ids, PACKED_ID).tobytes()
-                if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_CHARS:
-                    self._known[word] = packed[place]
-        return packed
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for. A byte-level token has a character for each."""
+        sizes = {number: len(token) for token, number in self._library.get_vocab().items()}
+        added = self._library.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def _ids(self, text: str) -> list[int]:
+        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words from inside a text still part when strung together, which halves their cost."""
+        spaces = self._breaks.intersection(string.whitespace)
+        inner = [word[0] in spaces and not word[-1].isspace() for word in words]
+        together = iter(self._encode_together(list(compress(words, inner))) if any(inner) else [])
+        return [
+            next(together) if is_inner else np.array(self._ids(word), PACKED_ID).tobytes()
+            for word, is_inner in zip(words, inner)
+        ]
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        strung = ("".join(words[start : start + _WORDS_PER_CALL]) for start in starts)
+        ids = np.fromiter(chain.from_iterable(map(self._ids, strung)), PACKED_ID)
+        word_ends = np.fromiter(map(len, map(str.encode, words)), np.int64).cumsum()
+        stops = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, side="right")
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in pairwise([0, *(stops * PACKED_ID.itemsize).tolist()])]

@@ -15,6 +15,7 @@ from moodwire.llm.word_tokenizer import WordTokenizer
 from tests.llm import corpora
 
 PARTS = ["a", "s", "ll", "'", " ", "  ", "\n", ".", "7", "é", " ", "<|endoftext|>", "|", "😀"]
+PARTS += ["\x85", "\u1680", "\u2003", "\u205f", "\u3000", "\x1c", "語"]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def plane_file(ids: np.ndarray, block_ids: int) -> bytes:
     return stream.getvalue().to_pybytes()
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), min_size=1))
 def test_cutting_into_words_changes_no_id(tokenizer, library_tokenizer, texts):
     expected = library_tokenizer.encode_batch(texts, add_special_tokens=False)
