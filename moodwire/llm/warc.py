@@ -92,9 +92,12 @@ def archive_pages(
     rows = pages.select(page.alias("page"), text_bytes("html").alias("payload"))
     originals = _originals(rows.where(F.length("payload") >= min_revisit_bytes))
     is_copy = (F.col("page") != F.col("original")) | (F.col("repeat") > 1)
+    # Spark joins structs field by field. With a flat key, join and window share one shuffle.
+    key = F.to_json("page")
     records = (
-        rows.join(originals.hint("merge"), "page", "left")
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("page").orderBy("page")))
+        rows.withColumn("key", key)
+        .join(originals.select(key.alias("key"), "original").hint("merge"), "key", "left")
+        .withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
         .withColumn("original", F.when(is_copy, F.col("original")))
     )
     _write_ordered(_page_chunks(records, captured_at, chunk_bytes), path)
