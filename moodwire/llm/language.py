@@ -22,7 +22,7 @@ from moodwire.plans.lineage import materialize_and_measure
 
 PROFILE_SIZE = 1_000
 TEXT_PROFILE_SIZE = 400
-MIN_SCORE = 0.3
+MIN_SCORE = 0.2
 MAX_LANGUAGES = 250
 
 _NGRAMS_PER_FLUSH = 2_000_000
@@ -73,7 +73,7 @@ def keep_identified(
 ) -> DataFrame:
     """Drop the rows that resemble no learned language, and set ``lang`` to the one found.
 
-    The default score rejects unknown scripts and noise but keeps short texts.
+    The default score rejects unknown scripts, but keeps short texts and those of large alphabets.
     """
     carried = Carried(documents)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
