@@ -11,6 +11,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,6 @@ from moodwire.llm.gray_index import GrayIndex, full_masks, shared_pattern, with_
 from moodwire.llm.tasks import Batches, map_batches, map_values
 from moodwire.plans.graphs import connected_components
 from moodwire.plans.groups import top_k
-from moodwire.plans.joins import salted_join
 from moodwire.plans.lineage import materialize
 from moodwire.session import parallelism
 
@@ -31,11 +31,12 @@ BLOCK_FINGERPRINTS = 1 << 20
 
 _SEED = 42
 _SHINGLES_PER_STEP = 65_535
+_LINKS_PER_TASK = 250_000
 _LONGS = pa.list_(pa.int64())
 _BLOCKS = pa.schema(
     {"block": pa.int64(), "bits": pa.int64(), "mask": pa.int64(), "members": _LONGS}
 )
-_VISITS = pa.schema({"block": pa.int64(), "origin": pa.int64(), "queries": _LONGS})
+_VISITS = pa.schema({"block": pa.int64(), "queries": _LONGS})
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
@@ -52,10 +53,9 @@ def near_duplicate_groups(
     prints = _fingerprints(documents, shingle_words)
     roots = _with_roots(prints, max_distance)
     names = roots.groupBy("root").agg(F.min("first")["doc_id"].alias("component_id"))
-    named = salted_join(roots, names, ["root"], spread_by="fingerprint")
-    return salted_join(prints, materialize(named), ["fingerprint"], spread_by="document").select(
-        "document.doc_id", "fingerprint", "component_id"
-    )
+    # No side of these joins is an aggregate, so Spark splits a hot component or fingerprint.
+    named = roots.join(materialize(names), "root")
+    return prints.join(named, "fingerprint").select("document.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -110,12 +110,15 @@ def hamming_links(
 
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for queries, members in zip(batch["queries"], batch["members"], strict=True):
-                yield _spanning_links(_unsigned(queries), _unsigned(members), max_distance)
+            for block in batch["block"].unique():
+                visits = batch.filter(pc.equal(batch["block"], block))
+                queries = visits["queries"].flatten().to_numpy().view(np.uint64)
+                yield _spanning_links(queries, _unsigned(visits["members"][0]), max_distance)
 
     blocks = blocks.select("block", "members")
-    visits = materialize(map_batches(blocks, route, _VISITS))
-    return map_batches(salted_join(visits, blocks, ["block"], spread_by="origin"), search, _LINKS)
+    # The visits to a block beside a dense cluster are many; Spark splits them over several tasks.
+    visited = map_batches(blocks, route, _VISITS).join(blocks.hint("merge"), "block")
+    return map_batches(visited, search, _LINKS)
 
 
 def _identity(doc_id: Column, text: Column) -> Column:
@@ -137,9 +140,11 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct fingerprint, its ``first`` document and the ``root`` of its component."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("document").alias("first")))
-    components = connected_components(hamming_links(distinct, max_distance))
+    links = materialize(hamming_links(distinct, max_distance))
+    # Each task merges the links that it holds, so well-filled tasks save whole passes.
+    components = connected_components(links.coalesce(links.count() // _LINKS_PER_TASK + 1))
     joined = distinct.join(components.toDF("fingerprint", "root"), "fingerprint", "left")
-    return materialize(joined.withColumn("root", F.coalesce("root", "fingerprint")))
+    return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _unsigned(longs: pa.ListScalar) -> np.ndarray:
@@ -169,8 +174,7 @@ def _visits(
         order = np.argsort(targets, kind="stable")
         targets, firsts = np.unique(targets[order], return_index=True)
         lists = np.split(members[queries[order]].view(np.int64), firsts[1:])
-        columns = [numbers[targets].view(np.int64), np.full(len(targets), origin), lists]
-        yield pa.record_batch(columns, schema=_VISITS)
+        yield pa.record_batch([numbers[targets].view(np.int64), lists], schema=_VISITS)
 
 
 def _spanning_links(queries: np.ndarray, members: np.ndarray, max_distance: int) -> pa.RecordBatch:
