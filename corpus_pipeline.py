@@ -47,7 +47,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, their digest, and whether they decode to its text; null is empty."""
     vocabulary = BytePairVocabulary(tokenizer_file(RANKS_FILE))
     docs = on_all_cores(docs.select("doc_id", "lang", "source", "text"), "doc_id")
-    return bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).select(
+    return bpe.encode_texts(docs, vocabulary, decode=True).select(
         "doc_id",
         "lang",
         "source",

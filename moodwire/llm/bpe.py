@@ -6,6 +6,7 @@ Each chunk therefore reaches a little into the next, and the first boundary that
 is their seam. A book is thus encoded by many tasks, to the same ids as in one scan.
 """
 
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -14,9 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.llm.byte_pairs import LOOKAHEAD, PACKED_ID, BytePairVocabulary
+from moodwire.llm.byte_pairs import LOOKAHEAD, BytePairVocabulary
 from moodwire.llm.columns import Carried, text_bytes, whole_text
-from moodwire.llm.tasks import map_values, share
+from moodwire.llm.tasks import map_arrays, map_values, share
+from moodwire.llm.word_cache import PACKED_ID
 from moodwire.plans.joins import salted_join
 from moodwire.plans.lineage import materialize
 from moodwire.session import parallelism
@@ -30,12 +32,14 @@ def encode_texts(
     vocabulary: BytePairVocabulary,
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
+    decode: bool = False,
 ) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, packed as little-endian unsigned 32-bit integers.
 
     Every row stays, repeated ones too. A null or empty text has no ids. A text that fits into one
     chunk is encoded where it is read; only longer ones are shuffled, and copies of those are
-    encoded once. A column that is already called ``ids`` is replaced.
+    encoded once. ``decode`` also does the work of ``decode_ids``, without a second Python worker
+    per task. Columns that already bear the new names are replaced.
     """
     if not LOOKAHEAD < overlap_chars < chunk_chars:
         raise ValueError(f"the overlap must be over {LOOKAHEAD} characters and less than a chunk")
@@ -43,20 +47,30 @@ def encode_texts(
     shared = share(spark, vocabulary)
     text = whole_text(carried["text"])
     is_long = F.length(text_bytes(carried["text"])) > chunk_chars + overlap_chars
+    added = ["ids", "decoded"] if decode else ["ids"]
+    result = pa.struct(dict.fromkeys(added, pa.binary()))
 
-    def encode_only_chunk(chunk: str) -> bytes:
-        return shared.value.encode(shared.value.pieces(chunk))
+    def finish(packed: Iterable[bytes]) -> pa.Array:
+        rows = [(ids, shared.value.decode(ids)) if decode else (ids,) for ids in packed]
+        return pa.array(rows, result)
 
-    short = carried.rows.where(~is_long).withColumn(
-        "ids", map_values(spark, encode_only_chunk, pa.binary(), text)
-    )
+    def from_only_chunks(chunks: pa.Array) -> pa.Array:
+        return finish(shared.value.encode_chunks(chunks).to_pylist())
+
+    def from_parts(parts: pa.Array) -> pa.Array:
+        return finish(map(b"".join, parts.to_pylist()))
+
+    short = carried.rows.where(~is_long)
+    short = short.withColumn("result", map_arrays(spark, from_only_chunks, result, text))
     long = materialize(carried.rows.where(is_long).withColumn("digest", F.sha2(text, 256)))
     texts = long.select("digest", text.alias("text"))
     chunks = _pre_tokenised_chunks(texts, shared, chunk_chars, overlap_chars)
-    encoded = _encode_runs(_stitch(chunks, chunk_chars, overlap_chars), shared, chunk_chars)
+    parts = _encode_runs(_stitch(chunks, chunk_chars, overlap_chars), shared, chunk_chars)
+    joined = parts.select("digest", map_arrays(spark, from_parts, result, "parts").alias("result"))
     spread = long.withColumn("row", F.xxhash64(F.to_json(F.struct("*"))))
-    long = salted_join(spread, encoded, ["digest"], spread_by="row")
-    return carried.restore(short, "ids").union(carried.restore(long, "ids"))
+    long = salted_join(spread, joined, ["digest"], spread_by="row")
+    both = short.unionByName(long.select(*short.columns))
+    return carried.restore(both.select("*", "result.*"), *added)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
@@ -126,7 +140,7 @@ def _stitch(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFram
 
 
 def _encode_runs(stitched: DataFrame, shared: Broadcast, chunk_chars: int) -> DataFrame:
-    """``digest`` and ``ids`` of each text, from the pieces between the seams of its runs."""
+    """Each ``digest`` with its ``parts``: the ids of the pieces between the seams of each run."""
     spark = stitched.sparkSession
 
     def encode(run: list[dict]) -> bytes:
@@ -147,5 +161,4 @@ def _encode_runs(stitched: DataFrame, shared: Broadcast, chunk_chars: int) -> Da
         .withColumn("ids", map_values(spark, encode, pa.binary(), "chunks"))
         .groupBy("digest")
         .agg(parts.alias("parts"))
-        .select("digest", map_values(spark, b"".join, pa.binary(), "parts").alias("ids"))
     )

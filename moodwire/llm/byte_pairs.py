@@ -14,14 +14,12 @@ import pyarrow as pa
 import regex
 import tiktoken
 
+from moodwire.llm.word_cache import PACKED_ID, WordCache
+
 # The pre-token pattern that byte-level BPE rank files are trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Where a match of the pattern ends depends on at most this many characters after it.
 LOOKAHEAD = 2
-PACKED_ID = np.dtype("<u4")
-
-_CACHED_PIECES = 400_000
-_CACHED_PIECE_CHARS = 32
 
 
 def _stand_ins() -> dict[str, str]:
@@ -42,21 +40,6 @@ def _stand_ins() -> dict[str, str]:
     return stand_ins
 
 
-class _MergedPieces(dict):
-    """The packed ids of any piece. A bounded number of short pieces is remembered."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._merger = tiktoken.Encoding(
-            "pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
-        )
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self._merger.encode_ordinary(piece), PACKED_ID).tobytes()
-        if len(self) < _CACHED_PIECES and len(piece) <= _CACHED_PIECE_CHARS:
-            self[piece] = packed
-        return packed
-
-
 class BytePairVocabulary:
     """The ranks of a ``.tiktoken`` file. It has no special tokens."""
 
@@ -68,8 +51,15 @@ class BytePairVocabulary:
         self._disputed, self._stand_ins = frozenset(stand_ins), str.maketrans(stand_ins)
 
     @cached_property
-    def _merged(self) -> _MergedPieces:
-        return _MergedPieces(self._ranks)
+    def _merger(self) -> tiktoken.Encoding:
+        """Merges the bytes of whatever it is given as one piece."""
+        return tiktoken.Encoding(
+            "pieces", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self._encode_words)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -89,7 +79,11 @@ class BytePairVocabulary:
 
     def encode(self, pieces: list[str]) -> bytes:
         """Packed ids, with the bytes of each piece merged on their own in the order of rank."""
-        return b"".join(map(self._merged.__getitem__, pieces))
+        return b"".join(self._cache.look_up(pieces))
+
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """``encode`` of the ``pieces`` of many chunks, with repeated words split only once."""
+        return self._cache.encode(chunks)
 
     def decode(self, packed: bytes) -> bytes:
         """The raw bytes of the ids, end to end. An id outside the vocabulary is an error."""
@@ -97,3 +91,12 @@ class BytePairVocabulary:
         if tokens.null_count:
             raise IndexError("an id is not in the vocabulary")
         return tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        merge, ids, stops = self._merger.encode_ordinary, [], [0]
+        for word in words:
+            for piece in self.pieces(word):
+                ids += merge(piece)
+            stops.append(len(ids) * PACKED_ID.itemsize)
+        packed = np.array(ids, PACKED_ID).tobytes()
+        return [packed[start:stop] for start, stop in pairwise(stops)]

@@ -51,7 +51,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     vocabulary = BytePairVocabulary(tokenizer_file(RANKS_FILE))
     documents = on_all_cores(_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
-    return bpe.decode_ids(bpe.encode_texts(documents, vocabulary), vocabulary).select(
+    return bpe.encode_texts(documents, vocabulary, decode=True).select(
         "doc_id",
         bpe.count_ids("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

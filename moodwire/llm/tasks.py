@@ -47,16 +47,26 @@ def map_batches(
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
+def map_arrays(
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    result: pa.DataType,
+    values: Column | str,
+) -> Column:
+    """A column that is computed batch by batch. Only ``values`` are sent to Python."""
+    _limit_batches(spark)
+    return F.arrow_udf(function, from_arrow_type(result))(values)
+
+
 def map_values(
     spark: SparkSession, function: Callable, result: pa.DataType, values: Column | str
 ) -> Column:
-    """A column that holds a function of each value. Only ``values`` are sent to Python."""
-    _limit_batches(spark)
+    """``map_arrays`` for a function of a single value."""
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.array([function(value) for value in batch.to_pylist()], result)
 
-    return F.arrow_udf(apply, from_arrow_type(result))(values)
+    return map_arrays(spark, apply, result, values)
 
 
 def each_row(batches: Batches) -> Iterator[dict]:

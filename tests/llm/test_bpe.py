@@ -3,7 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from moodwire.llm.bpe import count_ids, decode_ids, encode_texts, unpack_ids
@@ -15,7 +18,8 @@ from tests.llm import corpora
 def hard_texts() -> list[tuple]:
     """Texts that put contractions, blank runs and over-long pre-tokens on every kind of seam."""
     draw = random.Random(1)
-    parts = ["'", "s", "ll", "'ll", "re", " ", "  ", "\n", "a", "é", "7", "!", "😀", "b" * 23, " " * 19]
+    parts = ["'", "s", "ll", "'ll", "re", " ", "  ", "\n", "a", "é", "7", "!", "😀"]
+    parts += ["b" * 23, " " * 19]
     return [(100 + n, "".join(draw.choices(parts, k=draw.randint(1, 90)))) for n in range(400)]
 
 
@@ -23,16 +27,25 @@ def hard_texts() -> list[tuple]:
 def test_ids_equal_tiktoken_and_decode_to_the_text(
     spark, vocabulary, tiktoken_encoding, chunk, overlap
 ):
-    given = corpora.odd_rows() + hard_texts()
-    encoded = encode_texts(corpora.documents(spark, given), vocabulary, chunk, overlap)
-    found = unpack_ids(decode_ids(encoded, vocabulary).withColumn("n", count_ids("ids")))
-    expected = [
-        (doc_id, ids := tiktoken_encoding.encode_ordinary(text or ""), len(ids), (text or "").encode())
-        for doc_id, text in given
-    ]
+    inputs = corpora.odd_rows() + hard_texts()
+    documents = corpora.documents(spark, inputs)
+    encoded = encode_texts(documents, vocabulary, chunk, overlap, decode=True)
+    found, expected = unpack_ids(encoded.withColumn("n", count_ids("ids"))), []
+    for doc_id, text in inputs:
+        ids = tiktoken_encoding.encode_ordinary(text or "")
+        expected.append((doc_id, ids, len(ids), (text or "").encode()))
     assert rows(found, "doc_id", "ids", "n", "decoded") == corpora.in_order(expected)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text() | st.text("as'l .7\n\x85\u2003é"), min_size=1))
+def test_any_text_gets_the_ids_of_tiktoken(vocabulary, tiktoken_encoding, texts):
+    expected = [tiktoken_encoding.encode_ordinary(text) for text in texts]
+    batched = vocabulary.encode_chunks(pa.array(texts, pa.string())).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in batched] == expected
+    assert [vocabulary.encode(vocabulary.pieces(text)) for text in texts] == batched
+
+
 def test_decoding_keeps_the_raw_bytes_of_a_split_character(spark, vocabulary, tiktoken_encoding):
     half = np.array([tiktoken_encoding.encode_single_token(b"\xf0")], "<u4").tobytes()
     decoded = decode_ids(frame(spark, "ids binary", [(half,), (None,)]), vocabulary)
@@ -42,11 +55,11 @@ def test_decoding_keeps_the_raw_bytes_of_a_split_character(spark, vocabulary, ti
 
 
 def test_other_columns_pass_through(spark, vocabulary):
-    given = corpora.documents(spark, [(1, "short"), (2, "a text of several chunks")])
-    given = corpora.with_clashing_columns(given).withColumn("IDS", F.lit(0))
-    encoded = encode_texts(given, vocabulary, 8, 4)
+    inputs = corpora.documents(spark, [(1, "short"), (2, "a text of several chunks")])
+    inputs = corpora.with_clashing_columns(inputs).withColumn("IDS", F.lit(0))
+    encoded = encode_texts(inputs, vocabulary, 8, 4)
     corpora.assert_clashing_columns_intact(encoded)
-    assert encoded.dtypes[-1] == ("ids", "binary") and len(encoded.columns) == len(given.columns)
+    assert encoded.dtypes[-1] == ("ids", "binary") and len(encoded.columns) == len(inputs.columns)
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):
