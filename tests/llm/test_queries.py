@@ -12,13 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from moodwire.llm import queries
+from moodwire.llm.__main__ import main
 from tests.comparison import assert_same_table, rows
 from tests.llm.test_neighbours import true_neighbours
 from tests.llm.test_simhash import plain_simhash
 
 
 def table(folder: str, name: str, *columns: str) -> list[tuple]:
-    return sorted(zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values()))
+    selected = pq.read_table(f"{folder}/{name}.parquet").select(columns)
+    return sorted(zip(*selected.to_pydict().values()))
 
 
 def packed(ids: list[int]) -> bytes:
@@ -59,7 +61,8 @@ def test_token_file_round_trip(spark, sample_tables, texts, library_tokenizer):
 
 
 def test_nearest_neighbours_reach_their_recall(spark, sample_tables):
-    vectors = np.array([row[1] for row in table(sample_tables, "embeddings", "vec_id", "embedding")])
+    embeddings = table(sample_tables, "embeddings", "vec_id", "embedding")
+    vectors = np.array([vector for _, vector in embeddings])
     true = true_neighbours(vectors, queries.QUERY_EVERY, queries.NEIGHBOURS)
     found = rows(queries.nearest_neighbours(spark, sample_tables), "query_id", "vec_id")
     assert len(found) == len(true) and len(true.keys() & found) >= 0.9 * len(true)
@@ -91,8 +94,9 @@ def test_balanced_shards(spark, sample_tables, texts):
     assert len(sizes) == 24 and abs(sizes - sizes.mean()).max() <= max(row[1] for row in expected)
 
 
-def test_source_mixture(spark, sample_tables, texts):
-    positions = rows(queries.source_mixture(spark, sample_tables), "position")
+def test_source_mixture_from_the_command_line(spark, sample_tables, texts, tmp_path):
+    main(["source_mixture", "--data", sample_tables, "--target", f"{tmp_path}/mixture"])
+    positions = rows(spark.read.parquet(f"{tmp_path}/mixture"), "position")
     assert positions == list(zip(range(len(texts))))
 
 
