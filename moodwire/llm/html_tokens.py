@@ -14,12 +14,14 @@ _BLOCKS = _HEADINGS | frozenset(
     "summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_PROSE = frozenset("audio button canvas iframe noscript object select svg template video".split())
+_NOT_PROSE = frozenset(
+    "audio button canvas iframe noscript object select svg template video".split()
+)
 # The open elements that a start tag ends, although their end tags were left out.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
 _ENDS |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-# How authors commonly mark what surrounds an article: by element, and by a word of class, id or role.
+# How authors mark what surrounds an article: by element, and by a word of class, id or role.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "

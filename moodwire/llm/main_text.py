@@ -30,7 +30,8 @@ TRAINING_PAGES = 20_000
 _PRIORS = {"inside": (0.999, 0.999), "outside": (0.001, 0.000001), "unmarked": (0.05, 0.9)}
 # Tags that belong to running text. Unlike those of the layout, they start out nearly free.
 _PROSE_TAGS = frozenset(
-    "abbr b blockquote cite code em h1 h2 h3 h4 h5 h6 i mark p pre q s small strong sub sup u".split()
+    "abbr b blockquote cite code em h1 h2 h3 h4 h5 h6 i mark p pre q s small strong sub sup "
+    "u".split()
 )
 _PROSE_TAG_PRIOR = 0.9
 _LINK_WORD_PRIOR = 0.1
@@ -101,7 +102,7 @@ def main_text(html: str, weights: TokenWeights) -> str:
 
 
 def best_region(scores: Iterable[float]) -> tuple[int, int]:
-    """Where the contiguous run with the greatest sum starts and stops; empty if none is positive."""
+    """The start and stop of the run with the greatest sum; empty if none is positive."""
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for stop, score in enumerate(scores, 1):
         total += score

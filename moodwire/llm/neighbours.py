@@ -30,7 +30,7 @@ _COMPONENTS_PER_CELL = 8_000_000
 
 
 def usable_vectors(embeddings: DataFrame, dimensions: int | None = None) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows that have an id and a finite, non-zero ``embedding``."""
+    """``vec_id`` and ``vector`` of the rows with an id and a finite, non-zero ``embedding``."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda part: part != 0)
@@ -60,7 +60,7 @@ class HashIndex:
         self._pieces = self._overfull_buckets(size * tables // self._cells + 1)
 
     def search(self, queries: DataFrame, k: int, success: float = SUCCESS) -> DataFrame:
-        """``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score`` of the ``k`` best.
+        """The ``k`` best as ``query_id``, ``rank`` from 1, ``vec_id`` and exact cosine ``score``.
 
         Queries have the columns and rules of indexed rows, and never find their own id. Each true
         neighbour is found with at least the probability ``success``. Ties go to the smaller id. A
@@ -77,7 +77,8 @@ class HashIndex:
         at_home = self._probe(_with_buckets(queries, lambda units, _: family.buckets(units)), k)
         at_home = materialize(_ranked(at_home, k))
         bounded = _with_last_score(queries, at_home, k).fillna({"score": 0.0})
-        probed = self._probe(_with_buckets(bounded.repartition(self._cells, "vec_id"), perturbed), k)
+        spread = bounded.repartition(self._cells, "vec_id")
+        probed = self._probe(_with_buckets(spread, perturbed), k)
         found = materialize(_ranked(probed.unionByName(at_home.drop("rank")), k))
         short = _with_last_score(queries, found, k).where("score IS NULL").drop("score")
         if short.isEmpty():

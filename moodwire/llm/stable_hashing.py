@@ -66,5 +66,5 @@ class StableHashes:
             chance = (chance[:, :, None] * chances[:, None, number]).reshape(tables, -1)
             bucket = (bucket[:, :, None] + terms[:, None, number]).reshape(tables, -1)
             best = np.argsort(-chance, axis=1, kind="stable")[:, :depth]
-            chance, bucket = np.take_along_axis(chance, best, 1), np.take_along_axis(bucket, best, 1)
+            chance, bucket = (np.take_along_axis(table, best, 1) for table in (chance, bucket))
         return chance, bucket

@@ -143,15 +143,17 @@ def header(name: str) -> Column:
 def _originals(rows: DataFrame) -> DataFrame:
     """For each ``page`` whose payload occurs in several rows, the ``original`` that stores it."""
     pages = materialize(rows.groupBy("page").count().select("*", "page.content"))
-    groups = pages.groupBy("content").agg(F.max("page").alias("original"), F.sum("count").alias("n"))
-    joined = salted_join(pages, groups.where("n > 1"), ["content"], spread_by="page")
+    original, copies = F.max("page").alias("original"), F.sum("count").alias("copies")
+    groups = pages.groupBy("content").agg(original, copies)
+    joined = salted_join(pages, groups.where("copies > 1"), ["content"], spread_by="page")
     return joined.select("page", "original")
 
 
 def _record_id(page: Column | str, repeat: Column | str) -> Column:
     """A version 8 UUID that follows from the row, so that a repeated task writes the same ids."""
     digest = F.sha2(F.concat_ws("#", F.to_json(page), repeat), 256)
-    return F.regexp_replace(digest, "(.{8})(.{4})(...)(...)(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    groups = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
 def _page_chunks(records: DataFrame, captured_at: datetime, chunk_bytes: int) -> DataFrame:
@@ -173,7 +175,8 @@ def _page_chunks(records: DataFrame, captured_at: datetime, chunk_bytes: int) ->
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": (F.length("http_head") + stored).cast("string"),
     }
-    headers = F.array(*(F.struct(F.lit(n).alias("name"), v.alias("value")) for n, v in fields.items()))
+    pairs = ((F.lit(name).alias("name"), value.alias("value")) for name, value in fields.items())
+    headers = F.array(*(F.struct(*pair) for pair in pairs))
     number, last = F.col("chunk_no"), F.greatest(F.ceil(stored / chunk_bytes) - 1, F.lit(0))
     start = (number * chunk_bytes).cast("int")
     return (

@@ -39,7 +39,7 @@ class BrokenRecord(ValueError):
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """The chunks of all records in an uncompressed stream. An empty payload is one empty chunk.
 
-    ``digest_ok`` is set on a record's last chunk if it declares a SHA-1 for a payload that it holds.
+    ``digest_ok`` is set on the last chunk of a record that holds a payload and declares its SHA-1.
     """
     while version := stream.readline(_MAX_HEAD_BYTES):
         if not version.strip():

@@ -65,7 +65,8 @@ class WordCache:
         offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         content, offsets = content[offsets[0] : offsets[-1]], offsets - offsets[0]
         data = content.to_pybytes()
-        ends_visible = _among(data, range(0x80, 0xC0)) & ~np.roll(_among(data, _WIDE_SPACE_BYTES), 1)
+        may_end_wide_space = np.roll(_among(data, _WIDE_SPACE_BYTES), 1)
+        ends_visible = _among(data, range(0x80, 0xC0)) & ~may_end_wide_space
         ends_visible |= _among(data, range(0x21, 0x7F))
         is_space = _among(data, map(ord, self._breaks.intersection(string.whitespace)))
         is_letter = _among(data, string.ascii_letters.encode())

@@ -19,12 +19,13 @@ _WORDS_PER_CALL = 100
 def _splits_after_letters(settings: dict) -> bool:
     """Whether a tokenizer ends a pre-token after each run of letters, and alters no text."""
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    reaching_out = ("lstrip", "rstrip", "single_word")
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
+        and not any(token[flag] for token in settings["added_tokens"] for flag in reaching_out)
     )
 
 
@@ -62,7 +63,7 @@ class WordTokenizer:
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for. A byte-level token has a character for each."""
+        """How many bytes each id stands for. A byte-level token has a character per byte."""
         sizes = {number: len(token) for token, number in self._library.get_vocab().items()}
         added = self._library.get_added_tokens_decoder()
         sizes |= {number: len(token.content.encode()) for number, token in added.items()}

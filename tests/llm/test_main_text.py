@@ -25,7 +25,7 @@ LAYOUTS = {
         '<section id="comments"><article><p>{long}</p></article></section></article>'
         "<article><p>{long}</p></article></main><aside><p>{long}</p></aside><footer>{long}"
     ),
-    "wrapped": '<form><div class="has-sidebar"><article>{story}</article><p>{long}</p></div></form>',
+    "wrapped": '<form><div class="has-sidebar"><article>{story}</article><p>{long}</p></div>',
     "named": (
         '<div class="cookieNotice">{long}</div><div class="post">{story}</div>'
         '<div class="comment-list"><p>{long}</p></div>'
@@ -58,7 +58,8 @@ def test_words_score_up_tags_down_and_learning_sharpens_both(weights):
     tokens = tokenize(page("bare", 0)[0])
     assert all(weights.score(token) > 0 for token in tokens if token.words)
     assert all(weights.score(token) < 0 for token in tokens if token.text is None)
-    tags, untrained = {token.kind: token for token in tokens if token.text is None}, TokenWeights({})
+    tags = {token.kind: token for token in tokens if token.text is None}
+    untrained = TokenWeights({})
     assert weights.score(tags["li"]) < untrained.score(tags["li"])
     assert weights.score(tags["p"]) > untrained.score(tags["p"])
 
@@ -75,7 +76,8 @@ def test_held_out_pages_of_seen_and_unseen_layouts(weights, layout):
         ("<p> a&amp;b \n &#233;&lt;i&gt;&nbsp;c</p>", "a&b é<i> c"),
         ("<p>un<b>bro</b>ken<br>line<p><b>next", "unbroken line\n\nnext"),
         ('<p>a</p><div class="ad">Buy</div><form>Join</form><p>b</p>', "a\n\nb"),
-        ("<p>a<!-- <p>no --></p><style>p {}</style><p hidden>no</p><ul><li>b<li>c</ul>", "a\n\nb\n\nc"),
+        ("<p>a<!-- <p>no --></p><style>p {}</style><p hidden>no</p>", "a"),
+        ("<p>a<ul><li>b<li>c</ul>", "a\n\nb\n\nc"),
         ('<header><h1>Title</h1></header><p>See <a href="/">this</a></p>', "Title\n\nSee this"),
         ("<table><tr><td>a<td>b<tr><td>c</table></span>", "a\n\nb\n\nc"),
     ],

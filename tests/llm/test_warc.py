@@ -31,7 +31,8 @@ def pages(spark):
     texts = ["é" * 500] * 30 + ["a" * 999] * 2 + [record(b"a record in a page").decode()]
     given = [(page_id, "http://a.example/", html) for page_id, html in corpora.odd_rows()]
     given += [(page_id, "http://b.example/", html) for page_id, html in enumerate(texts, 100)]
-    given += [(200, None, "x"), (201, "http://c.example/ \r\nWARC-Type: x", "y"), (None, "", texts[0])]
+    given += [(200, None, "x"), (201, "http://c.example/ \r\nWARC-Type: x", "y")]
+    given += [(None, "", texts[0])]
     return corpora.with_clashing_columns(frame(spark, PAGES, given))
 
 
@@ -72,7 +73,8 @@ def test_the_index_points_at_one_gzip_member_per_record(spark, pages, archives):
     index = spark.read.parquet(str(archives / "index")).collect()
     assert len({entry.record_id for entry in index}) == pages.count()
     for entry in index:
-        stored = gzip.decompress((archives / entry.file).read_bytes()[entry.offset :][: entry.length])
+        member = (archives / entry.file).read_bytes()[entry.offset :][: entry.length]
+        stored = gzip.decompress(member)
         head, _, block = stored.partition(b"\r\n\r\n")
         assert head.startswith(b"WARC/1.1\r\n") and entry.record_id.encode() in head
         assert head.endswith(b"Content-Length: %d" % (len(block) - 4))
