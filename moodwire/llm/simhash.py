@@ -55,7 +55,8 @@ def near_duplicate_groups(
     names = roots.groupBy("root").agg(F.min("first")["doc_id"].alias("component_id"))
     # No side of these joins is an aggregate, so Spark splits a hot component or fingerprint.
     named = roots.join(materialize(names), "root")
-    return prints.join(named, "fingerprint").select("document.doc_id", "fingerprint", "component_id")
+    members = prints.join(named, "fingerprint")
+    return members.select("document.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -63,11 +64,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, that with the least id, with its columns untouched."""
     roots = _with_roots(_fingerprints(documents, shingle_words), max_distance)
-    keepers = roots.groupBy("root").agg(F.min("first").alias("document")).drop("root")
+    # Spark joins structs field by field. With a flat key, window and join share one shuffle.
+    keepers = roots.groupBy("root").agg(F.to_json(F.min("first")).alias("key")).drop("root")
     carried = Carried(documents)
-    rows = carried.rows.withColumn("document", _identity(carried["doc_id"], carried["text"]))
-    once_each = top_k(rows, ["document"], ["document"], 1)
-    return carried.restore(once_each.join(keepers.hint("merge"), "document"))
+    rows = carried.rows.withColumn("key", F.to_json(_identity(carried["doc_id"], carried["text"])))
+    return carried.restore(top_k(rows, ["key"], ["key"], 1).join(keepers.hint("merge"), "key"))
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
