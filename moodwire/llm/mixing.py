@@ -13,41 +13,54 @@ import heapq
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
+from types import EllipsisType
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.columns import Carried
+from moodwire.plans.lineage import materialize_and_measure
 from moodwire.plans.ordered import with_preceding
 from moodwire.session import parallelism
 
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None | EllipsisType, int]
 
+# The key under which all sources that have no weight of their own are mixed as one.
+OTHERS = ...
 BLOCK_DOCUMENTS = 4
 MAX_PERIOD = 1_000_000
-MAX_SOURCES = 50_000
 
 _PLACEMENT = ("epoch", "block", "release", "deadline", "slot", "position")
 
 
 def tempered_weights(
-    documents: DataFrame, exponent: float = 0.5, max_epochs: float = 4, parts: int = 100_000
+    documents: DataFrame, exponent: float = 0.5, max_epochs: float = 4, parts: int = 10_000
 ) -> Weights:
     """Weights that follow each source's rows to the power ``exponent``, and sum to about ``parts``.
 
     1 keeps the natural mix and 0 evens it out. No source is raised much beyond ``max_epochs``
-    times its natural share, and each gets at least one part. A null source is one like any other.
-    More than ``MAX_SOURCES`` sources are refused.
+    times its natural share. A null source is one like any other. However many sources there are,
+    only those that earn a part are collected; the rest share the weight of ``OTHERS``.
     """
-    sizes = documents.groupBy(F.col("source").cast("string")).count()
-    sizes = dict(sizes.limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them first")
-    natural, tempered = sum(sizes.values()), math.fsum(n**exponent for n in sizes.values())
-    shares = {s: min(n**exponent / tempered, max_epochs * n / natural) for s, n in sizes.items()}
-    whole = math.fsum(shares.values())
-    return {source: max(1, round(parts * share / whole)) for source, share in shares.items()}
+    size = F.col("count")
+    sizes, totals = materialize_and_measure(
+        documents.groupBy(F.col("source").cast("string").alias("source")).count(),
+        natural=F.sum(size),
+        tempered=F.sum(size**exponent),
+    )
+    if not totals["natural"]:
+        return {}
+    share = F.least(size**exponent / totals["tempered"], max_epochs * size / totals["natural"])
+    earned = share * (parts / sizes.agg(F.sum(share)).first()[0])
+    named = F.when(earned > 0.5, F.struct("source"))
+    groups = sizes.groupBy(named).agg(F.sum(earned)).collect()
+    weights = {OTHERS if name is None else name.source: weight for name, weight in groups}
+    if weights.get(OTHERS, 1) <= 0.5:
+        # Rounding so small a pool up to one part would repeat its few documents without end.
+        smallest = min(weights.keys() - {OTHERS}, key=lambda name: (weights[name], repr(name)))
+        weights[OTHERS] += weights.pop(smallest)
+    return {source: round(weight) for source, weight in weights.items()}
 
 
 def mix_sources(
@@ -65,19 +78,18 @@ def mix_sources(
     ``release``, ``deadline`` and ``slot``, and its own gapless ``position``. These replace columns
     of the same names.
 
-    The key ``None`` weighs the null source. A source without a weight is left out, and the weight
-    of one without rows is ignored. Each row counts as one document, whether its text is null,
-    empty, long or repeated. Equal deadlines go by source name. An empty table stays empty.
+    The key ``None`` weighs the null source, and ``OTHERS`` all sources that are not named, which
+    are otherwise left out. The weight of a source without rows is ignored. Each row counts as one
+    document, whether its text is null, empty, long or repeated. Equal deadlines go by source name.
+    An empty table stays empty.
     """
     if block_size < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
         raise ValueError("weights are whole numbers from 0, and a block holds a document or more")
     spark, carried = documents.sparkSession, Carried(documents)
-    rows = carried.rows.withColumn("source", carried["source"].cast("string"))
     length = documents.count() if length is None else length
-    names, sizes, parts = _weighted_sources(rows, weights)
+    rows, parts = _with_source(carried, weights)
     period = sum(parts) or 1
     slots = -(-length // block_size)
-    sources = _small_table(rows, source_no=range(len(names)), size=sizes, parts=parts, name=names)
     order = list(islice(earliest_deadline_first(parts), slots))
     timetable = _small_table(
         rows,
@@ -85,7 +97,7 @@ def mix_sources(
         turn=[turn for _, turn in order],
         slot_in_period=range(len(order)),
     )
-    shuffled = rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumns(
+    shuffled = rows.withColumns(
         {"lot": F.xxhash64(F.lit(seed), carried["doc_id"]), "tie": F.xxhash64(carried["text"])}
     )
     # Ranks are counted in stretches of the lot, so a huge source is ranked by all tasks together.
@@ -140,17 +152,23 @@ def earliest_deadline_first(parts: Sequence[int]) -> Iterator[tuple[int, int]]:
         yield source, block
 
 
-def _weighted_sources(rows: DataFrame, weights: Weights) -> tuple[list, list[int], list[int]]:
-    """The names, row counts and reduced weights of the sources that have both rows and weight."""
-    wanted = _small_table(rows, name=[name for name, weight in weights.items() if weight])
-    matched = rows.join(wanted, F.col("source").eqNullSafe(F.col("name")))
-    sizes = dict(matched.groupBy("name").count().collect())
-    names = sorted(sizes, key=lambda name: (name is None, name))
-    unit = math.gcd(*(int(weights[name]) for name in names))
-    parts = [int(weights[name]) // unit for name in names]
+def _with_source(carried: Carried, weights: Weights) -> tuple[DataFrame, list[int]]:
+    """The weighted rows, with ``source_no``, ``size`` and ``parts``, and each source's parts."""
+    names = sorted(weights.keys() - {OTHERS}, key=lambda name: (name is None, name))
+    by_entry = [int(weights.get(name, 0)) for name in (*names, OTHERS)]
+    entries = _small_table(carried.rows, name=names, entry=range(len(names)))
+    is_named = carried["source"].cast("string").eqNullSafe(F.col("name"))
+    rows = carried.rows.join(entries, is_named, "left").fillna({"entry": len(names)})
+    sizes = dict(rows.groupBy("entry").count().collect())
+    used = [entry for entry in sorted(sizes) if by_entry[entry]]
+    unit = math.gcd(*(by_entry[entry] for entry in used))
+    parts = [by_entry[entry] // unit for entry in used]
     if sum(parts) > MAX_PERIOD:
         raise ValueError(f"the weights add up to more than {MAX_PERIOD}; round them")
-    return names, [sizes[name] for name in names], parts
+    sources = _small_table(
+        rows, entry=used, source_no=range(len(used)), size=[sizes[e] for e in used], parts=parts
+    )
+    return rows.join(sources, "entry"), parts
 
 
 def _small_table(beside: DataFrame, **columns: Sequence) -> DataFrame:

@@ -7,7 +7,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from moodwire.llm.mixing import draw_mixture, earliest_deadline_first, mix_sources, tempered_weights
+from moodwire.llm.mixing import (
+    OTHERS,
+    draw_mixture,
+    earliest_deadline_first,
+    mix_sources,
+    tempered_weights,
+)
 from tests.comparison import rows
 from tests.llm import corpora
 
@@ -65,6 +71,15 @@ def test_tempering_flattens_within_a_limit(spark):
     assert capped["code"] < capped[None] < capped["books"] == capped["web"]
 
 
+def test_sources_too_small_for_a_part_are_mixed_as_one(spark):
+    sites = spark.range(1000).selectExpr(
+        "id AS doc_id", "'' AS text", "if(id < 600, 'web', string(id)) AS source"
+    )
+    assert (weights := tempered_weights(sites, exponent=1, parts=10)) == {"web": 6, OTHERS: 4}
+    assert rows(mix_sources(sites, weights), "doc_id") == rows(sites, "doc_id")
+    assert tempered_weights(sites.where("doc_id <= 600"), exponent=1, parts=10) == {OTHERS: 10}
+
+
 def test_odd_rows_are_each_drawn_once_in_their_own_columns(spark):
     documents = corpora.with_clashing_columns(corpora.documents(spark, corpora.odd_rows()))
     drawn = draw_mixture(documents, tempered_weights(documents))
