@@ -15,6 +15,7 @@ from moodwire.plans.lineage import materialize
 from moodwire.sources.files import locate
 
 INLINE_BYTES = 8 << 20
+_SHORT_ENTRY_BYTES = 160
 _ENTRIES_PER_BUCKET = 4
 
 
@@ -34,10 +35,10 @@ class Lookup:
         self._value_type = listed.schema["value"].dataType.simpleString()
         self._keys_only = value is None
         greatest = listed.groupBy("key").agg(F.max("value").alias("value"))
-        entries = listed.distinct() if self._keys_only else greatest
+        entries = listed if self._keys_only else greatest
         self._buckets = _hash_buckets(entries)
         if self._buckets is None:
-            self._entries = broadcast_if_small(materialize(entries))
+            self._entries = broadcast_if_small(materialize(entries.distinct()))
 
     def attach(self, rows: DataFrame, keys: Column, into: str) -> DataFrame:
         """Add ``into``: one value for each element of ``keys`` that is listed, in no set order."""
@@ -102,10 +103,16 @@ def _hash_buckets(entries: DataFrame) -> list[dict] | None:
     Spark searches arrays and maps entry by entry, so a single one would cost a scan per token.
     """
     text = F.to_json(F.create_map("key", "value"))
-    if (entries.agg(F.sum(F.octet_length(text))).first()[0] or 0) > INLINE_BYTES:
-        return None
-    hashes, texts = entries.select(F.hash("key"), text).toArrow().columns
-    buckets: list[dict] = [{} for _ in range(len(hashes) // _ENTRIES_PER_BUCKET + 1)]
+    # Few and short entries fit for certain, which saves most lists from being measured.
+    few = INLINE_BYTES // _SHORT_ENTRY_BYTES
+    short_text = F.when(F.octet_length(text) <= _SHORT_ENTRY_BYTES, text)
+    hashes, texts = entries.select(F.hash("key"), short_text).limit(few + 1).toArrow().columns
+    if len(texts) > few or texts.null_count:
+        entries = entries.distinct()
+        if entries.agg(F.sum(F.octet_length(text))).first()[0] > INLINE_BYTES:
+            return None
+        hashes, texts = entries.select(F.hash("key"), text).toArrow().columns
+    buckets: list[dict] = [{} for _ in range(len(hashes.unique()) // _ENTRIES_PER_BUCKET + 1)]
     for key_hash, entry in zip(hashes.to_pylist(), texts.to_pylist(), strict=True):
         buckets[key_hash % len(buckets)].update(json.loads(entry))
     return buckets

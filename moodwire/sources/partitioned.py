@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire.functions.clock import HOUR, slot, utc_day
+from moodwire.session import scoped_settings
 from moodwire.sources.batches import Batch, no_rows
 from moodwire.sources.files import SharedPath
 from moodwire.sources.periods import Period
@@ -22,6 +23,8 @@ from moodwire.sources.periods import Period
 FILE = "stored_in"
 
 _RECEIPT = "receipt.json"
+# Opening a file costs more than a few rows do, so a thin batch of many hours needs many tasks.
+_SPREAD = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
 class WriteConflict(RuntimeError):
@@ -117,7 +120,8 @@ class PartitionedTable:
             return added
         with (self._root / "_pending").staged(str(batch)) as draft:
             labelled = rows.withColumn(self._grain, self._label())
-            labelled.write.partitionBy(self._grain).parquet(str(draft))
+            with scoped_settings(rows.sparkSession, _SPREAD if self._grain == "hour" else {}):
+                labelled.write.partitionBy(self._grain).parquet(str(draft))
             partitions = draft.children(f"{self._grain}=")
             added, replaced = _files_under(draft, partitions), list(replaced_in(partitions))
             if not all((self._root / file).exists() for file in replaced):
