@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 # Element names by their role in the HTML standard.
@@ -29,6 +30,10 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related share sidebar social "
     "sponsor sponsored subscribe toolbar".split()
 )
+# After one of these, a name tells what an element has or is about, as in "has-sidebar".
+_QUALIFIERS = frozenset("and category has no tag with without".split())
+# Elements that a "header" in their name leaves what they are: a title or a part of a table.
+_OWN_HEADERS = _HEADINGS | frozenset("caption dt td th thead tr".split())
 
 # A comment, a declaration, an element of raw text, or a tag; any may be cut off by the page's end.
 _MARKUP = re.compile(
@@ -68,6 +73,7 @@ class _Element:
     parent: "_Element | None"
     block: str = "body"
     in_link: bool = False
+    in_code: bool = False
     invisible: bool = False
     furniture: bool = False
     is_story: bool = False
@@ -138,18 +144,28 @@ class _Page:
 def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
     element = _Element(tag, parent, tag if tag in _BLOCKS else parent.block)
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
+    element.in_code = parent.in_code or tag in ("code", "pre")
     element.invisible = parent.invisible or tag in _NOT_PROSE
     element.furniture = tag in _FURNITURE_TAGS
     element.is_story = tag in ("article", "main") or attributes.get("role") == "main"
     if attributes and tag not in ("html", "body", "main"):
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        hints = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORDS.findall(names)))
+        # In a listing, names such as "comment" are syntax highlighting.
+        hints = set() if parent.in_code and tag not in _BLOCKS else _hints(tag, attributes)
         element.furniture |= "comment" in hints if element.is_story else bool(hints)
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         element.invisible |= bool(hidden)
     return element
 
 
+def _hints(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words by which an element's class, id and role call it furniture."""
+    hints = set()
+    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+        words = map(str.lower, _NAME_WORDS.findall(name))
+        hints |= _FURNITURE_WORDS.intersection(takewhile(lambda w: w not in _QUALIFIERS, words))
+    return hints - {"header"} if tag in _OWN_HEADERS else hints
+
+
 def tokenize(html: str) -> list[Token]:
     """The tokens of any text, however malformed, with character references decoded.
 

@@ -30,6 +30,10 @@ LAYOUTS = {
         '<div class="cookieNotice">{long}</div><div class="post">{story}</div>'
         '<div class="comment-list"><p>{long}</p></div>'
     ),
+    "qualified": (
+        '<div class="page has-sidebar"><div class="post tag-social">{story}</div>'
+        '<div class="sidebar no-print"><p>{long}</p></div></div>'
+    ),
     "bare": "<div>{menu}</div><div><div>{story}</div></div><div>{menu}</div><div>{short}</div>",
 }
 
@@ -79,6 +83,9 @@ def test_held_out_pages_of_seen_and_unseen_layouts(weights, layout):
         ("<p>a<!-- <p>no --></p><style>p {}</style><p hidden>no</p>", "a"),
         ("<p>a<ul><li>b<li>c</ul>", "a\n\nb\n\nc"),
         ('<header><h1>Title</h1></header><p>See <a href="/">this</a></p>', "Title\n\nSee this"),
+        ('<p>a</p><h2 class="section-header">b</h2><p>c</p>', "a\n\nb\n\nc"),
+        ('<table><tr class="header"><th>a<tr><td>b</table>', "a\n\nb"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("<table><tr><td>a<td>b<tr><td>c</table></span>", "a\n\nb\n\nc"),
     ],
 )
