@@ -4,6 +4,9 @@ The buckets of all tables are dealt out to cells of a bounded size, and a query
 cells of the buckets that it probes. It first visits its own buckets. The k-th best found there
 bounds how far away its true neighbours are, and thus how many perturbed buckets it must visit for
 a given recall. That recall therefore holds for any data and any size, and only the cost varies.
+
+Copies of a vector tie, and ties go to the smaller id, so their order is settled once for all
+queries. A huge group of copies thus costs a search no more than a handful of them.
 """
 
 import math
@@ -57,7 +60,7 @@ class HashIndex:
         needed = size * tables * self._dimensions // _COMPONENTS_PER_CELL + 1
         self._cells = max(parallelism(embeddings.sparkSession), needed)
         self._hashed = materialize(_with_buckets(self._vectors, lambda u, _: family.buckets(u)))
-        self._pieces = self._overfull_buckets(size * tables // self._cells + 1)
+        self._cell_entries = size * tables // self._cells + 1
 
     def search(self, queries: DataFrame, k: int, success: float = SUCCESS) -> DataFrame:
         """The ``k`` best as ``query_id``, ``rank`` from 1, ``vec_id`` and exact cosine ``score``.
@@ -69,53 +72,65 @@ class HashIndex:
         if k < 1 or not 0 < success < 1:
             raise ValueError("k must be positive, and success between 0 and 1")
         family, queries = self._family, materialize(self._rows(queries))
+        members = materialize(self.contenders(k))
+        pieces = self._overfull_buckets(members)
 
         def perturbed(units: np.ndarray, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             distances = np.sqrt(np.maximum(2 - 2 * batch["score"].to_numpy(), 0))
             return (family.probes(*query, success) for query in zip(units, distances, strict=True))
 
-        at_home = self._probe(_with_buckets(queries, lambda units, _: family.buckets(units)), k)
-        at_home = materialize(_ranked(at_home, k))
+        hashed = _with_buckets(queries, lambda units, _: family.buckets(units))
+        at_home = materialize(_ranked(self._probe(members, pieces, hashed, k), k))
         bounded = _with_last_score(queries, at_home, k).fillna({"score": 0.0})
         spread = bounded.repartition(self._cells, "vec_id")
-        probed = self._probe(_with_buckets(spread, perturbed), k)
+        probed = self._probe(members, pieces, _with_buckets(spread, perturbed), k)
         found = materialize(_ranked(probed.unionByName(at_home.drop("rank")), k))
         short = _with_last_score(queries, found, k).where("score IS NULL").drop("score")
         if short.isEmpty():
             return found
-        return _ranked(self._scan(short, k).unionByName(found.drop("rank")), k)
+        scanned = self._scan(members.drop("buckets"), short, k)
+        return _ranked(scanned.unionByName(found.drop("rank")), k)
 
     def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
         """The true result of ``search``, from every query against every block of rows."""
-        return _ranked(self._scan(self._rows(queries), k), k)
+        return _ranked(self._scan(self._vectors, self._rows(queries), k), k)
+
+    def contenders(self, k: int) -> DataFrame:
+        """The indexed rows that can be among the ``k`` best of any query.
+
+        A row with ``k + 1`` copies of smaller id cannot, even if one of those is the query itself.
+        """
+        return top_k(self._hashed, ["vector"], ["vec_id"], k + 1).drop("place")
 
     def _rows(self, embeddings: DataFrame) -> DataFrame:
         usable = usable_vectors(embeddings, self._dimensions)
         return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
-    def _overfull_buckets(self, cell_entries: int) -> DataFrame:
+    def _overfull_buckets(self, members: DataFrame) -> DataFrame:
         """Into how many ``pieces`` each bucket is cut that would fill over a quarter of a cell.
 
         There are fewer than four such buckets per cell, so the table can be broadcast.
         """
-        sizes = self._hashed.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
-        pieces = F.least(F.ceil(4 * F.col("count") / cell_entries), F.lit(self._cells))
+        sizes = members.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+        pieces = F.least(F.ceil(4 * F.col("count") / self._cell_entries), F.lit(self._cells))
         overfull = sizes.select("bucket", pieces.alias("pieces")).where("pieces > 1")
         return F.broadcast(materialize(overfull))
 
-    def _probe(self, queries: DataFrame, k: int) -> DataFrame:
+    def _probe(
+        self, members: DataFrame, pieces: DataFrame, queries: DataFrame, k: int
+    ) -> DataFrame:
         """Matches from the queries' ``buckets``. A member is in one piece, a query visits all."""
 
         def entries(rows: DataFrame, is_query: bool) -> DataFrame:
             bucket = F.explode("buckets").alias("bucket")
             listed = rows.select("vec_id", "vector", bucket, F.lit(is_query).alias("is_query"))
-            return listed.join(self._pieces, "bucket", "left").fillna({"pieces": 1})
+            return listed.join(pieces, "bucket", "left").fillna({"pieces": 1})
 
         one_piece = F.pmod(F.xxhash64("vec_id"), "pieces")
         all_pieces = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
         first_cell = F.pmod(F.xxhash64("bucket"), F.lit(self._cells))
         routed = (
-            entries(self._hashed, False)
+            entries(members, False)
             .withColumn("piece", one_piece)
             .unionByName(entries(queries, True).withColumn("piece", all_pieces))
             .withColumn("cell", ((first_cell + F.col("piece")) % self._cells).cast("int"))
@@ -125,11 +140,11 @@ class HashIndex:
         )
         return _matches(routed, k)
 
-    def _scan(self, queries: DataFrame, k: int) -> DataFrame:
-        """Matches from all rows, which are cut into as many blocks as there are cells."""
+    def _scan(self, members: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+        """Matches from all members, which are cut into as many blocks as there are cells."""
         one_block = F.pmod(F.xxhash64("vec_id"), F.lit(self._cells)).cast("int")
         all_blocks = F.explode(F.sequence(F.lit(0), F.lit(self._cells - 1)))
-        members = self._vectors.withColumns({"cell": one_block, "is_query": F.lit(False)})
+        members = members.withColumns({"cell": one_block, "is_query": F.lit(False)})
         visitors = queries.withColumns({"cell": all_blocks, "is_query": F.lit(True)})
         rows = members.unionByName(visitors).withColumn("buckets", F.lit(None).cast("array<long>"))
         return _matches(rows.repartitionById(self._cells, "cell"), k)

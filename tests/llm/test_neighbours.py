@@ -53,6 +53,15 @@ def test_recall_with_a_third_of_the_rows_in_one_bucket(spark):
     assert tied == [(1, 0), (2, 700), (3, 701), (4, 702), (5, 703)]
 
 
+def test_a_huge_group_of_copies_is_searched_through_its_first_ids(spark):
+    vectors = np.random.default_rng(1).normal(size=(900, 8))
+    vectors[300:] = vectors[300]
+    table = frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
+    index, queries = HashIndex(table), table.where("vec_id >= 300")
+    assert rows(index.contenders(5), "vec_id") == [(n,) for n in range(306)]
+    assert rows(index.search(queries, 5)) == rows(index.search_exactly(queries, 5))
+
+
 def test_unusable_rows_take_no_part_and_few_rows_are_all_found(spark):
     usable = [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (3, [3.0, 4.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0]]
