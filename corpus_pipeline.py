@@ -12,6 +12,7 @@ from moodwire.llm import bpe, exact_dedup, language, mixing, simhash
 from moodwire.llm.byte_pairs import BytePairVocabulary
 from moodwire.llm.columns import text_bytes
 from moodwire.llm.queries import RANKS_FILE, tokenizer_file
+from moodwire.llm.stored_order import with_stored_position
 from moodwire.plans.costly import on_all_cores
 from moodwire.plans.lineage import materialize
 
@@ -44,11 +45,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their digest, and whether they decode to its text; null is empty."""
+    """Each row's token ids, their digest, and whether they decode to its text; null is empty.
+
+    ``position`` is the row's place in the mixture, and tells the draws of one document apart.
+    """
     vocabulary = BytePairVocabulary(tokenizer_file(RANKS_FILE))
-    docs = on_all_cores(docs.select("doc_id", "lang", "source", "text"), "doc_id")
-    return bpe.encode_texts(docs, vocabulary, decode=True).select(
+    docs = with_stored_position(docs).select("doc_id", "position", "lang", "source", "text")
+    return bpe.encode_texts(on_all_cores(docs, "position"), vocabulary, decode=True).select(
         "doc_id",
+        "position",
         "lang",
         "source",
         bpe.count_ids("ids").alias("n_tokens"),

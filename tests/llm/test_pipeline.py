@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from moodwire.llm import mixing
 from moodwire.plans.lineage import materialize
 from tests.comparison import rows
 from tests.llm import corpora
@@ -37,6 +38,15 @@ def test_each_stage_takes_effect(spark):
     assert rows(encoded, "doc_id", "round_trips") == [(i, True) for i in sorted(ids.elements())]
 
 
+def test_the_token_ids_keep_the_order_of_the_mixture(spark):
+    given = [(n, corpora.prose(9, n), "aa", "web" if n < 90 else "books") for n in range(100)]
+    docs = corpora.documents(spark, [*given, (100, corpora.prose(12_000), "aa", "books")])
+    scheduled = mixing.mix_sources(docs, mixing.tempered_weights(docs))
+    mixed = materialize(corpus_pipeline.mix_to_weights(spark, docs, ""))
+    encoded = corpus_pipeline.encode(spark, mixed, "")
+    assert rows(encoded, "position", "doc_id") == rows(scheduled, "position", "doc_id")
+
+
 def test_the_sample_corpus_runs_through(spark, sample_tables):
     encoded = corpus_pipeline.run(spark, sample_tables)
     assert 800 < encoded.count() == encoded.where("round_trips AND n_tokens > 0").count()
