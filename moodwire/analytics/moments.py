@@ -10,8 +10,11 @@ from moodwire.functions.scores import MOOD_TOTALS, mean_sentiment, mood_totals,
 from moodwire.functions.text import is_blank
 from moodwire.operators.metrics import BUCKET, DASHBOARD_SPAN
 from moodwire.plans.groups import commonest
+from moodwire.plans.lineage import materialize
 from moodwire.plans.spans import in_own_stretch, in_sessions, into_stretches
 
+_TICK = timedelta(seconds=1)
+
 
 def summarize_broadcasts(history: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """Length, audience and mood of each broadcast. A silence of more than ``gap`` ends one."""
@@ -143,22 +146,44 @@ def _range_marks(reach: timedelta) -> Column:
 
 
 def _totals_at_marks(audience: DataFrame, marks: DataFrame, width: timedelta) -> DataFrame:
-    """At each mark, the totals of its slot before it (``head``) and from it (``tail``)."""
+    """At each mark, the totals of its slot before it (``head``) and from it (``tail``).
+
+    A busy channel's slot is too much for one task, so totals run within short ticks. One row per
+    tick adds what the slot's other ticks hold.
+    """
 
     def running(window: WindowSpec) -> Column:
         return F.struct(*(F.sum(name).over(window).alias(name) for name in MOOD_TOTALS))
 
-    place = ["channel", "instant"]
-    in_slot = Window.partitionBy("channel", "slot")
-    forwards = in_slot.orderBy("instant").rowsBetween(Window.unboundedPreceding, -1)
-    backwards = in_slot.orderBy(F.desc("instant")).rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    def up_to(last: int, keys: list[str], order: Column | str) -> Column:
+        window = Window.partitionBy(*keys).orderBy(order)
+        return running(window.rowsBetween(Window.unboundedPreceding, last))
+
+    def added(one: str, other: str) -> Column:
+        def total(name: str) -> Column:
+            return (F.zeroifnull(f"{one}.{name}") + F.zeroifnull(f"{other}.{name}")).alias(name)
+
+        return F.struct(*map(total, MOOD_TOTALS))
+
+    place, in_slot = ["channel", "instant"], ["channel", "slot"]
+    in_tick = [*in_slot, "tick"]
+    instants = materialize(
         audience.select("channel", F.unix_micros("timestamp").alias("instant"), "sentiment")
         .unionByName(marks.select(*place, "side"), allowMissingColumns=True)
         .groupBy(*place)
         .agg(F.count("side").alias("marks"), *mood_totals())
         .withColumn("messages", F.col("messages") - F.col("marks"))
         .withColumn("slot", floor_div(F.col("instant"), micros(width)))
-        .select(*place, "marks", running(forwards).alias("head"), running(backwards).alias("tail"))
-        .where("marks > 0")
+        .withColumn("tick", floor_div(F.col("instant"), micros(_TICK)))
+    )
+    within = instants.withColumns(
+        {"head": up_to(-1, in_tick, "instant"), "tail": up_to(0, in_tick, F.desc("instant"))}
+    )
+    ticks = instants.groupBy(*in_tick).agg(*sums(*MOOD_TOTALS))
+    around = ticks.select(
+        *in_tick,
+        up_to(-1, in_slot, "tick").alias("earlier"),
+        up_to(-1, in_slot, F.desc("tick")).alias("later"),
     )
+    head, tail = added("head", "earlier").alias("head"), added("tail", "later").alias("tail")
+    return within.where("marks > 0").join(around, in_tick).select(*place, head, tail)

@@ -79,9 +79,9 @@ def _context_weights(messages: DataFrame) -> DataFrame:
     per_token = pairs.groupBy("token").agg(F.sum("together").alias("of_token"))
     expected = F.col("of_name") * F.col("of_token") / overall["total"]
     excess = (F.col("together") - expected) / F.sqrt(F.col("of_token") + _RARE_TOKEN_DAMPING)
+    with_name_totals = materialize(salted_join(pairs, per_name, ["name"], spread_by="token"))
     return (
-        salted_join(pairs, per_name, ["name"], spread_by="token")
-        .join(per_token, "token")
+        salted_join(with_name_totals, per_token, ["token"], spread_by="name")
         .select("name", "token", excess.alias("weight"))
         .where("weight > 0")
     )
@@ -98,8 +98,9 @@ def similar_emotes(records: DataFrame, dictionary: DataFrame, top: int = 3) -> D
     weights = materialize(_context_weights(lines))
     lengths = weights.groupBy("name").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     known = weights.join(dictionary.where(F.isnull("channel")), "name", "left_semi")
+    known = known.toDF("similar_to", "token", "known_weight")
     cosines = (
-        weights.join(known.toDF("similar_to", "token", "known_weight"), "token")
+        salted_join(weights, known, ["token"], spread_by="name")
         .where(F.col("name") != F.col("similar_to"))
         .groupBy("name", "similar_to")
         .agg(
