@@ -20,13 +20,14 @@ class RecordKey(NamedTuple):
 def first_deliveries(rows: DataFrame, key: RecordKey, ledger_path: str, batch: Batch) -> DataFrame:
     """One row for each id that no earlier batch has had.
 
-    Each batch adds its ids to a ledger with hourly partitions. A copy has the time of its original,
-    so only the hours in the batch are searched, and no id is ever forgotten. Copies within the
-    batch shrink to one per task before they are shuffled.
+    Each batch adds its ids to a ledger with daily partitions. A copy has the time of its original,
+    so only the batch's days and range of ids are searched, and no id is ever forgotten. Late rows
+    spread a batch over several hours, so hourly partitions would only multiply the files. Copies
+    within the batch shrink to one per task before they are shuffled.
     """
     keys = rows.select(*key).distinct()
-    ledger = PartitionedTable(rows.sparkSession, ledger_path, keys.schema, key.time, "hour")
-    own = ledger.write(ledger.gathered(keys), batch)
+    ledger = PartitionedTable(rows.sparkSession, ledger_path, keys.schema, key.time)
+    own = ledger.write(keys, batch)
     once = rows.dropDuplicates([key.id])
     if batch.number == 0:
         return once
