@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodwire.cli.streams import VIEWS
 from moodwire.jobs import dictionary as dictionary_jobs
 from moodwire.jobs import history as history_jobs
-from moodwire.jobs import publishing, training
+from moodwire.jobs import publishing, retention, training
 from moodwire.operators.metrics import DASHBOARD_SPAN
 from moodwire.queries import all_queries
 from moodwire.schemas import TABLES
@@ -20,6 +20,7 @@ from moodwire.sources.landed import read_files
 from moodwire.sources.periods import Period
 from moodwire.sources.releases import latest_release, release
 from moodwire.sources.topics import Topic
+from moodwire.streaming.dashboard import LiveDashboard
 
 _TRAINERS = {
     "emotion": training.train_emotion_model,
@@ -33,11 +34,16 @@ def _landed(spark: SparkSession, path: str, shape: str) -> DataFrame:
     return read_files(spark, path, TABLES[shape])
 
 
-def refresh_dictionary(spark: SparkSession, watched: str, responses: str, target: str) -> None:
-    """Rebuild the emote dictionary of the watched channels and release it."""
+def refresh_dictionary(
+    spark: SparkSession, watched: str, responses: str, target: str, as_of: datetime | None = None
+) -> None:
+    """Rebuild the emote dictionary of the watched channels and release it.
+
+    With --as-of, it is built from the replies before that time and holds from then on.
+    """
     channels = _landed(spark, watched, "watched_channels")
     replies = _landed(spark, responses, "provider_responses")
-    print(dictionary_jobs.refresh_dictionary(channels, replies, target))
+    print(dictionary_jobs.refresh_dictionary(channels, replies, target, as_of))
 
 
 def switch_channel(spark: SparkSession, channel: str, dictionary: str, files: str) -> None:
@@ -58,6 +64,17 @@ def snapshot(
     publishing.publish_snapshot(shown, target, end, span)
 
 
+def refresh_dashboard(
+    spark: SparkSession,
+    table: str,
+    target: str,
+    as_of: datetime | None = None,
+    span: timedelta = DASHBOARD_SPAN,
+) -> None:
+    """Release each channel's buckets for the --span before --as-of, from dashboard's live table."""
+    release(LiveDashboard(spark, table, span).refresh(as_of or datetime.now(UTC)), target)
+
+
 def summarize(
     spark: SparkSession, history: str, rollup: str, sketches: str, since: datetime | None = None
 ) -> None:
@@ -125,6 +142,20 @@ def compact(spark: SparkSession, table: str) -> None:
     history_jobs.compact_history(messages.ensure_message_table(spark, table))
 
 
+def expire(spark: SparkSession, table: str, summaries: str, cut: datetime) -> None:
+    """Fold the messages before --cut into hourly summaries, and compact the days that stay."""
+    retention.apply_retention(messages.ensure_message_table(spark, table), summaries, cut)
+
+
+def hourly_history(
+    spark: SparkSession, table: str, summaries: str, target: str, since: datetime | None = None
+) -> None:
+    """Release hourly figures of expired and stored messages together, from the day of --since."""
+    stored = messages.ensure_message_table(spark, table)
+    period = since and Period.from_day_of(since)
+    release(retention.hourly_history(stored, summaries, period), target)
+
+
 def compact_view(
     spark: SparkSession, view: Literal[*VIEWS], table: str, since: datetime, until: datetime
 ) -> None:
@@ -161,6 +192,7 @@ COMMANDS = (
     refresh_dictionary,
     switch_channel,
     snapshot,
+    refresh_dashboard,
     summarize,
     request_scores,
     queue_retries,
@@ -171,6 +203,8 @@ COMMANDS = (
     purge,
     republish,
     compact,
+    expire,
+    hourly_history,
     compact_view,
     train,
     query,

@@ -28,6 +28,7 @@ _MEANINGS = {
     "requests": "landed HTTP requests",
     "responses": "landed replies",
     "source": "topic to read",
+    "summaries": "folder of the expired messages' hourly summaries",
     "table": "folder of the table to keep",
     "target": "where the output goes",
     "threshold": "least confidence at which a local label is trusted",

@@ -12,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from moodwire.operators.lexicon import LexiconScorer
 from moodwire.operators.metrics import BUCKET, DASHBOARD_SPAN
 from moodwire.operators.records import decode_scored_records, name_scored_records
-from moodwire.operators.scoring import TextScorer
+from moodwire.operators.scoring import StoredScorer, TextScorer
 from moodwire.schemas import STORED_MESSAGE, TABLES
 from moodwire.scorers import HostedScorer, HttpEndpoint, Prompt
 from moodwire.sources.batches import no_rows
 from moodwire.sources.dictionary import read_dictionary_files, read_emote_dictionary
 from moodwire.sources.landed import read_files, read_ingest_log
+from moodwire.sources.messages import read_messages
 from moodwire.sources.topics import Topic
 from moodwire.streaming import catchup, emote_filter, enrichment, ingest, routing, sinks
 from moodwire.streaming.chatters import ChatterProfiles, ChatterSessions, LiveAudience
@@ -189,6 +190,8 @@ def pipeline(
     target: Topic,
     lexicon: str | None = None,
     endpoint: str | None = None,
+    history: str | None = None,
+    versioned: bool = False,
     model: str = Prompt.model,
     calls_per_task: int = 8,
     calls_per_second: float | None = None,
@@ -196,16 +199,23 @@ def pipeline(
 ) -> StreamingQuery:
     """Run gate, emote filter and scoring into the message table and the scored topic.
 
-    Messages are scored by the word list --lexicon or by the hosted model at --endpoint. Each batch
-    uses the newest good state of the dictionary.
+    Messages are scored by the word list --lexicon, by the hosted model at --endpoint, or by the
+    answers that --history holds for the same text. Each batch uses the newest good state of the
+    dictionary. With --versioned, the dictionary takes the forms of filter-live, and each request
+    meets the version of its own time.
     """
-    _require_one(lexicon=lexicon, endpoint=endpoint)
+    _require_one(lexicon=lexicon, endpoint=endpoint, history=history)
     if lexicon:
         scorer = LexiconScorer(job.table(lexicon, "sentiment_lexicon"))
+    elif history:
+        scorer = StoredScorer(read_messages(job.spark, history))
     else:
         hosted = HostedScorer(HttpEndpoint(endpoint), Prompt(model))
         scorer = TextScorer(hosted, "flag", calls_per_task, calls_per_second)
     log = read_ingest_log(job.spark, requests, True, format, **job.source_options)
+    if versioned:
+        files = partial(read_dictionary_files, job.spark, dictionary)
+        return enrichment.run_versioned_pipeline(log, files, scorer, table, target, job.run)
     names = partial(read_emote_dictionary, job.spark, dictionary)
     return enrichment.run_pipeline(log, names, scorer, table, target, job.run)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodwire.schemas import EMOTIONS
+from moodwire.functions.text import is_blank
+from moodwire.schemas import EMOTIONS, NEUTRAL
 
 MOOD_TOTALS = ("messages", "scored", "sentiment_sum")
 
@@ -25,6 +26,15 @@ def valid_emotion(column: str = "emotion") -> Column:
     return F.col(column).isin(*EMOTIONS)
 
 
+def neutral_if_blank() -> dict[str, Column]:
+    """``sentiment`` and ``emotion`` as they are, but 0 and neutral where ``content`` is blank."""
+    blank = is_blank("content")
+    return {
+        "sentiment": F.when(blank, F.lit(0).cast("float")).otherwise(F.col("sentiment")),
+        "emotion": F.when(blank, NEUTRAL).otherwise(F.col("emotion")),
+    }
+
+
 def mood_totals() -> list[Column]:
     """Aggregates that, unlike a mean, can be added up again: ``MOOD_TOTALS`` of a group."""
     return [

@@ -1,5 +1,7 @@
 """Rebuilding the emote dictionary of all watched channels."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +11,23 @@ from moodwire.plans.lineage import cached
 from moodwire.sources.dictionary import write_emote_dictionary
 
 
-def refresh_dictionary(channels: DataFrame, responses: DataFrame, path: str) -> str:
+def refresh_dictionary(
+    channels: DataFrame, responses: DataFrame, path: str, as_of: datetime | None = None
+) -> str:
     """Release a dictionary built from each channel's newest replies, and return its folder.
 
     Older replies never fill in for a failed one. A channel whose id is unknown gets only its
     global catalogue. Everything that had to be left out is listed in the release's ``problems``.
+    With ``as_of``, only the replies before that instant count, and the release holds from then on.
     """
+    if as_of:
+        responses = responses.where(F.col("fetched_at") < as_of)
     with cached(_newest_catalogues(channels, responses)) as offered:
         entries = offered.where(F.isnull("problem")).withColumn("name", F.explode("entries.name"))
         ids = offered.where(F.col("provider") == catalogues.GLOBAL).select("channel", "channel_id")
         dictionary = catalogues.build_emote_dictionary(entries).join(ids, "channel")
         problems = offered.dropna(subset=["problem"]).select("channel", "provider", "problem")
-        return write_emote_dictionary(dictionary, path, problems)
+        return write_emote_dictionary(dictionary, path, problems, as_of)
 
 
 def _newest_catalogues(channels: DataFrame, responses: DataFrame) -> DataFrame:

@@ -18,10 +18,12 @@ from moodwire.operators.replies import (
 from moodwire.plans.lineage import cached, materialize
 from moodwire.sources.batches import Batch
 from moodwire.sources.messages import MessageTable
-from moodwire.sources.partitioned import FILE, is_fragmented
+from moodwire.sources.partitioned import FILE
 from moodwire.sources.releases import release
 from moodwire.sources.topics import Topic
 
+FILE_BYTES = 128 << 20
+
 
 def rescore_history(table: MessageTable, packed_scores: DataFrame, quarantine: str) -> None:
     """Give each stored message its newest valid score from a newer scorer.
@@ -95,11 +97,13 @@ def republish_missing(history: DataFrame, published: DataFrame, topic: Topic) ->
 
 
 def compact_history(table: MessageTable) -> None:
-    """Store each day that several batches have written as a few files, each a range of ids.
+    """Store each day as files of about ``FILE_BYTES``, each a range of ids.
 
-    The newest day is left alone, since a running stream is still adding to it.
+    A day is rewritten only if that halves its files, so a few late rows do not cost a large day's
+    rewrite. The newest day is left alone, since a running stream is still adding to it.
     """
     for day in table.partitions()[:-1]:
-        if is_fragmented(files := table.files([day])):
-            ordered = table.read(files).repartitionByRange("message_id")
+        files, needed = table.files([day]), table.size(day) // FILE_BYTES + 1
+        if len(files) >= 2 * needed:
+            ordered = table.read(files).repartitionByRange(needed, "message_id")
             table.write(ordered, replacing=files)

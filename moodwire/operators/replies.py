@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.payloads import parse_json, parse_list
-from moodwire.functions.scores import decimal_number, valid_emotion, valid_sentiment
+from moodwire.functions.scores import (
+    decimal_number,
+    neutral_if_blank,
+    valid_emotion,
+    valid_sentiment,
+)
 from moodwire.functions.text import is_blank
 from moodwire.plans.costly import on_all_cores, with_column_once
 from moodwire.plans.groups import newest
 from moodwire.plans.joins import within_id_range
-from moodwire.schemas import NEUTRAL
 from moodwire.scorers import Prompt
 
 REPLY_ORDER = ("received_at", "response_id")
@@ -75,13 +79,8 @@ def score_with_replies(messages: DataFrame, responses: DataFrame) -> DataFrame:
 
     Blank text is 0 and neutral whatever has landed for it.
     """
-    blank = is_blank("content")
-    scores = {
-        "sentiment": F.when(blank, F.lit(0).cast("float")).otherwise(F.col("sentiment")),
-        "emotion": F.when(blank, NEUTRAL).otherwise(F.col("emotion")),
-    }
     joined = messages.join(newest_usable_replies(responses), "message_id", "left")
-    return joined.withColumns(scores)
+    return joined.withColumns(neutral_if_blank())
 
 
 def split_scores(

@@ -1,4 +1,4 @@
-"""Scoring messages with a Python function of the caller's, such as a hosted model's client."""
+"""Scoring messages with a caller's function, such as a model's client, or by stored answers."""
 
 import threading
 import time
@@ -11,7 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.plans.joins import salted_join
+from moodwire.functions.scores import neutral_if_blank, valid_emotion, valid_sentiment
+from moodwire.plans.groups import newest
+from moodwire.plans.joins import broadcast_if_small, salted_join
+from moodwire.plans.lineage import materialize
 from moodwire.schemas import EMOTIONS, NEUTRAL
 from moodwire.scorers import ScorerUnusable
 
@@ -96,6 +99,32 @@ class TextScorer:
         return salted_join(keyed, by_digest, ["_digest"], spread_by="message_id").drop("_digest")
 
 
+class StoredScorer:
+    """Scores without a call, by the newest valid answer that a history holds for the same text.
+
+    Blank text is 0 and neutral, and a text without such an answer gets nulls. The history is
+    reduced once, to a digest and two scores per text. The messages are read more than once, so
+    they should be cached.
+    """
+
+    def __init__(self, history: DataFrame) -> None:
+        valid = _with_digest(history.where(valid_sentiment() & valid_emotion()))
+        answers = valid.select("_digest", "message_id", "sentiment", "emotion")
+        self._answers = materialize(newest(answers, ["_digest"], ["message_id"]).drop("message_id"))
+
+    def __call__(self, messages: DataFrame) -> DataFrame:
+        keyed = _with_digest(messages)
+        # The texts of a small batch go to the answers, which then need no shuffle.
+        asked = broadcast_if_small(keyed.select("_digest").distinct())
+        known = self._answers.join(asked, "_digest", "left_semi")
+        scored = salted_join(keyed, known, ["_digest"], spread_by="message_id", how="left")
+        return scored.withColumns(neutral_if_blank()).drop("_digest")
+
+
+def _with_digest(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("_digest", F.unhex(F.sha2("content", 256)))
+
+
 class _Paced:
     """Starts a scorer's calls at least some seconds apart, across the threads of one task."""
 

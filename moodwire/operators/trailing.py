@@ -66,20 +66,41 @@ def windows_from_panes(panes: DataFrame, span: timedelta, every: timedelta) -> D
     )
 
 
+def _mean_sentiments() -> list[Column]:
+    return [
+        mean_sentiment(f"{side}sentiment_sum", f"{side}scored").alias(f"{side or 'avg_'}sentiment")
+        for side in _AUDIENCES
+    ]
+
+
+def _unlabelled() -> Column:
+    return F.col("messages") - sum(F.col(label) for label in EMOTIONS)
+
+
+def bucket_figures(panes: DataFrame) -> DataFrame:
+    """Turn each pane's totals into the counts and means of one point on the dashboard's charts."""
+    return panes.select(
+        "channel",
+        F.col("pane_start").alias("bucket_start"),
+        *(f"{prefix}messages" for prefix in _AUDIENCES),
+        *_mean_sentiments(),
+        *EMOTIONS,
+        _unlabelled().alias("other_emotion"),
+    )
+
+
 def window_figures(totals: DataFrame) -> DataFrame:
     """Turn each window's totals into the means and shares that the dashboard shows."""
     messages = F.col("messages")
     sides = [prefix for prefix in _AUDIENCES if prefix]
-    unlabelled = messages - sum(F.col(label) for label in EMOTIONS)
     return totals.select(
         "channel",
         "window_end",
         "messages",
-        mean_sentiment().alias("avg_sentiment"),
-        *(mean_sentiment(f"{s}sentiment_sum", f"{s}scored").alias(f"{s}sentiment") for s in sides),
+        *_mean_sentiments(),
         *((F.col(f"{side}messages") / messages).alias(f"{side}share") for side in sides),
         *((F.col(label) / messages).alias(label) for label in EMOTIONS),
-        (unlabelled / messages).alias("other_emotion"),
+        (_unlabelled() / messages).alias("other_emotion"),
     )
 
 

@@ -86,6 +86,17 @@ def dashboard_live_job(spark: SparkSession, folder: str) -> DataFrame:
     return caught_up(dashboard, stream_table(spark, folder, "message_history"))
 
 
+def dashboard_period_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's 30-second buckets in the 15 minutes before ``SNAPSHOT_AS_OF``.
+
+    The whole history fills the live metrics table, and the refresh reads nothing but that table.
+    """
+    dashboard = LiveDashboard(spark, work_folder(spark, "dashboard"))
+    history = stream_table(spark, folder, "message_history")
+    dashboard.follow(history, single_run(spark)).awaitTermination()
+    return dashboard.refresh(SNAPSHOT_AS_OF)
+
+
 def stream_on_time_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """30-second metrics under a two-minute lateness rule, with the late rows counted."""
     on_time = OnTimeMetrics(spark, work_folder(spark, "on-time"))

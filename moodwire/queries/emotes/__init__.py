@@ -1,15 +1,22 @@
 """Filtering emote messages, and what the filter and the emotes tell."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.analytics import filter_effects
 from moodwire.analytics.emote_usage import frequent_unlisted_tokens, rank_emotes
+from moodwire.functions.clock import utc_day
+from moodwire.jobs.dictionary import refresh_dictionary
 from moodwire.jobs.publishing import refilter_records
 from moodwire.operators import emotes
 from moodwire.operators.records import decode_records
+from moodwire.plans.joins import broadcast_if_small
 from moodwire.plans.lineage import work_folder
 from moodwire.queries import as_text, caught_up, single_run
+from moodwire.sources.dictionary import describe_releases, read_dictionary_files
 from moodwire.sources.landed import read_table, stream_table
+from moodwire.sources.periods import opening_midnights
 from moodwire.sources.topics import FolderTopic, read_topic
 from moodwire.streaming import emote_filter
 from moodwire.streaming.emotes import TrendingEmotes
@@ -53,13 +60,12 @@ def emote_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return as_text(topic.read(spark))
 
 
-def emote_filter_reload_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that pass the dictionary file of their own time, with that file's id."""
+def _forwarded(spark: SparkSession, folder: str, load_files: Callable[[], DataFrame]) -> DataFrame:
     journal = work_folder(spark, "filter-journal")
     topic = FolderTopic(work_folder(spark, "no_emotes_general"))
     emote_filter.filter_with_live_dictionary(
         read_topic(spark, f"{folder}/chat_records.parquet"),
-        lambda: read_table(spark, folder, "dictionary_files"),
+        load_files,
         topic,
         journal,
         single_run(spark),
@@ -68,6 +74,29 @@ def emote_filter_reload_job(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("message_id", "timestamp", "value", "file_id")
 
 
+def emote_filter_reload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that pass the dictionary file of their own time, with that file's id."""
+    return _forwarded(spark, folder, lambda: read_table(spark, folder, "dictionary_files"))
+
+
+def refresh_to_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that pass the dictionary released at the midnight before them.
+
+    The nightly refresh is replayed for each UTC day that has records. Refresh and filter share
+    nothing but the dictionary's folder.
+    """
+    path = work_folder(spark, "dictionary")
+    channels = read_table(spark, folder, "watched_channels")
+    responses = read_table(spark, folder, "provider_responses", spread=False)
+    records = read_table(spark, folder, "chat_records", spread=False)
+    for midnight in opening_midnights(records, "timestamp"):
+        refresh_dictionary(channels, responses, path, as_of=midnight)
+    kept = _forwarded(spark, folder, lambda: read_dictionary_files(spark, path))
+    releases = describe_releases(spark, path).select("release", utc_day("valid_from"), "names")
+    named = releases.toDF("file_id", "release_day", "release_names")
+    return kept.join(broadcast_if_small(named), "file_id").drop("file_id")
+
+
 def refilter_with_catalogues_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's verdict under the catalogues that its channel had at that moment."""
     responses = read_table(spark, folder, "provider_responses")

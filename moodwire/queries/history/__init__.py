@@ -1,10 +1,12 @@
 """Keeping the message table and the scored topic complete, current and in step."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.analytics import data_quality
-from moodwire.jobs import history
+from moodwire.jobs import history, retention
 from moodwire.operators import records
 from moodwire.plans.lineage import work_folder
 from moodwire.queries import as_text, single_run
@@ -14,6 +16,8 @@ from moodwire.sources.topics import FolderTopic
 from moodwire.streaming import sinks
 from moodwire.streaming.catchup import catch_up_history
 
+RETENTION_CUT = datetime(2024, 3, 26, tzinfo=UTC)
+
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "message_history")
@@ -71,6 +75,14 @@ def purge_leaked_emote_messages(spark: SparkSession, folder: str) -> DataFrame:
     return history.purge_emote_messages(table, read_table(spark, folder, "emote_dictionary"))
 
 
+def history_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly figures of all history after the messages before ``RETENTION_CUT`` expired."""
+    table = load_messages(_history(spark, folder), work_folder(spark, "messages"))
+    summaries = work_folder(spark, "summaries")
+    retention.apply_retention(table, summaries, RETENTION_CUT)
+    return retention.hourly_history(table, summaries)
+
+
 def sink_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where the message table and the scored topic disagree or miss each other's messages."""
     published = read_table(spark, folder, "enriched_records")

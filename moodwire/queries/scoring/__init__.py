@@ -25,6 +25,11 @@ def _outputs(spark: SparkSession) -> tuple[str, FolderTopic]:
     return work_folder(spark, "messages"), FolderTopic(work_folder(spark, "enriched_chat"))
 
 
+def _hosted_model(spark: SparkSession) -> HostedScorer | None:
+    url = spark.conf.get(ENDPOINT_SETTING, None)
+    return HostedScorer(HttpEndpoint(url)) if url else None
+
+
 def enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     """The message table after every raw record has been given its landed model reply.
 
@@ -48,8 +53,7 @@ def hosted_model_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     The model's URL is the setting ``spark.moodwire.model.endpoint``. Without it no call is made,
     and all messages but the blank ones are stored as unscored.
     """
-    url = spark.conf.get(ENDPOINT_SETTING, None)
-    scorer = scoring.TextScorer(HostedScorer(HttpEndpoint(url)) if url else no_model)
+    scorer = scoring.TextScorer(_hosted_model(spark) or no_model)
     table, topic = _outputs(spark)
     enrichment.enrich_with_scorer(
         stream_table(spark, folder, "chat_records"),
@@ -76,6 +80,28 @@ def chat_end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
     return stored.withColumnRenamed("message_id", "request_id")
 
 
+def hosted_end_to_end_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The message table after requests have passed gate, reloading filter and the hosted model.
+
+    Without the setting ``spark.moodwire.model.endpoint``, a text takes the answer that the history
+    holds for it, and is stored as unscored if there is none.
+    """
+    if model := _hosted_model(spark):
+        scorer = scoring.TextScorer(model)
+    else:
+        scorer = scoring.StoredScorer(read_table(spark, folder, "message_history"))
+    table, topic = _outputs(spark)
+    enrichment.run_versioned_pipeline(
+        stream_table(spark, folder, "ingest_requests"),
+        lambda: read_table(spark, folder, "dictionary_files"),
+        scorer,
+        table,
+        topic,
+        single_run(spark),
+    ).awaitTermination()
+    return read_messages(spark, table).withColumnRenamed("message_id", "request_id")
+
+
 def score_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's result from a caller-supplied scorer, here the checksum stand-in."""
     messages = distinct_messages(read_table(spark, folder, "chat_records"), "content")

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.payloads import json_strings, utf8_text
 from moodwire.schemas import TABLES
 from moodwire.sources.files import SharedPath
-from moodwire.sources.releases import has_releases, latest_release, new_release
+from moodwire.sources.releases import has_releases, latest_release, new_release, read_all_releases
 from moodwire.sources.summaries import SummaryTable
 
 
@@ -49,24 +50,44 @@ def tracked_dictionary(spark: SparkSession, path: str) -> SummaryTable:
     )
 
 
-def write_emote_dictionary(emotes: DataFrame, path: str, problems: DataFrame | None = None) -> str:
+def write_emote_dictionary(
+    emotes: DataFrame,
+    path: str,
+    problems: DataFrame | None = None,
+    valid_from: datetime | None = None,
+) -> str:
     """Release a new version of the whole dictionary and return its folder.
 
     ``names`` holds the rows as Parquet, ``arrays`` one JSON line per channel with its ``names``
-    as a string array, and ``problems`` the downloads that the version had to do without.
+    as a string array, and ``problems`` the downloads that the version had to do without. ``flat``
+    has the distinct names of all channels with ``valid_from``, which by default is now.
     """
-    spark = emotes.sparkSession
+    spark, start = emotes.sparkSession, F.lit(valid_from or datetime.now(UTC))
     with new_release(spark, path) as draft:
         emotes.write.parquet(f"{draft}/names")
         stored = spark.read.schema(emotes.schema).parquet(f"{draft}/names")
         # A channel's names came from three reply bodies, so they fit into one row again.
         arrays = stored.groupBy("channel").agg(F.sort_array(F.collect_set("name")).alias("names"))
         arrays.write.json(f"{draft}/arrays")
+        # The null name makes a release count even if it has no other.
+        no_name = spark.range(1, numPartitions=1).select(F.lit(None).cast("string"))
+        flat = stored.select("name").union(no_name).distinct()
+        flat.withColumn("valid_from", start).write.parquet(f"{draft}/flat")
         if problems is not None:
             problems.write.json(f"{draft}/problems")
     return latest_release(spark, path)
 
 
+def describe_releases(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``release`` of a dictionary with its ``valid_from`` and its number of ``names``."""
+    by_release = _released_names(spark, path).groupBy("release", "valid_from")
+    return by_release.agg(F.count("name").alias("names"))
+
+
+def _released_names(spark: SparkSession, path: str) -> DataFrame:
+    return read_all_releases(spark, path, "flat", "name string, valid_from timestamp")
+
+
 def export_dictionary_file(spark: SparkSession, release: str, channel: str, folder: str) -> None:
     """Add one channel's names from a release to ``folder``, as a new flat JSON array file."""
     arrays = spark.read.json(f"{release}/arrays", "channel string, names array<string>")
@@ -80,20 +101,17 @@ def export_dictionary_file(spark: SparkSession, release: str, channel: str, fold
 def read_dictionary_files(spark: SparkSession, path: str) -> DataFrame:
     """The successive flat dictionaries, as ``file_id``, ``written_at`` and ``body``.
 
-    A ``.parquet`` path is a table of them. A folder of releases gives its newest, with a row for
-    each channel's names. Any other folder holds ``.json`` files. A release or a file is in force
-    from the time at which it was written.
+    A ``.parquet`` path is a table of them. A folder of releases gives every complete one under its
+    number, with a row for each name. Any other folder holds ``.json`` files, each in force from
+    the time at which it was written.
     """
     if path.endswith(".parquet"):
         return spark.read.schema(TABLES["dictionary_files"]).parquet(path)
     if has_releases(spark, path):
-        release = SharedPath(spark, latest_release(spark, path))
-        bodies = spark.read.json(f"{release}/arrays", "names string")
-        # The empty array makes a release count even if it has no names.
-        return bodies.union(spark.range(1, numPartitions=1).select(F.lit("[]"))).select(
-            F.xxhash64(F.lit(str(release))).alias("file_id"),
-            F.lit(release.modified_at()).alias("written_at"),
-            F.col("names").alias("body"),
+        return _released_names(spark, path).select(
+            F.col("release").alias("file_id"),
+            F.col("valid_from").alias("written_at"),
+            F.to_json(F.array_compact(F.array("name"))).alias("body"),
         )
     return spark.read.load(path, format="binaryFile", pathGlobFilter="*.json").select(
         F.xxhash64("path", "modificationTime").alias("file_id"),

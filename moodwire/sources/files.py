@@ -4,7 +4,6 @@ import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -54,10 +53,9 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
-    def modified_at(self) -> datetime:
-        """When this path was last written."""
-        millis = self._files.getFileStatus(self._path).getModificationTime()
-        return datetime.fromtimestamp(millis / 1000, UTC)
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -71,7 +71,10 @@ class MessageTable(PartitionedTable):
 
     def read_as_stored(self, period: Period | None = None) -> DataFrame:
         """The rows of a period's days, with whatever columns their files have."""
-        if paths := [f"{self._root}/{day}" for day in self.partitions(period)]:
+        days = self.partitions(period)
+        # Expired days leave empty folders behind, from which no columns can be learned.
+        if any(self.files([day]) for day in reversed(days)):
+            paths = [f"{self._root}/{day}" for day in days]
             return self.spark.read.parquet(*paths, mergeSchema=True)
         return no_rows(self.spark, self.schema)
 

@@ -10,11 +10,12 @@ import json
 from collections.abc import Callable, Collection
 from typing import Literal
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodwire.functions.clock import HOUR, slot, utc_day
+from moodwire.functions.clock import DAY, HOUR, slot, utc_day
 from moodwire.session import scoped_settings
 from moodwire.sources.batches import Batch, no_rows
 from moodwire.sources.files import SharedPath
@@ -23,6 +24,7 @@ from moodwire.sources.periods import Period
 FILE = "stored_in"
 
 _RECEIPT = "receipt.json"
+_GRAINS = {"day": (DAY, "day=%Y-%m-%d"), "hour": (HOUR, "hour=%Y-%m-%dT%H")}
 # Opening a file costs more than a few rows do, so a thin batch of many hours needs many tasks.
 _SPREAD = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
@@ -51,9 +53,16 @@ class PartitionedTable:
         self._time_column, self._grain = time_column, grain
 
     def partitions(self, period: Period | None = None) -> list[str]:
-        """The stored partitions in order of time; all, or those that overlap a period."""
+        """The stored partitions in order of time; all, or those that overlap a period.
+
+        Those of a short period are looked up by name, so the table's age makes no difference.
+        """
+        if period and period.is_within(DAY):
+            width, pattern = _GRAINS[self._grain]
+            names = [start.strftime(pattern) for start in period.slot_starts(width)]
+            return [name for name in names if (self._root / name).exists()]
         names = self._root.children(f"{self._grain}=")
-        return [name for name in names if not period or period.overlaps(name.partition("=")[2])]
+        return [name for name in names if not period or period.overlaps(_label_of(name))]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions that ``rows`` fall into."""
@@ -64,6 +73,28 @@ class PartitionedTable:
         """The data files of some partitions."""
         return _files_under(self._root, partitions)
 
+    def settled_files(self, period: Period) -> list[str]:
+        """The files of a period, with all or nothing of a batch that is being moved into place."""
+        files = set(self.files(self.partitions(period)))
+        while True:
+            receipts = list(map(self._receipt, (self._root / "_pending").children("batch-")))
+            before, files = files, set(self.files(self.partitions(period)))
+            # A batch of which both listings show the same part was pending between them.
+            if files == before:
+                break
+        for receipt in receipts:
+            added = {file for file in receipt["added"] if period.overlaps(_label_of(file))}
+            files -= set(receipt["replaced"]) if added <= before else added
+        return sorted(files)
+
+    def size(self, partition: str) -> int:
+        """The bytes that a partition takes up."""
+        return (self._root / partition).size()
+
+    def has_batch(self, batch: Batch | str) -> bool:
+        """Whether a batch has been written."""
+        return self._files_of(batch) is not None
+
     def read(self, parts: Collection[str] | None = None, located: bool = False) -> DataFrame:
         """All rows, or those of some partitions or files. ``located`` adds each row's ``FILE``."""
         paths = [f"{self._root}/{part}" for part in (self.partitions() if parts is None else parts)]
@@ -100,14 +131,21 @@ class PartitionedTable:
         """Move the files of decided batches into place, and those they replace to ``_replaced``."""
         for name in (self._root / "_pending").children("batch-"):
             pending = self._root / f"_pending/{name}"
-            receipt = json.loads((pending / _RECEIPT).read_text())
+            receipt = self._receipt(name)
             for partition in pending.children(f"{self._grain}="):
                 if not (pending / partition).move_to(self._root / partition):
                     _move_all(_files_under(pending, [partition]), pending, self._root)
             _move_all(receipt["replaced"], self._root, self._root / "_replaced")
             _move_all([name], self._root / "_pending", self._root / "_batches")
 
-    def _files_of(self, batch: Batch) -> list[str] | None:
+    def _receipt(self, pending: str) -> dict[str, list[str]]:
+        """What a decided batch changes. Its writer may finish it at any moment."""
+        try:
+            return json.loads((self._root / f"_pending/{pending}/{_RECEIPT}").read_text())
+        except Py4JJavaError:
+            return json.loads((self._root / f"_batches/{pending}/{_RECEIPT}").read_text())
+
+    def _files_of(self, batch: Batch | str) -> list[str] | None:
         """The files that a batch has added, or None if it has not been written."""
         self.finish_pending()
         receipt = self._root / f"_batches/{batch}/{_RECEIPT}"
@@ -150,6 +188,10 @@ def is_fragmented(files: Collection[str]) -> bool:
     return len({file.rpartition("/")[2].split("-")[2] for file in files}) > 1
 
 
+def _label_of(part: str) -> str:
+    return part.partition("/")[0].partition("=")[2]
+
+
 def _files_under(root: SharedPath, partitions: Collection[str]) -> list[str]:
     return [f"{part}/{name}" for part in partitions for name in (root / part).children("part-")]
 

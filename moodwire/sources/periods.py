@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.clock import DAY, HOUR, micros
+from moodwire.functions.clock import DAY, HOUR, micros, slot
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -23,6 +23,11 @@ class Period:
         """The period between two zoned instants."""
         return cls(micros(first - _EPOCH), micros(last - _EPOCH))
 
+    @classmethod
+    def before(cls, end: datetime, span: timedelta) -> "Period":
+        """The ``span`` that leads up to an instant, without that instant."""
+        return cls(micros(end - span - _EPOCH), micros(end - _EPOCH) - 1)
+
     @classmethod
     def from_day_of(cls, instant: datetime) -> "Period":
         """Everything from the start of an instant's UTC day on."""
@@ -42,6 +47,15 @@ class Period:
         """This period and a stretch before it."""
         return Period(self.first - micros(by), self.last)
 
+    def is_within(self, length: timedelta) -> bool:
+        """Whether the period ends at most ``length`` after it starts."""
+        return self.last is not None and self.last - self.first <= micros(length)
+
+    def slot_starts(self, width: timedelta) -> list[datetime]:
+        """The first instant of each epoch-aligned slot that this period meets. It must end."""
+        numbers = range(self.first // micros(width), self.last // micros(width) + 1)
+        return [_EPOCH + number * width for number in numbers]
+
     def overlaps(self, label: str) -> bool:
         """Whether the period meets a UTC day or hour such as 2024-03-01 or 2024-03-01T05."""
         start = micros(datetime.fromisoformat(label).replace(tzinfo=UTC) - _EPOCH)
@@ -54,3 +68,9 @@ class Period:
         if self.last is None:
             return started
         return started & (F.col(column) <= F.timestamp_micros(F.lit(self.last)))
+
+
+def opening_midnights(rows: DataFrame, time: Column | str) -> list[datetime]:
+    """The start of each UTC day on which ``rows`` have a ``time``, in order."""
+    days = rows.select(slot(time, DAY).alias("day")).dropna().distinct().collect()
+    return sorted(_EPOCH + day * DAY for (day,) in days)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodwire.sources.files import SharedPath
 
@@ -49,3 +50,10 @@ def release(
 def read_release(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the newest Parquet release."""
     return spark.read.parquet(latest_release(spark, root))
+
+
+def read_all_releases(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
+    """One Parquet ``part`` of every complete release, with the number of its ``release``."""
+    paths = [f"{root}/{name}/{part}" for name in SharedPath(spark, root).children(_PREFIX)]
+    number = F.regexp_extract("_metadata.file_path", rf"/{_PREFIX}(\d+)/{part}/[^/]+\z", 1)
+    return spark.read.schema(schema).parquet(*paths).withColumn("release", number.cast("long"))

@@ -42,6 +42,11 @@ class SummaryTable:
             rows = rows.where(period.contains(self._time_column))
         return self._current(rows, among)
 
+    def snapshot(self, period: Period) -> DataFrame:
+        """Like ``read``, for readers beside a running writer: no batch is seen in part."""
+        rows = self._table.read(self._table.settled_files(period))
+        return self._current(rows.where(period.contains(self._time_column)), None)
+
     def read_at(self, times: DataFrame, among: DataFrame) -> DataFrame:
         """Like ``read``, but of only the hours that the one column of ``times`` falls into."""
         hours = self._table.partitions_of(times.toDF(self._time_column))

@@ -6,6 +6,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodwire.schemas import TOPIC_RECORD
 from moodwire.sources.batches import Batch, read_batches, write_batch
@@ -14,6 +15,7 @@ from moodwire.sources.landed import read_files
 _ID_HEADER = "message_id"
 _TIME_HEADER = "record_micros"
 _OFFSET_BITS = 48
+_POSITIONS = 1 << 62
 
 
 class Topic(Protocol):
@@ -31,17 +33,22 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Each batch appears whole and exactly once."""
+    """A topic kept as Parquet files. Each batch appears whole and exactly once.
+
+    In place of a message id, other producers' files may have ``topic`` with ``partition`` and
+    ``offset``, or with ``partition_no`` and ``record_offset``.
+    """
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path, TOPIC_RECORD)
+        return _from_file_rows(read_batches(spark, self.path, _file_row()))
 
     def stream(self, spark: SparkSession, **options: str) -> DataFrame:
-        return read_files(
-            spark, self.path, TOPIC_RECORD, streaming=True, recursiveFileLookup="true", **options
+        rows = read_files(
+            spark, self.path, _file_row(), streaming=True, recursiveFileLookup="true", **options
         )
+        return _from_file_rows(rows)
 
     def publish(self, records: DataFrame, batch: Batch) -> None:
         write_batch(records.select(*TOPIC_RECORD.names), self.path, batch)
@@ -104,16 +111,39 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """Records from the Kafka source. Those of other producers are named by partition and offset."""
+    """Records from the Kafka source. Those of other producers are named by their position."""
 
     def header(name: str) -> Column:
         found = F.get(F.filter("headers", lambda item: item["key"] == name), 0)
         return found["value"].cast("string").try_cast("long")
 
-    position = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
+    position = _position_id(F.col("partition"), F.col("offset"))
     return rows.select(
         F.coalesce(header(_ID_HEADER), position).alias("message_id"),
         "key",
         "value",
         F.coalesce(F.timestamp_micros(header(_TIME_HEADER)), "timestamp").alias("timestamp"),
     )
+
+
+def _file_row() -> StructType:
+    position = "topic string, partition int, offset bigint, partition_no int, record_offset bigint"
+    return StructType([*TOPIC_RECORD, *StructType.fromDDL(position)])
+
+
+def _from_file_rows(rows: DataFrame) -> DataFrame:
+    position = _position_id(
+        F.coalesce("partition", "partition_no"), F.coalesce("offset", "record_offset")
+    )
+    named = rows.withColumn("message_id", F.coalesce("message_id", position))
+    return named.select(*TOPIC_RECORD.names)
+
+
+def _position_id(partition: Column, offset: Column) -> Column:
+    """An id for a record without one. It is negative, so as not to equal that of another message.
+
+    The positions of one topic never share an id, and each topic's start at a hash of its name.
+    """
+    start = F.pmod(F.xxhash64("topic"), F.lit(_POSITIONS))
+    position = F.shiftleft(partition.cast("long"), _OFFSET_BITS) + offset
+    return F.pmod(start + position, F.lit(_POSITIONS)) - _POSITIONS

@@ -1,6 +1,6 @@
 """Live dashboard figures."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from moodwire.operators.records import is_new_message
 from moodwire.operators.trailing import (
     LATENESS,
     TOTALS,
+    bucket_figures,
     pane_totals,
     window_figures,
     windows_from_panes,
@@ -54,10 +55,19 @@ class LiveDashboard(LiveView):
 
     def read(self, period: Period | None = None) -> DataFrame:
         """All windows, or those that end in a period, for which only its own hours are opened."""
-        panes = self._panes.read(period and period.reaching_back(self._span))
+        covered = period and period.reaching_back(self._span)
+        panes = self._panes.snapshot(covered) if covered else self._panes.read()
         figures = window_figures(windows_from_panes(panes, self._span, self._every))
         return figures.where(period.contains("window_end")) if period else figures
 
+    def refresh(self, as_of: datetime) -> DataFrame:
+        """Each channel's non-empty buckets that start in the span before ``as_of``, open ones too.
+
+        A bucket is a stored pane. Only the span's own hours are listed and opened, and a batch that
+        the stream is writing counts whole or not at all.
+        """
+        return bucket_figures(self._panes.snapshot(Period.before(as_of, self._span)))
+
 
 class OnTimeMetrics(LiveView):
     """Bucket metrics that leave out, count and store the rows that came too late.

@@ -37,24 +37,44 @@ def filter_emotes(
     return for_each_batch(records, forward, run, RecordKey())
 
 
+class VersionedFilter:
+    """Judges each message by the dictionary file that was in force at its own timestamp.
+
+    ``load_files`` is called for every batch, so new files take effect without a restart. Each is
+    copied to the folder ``journal`` when it is first seen, and so outlives being overwritten.
+    Half-written ones are reported there as ``skipped``.
+    """
+
+    def __init__(self, load_files: Callable[[], DataFrame], journal: str) -> None:
+        self._load_files, self._journal = load_files, journal
+        self._matchers = MatcherCache(scope="version")
+
+    def drop(self, messages: DataFrame, period: Period, batch: Batch) -> DataFrame:
+        """The emote-free messages of a batch within ``period``, each with its ``file_id``.
+
+        A message from before the first complete file passes, with a null id.
+        """
+        files = _remember(self._load_files(), self._journal, batch)
+        with cached(_in_force(files, period)) as versions:
+            matcher = self._matchers.matcher_for(versions.withColumn("name", F.explode("names")))
+            kept = matcher.drop(with_global_version(messages, _starts(versions)))
+        return kept.withColumnRenamed("version", "file_id")
+
+
 def filter_with_live_dictionary(
     records: DataFrame, load_files: Callable[[], DataFrame], topic: Topic, journal: str, run: Run
 ) -> StreamingQuery:
-    """Filter each record by the dictionary file that was in force at its own timestamp.
+    """Forward the records that pass a ``VersionedFilter``.
 
-    ``load_files`` is called for every batch, so new files take effect without a restart. Each is
-    copied to the folder ``journal`` when it is first seen, and so outlives being overwritten.
-    Half-written ones are reported there as ``skipped``. The topic is fed by the journal's verdicts,
-    so a replay repeats the first ones even if more files have landed since.
+    The topic is fed by the journal's verdicts, so a replay repeats the first ones even if more
+    files have landed since.
     """
-    matchers = MatcherCache(scope="version")
+    versions = VersionedFilter(load_files, journal)
 
     def forward(rows: DataFrame, batch: Batch) -> None:
-        files = _remember(load_files(), journal, batch)
-        with cached(rows), cached(_in_force(files, Period.of(rows, "timestamp"))) as versions:
-            matcher = matchers.matcher_for(versions.withColumn("name", F.explode("names")))
-            messages = decode_records(with_global_version(rows, _starts(versions)), ["content"])
-            verdicts = matcher.drop(messages).selectExpr("message_id", "version AS file_id")
+        with cached(rows):
+            messages, period = decode_records(rows, ["content"]), Period.of(rows, "timestamp")
+            verdicts = versions.drop(messages, period, batch).select("message_id", "file_id")
             kept = write_batch(verdicts, f"{journal}/kept", batch)
             topic.publish(rows.join(kept, "message_id", "left_semi"), batch)
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from moodwire.functions.clock import MINUTE
 from moodwire.operators.emotes import Dictionary, ReloadingMatcher
@@ -15,11 +15,13 @@ from moodwire.operators.records import decode_records
 from moodwire.operators.replies import replies_to, score_with_replies
 from moodwire.plans.costly import on_all_cores
 from moodwire.plans.lineage import cached
-from moodwire.schemas import STORED_MESSAGE, TABLES
+from moodwire.schemas import MESSAGE, STORED_MESSAGE, TABLES
 from moodwire.sources.batches import Batch, read_previous_batch, write_batch
 from moodwire.sources.landed import read_files
 from moodwire.sources.messages import ensure_message_table
+from moodwire.sources.periods import Period
 from moodwire.sources.topics import Topic
+from moodwire.streaming.emote_filter import VersionedFilter
 from moodwire.streaming.redeliveries import RecordKey
 from moodwire.streaming.runner import Run, for_each_batch
 from moodwire.streaming.sinks import deliver
@@ -29,11 +31,17 @@ AddScores = Callable[[DataFrame], DataFrame]
 PATIENCE = 2 * MINUTE
 
 _ENRICHED_MESSAGE = StructType([*STORED_MESSAGE, StructField("unscored", BooleanType())])
+_VERSIONED_MESSAGE = StructType([*_ENRICHED_MESSAGE, StructField("file_id", LongType())])
 _RECORD = ("message_id", "value", "timestamp")
 
 
-def _as_stored(scored: DataFrame) -> DataFrame:
-    return scored.select(*STORED_MESSAGE.names, F.isnull("emotion").alias("unscored"))
+def _as_stored(scored: DataFrame, *further: str) -> DataFrame:
+    return scored.select(*STORED_MESSAGE.names, F.isnull("emotion").alias("unscored"), *further)
+
+
+def _admitted_messages(requests: DataFrame) -> DataFrame:
+    records = requests_as_records(keep_post_requests(on_all_cores(requests)))
+    return decode_records(records, MESSAGE.names).drop("value")
 
 
 def enrich_with_replies(
@@ -96,14 +104,37 @@ def run_pipeline(
     """The whole message path as one job: POST gate, emote filter, scoring and both outputs.
 
     ``dictionary`` may be a function that loads the newest one, which each batch then uses.
-    ``add_scores`` adds ``sentiment`` and ``emotion``: a ``LexiconScorer`` or a ``TextScorer``.
+    ``add_scores`` adds ``sentiment`` and ``emotion``: a ``LexiconScorer``, a ``TextScorer`` or a
+    ``StoredScorer``.
     """
     table = ensure_message_table(requests.sparkSession, table_path, _ENRICHED_MESSAGE)
     matchers = ReloadingMatcher(dictionary)
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        messages = decode_records(requests_as_records(keep_post_requests(on_all_cores(rows))))
-        with cached(matchers.current().drop(messages).drop("value", "payload_time")) as kept:
+        with cached(matchers.current().drop(_admitted_messages(rows))) as kept:
             deliver(_as_stored(add_scores(kept)), table, topic, batch)
 
     return for_each_batch(requests, process, run)
+
+
+def run_versioned_pipeline(
+    requests: DataFrame,
+    load_files: Callable[[], DataFrame],
+    add_scores: AddScores,
+    table_path: str,
+    topic: Topic,
+    run: Run,
+) -> StreamingQuery:
+    """``run_pipeline`` with each request judged by the dictionary file in force on its arrival.
+
+    A backlog is therefore filtered as it would have been live. The table names the ``file_id``.
+    """
+    table = ensure_message_table(requests.sparkSession, table_path, _VERSIONED_MESSAGE)
+    versions = VersionedFilter(load_files, f"{run.checkpoint}/dictionary")
+
+    def process(rows: DataFrame, batch: Batch) -> None:
+        period = Period.of(rows, "received_at")
+        with cached(versions.drop(_admitted_messages(rows), period, batch)) as kept:
+            deliver(_as_stored(add_scores(kept), "file_id"), table, topic, batch)
+
+    return for_each_batch(requests, process, run)

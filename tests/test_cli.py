@@ -77,7 +77,7 @@ def test_a_channel_switch_affects_only_later_messages(spark, run, tmp_path):
     assert rows(FolderTopic(str(tmp_path / "free")).read(spark), "message_id") == [(1,)]
 
 
-@pytest.mark.parametrize("command", ["filter_live", "pipeline"])
+@pytest.mark.parametrize("command", ["filter_live", "pipeline", "versioned_pipeline"])
 def test_a_running_job_picks_up_a_new_release(spark, run, tmp_path, command):
     def release(number, name):
         reply = {"response_id": number, "fetched_at": at(number), "channel": "hot", "status": 200}
@@ -99,9 +99,10 @@ def test_a_running_job_picks_up_a_new_release(spark, run, tmp_path, command):
     job = streams.Job(spark, Run(str(tmp_path / "progress"), timedelta(milliseconds=100)), {})
     names, other = f"{tmp_path}/names", f"{tmp_path}/other"
     kept = FolderTopic(f"{tmp_path}/kept")
-    if command == "pipeline":
+    if command.endswith("pipeline"):
         requests = f"{tmp_path}/ingest_requests.parquet"
-        query = streams.pipeline(job, requests, names, other, kept, endpoint="x", format="parquet")
+        options = {"endpoint": "x", "format": "parquet", "versioned": command != "pipeline"}
+        query = streams.pipeline(job, requests, names, other, kept, **options)
     else:
         raw = FolderTopic(f"{tmp_path}/chat_records.parquet")
         query = streams.filter_live(job, raw, names, kept, other)
@@ -115,6 +116,21 @@ def test_a_running_job_picks_up_a_new_release(spark, run, tmp_path, command):
     assert rows(kept.read(spark), "message_id") == [(11,), (20,)]
 
 
+def test_stored_answers_reach_the_dashboard_and_outlive_expiry(spark, run, odd_tables, tmp_path):
+    inputs = "--requests <ingest_requests --format parquet --history <message_history"
+    outputs = "--table >messages --target >scored --checkpoint >1"
+    run(f"pipeline {inputs} --dictionary <dictionary_files --versioned {outputs}")
+    run("dashboard --source >scored --table >live --checkpoint >2")
+    run("refresh-dashboard --table >live --target >buckets --as-of 2025-01-01 --span 30000d")
+    run("expire --table >messages --summaries >old --cut 2024-03-28")
+    run("hourly-history --table >messages --summaries >old --target >hours")
+
+    expected = len(run_sql(odd_tables, defining_sql(scoring.hosted_end_to_end_job)))
+    assert total(read_release(spark, tmp_path / "buckets")) == expected
+    assert total(read_release(spark, tmp_path / "hours")) == expected
+    assert 0 < read_messages(spark, tmp_path / "messages").count() < expected
+
+
 def test_a_filter_reads_the_tracked_dictionary(spark, run, tmp_path):
     write_table(tmp_path, "provider_responses", [[]])
     write_table(tmp_path, "chat_records", [[record(1, "Wave"), record(2, "unlisted")]])

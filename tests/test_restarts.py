@@ -17,7 +17,12 @@ from moodwire.streaming.dashboard import OnTimeMetrics
 from tests.comparison import assert_same_table, run_sql
 from tests.odd_tables import FILES_PER_TABLE
 
-TWO_OUTPUTS = ["enrichment_job", "hosted_model_enrichment_job", "chat_end_to_end_job"]
+TWO_OUTPUTS = [
+    "enrichment_job",
+    "hosted_model_enrichment_job",
+    "chat_end_to_end_job",
+    "hosted_end_to_end_job",
+]
 ONE_OUTPUT = [
     "listener_relay_job",
     "ingest_gate_job",
@@ -28,6 +33,7 @@ ONE_OUTPUT = [
     "write_messages",
     "history_catchup_upsert",
     "dashboard_live_job",
+    "dashboard_period_job",
     "stream_reply_matching",
     "stream_dictionary_upsert",
     "stream_chatter_sessions",

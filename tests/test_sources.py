@@ -183,11 +183,26 @@ def test_topic_locations():
 def test_id_and_time_survive_kafka_and_foreign_records_get_their_own(spark):
     records = frame(spark, "chat_records", [record(7, "hi", 0.000123) | {"key": b"k"}])
     broker = {"partition": F.lit(1), "offset": F.lit(5), "timestamp": F.lit(at(60))}
-    delivered = topics.to_kafka_rows(records).withColumns(broker)
+    delivered = topics.to_kafka_rows(records).withColumns(broker | {"topic": F.lit("general")})
     columns = ["message_id", "key", "value", "timestamp"]
     assert rows(topics.from_kafka_rows(delivered)) == rows(records, *columns)
-    foreign = topics.from_kafka_rows(delivered.withColumn("headers", F.slice("headers", 1, 0)))
-    assert rows(foreign.where(F.col("timestamp") == at(60)), "message_id") == [(2**48 + 5,)]
+    bare = delivered.withColumn("headers", F.slice("headers", 1, 0))
+    both = bare.union(bare.withColumns({"partition": F.lit(0), "offset": F.lit(0)}))
+    foreign = topics.from_kafka_rows(both).where(F.col("timestamp") == at(60))
+    [(first,), (later,)] = rows(foreign, "message_id")
+    assert first + 2**48 + 5 == later < 0
+
+
+@pytest.mark.parametrize(
+    "position", ["partition int, offset bigint", "partition_no int, record_offset bigint"]
+)
+def test_foreign_records_in_a_folder_are_named_by_their_position(spark, tmp_path, position):
+    places = [("a", 0, 5), ("a", 0, 5), ("a", 0, 6), ("a", 1, 5), ("b", 0, 5)]
+    frame(spark, f"topic string, {position}", places).write.parquet(f"{tmp_path}/foreign")
+    topic = topics.FolderTopic(str(tmp_path))
+    topic.publish(frame(spark, "chat_records", [record(5, "hi")]), Batch.one_off())
+    ids = rows(topic.read(spark).dropna(subset=["message_id"]), "message_id")
+    assert (len(ids), len(set(ids)), ids[-1]) == (6, 5, (5,))
 
 
 def test_dictionary_file_loads_whole_or_fails(spark, tmp_path):
