@@ -82,14 +82,14 @@ def emote_filter_reload_job(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_to_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     """The records that pass the dictionary released at the midnight before them.
 
-    The nightly refresh is replayed for each UTC day that has records. Refresh and filter share
-    nothing but the dictionary's folder.
+    The nightly refresh is replayed for each UTC day that has records, or runs once if none has.
+    Refresh and filter share nothing but the dictionary's folder.
     """
     path = work_folder(spark, "dictionary")
     channels = read_table(spark, folder, "watched_channels")
     responses = read_table(spark, folder, "provider_responses", spread=False)
     records = read_table(spark, folder, "chat_records", spread=False)
-    for midnight in opening_midnights(records, "timestamp"):
+    for midnight in opening_midnights(records, "timestamp") or [None]:
         refresh_dictionary(channels, responses, path, as_of=midnight)
     kept = _forwarded(spark, folder, lambda: read_dictionary_files(spark, path))
     releases = describe_releases(spark, path).select("release", utc_day("valid_from"), "names")

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.sources.batches import no_rows
 from moodwire.sources.files import SharedPath
 
 _PREFIX = "release-"
@@ -55,5 +56,7 @@ def read_release(spark: SparkSession, root: str) -> DataFrame:
 def read_all_releases(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
     """One Parquet ``part`` of every complete release, with the number of its ``release``."""
     paths = [f"{root}/{name}/{part}" for name in SharedPath(spark, root).children(_PREFIX)]
+    if not paths:
+        return no_rows(spark, f"{schema}, release bigint")
     number = F.regexp_extract("_metadata.file_path", rf"/{_PREFIX}(\d+)/{part}/[^/]+\z", 1)
     return spark.read.schema(schema).parquet(*paths).withColumn("release", number.cast("long"))

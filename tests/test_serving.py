@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from moodwire.jobs.dictionary import refresh_dictionary
 from moodwire.operators.scoring import StoredScorer
-from moodwire.queries import scoring
+from moodwire.queries import emotes, scoring
 from moodwire.session import scoped_settings
 from moodwire.sources.batches import Batch
 from moodwire.sources.dictionary import describe_releases, read_dictionary_files
@@ -99,6 +99,12 @@ def test_records_meet_the_release_of_their_day_also_in_a_replay(spark, tmp_path,
     assert rows(describe_releases(spark, names), "release", "names") == [(1, 1), (2, 0), (3, 1)]
 
 
+def test_refresh_and_filter_take_empty_tables(spark, tmp_path):
+    for name in ("watched_channels", "provider_responses", "chat_records"):
+        write_table(tmp_path, name, [[]])
+    assert emotes.refresh_to_filter_job(spark, str(tmp_path)).isEmpty()
+
+
 def test_stored_answers_are_the_newest_valid_ones_and_none_is_invented(spark):
     answers = [("hi", 0.25, "sad"), ("hi", 0.5, "happy"), ("hi", 1.5, "sad"), ("hi", 0.0, "Sad")]
     history = frame(
