@@ -34,6 +34,9 @@ _FURNITURE_WORDS = frozenset(
 _QUALIFIERS = frozenset("and category has no tag with without".split())
 # Elements that a "header" in their name leaves what they are: a title or a part of a table.
 _OWN_HEADERS = _HEADINGS | frozenset("caption dt td th thead tr".split())
+# Without any name, one of these is a menu if it holds several links and no word beside them.
+_MENU_BLOCKS = frozenset("center div ol p section ul".split())
+_MENU_LINKS = 3
 
 # A comment, a declaration, an element of raw text, or a tag; any may be cut off by the page's end.
 _MARKUP = re.compile(
@@ -45,6 +48,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LETTER_OR_DIGIT = re.compile(r"\w")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -52,8 +56,8 @@ class Token(NamedTuple):
     """A tag, whose ``text`` is None, or a run of text.
 
     ``kind`` is the tag's name, or for text the name of its block, or ``a`` inside a link. ``zone``
-    is ``inside`` or ``outside`` the element that the author marked as the article, or ``unmarked``
-    on a page without one.
+    is ``inside`` or ``outside`` the parts that the author marked as content, or ``unmarked`` on a
+    page without a credible mark.
     """
 
     kind: str
@@ -77,7 +81,12 @@ class _Element:
     invisible: bool = False
     furniture: bool = False
     is_story: bool = False
-    words: int = 0
+    in_story: bool = False
+    # These count the element's descendants too, once the page has been added up.
+    plain_words: int = 0
+    links: int = 0
+    headings: int = 0
+    discussions: int = 0
 
 
 class _Page:
@@ -148,10 +157,12 @@ def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Elemen
     element.invisible = parent.invisible or tag in _NOT_PROSE
     element.furniture = tag in _FURNITURE_TAGS
     element.is_story = tag in ("article", "main") or attributes.get("role") == "main"
+    element.in_story = parent.in_story or element.is_story
     if attributes and tag not in ("html", "body", "main"):
         # In a listing, names such as "comment" are syntax highlighting.
         hints = set() if parent.in_code and tag not in _BLOCKS else _hints(tag, attributes)
         element.furniture |= "comment" in hints if element.is_story else bool(hints)
+        element.discussions = int("comments" in hints)
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         element.invisible |= bool(hidden)
     return element
@@ -170,42 +181,88 @@ def tokenize(html: str) -> list[Token]:
     """The tokens of any text, however malformed, with character references decoded.
 
     Scripts, styles and other unrendered parts leave nothing. A menu, advert, comment section or
-    other part that is marked as furniture leaves only its own two tags.
+    other part that is marked as furniture leaves only its own two tags, and so does an unnamed
+    menu of links inside an article or main element.
     """
     page = _Page(html)
+    _add_up(page)
+    for element in page.elements:
+        element.furniture |= _is_unnamed_menu(element)
+    events = _shown(page)
+    title = next((element for element, _ in events if element.name == "h1"), None)
+    marked, lead = _marked(page.elements, title)
+    elsewhere = "outside" if marked else "unmarked"
+    tokens = []
+    for element, text in events:
+        is_edge = element is lead and text is None
+        zone = "inside" if element in marked and not is_edge else elsewhere
+        tokens.append(Token(_kind(element, text), zone, text, len(text.split()) if text else 0))
+    return tokens
+
+
+def _shown(page: _Page) -> list[tuple[_Element, str | None]]:
+    """The events that are neither invisible nor within furniture."""
     within_furniture = set()
     for element in page.elements[1:]:
         if element.parent.furniture or element.parent in within_furniture:
             within_furniture.add(element)
-    events = []
-    for element, text in page.events:
-        if not (element.invisible or element in within_furniture or (text and element.furniture)):
-            words = len(text.split()) if text else 0
-            element.words += words
-            events.append((element, text, words))
-    story = _story(page.elements)
-    elsewhere = "outside" if story else "unmarked"
     return [
-        Token(_kind(element, text), "inside" if element in story else elsewhere, text, words)
-        for element, text, words in events
+        (element, text)
+        for element, text in page.events
+        if not (element.invisible or element in within_furniture or (text and element.furniture))
     ]
 
 
+def _add_up(page: _Page) -> None:
+    """Count each element's words outside links, its links, headings and comment sections."""
+    for element, text in _shown(page):
+        if text is None:
+            element.links = int(element.name == "a" and element.in_link)
+            element.headings = int(element.name in _HEADINGS)
+        elif not element.in_link and _LETTER_OR_DIGIT.search(text):
+            element.plain_words += len(text.split())
+    for element in reversed(page.elements[1:]):
+        element.parent.plain_words += element.plain_words
+        element.parent.links += element.links
+        element.parent.headings += element.headings
+        element.parent.discussions += element.discussions
+
+
+def _is_unnamed_menu(element: _Element) -> bool:
+    if element.links < _MENU_LINKS or element.plain_words or element.headings:
+        return False
+    return element.name in _MENU_BLOCKS and element.parent.in_story and not element.in_code
+
+
 def _kind(element: _Element, text: str | None) -> str:
     if text is not None:
         return "a" if element.in_link else element.block
     return "furniture" if element.furniture and element.name in _BLOCKS else element.name
 
 
-def _story(elements: list[_Element]) -> set[_Element]:
-    """The wordiest article, or failing that the main element, with all its descendants."""
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-    marked = [element for element in elements if element.is_story and element.words]
-    if not marked:
-        return set()
-    story = {max(marked, key=lambda element: (element.name == "article", element.words))}
+def _marked(
+    elements: list[_Element], title: _Element | None
+) -> tuple[set[_Element], _Element | None]:
+    """All that lies in articles and main elements, and the lead article if there is one.
+
+    Marks that hold neither the title nor half of the page's prose are teasers, and do not count.
+    A lead article holds the title and most of the marked prose. Beside it only other articles
+    count, and if it has a comment section, those without a heading are taken for replies.
+    """
+    outermost = (e for e in elements if e.is_story and not e.parent.in_story)
+    words = sum(element.plain_words for element in outermost)
+    if not (title and title.in_story) and (not words or 2 * words < elements[0].plain_words):
+        return set(), None
+    lead, holder = None, title
+    while holder:
+        if holder.name == "article" and 2 * holder.plain_words > words:
+            lead = holder
+        holder = holder.parent
+    if lead is None:
+        return {element for element in elements if element.in_story}, None
+    marked = {lead}
     for element in elements:
-        if element.parent in story:
-            story.add(element)
-    return story
+        is_part = element.name == "article" and (element.headings or not lead.discussions)
+        if is_part or element.parent in marked:
+            marked.add(element)
+    return marked, lead

@@ -5,8 +5,9 @@ Segmentation", 2009. Labelled pages give each kind of token a chance p of lying
 word scores p, which is positive, and a tag scores log p, which is negative. One linear scan then
 finds the contiguous region with the best total.
 
-Pages label themselves: those whose authors marked the article are the training set. Each is also
-learned with that mark hidden, which gives the weights for pages that lack one.
+Pages label themselves: those whose authors marked the content are the training set. The mark is
+no feature, so all pages share one set of learned chances. Where a page has a mark, it draws each
+chance towards 1 or 0 by a bounded amount, which enough words or tags outweigh.
 """
 
 import math
@@ -22,12 +23,14 @@ from moodwire.llm.columns import whole_text
 from moodwire.llm.html_tokens import Token, tokenize
 from moodwire.llm.tasks import Batches, each_row, map_batches, map_values
 
-Feature = tuple[str, bool, str]
+Feature = tuple[bool, str]
 
 TRAINING_PAGES = 20_000
 
-# The chance of lying in the content before any page is seen, by zone, for a tag and for a word.
-_PRIORS = {"inside": (0.999, 0.999), "outside": (0.001, 0.000001), "unmarked": (0.05, 0.9)}
+# The chance of lying in the content before any page is seen, for a tag and for a word.
+_PRIORS = (0.05, 0.9)
+# How often an author's mark is taken to be right about a token.
+_TRUST_IN_MARK = 0.95
 # Tags that belong to running text. Unlike those of the layout, they start out nearly free.
 _PROSE_TAGS = frozenset(
     "abbr b blockquote cite code em h1 h2 h3 h4 h5 h6 i mark p pre q s small strong sub sup "
@@ -38,7 +41,6 @@ _LINK_WORD_PRIOR = 0.1
 _PRIOR_TOKENS = 10
 _COUNTS = pa.schema(
     {
-        "zone": pa.string(),
         "is_word": pa.bool_(),
         "kind": pa.string(),
         "in_content": pa.int64(),
@@ -48,19 +50,21 @@ _COUNTS = pa.schema(
 
 
 class TokenWeights:
-    """Scores from how often each ``(zone, is_word, kind)`` was in the content, and was seen."""
+    """Scores from how often each ``(is_word, kind)`` was in the content, and was seen."""
 
     def __init__(self, counts: Mapping[Feature, tuple[int, int]]) -> None:
         self._counts = dict(counts)
 
     def score(self, token: Token) -> float:
         """Positive for words, negative for a tag, and zero for white space."""
-        zone, is_word, kind = feature = _feature(token)
-        prior = _PRIORS[zone][is_word]
-        if zone == "unmarked" and kind in (("a",) if is_word else _PROSE_TAGS):
+        is_word, kind = feature = _feature(token)
+        prior = _PRIORS[is_word]
+        if kind in (("a",) if is_word else _PROSE_TAGS):
             prior = _LINK_WORD_PRIOR if is_word else _PROSE_TAG_PRIOR
         in_content, seen = self._counts.get(feature, (0, 0))
         chance = (in_content + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
+        if token.zone != "unmarked":
+            chance += _TRUST_IN_MARK * ((token.zone == "inside") - chance)
         return token.words * chance if is_word else math.log(chance)
 
 
@@ -72,8 +76,8 @@ def learn_weights(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Tok
     lots = -(-pages.count() // training_pages) or 1
     sample = pages.select(whole_text("html").alias("html")).where(F.xxhash64("html") % lots == 0)
     counts = map_batches(sample.distinct(), _count_features, _COUNTS)
-    totals = counts.groupBy("zone", "is_word", "kind").sum()
-    return TokenWeights({row[:3]: row[3:] for row in totals.collect()})
+    totals = counts.groupBy("is_word", "kind").sum()
+    return TokenWeights({row[:2]: row[2:] for row in totals.collect()})
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -114,19 +118,20 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
 
 
 def _feature(token: Token) -> Feature:
-    return token.zone, token.text is not None, token.kind
+    return token.text is not None, token.kind
 
 
 def _labelled(tokens: Sequence[Token]) -> Iterator[tuple[Feature, int, bool]]:
-    """The feature, weight and label of each token of a marked page, with and without its mark."""
+    """The feature, weight and label of each token of a marked page.
+
+    The mark's own tags are learned as the ``div`` that bounds the content of other pages.
+    """
     for token in tokens:
-        zone, is_word, kind = _feature(token)
-        if zone != "unmarked":
-            weight = token.words if is_word else 1
-            yield (zone, is_word, kind), weight, zone == "inside"
+        if token.zone != "unmarked":
+            is_word, kind = _feature(token)
             is_mark = kind in ("article", "main")
-            in_content = zone == "inside" and (is_word or not is_mark)
-            yield ("unmarked", is_word, "div" if is_mark else kind), weight, in_content
+            in_content = token.zone == "inside" and (is_word or not is_mark)
+            yield (is_word, "div" if is_mark else kind), token.words if is_word else 1, in_content
 
 
 def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -93,6 +93,41 @@ def test_markup_inside_an_article(weights, story, expected):
     assert main_text(f"<article>{story}</article><footer>End</footer>", weights) == expected
 
 
+def paragraphs(*lengths: int) -> list[str]:
+    return [" ".join(corpora.prose(words, seed).split()) for seed, words in enumerate(lengths)]
+
+
+@pytest.mark.parametrize("holder", ["main", "div"])
+def test_a_teaser_article_does_not_displace_a_long_story(weights, holder):
+    title, teaser, *texts = paragraphs(4, 5, *[100] * 10)
+    story = f"<h1>{title}</h1>" + "".join(f"<p>{text}</p>" for text in texts)
+    html = f"<{holder}>{story}<article><p>{teaser}</p></article></{holder}>"
+    assert main_text(html, weights).removesuffix(f"\n\n{teaser}") == "\n\n".join([title, *texts])
+
+
+@pytest.mark.parametrize("lengths", [(40, 90, 30), (200, 30, 20), (6, 3, 8, 2, 5)])
+@pytest.mark.parametrize("start", ["<main><h1>Title</h1><article>", "<article><h1>Title</h1>"])
+def test_a_story_in_several_articles_is_kept_whole(weights, start, lengths):
+    texts = paragraphs(*lengths)
+    html = start + "<article>".join(f"<p>{text}</p></article>" for text in texts) + MENU
+    assert main_text(html, weights) == "\n\n".join(["Title", *texts])
+
+
+@pytest.mark.parametrize("place", range(3))
+def test_an_unnamed_menu_inside_the_article_is_cut(weights, place):
+    texts = paragraphs(5, 60)
+    parts = [f"<p>{text}</p>" for text in texts]
+    parts.insert(place, MENU)
+    assert main_text(f"<article>{''.join(parts)}</article>", weights) == "\n\n".join(texts)
+
+
+def test_the_scores_can_overrule_the_mark(weights):
+    lead, rest, teaser = paragraphs(30, 1000, 4)
+    article, expected = f"<article><h1>Title</h1><p>{lead}</p></article>", f"Title\n\n{lead}"
+    assert main_text(f"{article}<p>{rest}</p>", weights) == f"{expected}\n\n{rest}"
+    assert main_text(f"{article}<article><p>{teaser}</p></article>", weights) == expected
+
+
 def test_very_long_and_deeply_nested_pages_are_read_whole(weights):
     html = "<article>" + "<div><b>word" * 50_000 + "</i>" * 50_000
     assert main_text(html, weights) == "\n\n".join(["word"] * 50_000)
