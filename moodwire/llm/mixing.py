@@ -5,69 +5,62 @@ slot floor(k / w) and is due before slot ceil((k + 1) / w). Each slot goes to th
 with the earliest deadline. Every prefix of the mixture then holds each source's share to within
 less than one block.
 
-With whole-number weights the order repeats after as many slots as the weights add up to. Only one
-such period is worked out step by step; every document finds its slot from it by a join.
+Weights are not rounded, and every source has releases and deadlines of its own. Tasks work out
+stretches of the timetable side by side, and every document finds its slots in it by a join.
 """
 
 import heapq
-import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import islice
-from types import EllipsisType
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.columns import Carried
+from moodwire.llm.tasks import Batches, each_row, map_batches
 from moodwire.plans.lineage import materialize_and_measure
 from moodwire.plans.ordered import with_preceding
 from moodwire.session import parallelism
 
-Weights = Mapping[str | None | EllipsisType, int]
+Weights = DataFrame | Mapping[str | None, float]
 
-# The key under which all sources that have no weight of their own are mixed as one.
-OTHERS = ...
 BLOCK_DOCUMENTS = 4
-MAX_PERIOD = 1_000_000
 
 _PLACEMENT = ("epoch", "block", "release", "deadline", "slot", "position")
+_SLOTS_PER_BATCH = 10_000
+_TIMETABLE = pa.schema(
+    {"name": pa.binary()}
+    | dict.fromkeys(("size", "block", "release", "deadline", "slot"), pa.int64())
+)
 
 
 def tempered_weights(
-    documents: DataFrame, exponent: float = 0.5, max_epochs: float = 4, parts: int = 10_000
-) -> Weights:
-    """Weights that follow each source's rows to the power ``exponent``, and sum to about ``parts``.
+    documents: DataFrame, exponent: float = 0.5, max_epochs: float = 4
+) -> DataFrame:
+    """Each ``source`` with a ``weight`` that follows its rows to the power ``exponent``.
 
     1 keeps the natural mix and 0 evens it out. No source is raised much beyond ``max_epochs``
-    times its natural share. A null source is one like any other. However many sources there are,
-    only those that earn a part are collected; the rest share the weight of ``OTHERS``.
+    times its natural share. A null source is one like any other. No source is collected.
     """
     size = F.col("count")
     sizes, totals = materialize_and_measure(
         documents.groupBy(F.col("source").cast("string").alias("source")).count(),
         natural=F.sum(size),
-        tempered=F.sum(size**exponent),
+        # Unlike doubles, decimals add up to the same sum in any order.
+        tempered=F.sum((size**exponent).cast("decimal(38,15)")).cast("double"),
     )
-    if not totals["natural"]:
-        return {}
-    share = F.least(size**exponent / totals["tempered"], max_epochs * size / totals["natural"])
-    earned = share * (parts / sizes.agg(F.sum(share)).first()[0])
-    named = F.when(earned > 0.5, F.struct("source"))
-    groups = sizes.groupBy(named).agg(F.sum(earned)).collect()
-    weights = {OTHERS if name is None else name.source: weight for name, weight in groups}
-    if weights.get(OTHERS, 1) <= 0.5:
-        # Rounding so small a pool up to one part would repeat its few documents without end.
-        smallest = min(weights.keys() - {OTHERS}, key=lambda name: (weights[name], repr(name)))
-        weights[OTHERS] += weights.pop(smallest)
-    return {source: round(weight) for source, weight in weights.items()}
+    most_per_row = max_epochs * totals["tempered"] / totals["natural"] if totals["natural"] else 0
+    return sizes.select("source", F.least(size**exponent, most_per_row * size).alias("weight"))
 
 
 def mix_sources(
     documents: DataFrame,
     weights: Weights,
     length: int | None = None,
-    block_size: int = BLOCK_DOCUMENTS,
+    block_size: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """A sequence of ``length`` documents, by default as many as there are, mixed to ``weights``.
@@ -78,50 +71,43 @@ def mix_sources(
     ``release``, ``deadline`` and ``slot``, and its own gapless ``position``. These replace columns
     of the same names.
 
-    The key ``None`` weighs the null source, and ``OTHERS`` all sources that are not named, which
-    are otherwise left out. The weight of a source without rows is ignored. Each row counts as one
-    document, whether its text is null, empty, long or repeated. Equal deadlines go by source name.
-    An empty table stays empty.
+    By default a block holds ``BLOCK_DOCUMENTS``, or as many as the smallest source has or is due if
+    that is fewer. A larger block would repeat some small sources and leave the others out.
+
+    ``weights`` is a mapping, or a table of ``source`` and ``weight``. ``None`` weighs the null
+    source, and sources that are not named are left out. The weight of a source without rows is
+    ignored. Each row counts as one document, whether its text is null, empty, long or repeated.
+    Equal deadlines go by source name. An empty table stays empty.
     """
-    if block_size < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError("weights are whole numbers from 0, and a block holds a document or more")
+    if block_size is not None and block_size < 1:
+        raise ValueError("a block holds a document or more")
     spark, carried = documents.sparkSession, Carried(documents)
     length = documents.count() if length is None else length
-    rows, parts = _with_source(carried, weights)
-    period = sum(parts) or 1
-    slots = -(-length // block_size)
-    order = list(islice(earliest_deadline_first(parts), slots))
-    timetable = _small_table(
-        rows,
-        source_no=[source for source, _ in order],
-        turn=[turn for _, turn in order],
-        slot_in_period=range(len(order)),
-    )
+    rows = carried.rows.withColumn("name", _name(carried["source"]))
+    sources, found = _weighted_sources(rows, weights)
+    if block_size is None:
+        least_due = int(length * found["lightest"] / found["total"]) if found["total"] else 0
+        block_size = max(1, min(BLOCK_DOCUMENTS, found["smallest"] or 0, least_due))
+    timetable = _timetable(sources, found["sources"], -(-length // block_size))
     shuffled = rows.withColumns(
         {"lot": F.xxhash64(F.lit(seed), carried["doc_id"]), "tie": F.xxhash64(carried["text"])}
     )
     # Ranks are counted in stretches of the lot, so a huge source is ranked by all tasks together.
     stretch = (F.col("lot") / 2.0**64 + 0.5) * parallelism(spark)
     ranked = with_preceding(
-        shuffled, ["source_no"], ["lot", "tie"], stretch.cast("int"), rank=(F.sum, F.lit(1))
+        shuffled, ["name"], ["lot", "tie"], stretch.cast("int"), rank=(F.sum, F.lit(1))
     )
-    share, block = F.col("parts"), F.col("block")
-    released = _ceil_div(share * slots, F.lit(period)) * block_size
-    rank = F.zeroifnull("rank")
-    epochs = F.sequence(F.lit(0), _ceil_div(released - rank, F.col("size")) - 1)
-    placed = (
-        ranked.where(rank < released)
-        .withColumn("epoch", F.explode(epochs))
-        .withColumn("draw", F.col("epoch") * F.col("size") + rank)
-        .withColumn("block", _floor_div(F.col("draw"), F.lit(block_size)))
-        .withColumn("release", _floor_div(block * period, share))
-        .withColumn("deadline", _ceil_div((block + 1) * period, share))
-        .withColumn("turn", block % share)
-        .join(timetable, ["source_no", "turn"])
-        .withColumn("slot", _floor_div(block, share) * period + F.col("slot_in_period"))
-        .withColumn("position", F.col("slot") * block_size + F.col("draw") % block_size)
+    draw = F.col("block") * block_size + F.col("offset")
+    draws = (
+        timetable.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(block_size - 1))))
+        .withColumn("position", F.col("slot") * block_size + F.col("offset"))
+        .withColumn("epoch", _floor_div(draw, F.col("size")))
+        .withColumn("rank", draw % F.col("size"))
+        .where(F.col("position") < length)
     )
-    return carried.restore(placed.where(F.col("position") < length), *_PLACEMENT)
+    # The draws grow with the corpus, so they are never broadcast.
+    placed = ranked.fillna({"rank": 0}).join(draws.hint("merge"), ["name", "rank"])
+    return carried.restore(placed, *_PLACEMENT)
 
 
 def draw_mixture(documents: DataFrame, weights: Weights) -> DataFrame:
@@ -138,48 +124,91 @@ def draw_mixture(documents: DataFrame, weights: Weights) -> DataFrame:
     return carried.restore(mixed.sortWithinPartitions("position"))
 
 
-def earliest_deadline_first(parts: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """For each slot of one period, the source that gets it and the number of its block."""
+def earliest_deadline_first(
+    parts: Sequence[int], start: int = 0, stop: int | None = None
+) -> Iterator[tuple[int, int]]:
+    """For each slot from ``start`` to ``stop``, its source and the number of that source's block.
+
+    By default the slots are one period. A later stretch is replayed only from the first release of
+    a block that is due after ``start``. All older blocks outrank those due that late, so only
+    their number matters, and the result is that of a run from slot 0.
+    """
     period = sum(parts)
-    unreleased = [(0, source, 0) for source in range(len(parts))]
+    since = min(start * part // period * period // part for part in parts)
+    older = [-(-since * part // period) for part in parts]
+    unreleased = sorted((k * period // parts[source], source, k) for source, k in enumerate(older))
     released: list[tuple[int, int, int]] = []
-    for slot in range(period):
+    for slot in range(sum(older), period if stop is None else stop):
         while unreleased and unreleased[0][0] <= slot:
             _, source, block = heapq.heappop(unreleased)
             heapq.heappush(released, (-(-(block + 1) * period // parts[source]), source, block))
         _, source, block = heapq.heappop(released)
         heapq.heappush(unreleased, ((block + 1) * period // parts[source], source, block + 1))
-        yield source, block
-
-
-def _with_source(carried: Carried, weights: Weights) -> tuple[DataFrame, list[int]]:
-    """The weighted rows, with ``source_no``, ``size`` and ``parts``, and each source's parts."""
-    names = sorted(weights.keys() - {OTHERS}, key=lambda name: (name is None, name))
-    by_entry = [int(weights.get(name, 0)) for name in (*names, OTHERS)]
-    entries = _small_table(carried.rows, name=names, entry=range(len(names)))
-    is_named = carried["source"].cast("string").eqNullSafe(F.col("name"))
-    rows = carried.rows.join(entries, is_named, "left").fillna({"entry": len(names)})
-    sizes = dict(rows.groupBy("entry").count().collect())
-    used = [entry for entry in sorted(sizes) if by_entry[entry]]
-    unit = math.gcd(*(by_entry[entry] for entry in used))
-    parts = [by_entry[entry] // unit for entry in used]
-    if sum(parts) > MAX_PERIOD:
-        raise ValueError(f"the weights add up to more than {MAX_PERIOD}; round them")
-    sources = _small_table(
-        rows, entry=used, source_no=range(len(used)), size=[sizes[e] for e in used], parts=parts
+        if slot >= start:
+            yield source, block
+
+
+def _name(source: Column) -> Column:
+    """A key that is never null, and that sorts by source with the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1")).cast("binary")
+
+
+def _weighted_sources(rows: DataFrame, weights: Weights) -> tuple[DataFrame, dict]:
+    """The ``name``, ``size`` and ``weight`` of each source that takes part, and their extremes."""
+    if not isinstance(weights, DataFrame):
+        listed = [(source, float(weight)) for source, weight in weights.items()]
+        weights = rows.sparkSession.createDataFrame(listed, "source string, weight double")
+    weight = F.col("weight").cast("double")
+    checked = F.when((weight >= 0) & (weight < float("inf")), weight).otherwise(
+        F.raise_error("weights are finite numbers from 0")
+    )
+    named = weights.select(_name(F.col("source")).alias("name"), checked.alias("weight"))
+    sources = (
+        rows.select("name", F.lit(1).alias("size"))
+        .unionByName(named, allowMissingColumns=True)
+        .groupBy("name")
+        .agg(F.sum("size").alias("size"), F.sum("weight").alias("weight"))
+    )
+    return materialize_and_measure(
+        sources.where("size > 0 AND weight > 0"),
+        sources=F.count("*"),
+        smallest=F.min("size"),
+        lightest=F.min("weight"),
+        total=F.sum(weight.cast("decimal(38,15)")).cast("double"),
     )
-    return rows.join(sources, "entry"), parts
 
 
-def _small_table(beside: DataFrame, **columns: Sequence) -> DataFrame:
-    """A broadcast table with a row per weight or per slot of a period. Only ``name`` is text."""
-    typed = {c: pa.array(v, pa.string() if c == "name" else pa.int64()) for c, v in columns.items()}
-    return F.broadcast(beside.sparkSession.createDataFrame(pa.table(typed)))
+def _timetable(sources: DataFrame, count: int, slots: int) -> DataFrame:
+    """A row per slot. A stretch reads all ``count`` sources, so it has at least as many slots."""
+    stretches = max(1, min(parallelism(sources.sparkSession), slots // (count or 1)))
+    copies = sources.withColumn("stretch", F.explode(F.sequence(F.lit(0), F.lit(stretches - 1))))
+    schedule = partial(_schedule, slots=slots, stretches=stretches)
+    return map_batches(copies.repartitionById(stretches, "stretch"), schedule, _TIMETABLE)
 
 
-def _floor_div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _schedule(batches: Batches, slots: int, stretches: int) -> Iterator[pa.RecordBatch]:
+    sources = defaultdict(list)
+    for row in each_row(batches):
+        sources[row["stretch"]].append((row["name"], row["size"], row["weight"]))
+    for stretch, listed in sources.items():
+        rows = _stretch(listed, stretch * slots // stretches, (stretch + 1) * slots // stretches)
+        while batch := list(islice(rows, _SLOTS_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*batch))), schema=_TIMETABLE)
 
 
-def _ceil_div(dividend: Column, divisor: Column) -> Column:
-    return _floor_div(dividend + divisor - 1, divisor)
+def _stretch(sources: list[tuple[bytes, int, float]], start: int, stop: int) -> Iterator[tuple]:
+    """The timetable's rows for some slots, in exact arithmetic."""
+    names, sizes, weights = zip(*sorted(sources))
+    # A double is a whole number over a power of two, so the greatest denominator is a common one.
+    ratios = [weight.as_integer_ratio() for weight in weights]
+    common = max(denominator for _, denominator in ratios)
+    parts = [numerator * common // denominator for numerator, denominator in ratios]
+    period = sum(parts)
+    for slot, (source, block) in enumerate(earliest_deadline_first(parts, start, stop), start):
+        release = block * period // parts[source]
+        deadline = -(-(block + 1) * period // parts[source])
+        yield names[source], sizes[source], block, release, deadline, slot
+
+
+def _floor_div(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

@@ -8,7 +8,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from moodwire.llm.mixing import (
-    OTHERS,
     draw_mixture,
     earliest_deadline_first,
     mix_sources,
@@ -40,6 +39,15 @@ def test_the_lag_stays_under_one_block(parts):
     assert len(order) == sum(parts) and greatest_lag(order * 2, dict(enumerate(parts))) < 1
 
 
+@given(
+    st.lists(st.integers(1, 30) | st.integers(1, 3000), min_size=1, max_size=12),
+    st.integers(0, 500),
+)
+def test_a_stretch_equals_that_part_of_a_run_from_the_start(parts, start):
+    whole = list(earliest_deadline_first(parts, 0, start + 60))
+    assert list(earliest_deadline_first(parts, start, start + 60)) == whole[start:]
+
+
 @pytest.mark.parametrize("block_size, length", [(1, None), (4, None), (5, 13), (3, 2000)])
 def test_the_mixture_is_fair_and_gapless(spark, block_size, length):
     weights = {"web": 10, "books": 6, "code": 2, None: 4}
@@ -64,22 +72,46 @@ def test_the_order_follows_the_seed_and_not_the_partitions(spark):
 
 
 def test_tempering_flattens_within_a_limit(spark):
-    assert tempered_weights(corpus(spark), exponent=1, parts=727) == SIZES
-    even = tempered_weights(corpus(spark), exponent=0, max_epochs=100, parts=8)
-    assert set(even.values()) == {2}
-    capped = tempered_weights(corpus(spark), exponent=0, max_epochs=3)
+    assert dict(tempered_weights(corpus(spark), exponent=1).collect()) == SIZES
+    even = dict(tempered_weights(corpus(spark), exponent=0, max_epochs=100).collect())
+    assert even == dict.fromkeys(SIZES, 1)
+    capped = dict(tempered_weights(corpus(spark), exponent=0, max_epochs=3).collect())
     assert capped["code"] < capped[None] < capped["books"] == capped["web"]
 
 
-def test_sources_too_small_for_a_part_are_mixed_as_one(spark):
+def test_sources_smaller_than_a_block_keep_their_own_weights(spark):
     sites = spark.range(1000).selectExpr(
         "id AS doc_id", "'' AS text", "if(id < 600, 'web', string(id)) AS source"
     )
-    assert (weights := tempered_weights(sites, exponent=1, parts=10)) == {"web": 6, OTHERS: 4}
+    weights = tempered_weights(sites, exponent=1)
+    assert dict(weights.collect()) == {"web": 600} | {str(n): 1 for n in range(600, 1000)}
     assert rows(mix_sources(sites, weights), "doc_id") == rows(sites, "doc_id")
-    assert tempered_weights(sites.where("doc_id <= 600"), exponent=1, parts=10) == {OTHERS: 10}
+    lone = tempered_weights(sites.where("doc_id <= 600"), exponent=1)
+    assert dict(lone.collect()) == {"web": 600, "600": 1}
 
 
+@pytest.mark.parametrize(
+    "tail, block_size", [([4] * 15_000, 4), ([1, 2, 9] * 6_000, 1)], ids=["even", "uneven"]
+)
+def test_thousands_of_sources_follow_their_unrounded_weights(spark, tail, block_size):
+    sizes = {"hot": 30_000} | {f"site {n}": size for n, size in enumerate(tail)}
+    documents = (
+        spark.createDataFrame(list(sizes.items()), "source string, size int")
+        .selectExpr("explode(sequence(1, size)) AS doc_id", "'' AS text", "source")
+        .localCheckpoint()
+    )
+    order = rows(mix_sources(documents, tempered_weights(documents)), "position", "source")
+    assert [position for position, _ in order] == list(range(sum(sizes.values())))
+    total = sum(size**0.5 for size in sizes.values())
+    shares = {source: size**0.5 / total for source, size in sizes.items()}
+    served, lags = Counter(), []
+    for position, source in order:
+        lags.append(shares[source] * position - served[source])
+        served[source] += 1
+        lags.append(served[source] - shares[source] * (position + 1))
+    lags += [share * len(order) - served[source] for source, share in shares.items()]
+    greatest = max(lags)
+    assert greatest < block_size
 def test_odd_rows_are_each_drawn_once_in_their_own_columns(spark):
     documents = corpora.with_clashing_columns(corpora.documents(spark, corpora.odd_rows()))
     drawn = draw_mixture(documents, tempered_weights(documents))
