@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.columns import Carried, whole_text
@@ -18,11 +18,15 @@ from moodwire.llm.ngram_profiles import (
 from moodwire.llm.tasks import Batches, map_batches, map_values, share
 from moodwire.plans.costly import with_column_once
 from moodwire.plans.groups import top_k
-from moodwire.plans.lineage import materialize_and_measure
+from moodwire.plans.lineage import materialize, materialize_and_measure
 
 PROFILE_SIZE = 1_000
 TEXT_PROFILE_SIZE = 400
-MIN_SCORE = 0.2
+# A text must reach this share of the median score of its language's labelled documents.
+SHARE_OF_MEDIAN = 0.5
+# The bar on a stream, and for a language with so few labelled rows that noise could be the median.
+MIN_SCORE = 0.4
+MIN_LABELLED = 10
 MAX_LANGUAGES = 250
 
 _NGRAMS_PER_FLUSH = 2_000_000
@@ -69,18 +73,41 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
 
 
 def keep_identified(
-    documents: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE
+    documents: DataFrame, profiles: LanguageProfiles, min_score: float | None = None
 ) -> DataFrame:
     """Drop the rows that resemble no learned language, and set ``lang`` to the one found.
 
-    The default score rejects unknown scripts, but keeps short texts and those of large alphabets.
+    Without ``min_score``, each language sets its own bar from all rows whose ``lang`` is confirmed,
+    since a large alphabet scores lower than a small one. That rejects noise and other languages in
+    a known script, but keeps short texts. The scored rows are then stored in the work folder.
     """
     carried = Carried(documents)
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    kept = _with_guess(carried, profiles).where(accepted)
+    guessed = _with_guess(carried, profiles)
+    bar = MIN_SCORE if min_score is None else min_score
+    labelled = "lang" in map(str.lower, documents.columns)
+    if min_score is None and labelled and not documents.isStreaming:
+        guessed = materialize(guessed)
+        bar = _bar_by_language(guessed, carried["lang"].cast("string"))
+    kept = guessed.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= bar))
     return carried.restore(kept.withColumn("lang", F.col("lang_pred")), "lang")
 
 
+def _bar_by_language(guessed: DataFrame, label: Column) -> Column:
+    """The least score for each row's ``lang_pred``. Rounding bounds the memory of a median."""
+    medians = (
+        guessed.where((F.col("lang_pred") == label) & (F.col("score") > 0))
+        .groupBy("lang_pred")
+        .agg(F.median(F.round("score", 3)), F.count("*").alias("confirmed"))
+        .where(F.col("confirmed") >= MIN_LABELLED)
+        .drop("confirmed")
+        .collect()
+    )
+    if not medians:
+        return F.lit(MIN_SCORE)
+    median = F.create_map(*(F.lit(value) for row in medians for value in row))
+    return F.coalesce(SHARE_OF_MEDIAN * F.try_element_at(median, "lang_pred"), F.lit(MIN_SCORE))
+
+
 def _with_guess(carried: Carried, profiles: LanguageProfiles) -> DataFrame:
     spark = carried.rows.sparkSession
     shared = share(spark, profiles)

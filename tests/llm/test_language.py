@@ -1,6 +1,9 @@
 """Profiles count every n-gram, and the out-of-place distance tells languages apart."""
 
+import base64
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -77,6 +80,33 @@ def test_the_filter_rejects_what_resembles_no_language(spark, profiles):
     assert rows(kept, "doc_id", "lang") == [(1, "aa"), (5, "cc")]
 
 
+def test_the_filter_rejects_noise_and_unlearned_languages_in_latin_script(spark, sample_tables):
+    corpus = spark.read.parquet(f"{sample_tables}/documents.parquet").drop("n_chars")
+    draw = random.Random(0)
+    # The noise, the Polish and Finnish sentences and the short texts are made up for the test.
+    foreign = [
+        " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(300)),
+        base64.b64encode(draw.randbytes(1800)).decode(),
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi na długi spacer wzdłuż rzeki.",
+        "Eilen illalla kävelimme ystävien kanssa pitkään joen rantaa pitkin.",
+    ]
+    short = ["The thing is in the", "Die ist der"]
+    planted = [(-n, text, "en") for n, text in enumerate(foreign + short, 1)]
+    documents = corpus.unionByName(corpora.documents(spark, planted))
+    kept = keep_identified(documents, learn_profiles(documents))
+    assert rows(kept.where("doc_id < 0"), "text", "lang") == [(short[1], "de"), (short[0], "en")]
+    assert kept.where("doc_id >= 0").count() == corpus.count()
+
+
+def test_a_large_alphabet_is_judged_by_its_own_scores(spark):
+    letters = " ".join(map(chr, range(0x4E00, 0x4E00 + 900)))
+    texts = [(seed, corpora.prose(30, seed, letters), "zz") for seed in range(100)]
+    documents = corpora.documents(spark, texts)
+    learned = learn_profiles(documents)
+    assert max(learned.identify(text)[1] for _, text, _ in texts) < 0.4
+    assert keep_identified(documents, learned).count() == len(texts)
+
+
 def test_an_empty_table_teaches_nothing(spark):
     nothing = learn_profiles(empty := corpora.documents(spark, []))
     assert nothing.identify("some text") == ("und", 0.0)
