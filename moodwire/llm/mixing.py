@@ -16,13 +16,12 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.llm.columns import Carried
 from moodwire.llm.tasks import Batches, each_row, map_batches
 from moodwire.plans.lineage import materialize_and_measure
-from moodwire.plans.ordered import with_preceding
 from moodwire.session import parallelism
 
 Weights = DataFrame | Mapping[str | None, float]
@@ -89,14 +88,6 @@ def mix_sources(
         least_due = int(length * found["lightest"] / found["total"]) if found["total"] else 0
         block_size = max(1, min(BLOCK_DOCUMENTS, found["smallest"] or 0, least_due))
     timetable = _timetable(sources, found["sources"], -(-length // block_size))
-    shuffled = rows.withColumns(
-        {"lot": F.xxhash64(F.lit(seed), carried["doc_id"]), "tie": F.xxhash64(carried["text"])}
-    )
-    # Ranks are counted in stretches of the lot, so a huge source is ranked by all tasks together.
-    stretch = (F.col("lot") / 2.0**64 + 0.5) * parallelism(spark)
-    ranked = with_preceding(
-        shuffled, ["name"], ["lot", "tie"], stretch.cast("int"), rank=(F.sum, F.lit(1))
-    )
     draw = F.col("block") * block_size + F.col("offset")
     draws = (
         timetable.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(block_size - 1))))
@@ -105,9 +96,10 @@ def mix_sources(
         .withColumn("rank", draw % F.col("size"))
         .where(F.col("position") < length)
     )
-    # The draws grow with the corpus, so they are never broadcast.
-    placed = ranked.fillna({"rank": 0}).join(draws.hint("merge"), ["name", "rank"])
-    return carried.restore(placed, *_PLACEMENT)
+    shuffled = rows.withColumns(
+        {"lot": F.xxhash64(F.lit(seed), carried["doc_id"]), "tie": F.xxhash64(carried["text"])}
+    )
+    return carried.restore(_join_by_rank(shuffled, draws), *_PLACEMENT)
 
 
 def draw_mixture(documents: DataFrame, weights: Weights) -> DataFrame:
@@ -178,6 +170,31 @@ def _weighted_sources(rows: DataFrame, weights: Weights) -> tuple[DataFrame, dic
     )
 
 
+def _join_by_rank(rows: DataFrame, draws: DataFrame) -> DataFrame:
+    """Join each draw to the row of its ``name`` that has its ``rank`` by ``lot`` and ``tie``.
+
+    Rows are seated in stretches of the lot, so a huge source is ranked by all tasks together. The
+    sizes of the stretches turn a rank into a stretch and a seat. The draws then travel to the rows,
+    and the rows with their texts are shuffled only once.
+    """
+    stretches = parallelism(rows.sparkSession)
+    rows = rows.withColumn("stretch", ((F.col("lot") / 2.0**64 + 0.5) * stretches).cast("int"))
+    size, by_stretch = F.col("count"), Window.partitionBy("name").orderBy("stretch")
+    seats = (
+        rows.groupBy("name", "stretch")
+        .count()
+        .withColumn("first", F.sum(size).over(by_stretch) - size)
+        .repartitionById(stretches, "stretch")
+        .withColumn("seat", F.explode(F.sequence(F.lit(0), size - 1)))
+        .select("name", "stretch", "seat", (F.col("first") + F.col("seat")).alias("rank"))
+    )
+    # Seats and draws grow with the corpus, so they are never broadcast.
+    routed = draws.join(seats.hint("merge"), ["name", "rank"]).repartitionById(stretches, "stretch")
+    seat = F.row_number().over(Window.partitionBy("name", "stretch").orderBy("lot", "tie")) - 1
+    seated = rows.repartitionById(stretches, "stretch").withColumn("seat", seat.cast("long"))
+    return seated.join(routed.hint("merge"), ["name", "stretch", "seat"])
+
+
 def _timetable(sources: DataFrame, count: int, slots: int) -> DataFrame:
     """A row per slot. A stretch reads all ``count`` sources, so it has at least as many slots."""
     stretches = max(1, min(parallelism(sources.sparkSession), slots // (count or 1)))

@@ -120,6 +120,24 @@ def test_odd_rows_are_each_drawn_once_in_their_own_columns(spark):
     corpora.assert_clashing_columns_intact(drawn)
 
 
+def test_texts_are_shuffled_once_to_place_them_and_once_to_sort_them(spark, capsys):
+    def text_shuffles(mixed):
+        mixed.explain("formatted")
+        steps = capsys.readouterr().out.split("\n\n")[1:]
+        return sum(") Exchange\n" in step and "_carried1#" in step for step in steps)
+
+    weights = {"web": 2, "books": 1}
+    assert text_shuffles(mix_sources(corpus(spark), weights)) == 1
+    assert text_shuffles(draw_mixture(corpus(spark), weights)) == 2
+
+
+def test_rows_that_share_id_and_text_are_each_drawn_once_an_epoch(spark):
+    given = [(n % 2 or None, "same", f"language {n % 30}", "web") for n in range(40)]
+    mixed = mix_sources(corpora.documents(spark, given), {"web": 1}, length=80)
+    expected = [(epoch, lang) for epoch in (0, 1) for _, _, lang, _ in given]
+    assert rows(mixed, "epoch", "lang") == sorted(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     empty = corpora.documents(spark, [])
     assert mix_sources(empty, tempered_weights(empty)).isEmpty()
