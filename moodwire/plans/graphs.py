@@ -108,6 +108,9 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     A node without outgoing links passes its rank evenly to all. That share and the restart share
     are the same for every node and just fill the total up to 1, so each step stores only what
     flows along links and derives the even share from its sum.
+
+    Every table here grows with the graph, so all joins are shuffled. Left to itself, Spark would
+    go by the size of the compressed files, and collect and broadcast all ranks in every step.
     """
     links = materialize(links)
     outgoing = links.select(F.col("source").alias("node"), F.col("weight").alias("outgoing"))
@@ -117,16 +120,17 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
         ends.groupBy("node").agg(*sums("incoming", "outgoing")), size=F.count("*")
     )
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    from_nodes = links.withColumnRenamed("source", "node").join(nodes, "node")
+    from_nodes = links.withColumnRenamed("source", "node").join(nodes.hint("merge"), "node")
     shares = materialize(from_nodes.select("node", "target", share))
     size = max(graph["size"], 1)
     flows, rank = nodes.select("node", F.lit(0.0).alias("flow")), F.lit(1 / size)
     for _ in range(steps):
         passed = (
-            shares.join(flows, "node", "left")
+            shares.join(flows.hint("merge"), "node", "left")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(rank * F.col("share")).alias("flow"))
         )
         flows, total = materialize_and_measure(passed, flow=F.sum("flow"))
         rank = F.zeroifnull("flow") + (1 - (total["flow"] or 0)) / size
-    return nodes.join(flows, "node", "left").select("node", "incoming", rank.alias("rank"))
+    ranked = nodes.join(flows.hint("merge"), "node", "left")
+    return ranked.select("node", "incoming", rank.alias("rank"))

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.plans import graphs, joins, lookup, ordered, overlap
+from moodwire.plans import graphs, joins, lineage, lookup, ordered, overlap
 from moodwire.plans.joins import salted_join, with_salt
 from moodwire.plans.lineage import work_folder
 from moodwire.session import parallelism, scoped_settings
@@ -137,6 +137,25 @@ def test_roots_of_a_deep_thread_and_a_wide_one(spark):
     assert found == [(n, 0, n) for n in range(1, 150)] + [(n, 500, 1) for n in range(501, 550)]
 
 
+def test_page_rank_is_exact_and_broadcasts_no_table(spark, monkeypatch, capsys):
+    materialize = lineage.materialize
+
+    def explained(table):
+        # Only a frame that has run shows the joins that adaptive execution chose.
+        table.collect()
+        table.explain()
+        return materialize(table)
+
+    monkeypatch.setattr(lineage, "materialize", explained)
+    monkeypatch.setattr(graphs, "materialize", explained)
+    links = frame(spark, "source long, target long, weight long", [(1, 2, 3), (1, 3, 1), (2, 1, 1)])
+    found = rows(explained(graphs.page_rank(links, steps=2, damping=0.5)))
+    assert [row[:2] for row in found] == [(1, 1), (2, 3), (3, 1)]
+    assert [row[2] for row in found] == pytest.approx([166 / 432, 154 / 432, 112 / 432])
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_shared_members_are_exact_with_members_in_many_sets(spark, monkeypatch):
     monkeypatch.setattr(overlap, "_SETS_PER_BLOCK", 4)
     chance = random.Random(4)
